@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spendwatch.functions.rules import DOMESTIC, is_international
@@ -23,9 +23,12 @@ from spendwatch.operators.spikes import CARDS
 from spendwatch.sources.scratch import stage
 from spendwatch.sources.tables import read_feed
 
-# Everybody's habits weigh as much as this many rows of the customer's own.
-_PRIOR_ROWS = 2
-# Keeps a customer who always pays the same amount from making every cent an anomaly.
+# How many of a customer's own rows everybody's habits are worth. Customers differ most in their
+# level, so that is learned fast; a spread, or the share of one option, takes many rows to show.
+_LEVEL_PRIOR_ROWS = 1
+_SPREAD_PRIOR_ROWS = 20
+_PRIOR_ROWS_PER_OPTION = 4
+# Keeps amounts that never vary from making every cent an anomaly.
 _MIN_VARIANCE = 0.05
 _HOURS_PER_BAND = 3
 
@@ -37,16 +40,31 @@ class _Measure:
     name: str
     low_only: bool = False
 
-    def terms(self) -> list[Column]:
-        value = F.col(self.name)
-        return [value, value * value]
-
-    def surprise(self, means: list[Column]) -> Column:
-        mean, mean_square = means
-        distance = F.col(self.name) - mean
-        if self.low_only:
-            distance = F.least(distance, F.lit(0.0))
-        return distance**2 / (2 * F.greatest(mean_square - mean**2, F.lit(_MIN_VARIANCE)))
+    def habit(self) -> Column:
+        """An aggregate over one customer's rows."""
+        rows = F.count(self.name)
+        scatter = F.var_pop(self.name) * rows
+        return F.struct(rows.alias("rows"), F.avg(self.name).alias("mean"), scatter.alias("scatter"))
+
+    def pooled(self, habit: Column) -> Column:
+        """An aggregate over all habits: the mean, and the variance within and between customers."""
+        mean = F.try_divide(F.sum(habit.rows * habit.mean), F.sum(habit.rows))
+        within = F.try_divide(F.sum(habit.scatter), F.sum(F.greatest(habit.rows - 1, F.lit(0))))
+        between = F.var_pop(habit.mean)
+        return F.struct(mean.alias("mean"), within.alias("within"), between.alias("between"))
+
+    def surprise(self, habit: Column, pooled: Row) -> Column:
+        """Half the squared number of deviations from what the customer's other rows predict."""
+        overall, within, between = (figure or 0.0 for figure in pooled)
+        value, others = F.col(self.name), F.coalesce(habit.rows - 1, F.lit(0))
+        their_sum = F.coalesce(habit.rows * habit.mean - value, F.lit(0.0))
+        own_scatter = F.try_divide(habit.rows, others) * (value - habit.mean) ** 2
+        their_scatter = F.coalesce(habit.scatter - own_scatter, F.lit(0.0))
+        mean = (their_sum + _LEVEL_PRIOR_ROWS * overall) / (others + _LEVEL_PRIOR_ROWS)
+        spread = (their_scatter + _SPREAD_PRIOR_ROWS * within) / (others + _SPREAD_PRIOR_ROWS)
+        variance = F.greatest(spread + between / (others + 1), F.lit(_MIN_VARIANCE))
+        distance = F.least(value - mean, F.lit(0.0)) if self.low_only else value - mean
+        return distance**2 / (2 * variance)
 
 
 @dataclass(frozen=True)
@@ -56,12 +74,22 @@ class _Choice:
     name: str
     options: int
 
-    def terms(self) -> list[Column]:
-        return [(F.col(self.name) == option).cast("double") for option in range(self.options)]
+    def habit(self) -> Column:
+        """An aggregate over one customer's rows."""
+        counts = (F.count_if(F.col(self.name) == option) for option in range(self.options))
+        return F.struct(F.count(self.name).alias("rows"), F.array(*counts).alias("counts"))
+
+    def pooled(self, habit: Column) -> Column:
+        """An aggregate over all habits: each option's share."""
+        counts = (F.sum(habit.counts[option]) for option in range(self.options))
+        return F.array(*(F.try_divide(count, F.sum(habit.rows)) for count in counts))
 
-    def surprise(self, means: list[Column]) -> Column:
-        shares = (F.when(F.col(self.name) == option, share) for option, share in enumerate(means))
-        return -F.ln(F.coalesce(*shares))
+    def surprise(self, habit: Column, pooled: list[float | None]) -> Column:
+        """Minus the logarithm of the option's share among the customer's other rows."""
+        option, prior_rows = F.col(self.name), _PRIOR_ROWS_PER_OPTION * self.options
+        overall = F.lit([share or 0.0 for share in pooled])[option]
+        share = (habit.counts[option] - 1 + prior_rows * overall) / (habit.rows - 1 + prior_rows)
+        return F.abs(F.ln(F.coalesce(share, overall)))
 
 
 _TRAITS = (
@@ -75,36 +103,22 @@ _TRAITS = (
 def score_anomalies(feed: DataFrame) -> DataFrame:
     """Every transaction with its four surprises, their sum and the trait that surprises most."""
     rows = stage(_traits(feed))
-    sums = {}
-    for trait in _TRAITS:
-        sums[f"{trait.name}_rows"] = F.count(trait.name)
-        sums |= {f"{trait.name}_{index}": F.sum(term) for index, term in enumerate(trait.terms())}
-    habits = stage(rows.groupBy("id_cliente").agg(*(value.alias(name) for name, value in sums.items())))
-    (everybody,) = habits.agg(*(F.sum(name).alias(name) for name in sums)).collect()
-
-    def habit(trait: _Measure | _Choice, index: int, own: Column) -> Column:
-        """A term's mean over the customer's other rows, drawn towards everybody's mean."""
-        term, count = f"{trait.name}_{index}", f"{trait.name}_rows"
-        prior = everybody[term] / everybody[count] if everybody[count] else 0.0
-        mean = (F.col(term) - own + _PRIOR_ROWS * prior) / (F.col(count) - 1 + _PRIOR_ROWS)
-        return F.coalesce(mean, F.lit(prior))
-
-    surprises = {}
-    for trait in _TRAITS:
-        means = [habit(trait, index, own) for index, own in enumerate(trait.terms())]
-        surprises[f"{trait.name}_surprise"] = F.greatest(trait.surprise(means), F.lit(0.0))
-    ranked = (
-        F.struct(F.col(column).alias("surprise"), F.lit(trait.name).alias("trait"))
-        for column, trait in zip(surprises, _TRAITS)
-    )
+    habit = F.struct(*(trait.habit().alias(trait.name) for trait in _TRAITS))
+    habits = stage(rows.groupBy("id_cliente").agg(habit.alias("habit")))
+    own = F.col("habit")
+    (everybody,) = habits.agg(*(trait.pooled(own[trait.name]) for trait in _TRAITS)).collect()
+
+    surprises, ranked = {}, []
+    for trait, pooled in zip(_TRAITS, everybody):
+        column, surprise = f"{trait.name}_surprise", trait.surprise(own[trait.name], pooled)
+        surprises[column] = F.when(F.isnotnull(trait.name), surprise).otherwise(0.0)
+        ranked.append(F.struct(F.col(column).alias("surprise"), F.lit(trait.name).alias("trait")))
     return (
         lookup(rows, habits, ["id_cliente"])
         .withColumns(surprises)
-        .select(
-            *("secuencia", "id_transaccion", "id_cliente", "fecha_hora", "monto_usd", *surprises),
-            reduce(add, map(F.col, surprises)).alias("anomaly_score"),
-            F.greatest(*ranked)["trait"].alias("main_reason"),
-        )
+        .select("secuencia", "id_transaccion", "id_cliente", "fecha_hora", "monto_usd", *surprises)
+        .withColumn("anomaly_score", reduce(add, map(F.col, surprises)))
+        .withColumn("main_reason", F.greatest(*ranked)["trait"])
     )
 
 
@@ -121,7 +135,7 @@ def _traits(feed: DataFrame) -> DataFrame:
     return rows.withColumns(
         {
             "amount": F.ln(F.when(F.col("monto_usd") != 0, F.abs("monto_usd"))),
-            "hour": F.floor(F.hour("fecha_hora") / _HOURS_PER_BAND),
+            "hour": (F.hour("fecha_hora") / _HOURS_PER_BAND).cast("int"),
             "type": F.when(F.col("tipo_comercio") == DOMESTIC, 0).when(is_international(), 1).otherwise(2),
             "pace": F.when(F.isnotnull("id_cliente"), F.log1p(seconds_since)),
         }

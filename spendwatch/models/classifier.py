@@ -4,6 +4,7 @@ A transaction is described by itself and by how it departs from its customer's e
 order of file and time. So a feature never looks into a later file, in training or in scoring.
 """
 
+import logging
 from datetime import date, datetime, time
 from math import tau
 
@@ -15,13 +16,15 @@ from pyspark.sql import functions as F
 
 from spendwatch.functions import rules
 from spendwatch.functions.times import micros, time_literal
-from spendwatch.operators.cleaning import latest_verdicts, keep_first
+from spendwatch.operators.cleaning import keep_first, latest_verdicts
 from spendwatch.operators.ordered import OrderedGroups
 from spendwatch.operators.scans import previous, row_number, sum_before
 from spendwatch.operators.skew import Sample
 from spendwatch.sources.scratch import scratch_folder, scratch_scope, stage
 from spendwatch.sources.tables import read_feed, read_reviews
 
+log = logging.getLogger(__name__)
+
 SCORING_START = date(2026, 7, 1)
 
 _IDENTITY = ("secuencia", "fecha_archivo", "id_transaccion")
@@ -79,11 +82,17 @@ def train_fraud_model(described: DataFrame, reviews: DataFrame, before: date, pa
     known = reviews.where(F.col("fecha_revision") < time_literal(datetime.combine(before, time.min)))
     labelled = described.where(F.col("fecha_archivo") < before).join(latest_verdicts(known), "id_transaccion")
     features = [name for name in described.columns if name not in _IDENTITY]
-    forest = RandomForestRegressor(numTrees=30, maxDepth=7, minInstancesPerNode=3, seed=0)
+    # The trees differ by their features alone: a bootstrap of very few verdicts can be empty.
+    forest = RandomForestRegressor(
+        numTrees=24, maxDepth=7, minInstancesPerNode=5, bootstrap=False, seed=0
+    )
     with scratch_scope():
         examples = stage(labelled.select(*features, F.col("es_fraude").cast("double").alias("label")))
         if examples.isEmpty():
-            raise ValueError(f"No transaction had a verdict before {before}")
+            log.warning("No verdict is older than %s, so every score will be 0.5", before)
+            examples = reviews.sparkSession.range(1).select(
+                *(F.lit(0.5).alias(name) for name in examples.columns)
+            )
         assembler = VectorAssembler(inputCols=features, outputCol="features")
         Pipeline(stages=[assembler, forest]).fit(examples).save(path)
 

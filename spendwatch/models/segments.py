@@ -1,7 +1,7 @@
 """Peer groups of customers with similar spending habits."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +10,8 @@ from spendwatch.operators.cleaning import transactions
 from spendwatch.sources.scratch import stage
 from spendwatch.sources.tables import read_feed
 
+_ROUNDING_NOISE = 1e-12
+
 
 def spending_habits(feed: DataFrame) -> DataFrame:
     """Per customer: the number of purchases, their geometric mean and the share made abroad."""
@@ -28,12 +30,17 @@ def spending_habits(feed: DataFrame) -> DataFrame:
 def segment_customers(feed: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Cluster the standardised habits with k-means; counts and amounts go in as logarithms."""
     habits = stage(spending_habits(feed))
-    if habits.isEmpty():
+    axes = [F.ln("transactions"), F.ln("typical_amount"), F.col("international_share")]
+    (moments,) = habits.agg(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).collect()
+    varying = {
+        f"axis_{index}": (axis - mean) / spread
+        for index, (axis, (mean, spread)) in enumerate(zip(axes, moments))
+        if spread and spread > _ROUNDING_NOISE
+    }
+    if not varying:
         return habits.withColumn("segment", F.lit(0))
-    logs = habits.withColumns({"log_count": F.ln("transactions"), "log_amount": F.ln("typical_amount")})
-    axes = VectorAssembler(inputCols=["log_count", "log_amount", "international_share"], outputCol="point")
-    raw = axes.transform(logs)
-    points = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(raw).transform(raw)
+    assembler = VectorAssembler(inputCols=list(varying), outputCol="features")
+    points = assembler.transform(habits.withColumns(varying))
     clusters = KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit(points)
     return clusters.transform(points).select(*habits.columns, "segment")
 

@@ -19,27 +19,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` are undirected pairs of non-null ``a`` and ``b``.
     """
-    edges = _simplified(edges)
-    merges: list[DataFrame] = []
-    while not edges.isEmpty():
-        merges.append(_merge_targets(edges, seed=len(merges)))
-        sample = Sample.of(edges)
-        for end in ("a", "b"):
-            edges = _relabel(edges, end, merges[-1], sample)
-        edges = _simplified(edges)
-    if not merges:
-        return edges.toDF("node", "component")
-
-    # From the last pass back to the first, so that the tables grow as geometrically as they shrank.
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        labels = stage(_relabel(earlier, "component", labels, Sample.of(earlier)))
-    return labels
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
+    return _contract(edges, depth=0)
+
+
+def _contract(edges: DataFrame, depth: int) -> DataFrame:
     pairs = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return stage(pairs.where(F.col("a") != F.col("b")).distinct())
+    edges = stage(pairs.where(F.col("a") != F.col("b")).distinct())
+    size = edges.count()
+    if size == 0:
+        return edges.toDF("node", "component").limit(0)
+    merges = _merge_targets(edges, seed=depth)
+    sample = Sample.of(edges, size)
+    contracted = _relabel(_relabel(edges, "a", merges, sample), "b", merges, sample)
+    labels = _contract(contracted, depth + 1)
+    # An edge has two ends, which bounds the number of merges without counting them.
+    return stage(_relabel(merges, "component", labels, Sample.of(merges, 2 * size)))
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

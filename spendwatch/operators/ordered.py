@@ -130,7 +130,12 @@ def _count_at_most(ascending: Column, size: int, value: Column) -> Column:
     """How many elements of a sorted array are at most ``value``, by binary search."""
     strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(size.bit_length()))))
 
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, count + stride - 1) <= value, count + stride).otherwise(count)
+    def search(sought: Column) -> Column:
+        def advance(count: Column, stride: Column) -> Column:
+            further = count + stride
+            return F.when(F.get(ascending, further - 1) <= sought, further).otherwise(count)
 
-    return F.aggregate(strides, F.lit(0), advance)
+        return F.aggregate(strides, F.lit(0), advance)
+
+    # As the argument of a lambda, the value is computed once and not at every step.
+    return F.transform(F.array(value), search)[0]

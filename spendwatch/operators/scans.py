@@ -18,7 +18,7 @@ class Scan:
     within: Callable[[WindowSpec], Column]
     # An aggregate, given the rows' sort position, of what other slices need from this one.
     summary: Callable[[Column], Column]
-    # The value from the summaries of the group's other slices.
+    # The value from the summaries of the group's slices.
     across: Callable[[Column, WindowSpec], Column]
     # The result from ``within`` and ``across``; the latter is null in a group that isn't split.
     merge: Callable[[Column, Column], Column]
@@ -70,7 +70,7 @@ def max_before(value: Column | str) -> Scan:
 
 def group_sum(value: Column | str) -> Scan:
     """The sum over the whole group; zero if there is nothing to add."""
-    return _aggregate(value, F.sum, _WHOLE, _add)
+    return _aggregate(value, F.sum, _WHOLE, lambda own, whole: F.coalesce(whole, own, F.lit(0)))
 
 
 def group_max(value: Column | str) -> Scan:

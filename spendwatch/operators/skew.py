@@ -30,9 +30,9 @@ class Sample:
     rows: DataFrame | None
 
     @classmethod
-    def of(cls, table: DataFrame) -> Sample:
+    def of(cls, table: DataFrame, size: int | None = None) -> Sample:
         """Sample a table. It is counted and scanned, so pass stored rows, not a costly result."""
-        size = table.count()
+        size = table.count() if size is None else size
         slice_rows = _slice_rows(table.sparkSession, size)
         if size <= 2 * slice_rows:
             return cls(None)

@@ -53,10 +53,8 @@ def write_deliveries(draft: Draft, parsed: ParsedFiles, limit: Number = UNUSUAL_
 
     readable = [day for day, found in problems.items() if not found]
     cleaned = clean(parsed.sound_records().where(F.col(DAY).isin(readable)), limit, per=[DAY])
-    written = {
-        name: draft.replace_days(name, rows, F.col(DAY), problems)
-        for name, rows in Star.build(cleaned, per=[DAY]).tables().items()
-    }
+    tables = Star.build(cleaned, per=[DAY]).tables()
+    written = draft.together(draft.replace_days, tables, F.col(DAY), set(problems))
     for day, constraint, rows in Star.read(written.get).broken_keys(per=[DAY]).collect():
         problems[day].append(f"{constraint} ({rows} rows)")
         for name in STAR_TABLES:
@@ -90,5 +88,5 @@ def refresh_star(files: CsvFolder, store: Store, limit: Number = UNUSUAL_LIMIT)
 def publish_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the star from each delivery in turn, and return the facts that readers see last."""
     store = Store.temporary(spark)
-    refresh_star(archived_files(spark, data_dir), store)
+    refresh_star(archived_files(spark, data_dir, by_day=True), store)
     return store.snapshot().read(FACTS, or_empty=FACTS_SCHEMA)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwatch.functions.money import Number, total
-from spendwatch.functions.rules import UNUSUAL_LIMIT, is_international, is_unusual
+from spendwatch.functions.rules import UNUSUAL_LIMIT, imputed_amount, is_international, is_unusual
 from spendwatch.functions.times import event_day
 from spendwatch.operators.cleaning import apply_amount_rules, keep_first, keep_last
 from spendwatch.operators.joins import distinct_keys, join_dimension, lookup
@@ -54,28 +54,22 @@ def fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_latest(feed: DataFrame, store: Store, merchants: DataFrame | None = None) -> None:
-    """Give stored rows the status and amount of their id's last row, and insert the new ids."""
+    """Give stored rows the status and amount of their id's last row, and insert the new ids.
+
+    ``merchants`` give inserted rows their key, and are required once the table has the flag.
+    """
     with scratch_scope(), store.draft() as draft:
-        latest = stage(apply_amount_rules(keep_last(_identified(feed)), _limit(draft)))
-        news = latest.select("id_transaccion", F.struct(*_STATE, "es_monto_inusual").alias("news"))
-        differs = F.isnotnull("news") & (F.struct(*_STATE) != F.struct(*(f"news.{c}" for c in _STATE)))
-
-        def with_news(facts: DataFrame) -> DataFrame:
-            return lookup(facts, news, ["id_transaccion"]).withColumn("differs", differs)
-
-        days = days_of(with_news(draft.read(FACTS)).where("differs"), event_day())
-        stored = draft.read(FACTS, days)
-        changes = {name: F.col("news")[name] for name in (*_STATE, "es_monto_inusual")}
-        changes["changed_in"] = F.lit(draft.version)
-        revised = with_news(stored).withColumns(
-            {
-                name: F.when(F.col("differs"), value).otherwise(F.col(name))
-                for name, value in changes.items()
-                if name in stored.columns
-            }
-        )
-        draft.replace_days(FACTS, revised, event_day(), days)
-        _insert_unseen(latest, draft, merchants)
+        latest = keep_last(_identified(feed)).withColumn("monto_usd", imputed_amount())
+        changes = stage(_changes(latest, draft.read(FACTS)))
+        updates = changes.where(F.isnotnull("stored_on"))
+        days = days_of(updates.select(F.inline("stored_on")), F.col("day"))
+        revised = _updated(draft.read(FACTS, days), _stamped(updates, draft))
+        if "es_monto_inusual" in revised.columns:
+            if merchants is None:
+                raise ValueError("Changed amounts can only be flagged with the merchant dimension")
+            revised = _flagged(revised, merchants, _limit(draft))
+        inserts = _as_facts(changes.where(F.isnull("stored_on")), draft, merchants)
+        draft.replace_days(FACTS, revised.unionByName(inserts), event_day(), days)
         draft.commit()
 
 
@@ -123,11 +117,8 @@ def late_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_unusual_flag(store: Store, merchants: DataFrame, limit: Number = UNUSUAL_LIMIT) -> None:
     """Widen the table by ``es_monto_inusual``. Later inserts are flagged by the same limit."""
-    abroad = merchants.where(is_international()).select("id_comercio", "tipo_comercio").distinct()
     with store.draft() as draft:
-        typed = join_dimension(draft.read(FACTS), abroad, ["id_comercio"])
-        widened = typed.withColumn("es_monto_inusual", is_unusual(limit)).drop("tipo_comercio")
-        draft.replace(FACTS, widened, event_day())
+        draft.replace(FACTS, _flagged(draft.read(FACTS), merchants, limit), event_day())
         draft.commit(unusual_limit=str(limit))
 
 
@@ -176,12 +167,46 @@ def _stamped(rows: DataFrame, draft: Draft) -> DataFrame:
     return rows.withColumns({"added_in": F.lit(draft.version), "changed_in": F.lit(draft.version)})
 
 
-def _insert_unseen(rows: DataFrame, draft: Draft, merchants: DataFrame | None) -> None:
-    """Append those of the rows, one per id, whose id isn't stored, in the table's own columns."""
-    unseen = rows.join(distinct_keys(draft.read(FACTS), "id_transaccion"), "id_transaccion", "anti")
+def _flagged(facts: DataFrame, merchants: DataFrame, limit: Number) -> DataFrame:
+    """Flag facts by their merchant key, which is abroad if any of its dimension rows says so."""
+    abroad = merchants.where(is_international()).select("id_comercio", "tipo_comercio").distinct()
+    typed = join_dimension(facts, abroad, ["id_comercio"])
+    return typed.withColumn("es_monto_inusual", is_unusual(limit)).drop("tipo_comercio")
+
+
+def _as_facts(rows: DataFrame, draft: Draft, merchants: DataFrame | None) -> DataFrame:
+    """Feed rows, cleaned and stamped, in the columns that the stored table has."""
     if merchants is None:
-        keyed = unseen.withColumn("id_comercio", F.lit(None))
+        keyed = rows.withColumn("id_comercio", F.lit(None))
     else:
         keys = merchants.groupBy("tipo_comercio").agg(F.min("id_comercio").alias("id_comercio"))
-        keyed = join_dimension(unseen, keys, ["tipo_comercio"], null_safe=True)
-    draft.append(FACTS, _stamped(apply_amount_rules(keyed, _limit(draft)), draft), event_day())
+        keyed = join_dimension(rows, keys, ["tipo_comercio"], null_safe=True)
+    facts = _stamped(apply_amount_rules(keyed, _limit(draft)), draft)
+    return facts.select(*draft.tables[FACTS].schema.names)
+
+
+def _insert_unseen(rows: DataFrame, draft: Draft, merchants: DataFrame | None) -> None:
+    unseen = rows.join(distinct_keys(draft.read(FACTS), "id_transaccion"), "id_transaccion", "anti")
+    draft.append(FACTS, _as_facts(unseen, draft, merchants), event_day())
+
+
+def _changes(latest: DataFrame, facts: DataFrame) -> DataFrame:
+    """The rows that are new, or differ from a stored row, with the days their id is stored on."""
+    state = F.struct(*_STATE)
+    stored = facts.groupBy("id_transaccion").agg(
+        F.min(state).alias("least"),
+        F.max(state).alias("greatest"),
+        F.collect_set(F.struct(event_day().alias("day"))).alias("stored_on"),
+    )
+    as_stored = state.eqNullSafe(F.col("least")) & state.eqNullSafe(F.col("greatest"))
+    return latest.join(stored, "id_transaccion", "left").where(~as_stored).drop("least", "greatest")
+
+
+def _updated(facts: DataFrame, updates: DataFrame) -> DataFrame:
+    """The facts, where each one whose status or amount differs takes that of its update."""
+    columns = (*_STATE, "changed_in")
+    news = updates.select("id_transaccion", F.struct(*columns).alias("news"))
+    new_state = F.struct(*(F.col("news")[name].alias(name) for name in _STATE))
+    differs = F.isnotnull("news") & (new_state != F.struct(*_STATE))
+    taken = {name: F.when(differs, F.col("news")[name]).otherwise(F.col(name)) for name in columns}
+    return lookup(facts, news, ["id_transaccion"]).withColumns(taken).drop("news")

@@ -1,6 +1,6 @@
 """The file-by-file spike report, all at once, in DuckDB SQL."""
 
-from spendwatch.plans.shared_sql import PLACED, REPORT
+from spendwatch.plans.shared_sql import IS_SPIKE, PLACED, REPORT
 
 SPIKE_REPORT_INCREMENTAL = f"""
 WITH {PLACED},
@@ -17,4 +17,4 @@ trail AS (
     FROM placed ANTI JOIN hist_transacciones USING (id_transaccion)
     LEFT JOIN opening USING (id_cliente)
     WHERE estado_transaccion = 'aprobada')
-SELECT fecha_archivo, {REPORT} FROM trail WHERE monto_usd >= 5 * monto_anterior"""
+SELECT fecha_archivo, {REPORT} FROM trail WHERE {IS_SPIKE}"""

@@ -9,23 +9,17 @@ from spendwatch.operators.cleaning import clean, keep_first, transactions
 from spendwatch.operators.star import Star, customer_dimension, merchant_dimension
 from spendwatch.schema import CUSTOMERS, MERCHANTS, RECORD_FIELDS
 from spendwatch.sources.scratch import scratch_scope
-from spendwatch.sources.store import Draft, Store
+from spendwatch.sources.store import Store
 from spendwatch.sources.tables import read_feed
 
 
-def write_star(draft: Draft, star: Star) -> Star:
-    """Replace the three tables in a draft, and return them as they were written."""
-    for name, rows in star.tables().items():
-        draft.replace(name, rows)
-    return Star.read(draft.read)
-
-
 def model_feed(feed: DataFrame, store: Store, limit: Number = UNUSUAL_LIMIT) -> Star:
     """Clean the feed and store it as a star. Nothing is set aside, not even rows without ids."""
     with scratch_scope(), store.draft() as draft:
-        star = write_star(draft, Star.build(clean(feed.select("secuencia", *RECORD_FIELDS), limit)))
+        star = Star.build(clean(feed.select("secuencia", *RECORD_FIELDS), limit))
+        draft.together(draft.replace, star.tables())
         draft.commit()
-    return star
+        return Star.read(draft.read)
 
 
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The fraud patterns that DuckDB SQL can state."""
 
-from spendwatch.plans.shared_sql import PLACED, TIMELINE, TRAIL
+from spendwatch.plans.shared_sql import IS_SPIKE, PLACED, TIMELINE, TRAIL
 
 REJECTED_SPIKE_ATTEMPTS = f"""
 WITH {PLACED},
@@ -11,7 +11,8 @@ approvals AS (
 SELECT t.id_transaccion, t.id_cliente, t.fecha_hora, t.estado_transaccion, t.monto_usd,
     b.id_transaccion AS baseline_id, b.monto_usd AS monto_anterior
 FROM placed t ASOF JOIN approvals b ON t.id_cliente = b.id_cliente AND t.fecha_hora > b.fecha_hora
-WHERE t.estado_transaccion IN ('rechazada', 'pendiente') AND t.monto_usd >= 5 * b.monto_usd"""
+WHERE t.estado_transaccion IN ('rechazada', 'pendiente')
+    AND t.monto_usd >= 5::HUGEINT * b.monto_usd"""
 
 TRAILING_MEAN_SPIKES = f"""
 WITH {PLACED}
@@ -68,11 +69,11 @@ ESCALATION_CHAINS = f"""
 WITH {TRAIL},
 runs AS (
     SELECT *, row_number() OVER ({TIMELINE}) AS place,
-        count(*) FILTER ((monto_usd >= 5 * monto_anterior) IS NOT TRUE) OVER ({TIMELINE}) AS run
+        count(*) FILTER (({IS_SPIKE}) IS NOT TRUE) OVER ({TIMELINE}) AS run
     FROM trail)
 SELECT first(id_transaccion ORDER BY place) AS first_id, id_cliente,
     first(fecha_hora ORDER BY place) AS start_time, last(fecha_hora ORDER BY place) AS end_time,
     count(*) AS spikes, first(monto_anterior ORDER BY place) AS base_amount,
     last(monto_usd ORDER BY place) AS end_amount
-FROM runs WHERE monto_usd >= 5 * monto_anterior
+FROM runs WHERE {IS_SPIKE}
 GROUP BY id_cliente, run HAVING count(*) >= 2"""

@@ -22,8 +22,7 @@ EXPECTED_LABELS = {
     "estado_transaccion": (rules.APPROVED, rules.REJECTED, rules.PENDING),
     "tipo_comercio": (rules.DOMESTIC, rules.INTERNATIONAL),
 }
-# Space, tab and no-break space.
-PADDING = " \t "
+PADDING = " \t\N{NO-BREAK SPACE}"
 AMOUNT_BAND_CUTS = (10, 50, 100, 500, 1500)
 
 

@@ -12,11 +12,13 @@ placed AS (SELECT * FROM kept WHERE id_cliente IS NOT NULL AND fecha_hora IS NOT
 
 TIMELINE = "PARTITION BY id_cliente ORDER BY fecha_hora NULLS LAST, id_transaccion NULLS LAST"
 
+IS_SPIKE = "monto_usd >= 5::HUGEINT * monto_anterior"
+
 TRAIL = f"""{KEPT},
 trail AS (
     SELECT *, lag(monto_usd) OVER ({TIMELINE}) AS monto_anterior
     FROM kept WHERE estado_transaccion = 'aprobada'),
-spikes AS (SELECT * FROM trail WHERE monto_usd >= 5 * monto_anterior)"""
+spikes AS (SELECT * FROM trail WHERE {IS_SPIKE})"""
 
 IMPUTED = """CAST(CASE WHEN monto_usd IS NULL AND estado_transaccion = 'rechazada' THEN 0
     ELSE monto_usd END AS DECIMAL(18,2))"""
@@ -82,7 +84,7 @@ def facts_of(rows: str) -> str:
 FACT_SPIKES = f"""spikes AS (
     SELECT *, lag(monto_usd) OVER ({TIMELINE}) AS monto_anterior
     FROM facts WHERE estado_transaccion = 'aprobada'
-    QUALIFY monto_usd >= 5 * monto_anterior)"""
+    QUALIFY {IS_SPIKE})"""
 
 KEYED_FACTS = f"""{KEPT},
 keyed AS (SELECT * FROM kept WHERE id_transaccion IS NOT NULL AND id_cliente IS NOT NULL),

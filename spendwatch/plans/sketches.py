@@ -90,11 +90,15 @@ def find_heavy_customers(feed: DataFrame, share: float = 0.002) -> DataFrame:
     summary = F.call_function("approx_top_k_accumulate", F.col("id_cliente"), counters)
     merged = F.call_function("approx_top_k_combine", F.col("summary"), counters)
     frequent = F.call_function("approx_top_k_estimate", F.col("summary"), candidates)
-    return (
+    groups = (
         feed.where(F.isnotnull("id_cliente"))
         .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(summary.alias("summary"), F.count("*").alias("rows"))
+    )
+    # Grouped by a constant, because an ungrouped merge fails on a partition without summaries.
+    return (
+        groups.groupBy(F.lit("all"))
         .agg(merged.alias("summary"), F.sum("rows").alias("total_rows"))
         .select(F.inline(frequent).alias("id_cliente", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") > 0.75 * share * F.col("total_rows"))

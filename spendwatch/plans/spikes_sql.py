@@ -1,6 +1,6 @@
 """The spike report and its variants in DuckDB SQL."""
 
-from spendwatch.plans.shared_sql import AMOUNTS_AND_FACTOR, REPORT, TIMELINE, TRAIL
+from spendwatch.plans.shared_sql import AMOUNTS_AND_FACTOR, IS_SPIKE, REPORT, TIMELINE, TRAIL
 
 _STORED_TRAIL = f"""trail AS (
     SELECT *, lag(monto_usd) OVER timeline AS monto_anterior, row_number() OVER timeline AS place
@@ -9,12 +9,12 @@ _STORED_TRAIL = f"""trail AS (
 
 SPIKE_REPORT = f"""
 WITH {_STORED_TRAIL}
-SELECT {REPORT} FROM trail WHERE monto_usd >= 5 * monto_anterior"""
+SELECT {REPORT} FROM trail WHERE {IS_SPIKE}"""
 
 SPIKE_REPORT_MISSING_AS_SPIKE = f"""
 WITH {_STORED_TRAIL}
 SELECT {REPORT} FROM trail
-WHERE place > 1 AND (monto_usd IS NULL OR monto_usd >= 5 * monto_anterior)"""
+WHERE place > 1 AND (monto_usd IS NULL OR {IS_SPIKE})"""
 
 PREVIOUS_AMOUNT = f"WITH {TRAIL} SELECT {REPORT} FROM trail"
 
@@ -27,7 +27,7 @@ trail AS (
         PARTITION BY o_custkey ORDER BY o_orderdate NULLS LAST, o_orderkey) AS monto_anterior
     FROM priced)
 SELECT o_orderkey, o_custkey, o_orderdate, {AMOUNTS_AND_FACTOR}
-FROM trail WHERE monto_usd >= 5 * monto_anterior"""
+FROM trail WHERE {IS_SPIKE}"""
 
 DAILY_SCOPE_SPIKE_GAPS = f"""
 WITH {TRAIL},
@@ -39,7 +39,7 @@ scoped AS (
         monto_anterior AS previous_overall
     FROM trail)
 SELECT *,
-    CASE WHEN monto_usd >= 5 * previous_overall THEN 'history_only' ELSE 'file_only' END AS found_by
+    CASE WHEN monto_usd >= 5::HUGEINT * previous_overall THEN 'history_only' ELSE 'file_only' END AS found_by
 FROM scoped
-WHERE coalesce(monto_usd >= 5 * previous_overall, false)
-    <> coalesce(monto_usd >= 5 * previous_in_file, false)"""
+WHERE coalesce(monto_usd >= 5::HUGEINT * previous_overall, false)
+    <> coalesce(monto_usd >= 5::HUGEINT * previous_in_file, false)"""

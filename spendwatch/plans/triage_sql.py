@@ -1,6 +1,6 @@
 """The alert queue, exposure, cooldown, linked groups and backtest in DuckDB SQL."""
 
-from spendwatch.plans.shared_sql import PLACED, TRAIL, UNUSUAL
+from spendwatch.plans.shared_sql import IS_SPIKE, PLACED, TRAIL, UNUSUAL
 
 ALERT_QUEUE = f"""
 WITH {TRAIL},
@@ -36,7 +36,7 @@ FROM trail WHERE id_cliente IS NOT NULL AND fecha_hora IS NOT NULL
 WINDOW later AS (
     PARTITION BY id_cliente ORDER BY fecha_hora
     RANGE BETWEEN INTERVAL 1 MICROSECOND FOLLOWING AND INTERVAL 24 HOURS FOLLOWING)
-QUALIFY monto_usd >= 5 * monto_anterior"""
+QUALIFY {IS_SPIKE}"""
 
 LINKED_CUSTOMER_GROUPS = f"""
 WITH RECURSIVE {PLACED},

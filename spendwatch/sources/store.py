@@ -15,12 +15,15 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -107,6 +110,18 @@ class Draft(Snapshot):
         kept = self.tables[name].without_days(days) if name in self.tables else None
         return self._write(name, rows, day, kept)
 
+    def together(
+        self, write: Callable[..., DataFrame], tables: Mapping[str, DataFrame], *options: Any
+    ) -> dict[str, DataFrame]:
+        """Do one of the writes above for several tables at once, so that small ones cost no time."""
+        spark = self.store.spark
+        with ThreadPoolExecutor(len(tables)) as pool:
+            writes = {
+                name: pool.submit(inheritable_thread_target(spark)(write), name, rows, *options)
+                for name, rows in tables.items()
+            }
+        return {name: finished.result() for name, finished in writes.items()}
+
     def commit(self, **notes: Any) -> None:
         """Publish the tables as they stand, together. The draft goes on as the next version."""
         self.notes.update(notes)
@@ -160,14 +175,17 @@ class Store:
     def manifest(self, version: int) -> SharedPath:
         return self.root / f"{_MANIFESTS}/{version:010d}.json"
 
-    def versions(self) -> list[int]:
-        names = (self.root / _MANIFESTS).children()
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+    def latest_version(self) -> int:
+        """The number of commits so far. Versions have no gaps, so it is found without a listing."""
+        beyond = 1
+        while self.manifest(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda n: not self.manifest(n).exists())
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """A version, by default the newest. Read related tables from one snapshot."""
         if version is None:
-            version = max(self.versions(), default=0)
+            version = self.latest_version()
         if version == 0:
             return Snapshot(self, 0, {}, {})
         manifest = json.loads(self.manifest(version).read_text())
@@ -197,16 +215,27 @@ class Store:
             draft.commit()
         return written
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have left in small files. Its rows and days stay."""
+        with self.draft() as draft:
+            rows = draft.read(name)
+            if any("/day=" in folder for folder in draft.tables[name].folders):
+                day = F.regexp_extract("_metadata.file_path", "/day=([^/]+)/[^/]+$", 1)
+                draft.replace(name, rows, day.try_cast("date"))
+            else:
+                draft.replace(name, rows.hint("rebalance"))
+            draft.commit()
+
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that only older versions use. Removing them is left to the retention policy."""
         if keep_versions < 1:
             raise ValueError("The current version must be kept")
 
-        def folders_of(versions: list[int]) -> set[str]:
+        def folders_of(versions: range) -> set[str]:
             tables = (table for version in versions for table in self.snapshot(version).tables.values())
             return {f"{self.root}/{folder}" for table in tables for folder in table.folders}
 
-        versions = self.versions()
+        versions = range(1, self.latest_version() + 1)
         return sorted(folders_of(versions[:-keep_versions]) - folders_of(versions[-keep_versions:]))
 
 

@@ -1,5 +1,7 @@
 """The spike report, kept right while late rows take their place in customers' timelines."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,7 @@ from spendwatch.functions.money import Number
 from spendwatch.functions.rules import SPIKE_MULTIPLE, is_approved, is_spike
 from spendwatch.functions.times import event_day
 from spendwatch.operators.joins import join_on, lookup
+from spendwatch.operators.ordered import nulls_last
 from spendwatch.operators.scans import previous
 from spendwatch.operators.skew import Sample
 from spendwatch.operators.spikes import CARDS
@@ -32,10 +35,9 @@ def start_spike_alerts(
     def revise(rows: DataFrame, draft: Draft) -> None:
         history = draft.read(APPROVALS, or_empty=rows.schema)
         sample = Sample.of(history.unionByName(rows))
-        active = rows.select("id_cliente").distinct()
-        theirs = lookup(history, active, ["id_cliente"], "semi", null_safe=True, sample=sample)
+        around = _possible_neighbours(history, rows, sample).withColumn("is_new", F.lit(False))
         trail = CARDS.timelines(sample).annotate(
-            rows.withColumn("is_new", F.lit(True)).unionByName(theirs, allowMissingColumns=True),
+            rows.withColumn("is_new", F.lit(True)).unionByName(around),
             {"monto_anterior": previous("monto_usd"), "follows_new": previous("is_new")},
         )
         judged = stage(trail.where(F.col("is_new") | F.col("follows_new")))
@@ -43,7 +45,7 @@ def start_spike_alerts(
         spikes = judged.where(is_spike(multiple)).select(*CARDS.report_columns())
         days = days_of(judged, event_day())
         stored = draft.read(SPIKE_REPORT, days, or_empty=spikes.schema)
-        outdated = judged.where(F.isnull("is_new")).select("id_transaccion")
+        outdated = judged.where(~F.col("is_new")).select("id_transaccion")
         standing = join_on(stored, outdated, ["id_transaccion"], "anti", null_safe=True)
         draft.replace_days(SPIKE_REPORT, standing.unionByName(spikes), event_day(), days)
         draft.append(APPROVALS, rows)
@@ -55,3 +57,23 @@ def start_spike_alerts(
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the feed, and return the spike alerts that stand at the end."""
     return replay_feed(spark, data_dir, start_spike_alerts).read(SPIKE_REPORT)
+
+
+def _possible_neighbours(history: DataFrame, new: DataFrame, sample: Sample) -> DataFrame:
+    """The stored rows that can be next to a new one, so that no whole history is sorted again.
+
+    These are a customer's rows on the days of their new rows, and the first and last row of each
+    stretch of other days.
+    """
+    day = F.coalesce(event_day(), F.lit(date.max))
+    busy_days = new.groupBy("id_cliente").agg(F.collect_set(day).alias("days"))
+    theirs = lookup(history, busy_days, ["id_cliente"], "inner", null_safe=True, sample=sample)
+    stretch = F.size(F.filter("days", lambda busy: busy < day))
+    row, order = F.struct(*history.columns), nulls_last("fecha_hora", "id_transaccion")
+    ends = (
+        theirs.where(~F.array_contains("days", day))
+        .groupBy("id_cliente", stretch)
+        .agg(F.array_distinct(F.array(F.min_by(row, order), F.max_by(row, order))).alias("ends"))
+        .select(F.inline("ends"))
+    )
+    return theirs.where(F.array_contains("days", day)).drop("days").unionByName(ends)

@@ -48,12 +48,12 @@ def start_ingest(
         parsed = files.parse(days)
         outcomes = write_deliveries(draft, parsed, limit)
         spikes = find_spikes(draft.read(FACTS, days), multiple, ledger=Ledger(per=[DAY]), sort=False)
-        draft.replace_days(SPIKE_REPORT, spikes, F.col(DAY), days)
-        draft.replace_days(QUARANTINE, parsed.quarantine(), F.col(DAY), days)
+        findings = {SPIKE_REPORT: spikes, QUARANTINE: parsed.quarantine()}
+        draft.together(draft.replace_days, findings, F.col(DAY), days)
         others = draft.read(DELIVERIES, or_empty=DELIVERIES_SCHEMA).where(~F.col(DAY).isin(*days))
         draft.replace(DELIVERIES, others.unionByName(_ledger_rows(draft, parsed, outcomes)))
 
-    return commit_batches(files.arrivals().dropna(), store, ingest, every)
+    return commit_batches(files.arrivals().dropna(), store, ingest, every, stateful=False)
 
 
 def delivery_star(snapshot: Snapshot, day: date) -> Star:
@@ -64,7 +64,7 @@ def delivery_star(snapshot: Snapshot, day: date) -> Star:
 def daily_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the delivered files, and return one row per delivery with what it published."""
     store = Store.temporary(spark)
-    start_ingest(archived_files(spark, data_dir), store).awaitTermination()
+    start_ingest(archived_files(spark, data_dir, by_day=True), store).awaitTermination()
     return store.snapshot().read(DELIVERIES, or_empty=DELIVERIES_SCHEMA).drop("problems")
 
 

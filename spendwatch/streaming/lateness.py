@@ -36,10 +36,11 @@ def start_late_rows(
         cutoffs = progress.select("fecha_archivo", cutoff.alias("cutoff"))
         judged = rows.join(F.broadcast(cutoffs), "fecha_archivo")
         is_late = holds(F.col("fecha_hora") < F.col("cutoff"))
-        draft.append(LATE, judged.where(is_late).select(*rows.columns, "cutoff"))
-        draft.append(ON_TIME, judged.where(~is_late).select(*rows.columns))
+        late = judged.where(is_late).select(*rows.columns, "cutoff")
+        on_time = judged.where(~is_late).select(*rows.columns)
+        draft.together(draft.append, {LATE: late, ON_TIME: on_time})
 
-    return commit_batches(feed, store, divert, every)
+    return commit_batches(feed, store, divert, every, stateful=False)
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:

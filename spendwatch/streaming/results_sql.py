@@ -2,6 +2,7 @@
 
 from spendwatch.plans.shared_sql import (
     APPROVED_AMOUNT,
+    IS_SPIKE,
     KEPT,
     KEYED_FACTS,
     LINES,
@@ -32,7 +33,7 @@ SELECT fecha_archivo, published, records,
         AS merchant_types,
     CASE WHEN published THEN count(*) FILTER ({UNUSUAL}) END AS unusual,
     CASE WHEN published THEN count(*) FILTER (
-        estado_transaccion = 'aprobada' AND monto_usd >= 5 * monto_anterior) END AS spikes
+        estado_transaccion = 'aprobada' AND {IS_SPIKE}) END AS spikes
 FROM judged LEFT JOIN trail USING (fecha_archivo) GROUP BY fecha_archivo, published, records"""
 
 STREAM_STAR_LOAD = f"WITH {KEYED_FACTS} SELECT * FROM facts"

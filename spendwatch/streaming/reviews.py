@@ -16,6 +16,7 @@ from spendwatch.functions.times import interval
 from spendwatch.operators.joins import distinct_keys, lookup
 from spendwatch.schema import REVIEWS_SCHEMA
 from spendwatch.sources.replay import Replay
+from spendwatch.sources.scratch import scratch_scope
 from spendwatch.sources.store import Draft, Snapshot, Store
 from spendwatch.sources.tables import read_feed, read_reviews
 from spendwatch.streaming.copies import first_arrivals
@@ -71,9 +72,11 @@ def alerts_with_reviews(snapshot: Snapshot) -> DataFrame:
 
 def stream_alert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the feed and the verdicts, and return each alert with its reviews within a week."""
-    feed = Replay(read_feed(spark, data_dir), "secuencia")
-    reviews = Replay(read_reviews(spark, data_dir), "id_revision")
-    streams = read_stream(spark, feed.folder), read_stream(spark, reviews.folder, REVIEWS_SCHEMA)
     store = Store.temporary(spark)
-    replay(lambda: start_alert_reviews(*streams, store), feed, reviews)
+    with scratch_scope():
+        feed = Replay(read_feed(spark, data_dir), "secuencia")
+        reviews = Replay(read_reviews(spark, data_dir), "id_revision")
+        feed_stream = read_stream(spark, feed.folder)
+        review_stream = read_stream(spark, reviews.folder, REVIEWS_SCHEMA)
+        replay(lambda: start_alert_reviews(feed_stream, review_stream, store), feed, reviews)
     return alerts_with_reviews(store.snapshot())

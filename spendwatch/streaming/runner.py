@@ -38,16 +38,20 @@ def commit_batches(
     store: Store,
     apply_batch: Callable[[DataFrame, Draft], None],
     every: str | None = None,
+    stateful: bool = True,
 ) -> StreamingQuery:
-    """Start applying batches, at an interval such as "1 minute" or else until none is waiting."""
+    """Start applying batches, at an interval such as "1 minute" or else until none is waiting.
+
+    The batches of a ``stateful`` stream are staged, so that its state advances exactly once
+    however often a batch is read, and also when it has been applied before.
+    """
 
     def on_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope(), store.draft() as draft:
             applied = draft.notes.get("batch", -1)
             if number not in (applied, applied + 1):
                 raise LoadError(f"{store.root} is at batch {applied}, but its stream is at {number}")
-            # Even a batch that is skipped must be computed, for the stream's own state to advance.
-            rows = stage(batch, store.spark)
+            rows = stage(batch, store.spark) if stateful else batch
             if number > applied:
                 apply_batch(rows, draft)
                 draft.commit(batch=number)
@@ -71,8 +75,10 @@ def replay_feed(
     order: Column | str = "secuencia",
 ) -> Store:
     """Run a job on the stored feed, replayed in order, and return the store that it filled."""
-    feed, store = Replay(read_feed(spark, data_dir), order), Store.temporary(spark)
-    replay(lambda: start(read_stream(spark, feed.folder), store), feed)
+    store = Store.temporary(spark)
+    with scratch_scope():
+        feed = Replay(read_feed(spark, data_dir), order)
+        replay(lambda: start(read_stream(spark, feed.folder), store), feed)
     return store
 
 

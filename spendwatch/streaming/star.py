@@ -8,6 +8,7 @@ from spendwatch.functions.money import Number
 from spendwatch.functions.rules import UNUSUAL_LIMIT
 from spendwatch.operators.cleaning import apply_amount_rules
 from spendwatch.operators.star import Star, customer_dimension, fact_table, new_merchants
+from spendwatch.schema import CUSTOMERS, FACTS, MERCHANTS, QUARANTINE
 from spendwatch.sources.csv_format import is_sound, key_verdict
 from spendwatch.sources.store import Draft, Store
 from spendwatch.streaming.copies import first_arrivals
@@ -24,14 +25,16 @@ def start_star_load(
 
     def load(rows: DataFrame, draft: Draft) -> None:
         judged = rows.withColumn("verdict", key_verdict())
-        draft.append(schema.QUARANTINE, judged.where(~is_sound()).withColumnRenamed("verdict", "reason"))
         cleaned = apply_amount_rules(judged.where(is_sound()), limit)
-
-        customers = draft.read(schema.CUSTOMERS, or_empty=schema.CUSTOMERS_SCHEMA)
-        merchants = draft.read(schema.MERCHANTS, or_empty=schema.MERCHANTS_SCHEMA)
-        draft.append(schema.CUSTOMERS, customer_dimension(cleaned).join(customers, "id_cliente", "anti"))
-        draft.append(schema.MERCHANTS, new_merchants(cleaned, merchants))
-        draft.append(schema.FACTS, fact_table(cleaned, draft.read(schema.MERCHANTS)))
+        customers = draft.read(CUSTOMERS, or_empty=schema.CUSTOMERS_SCHEMA)
+        merchants = draft.read(MERCHANTS, or_empty=schema.MERCHANTS_SCHEMA)
+        draft.append(MERCHANTS, new_merchants(cleaned, merchants))
+        additions = {
+            CUSTOMERS: customer_dimension(cleaned).join(customers, "id_cliente", "anti"),
+            FACTS: fact_table(cleaned, draft.read(MERCHANTS)),
+            QUARANTINE: judged.where(~is_sound()).withColumnRenamed("verdict", "reason"),
+        }
+        draft.together(draft.append, additions)
 
     new = first_arrivals(feed, "secuencia", *schema.RECORD_FIELDS[1:])
     return commit_batches(new, store, load, every)
