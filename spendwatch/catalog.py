@@ -54,6 +54,7 @@ _ENTRY_POINTS = (
     dimensions.merchant_dim_extend,
     history.fact_incremental_append,
     history.fact_status_upsert,
+    history.restated_days,
     history.late_day_backfill,
     history.unusual_flag_backfill,
     history.status_history,
@@ -61,6 +62,7 @@ _ENTRY_POINTS = (
     quality.duplicate_conflicts,
     quality.feed_column_profile,
     quality.unexpected_labels,
+    quality.customer_id_variants,
     quality.late_arrival_profile,
     quality.amount_drift,
     quality.pending_aging,
@@ -75,6 +77,8 @@ _ENTRY_POINTS = (
     patterns.threshold_splitting,
     patterns.escalation_chains,
     patterns.masked_spikes,
+    patterns.unmatched_refunds,
+    patterns.dormant_card_wakeups,
     triage.alert_queue,
     triage.alert_cooldown,
     triage.spike_exposure,

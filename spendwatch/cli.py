@@ -41,6 +41,7 @@ _ARGUMENTS = {
     "reviews": {"help": "the folder where Parquet files of verdicts land"},
     "data": {"help": "a folder with the standard Parquet tables"},
     "table": {"help": "the name of a table in the store"},
+    "statement": {"help": "a query that names the store's tables"},
     "stream": {"choices": FEED_STREAMS},
     "job": {"choices": JOBS, "metavar": "job", "help": "one of the names that 'list' prints"},
     "--crlf": {"action": "store_true", "help": "the lines end in CR LF"},
@@ -49,6 +50,7 @@ _ARGUMENTS = {
     "--run-id": {"help": "names the run; give it again to retry only the unfinished steps"},
     "--every": {"help": "keep running at this interval, such as '1 minute', instead of once"},
     "--output": {"help": "a new folder to write the result to, instead of showing its top"},
+    "--version": {"type": int, "help": "an earlier version of the store"},
     "--keep": {"type": int, "default": 1, "help": "how many versions must stay readable"},
 }
 
@@ -60,7 +62,8 @@ def load(args: Namespace) -> None:
 
 def run(args: Namespace) -> None:
     """Load the star and, only if that succeeds, report its spending spikes."""
-    _deliver(daily.run_daily(_files(args), _store(args), args.run_id, args.limit, args.multiple), args)
+    report = daily.run_daily(_files(args), _store(args), args.run_id, args.limit, args.multiple)
+    _deliver(report, args)
 
 
 def run_database(args: Namespace) -> None:
@@ -104,6 +107,12 @@ def query(args: Namespace) -> None:
     _deliver(JOBS[args.job](get_session(), args.data), args)
 
 
+def sql(args: Namespace) -> None:
+    """Run Spark SQL on the published tables of a store."""
+    _store(args).snapshot(args.version).create_views()
+    _deliver(get_session().sql(args.statement), args)
+
+
 def list_jobs(args: Namespace) -> None:
     """Print the named jobs and what each is for."""
     for name, job in JOBS.items():
@@ -139,6 +148,7 @@ def build_parser() -> ArgumentParser:
     add("stream", stream, "stream feed store --every")
     add("stream-reviews", stream_reviews, "feed reviews store --every")
     add("query", query, "job data --output")
+    add("sql", sql, "store statement --version --output")
     add("list", list_jobs, "")
     add("compact", compact, "store table")
     add("unused", list_unused, "store --keep")
@@ -152,7 +162,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         args.action(args)
     except LoadError as failure:
-        log.error("%s", failure)
+        log.error("%s", failure, exc_info=failure.__cause__)
         return 1
     return 0
 

@@ -20,4 +20,4 @@ def as_load_error(message: str) -> Iterator[None]:
     except LoadError:
         raise
     except Exception as cause:
-        raise LoadError(f"{message}: {cause}") from cause
+        raise LoadError(message) from cause

@@ -48,9 +48,10 @@ class AmountModel:
         ((level,),) = cells.agg(F.coalesce(effect(F.lit(0), 0), F.lit(0.0))).collect()
         by_type = effect(F.lit(level), _TYPE_PRIOR_ROWS).alias("type_effect")
         types = stage(cells.groupBy("tipo_comercio").agg(by_type))
-        by_customer = effect(level + F.col("type_effect"), _CUSTOMER_PRIOR_ROWS).alias("customer_effect")
+        by_customer = effect(level + F.col("type_effect"), _CUSTOMER_PRIOR_ROWS)
         typed = join_dimension(cells, types, ["tipo_comercio"], null_safe=True)
-        return cls(level, types, typed.groupBy("id_cliente").agg(by_customer))
+        customers = typed.groupBy("id_cliente").agg(by_customer.alias("customer_effect"))
+        return cls(level, types, customers)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``expected_amount``, which is always positive and ignores the rows' own amounts."""
@@ -63,12 +64,11 @@ class AmountModel:
 
 def predict_amounts(feed: DataFrame, start: date) -> DataFrame:
     """Fit to the approvals filed before ``start``, and predict those filed since."""
-    columns = ("secuencia", "fecha_archivo", "id_cliente", "monto_usd", "tipo_comercio")
-    approved = stage(transactions(feed, *columns, "estado_transaccion").where(is_approved()))
-    model = AmountModel.fit(approved.where(F.col("fecha_archivo") < start))
-    return model.predict(approved.where(F.col("fecha_archivo") >= start)).select(
-        "secuencia", "id_transaccion", "id_cliente", "monto_usd", "expected_amount"
-    )
+    columns = ("secuencia", "id_transaccion", "id_cliente", "monto_usd")
+    kept = transactions(feed, *columns, "fecha_archivo", "tipo_comercio", where=is_approved())
+    approved, is_recent = stage(kept), F.col("fecha_archivo") >= start
+    model = AmountModel.fit(approved.where(~is_recent))
+    return model.predict(approved.where(is_recent)).select(*columns, "expected_amount")
 
 
 def expected_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:

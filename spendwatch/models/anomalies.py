@@ -20,6 +20,7 @@ from spendwatch.operators.joins import lookup
 from spendwatch.operators.scans import previous
 from spendwatch.operators.skew import Sample
 from spendwatch.operators.spikes import CARDS
+from spendwatch.schema import CHARGE_FIELDS
 from spendwatch.sources.scratch import stage
 from spendwatch.sources.tables import read_feed
 
@@ -42,9 +43,9 @@ class _Measure:
 
     def habit(self) -> Column:
         """An aggregate over one customer's rows."""
-        rows = F.count(self.name)
+        rows, mean = F.count(self.name), F.avg(self.name)
         scatter = F.var_pop(self.name) * rows
-        return F.struct(rows.alias("rows"), F.avg(self.name).alias("mean"), scatter.alias("scatter"))
+        return F.struct(rows.alias("rows"), mean.alias("mean"), scatter.alias("scatter"))
 
     def pooled(self, habit: Column) -> Column:
         """An aggregate over all habits: the mean, and the variance within and between customers."""
@@ -116,7 +117,7 @@ def score_anomalies(feed: DataFrame) -> DataFrame:
     return (
         lookup(rows, habits, ["id_cliente"])
         .withColumns(surprises)
-        .select("secuencia", "id_transaccion", "id_cliente", "fecha_hora", "monto_usd", *surprises)
+        .select("secuencia", *CHARGE_FIELDS, *surprises)
         .withColumn("anomaly_score", reduce(add, map(F.col, surprises)))
         .withColumn("main_reason", F.greatest(*ranked)["trait"])
     )
@@ -129,14 +130,15 @@ def unsupervised_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _traits(feed: DataFrame) -> DataFrame:
     """The transactions with a column per trait, which is null where the trait is unknown."""
-    kept = transactions(feed, "secuencia", "id_cliente", "fecha_hora", "monto_usd", "tipo_comercio")
+    kept = transactions(feed, "secuencia", *CHARGE_FIELDS, "tipo_comercio")
     rows = CARDS.timelines(Sample.of(feed)).annotate(kept, {"before": previous("fecha_hora")})
     seconds_since = (micros(F.col("fecha_hora")) - micros(F.col("before"))) / 1e6
+    is_domestic = F.col("tipo_comercio") == DOMESTIC
     return rows.withColumns(
         {
             "amount": F.ln(F.when(F.col("monto_usd") != 0, F.abs("monto_usd"))),
             "hour": (F.hour("fecha_hora") / _HOURS_PER_BAND).cast("int"),
-            "type": F.when(F.col("tipo_comercio") == DOMESTIC, 0).when(is_international(), 1).otherwise(2),
+            "type": F.when(is_domestic, 0).when(is_international(), 1).otherwise(2),
             "pace": F.when(F.isnotnull("id_cliente"), F.log1p(seconds_since)),
         }
     ).drop("before", "tipo_comercio")

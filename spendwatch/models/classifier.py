@@ -39,8 +39,9 @@ def describe_transactions(feed: DataFrame) -> DataFrame:
     angle = F.hour("fecha_hora") * (tau / 24)
     abroad = rules.holds(rules.is_international()).cast("int")
     rejected = rules.holds(rules.is_rejected()).cast("int")
-    histories = OrderedGroups(Sample.of(feed), ["id_cliente"], ["fecha_archivo", "fecha_hora", "secuencia"])
-    rows = histories.annotate(
+    order = ["fecha_archivo", "fecha_hora", "secuencia"]
+    remembered = F.struct("fecha_hora", log_amount.alias("log"), rejected.alias("rejected"))
+    rows = OrderedGroups(Sample.of(feed), ["id_cliente"], order).annotate(
         keep_first(feed),
         {
             "place": row_number(),
@@ -49,10 +50,11 @@ def describe_transactions(feed: DataFrame) -> DataFrame:
             "abroad_sum": sum_before(abroad),
             "cos_sum": sum_before(F.cos(angle)),
             "sin_sum": sum_before(F.sin(angle)),
-            "last": previous(F.struct("fecha_hora", log_amount.alias("log"), rejected.alias("rejected"))),
+            "last": previous(remembered),
         },
     )
     gap = (micros(F.col("fecha_hora")) - micros(F.col("last.fecha_hora"))) / 1e6
+    hour_agreement = F.col("cos_sum") * F.cos(angle) + F.col("sin_sum") * F.sin(angle)
     features: dict[str, Column] = {
         "log_amount": log_amount,
         "amount_sign": F.signum(amount),
@@ -65,12 +67,12 @@ def describe_transactions(feed: DataFrame) -> DataFrame:
         "log_over_usual": log_amount - F.try_divide("log_sum", "amounts"),
         "log_over_last": log_amount - F.col("last.log"),
         "abroad_share": F.col("abroad_sum") / F.col("place"),
-        "hour_fit": (F.col("cos_sum") * F.cos(angle) + F.col("sin_sum") * F.sin(angle)) / F.col("place"),
+        "hour_fit": hour_agreement / F.col("place"),
         "log_gap": F.log1p(F.abs(gap)),
         "after_rejection": F.col("last.rejected"),
     }
-    numeric = (F.coalesce(value.cast("double"), F.lit(_MISSING)).alias(name) for name, value in features.items())
-    return rows.select(*_IDENTITY, *numeric)
+    numeric = (value.cast("double").alias(name) for name, value in features.items())
+    return rows.select(*_IDENTITY, *numeric).fillna(_MISSING, list(features))
 
 
 def train_fraud_model(described: DataFrame, reviews: DataFrame, before: date, path: str) -> None:
@@ -79,15 +81,17 @@ def train_fraud_model(described: DataFrame, reviews: DataFrame, before: date, pa
     A regression forest on labels of 0 and 1 estimates the probability of fraud, and unlike a
     classifier it copes with verdicts that all agree.
     """
-    known = reviews.where(F.col("fecha_revision") < time_literal(datetime.combine(before, time.min)))
-    labelled = described.where(F.col("fecha_archivo") < before).join(latest_verdicts(known), "id_transaccion")
+    midnight = time_literal(datetime.combine(before, time.min))
+    verdicts = latest_verdicts(reviews.where(F.col("fecha_revision") < midnight))
+    labels = verdicts.withColumn("label", F.col("es_fraude").cast("double"))
+    labelled = described.where(F.col("fecha_archivo") < before).join(labels, "id_transaccion")
     features = [name for name in described.columns if name not in _IDENTITY]
     # The trees differ by their features alone: a bootstrap of very few verdicts can be empty.
     forest = RandomForestRegressor(
         numTrees=24, maxDepth=7, minInstancesPerNode=5, bootstrap=False, seed=0
     )
     with scratch_scope():
-        examples = stage(labelled.select(*features, F.col("es_fraude").cast("double").alias("label")))
+        examples = stage(labelled.select(*features, "label"))
         if examples.isEmpty():
             log.warning("No verdict is older than %s, so every score will be 0.5", before)
             examples = reviews.sparkSession.range(1).select(

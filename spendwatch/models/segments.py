@@ -15,9 +15,9 @@ _ROUNDING_NOISE = 1e-12
 
 def spending_habits(feed: DataFrame) -> DataFrame:
     """Per customer: the number of purchases, their geometric mean and the share made abroad."""
-    kept = transactions(feed, "id_cliente", "monto_usd", "tipo_comercio", "estado_transaccion")
+    usable = is_purchase() & F.isnotnull("id_cliente")
     return (
-        kept.where(is_purchase() & F.isnotnull("id_cliente"))
+        transactions(feed, "id_cliente", "monto_usd", "tipo_comercio", where=usable)
         .groupBy("id_cliente")
         .agg(
             F.count("*").alias("transactions"),

@@ -49,12 +49,12 @@ def with_anchor(
 
         held = held_until = held_bar = None
         for batch in batches:
-            columns = (column.to_numpy().tolist() for column in batch["_terms"].flatten())
+            numbers = zip(*(column.to_numpy().tolist() for column in batch["_terms"].flatten()))
             # Rows count from 1; 0 is the anchor held over from the batch before.
             anchor, anchors = 0, []
-            for number, (opens, row_at, row_until, row_level, row_bar) in enumerate(zip(*columns), 1):
+            for row, (opens, row_at, row_until, row_level, row_bar) in enumerate(numbers, 1):
                 if opens or row_at > held_until or row_level < held_bar:
-                    anchor, held_until, held_bar = number, row_until, row_bar
+                    anchor, held_until, held_bar = row, row_until, row_bar
                 anchors.append(anchor)
             own = batch["anchor"]
             described = pa.concat_arrays([own[:1] if held is None else held, own]).take(anchors)

@@ -32,17 +32,25 @@ def spikes_over_baseline(
         raise ValueError("The multiple must be above 1")
     at, level = micros(F.col("fecha_hora")), cents(F.col("monto_usd"))
     bar = F.least(F.ceil(level * exact(multiple)), F.lit(_LARGEST_BIGINT)).cast("bigint")
-    rule = {"at": at, "until": at + horizon // INSTANT, "describe": F.struct(*purchases.columns)}
 
     def walk(rows: DataFrame, partition: list[str], row_level: Column) -> DataFrame:
-        return with_anchor(rows, partition, timelines.sort_order(), level=row_level, bar=bar, **rule)
+        return with_anchor(
+            rows,
+            partition,
+            timelines.sort_order(),
+            at=at,
+            until=at + horizon // INSTANT,
+            level=row_level,
+            bar=bar,
+            describe=F.struct(*purchases.columns),
+        )
 
     rows = timelines.sliced(purchases).withColumn("_latest", F.col("monto_usd"))
     if timelines.is_split:
         period = at - F.pmod(at, F.lit(horizon // INSTANT))
         hot = rows.where(timelines.is_hot).withColumn("_period", period)
-        lasting = _lasting_rows(hot, timelines, level, bar)
-        rows = rows.unionByName(_openings(walk(lasting, timelines.keys, F.col("_lowest")), timelines))
+        outline = walk(_lasting_rows(hot, timelines, level, bar), timelines.keys, F.col("_lowest"))
+        rows = rows.unionByName(_openings(outline, timelines))
     trail = rows.withColumn("monto_anterior", F.lag("_latest").over(timelines.window()))
     walked = walk(trail.drop("_latest"), timelines.partition(), level)
     return walked.where(~F.col("is_anchor")).select(
@@ -50,7 +58,9 @@ def spikes_over_baseline(
     )
 
 
-def _lasting_rows(hot: DataFrame, timelines: OrderedGroups, level: Column, bar: Column) -> DataFrame:
+def _lasting_rows(
+    hot: DataFrame, timelines: OrderedGroups, level: Column, bar: Column
+) -> DataFrame:
     """Each block's lasting rows, with the ``_lowest`` level since the lasting row before."""
     block = [*timelines.partition(), "_period"]
     backwards = Window.partitionBy(*block).orderBy(*(t.desc_nulls_first() for t in timelines.order))
@@ -67,7 +77,10 @@ def _lasting_rows(hot: DataFrame, timelines: OrderedGroups, level: Column, bar:
 
 
 def _openings(walked: DataFrame, timelines: OrderedGroups) -> DataFrame:
-    """The baseline at the end of each slice, as an extra first row for the next slice."""
+    """The baseline at the end of each slice, as an extra first row for the next slice.
+
+    Its ``_latest`` is not its own amount but that of the slice's last row, which precedes the next.
+    """
     timeline = Window.partitionBy(*timelines.keys).orderBy(*timelines.sort_order())
     return (
         walked.withColumn("_next", F.lead(SLICE).over(timeline))

@@ -14,6 +14,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendwatch.functions.rules import holds
+
 KEYS_PER_BLOCK = 32
 _WORDS = tuple(f"word_{index}" for index in range(8))
 
@@ -37,8 +39,9 @@ class BloomTable:
     def probe(self, keys: DataFrame, key: str, result: str) -> DataFrame:
         """Add ``result`` to distinct keys: false only if the key is certainly not in the filter."""
         bits_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items())
-        found = keys.withColumn("block", _block(key, self.block_count)).join(self.blocks, "block", "left")
-        return found.select(*keys.columns, F.coalesce(reduce(and_, bits_set), F.lit(False)).alias(result))
+        located = keys.withColumn("block", _block(key, self.block_count))
+        found = located.join(self.blocks, "block", "left")
+        return found.select(*keys.columns, holds(reduce(and_, bits_set)).alias(result))
 
 
 def _block(key: str, block_count: int) -> Column:
@@ -49,7 +52,5 @@ def _bits(key: str) -> dict[str, Column]:
     """For each word, the bit that six bits of a second hash choose."""
     digest = F.xxhash64(F.lit("bits"), key)
     one = F.lit(1).cast("bigint")
-    return {
-        word: F.call_function("shiftleft", one, F.shiftright(digest, 6 * index).bitwiseAND(63).cast("int"))
-        for index, word in enumerate(_WORDS)
-    }
+    places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(len(_WORDS)))
+    return {word: F.call_function("shiftleft", one, place) for word, place in zip(_WORDS, places)}

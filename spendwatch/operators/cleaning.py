@@ -28,10 +28,16 @@ def keep_last(
     return _keep_one(rows, keys, order, F.max_by)
 
 
-def transactions(feed: DataFrame, *columns: str) -> DataFrame:
-    """``id_transaccion`` and the named columns of each transaction's first row in the feed."""
-    first = F.min_by(F.struct(*columns), "secuencia")
-    return feed.groupBy("id_transaccion").agg(first.alias("row")).select("id_transaccion", "row.*")
+def transactions(feed: DataFrame, *columns: str, where: Column | None = None) -> DataFrame:
+    """The named columns of each transaction's first row in the feed, if it meets ``where``.
+
+    The condition must not be applied to the feed, or a later copy would take the first one's
+    place. Rows that fail it still compete, but cross the shuffle without their content.
+    """
+    row = F.struct(*(name for name in columns if name != "id_transaccion"))
+    first = F.min_by(row if where is None else F.when(where, row), "secuencia")
+    kept = feed.groupBy("id_transaccion").agg(first.alias("row")).where(F.isnotnull("row"))
+    return kept.select("id_transaccion", "row.*").select(*columns)
 
 
 def apply_amount_rules(rows: DataFrame, limit: Number = UNUSUAL_LIMIT) -> DataFrame:
@@ -53,7 +59,9 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
     return decided.groupBy("id_transaccion").agg(last.alias("es_fraude"))
 
 
-def _keep_one(rows: DataFrame, keys: Sequence[str], order: Column | str, pick: Callable) -> DataFrame:
+def _keep_one(
+    rows: DataFrame, keys: Sequence[str], order: Column | str, pick: Callable
+) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name not in keys))
     survivors = rows.groupBy(*keys).agg(pick(others, order).alias("_row"))
     return survivors.select(*keys, "_row.*").select(*rows.columns)

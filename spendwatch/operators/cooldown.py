@@ -44,7 +44,8 @@ def throttle(events: DataFrame, key: str, time: str, row_id: str, wait: timedelt
         candidates = candidates.where(~bands.is_hot).unionByName(visited)
 
     walked = with_anchor(candidates, bands.partition(), [at], at=at, until=at + period - 1)
-    next_sent = F.coalesce(F.lead("_rank").over(Window.partitionBy(key).orderBy(at)), F.col("_size") + 1)
+    sent = Window.partitionBy(key).orderBy(at)
+    next_sent = F.coalesce(F.lead("_rank").over(sent), F.col("_size") + 1)
     return walked.where("is_anchor").select(
         *events.columns, (next_sent - F.col("_rank") - 1).alias("held_back")
     )
@@ -70,8 +71,10 @@ def _on_visits(hot: DataFrame, bands: OrderedGroups, period: int) -> DataFrame:
 
     at, band = F.col("_at"), bands.partition()
     instants = hot.select(*band, "_at")
-    visits = instants.groupBy(*band).applyInArrow(possible_visits, instants.withColumn("_exit", at).schema)
+    schema = instants.withColumn("_exit", at).schema
+    visits = instants.groupBy(*band).applyInArrow(possible_visits, schema)
     made = with_anchor(visits, bands.keys, [at], at=at, until=F.col("_exit") + period - 1)
     visit = made.where("is_anchor").select(F.struct(*band, "_at", "_exit").alias("visit"))
     same_band = [F.col(name) == F.col("visit")[name] for name in band]
-    return hot.join(visit, [*same_band, at.between(F.col("visit._at"), F.col("visit._exit"))], "semi")
+    during = at.between(F.col("visit._at"), F.col("visit._exit"))
+    return hot.join(visit, [*same_band, during], "semi")

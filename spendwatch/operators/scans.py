@@ -89,7 +89,9 @@ def _neighbour(value: Column | str, offset: Callable, pick_edge: Callable) -> Sc
     )
 
 
-def _aggregate(value: Column | str, fold: Callable, frame: tuple[int, int], merge: Callable) -> Scan:
+def _aggregate(
+    value: Column | str, fold: Callable, frame: tuple[int, int], merge: Callable
+) -> Scan:
     return Scan(
         within=lambda window: fold(value).over(window.rowsBetween(*frame)),
         summary=lambda position: fold(value),

@@ -12,6 +12,7 @@ from spendwatch.operators.cleaning import transactions
 from spendwatch.operators.ordered import OrderedGroups
 from spendwatch.operators.scans import Scan, last_before, previous
 from spendwatch.operators.skew import Sample
+from spendwatch.schema import CHARGE_FIELDS
 
 
 @dataclass(frozen=True)
@@ -99,8 +100,7 @@ def approved_trail(
     Rows have their id, customer, time and amount, the other ``columns`` named, and a column for
     each further scan along the customer's approved timeline.
     """
-    kept = transactions(feed, "id_cliente", "fecha_hora", "monto_usd", "estado_transaccion", *columns)
-    approved = kept.where(is_approved()).drop("estado_transaccion")
+    approved = transactions(feed, *CHARGE_FIELDS, *columns, where=is_approved())
     timelines = CARDS.timelines((sample or Sample.of(feed)).where(is_approved()))
     return timelines.annotate(approved, {"monto_anterior": previous("monto_usd"), **scans})
 

@@ -11,7 +11,7 @@ from spendwatch.sources.tables import read_feed
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first row, in file order, of each transaction id, so that resends don't inflate totals."""
+    """Each transaction id's first row in file order, so that resends don't inflate totals."""
     return keep_first(read_feed(spark, data_dir))
 
 
@@ -45,5 +45,5 @@ def to_legacy_types(cleaned: DataFrame, null_text: str = "nan") -> DataFrame:
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned transactions for consumers that expect text times and 'nan' for missing text."""
-    kept = transactions(read_feed(spark, data_dir), *RECORD_FIELDS[1:])
+    kept = transactions(read_feed(spark, data_dir), *RECORD_FIELDS)
     return to_legacy_types(apply_amount_rules(kept))

@@ -40,7 +40,9 @@ class Outcome:
         return not self.problems
 
 
-def write_deliveries(draft: Draft, parsed: ParsedFiles, limit: Number = UNUSUAL_LIMIT) -> list[Outcome]:
+def write_deliveries(
+    draft: Draft, parsed: ParsedFiles, limit: Number = UNUSUAL_LIMIT
+) -> list[Outcome]:
     """Write a star per delivery into tables stored by day; return the outcomes in date order.
 
     A delivery with a faulty line or a broken key fails, and the draft has no rows for its day.

@@ -27,7 +27,8 @@ def merge_customers(feed: DataFrame, store: Store) -> DataFrame:
         .agg(F.min("fecha_archivo").alias("added_on"))
     )
     with store.draft() as draft:
-        added = draft.append(CUSTOMERS, first_seen.join(draft.read(CUSTOMERS), "id_cliente", "anti"))
+        unseen = first_seen.join(draft.read(CUSTOMERS), "id_cliente", "anti")
+        added = draft.append(CUSTOMERS, unseen)
         draft.commit()
     return added
 
@@ -37,7 +38,9 @@ def customer_dim_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.temporary(spark)
     import_customers(read_stored_customers(spark, data_dir), store)
     merge_customers(read_feed(spark, data_dir), store)
-    return store.read(CUSTOMERS).select("id_cliente", F.isnotnull("added_on").alias("is_new"), "added_on")
+    return store.read(CUSTOMERS).select(
+        "id_cliente", F.isnotnull("added_on").alias("is_new"), "added_on"
+    )
 
 
 def import_merchants(merchants: DataFrame, store: Store) -> None:

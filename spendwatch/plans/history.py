@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwatch.functions.money import Number, total
-from spendwatch.functions.rules import UNUSUAL_LIMIT, imputed_amount, is_international, is_unusual
+from spendwatch.functions.rules import (
+    UNUSUAL_LIMIT,
+    imputed_amount,
+    is_approved,
+    is_international,
+    is_unusual,
+)
 from spendwatch.functions.times import event_day
 from spendwatch.operators.cleaning import apply_amount_rules, keep_first, keep_last
 from spendwatch.operators.joins import distinct_keys, join_dimension, lookup
@@ -21,7 +27,7 @@ from spendwatch.operators.scans import following, previous, row_number
 from spendwatch.operators.skew import Sample
 from spendwatch.schema import FACTS, RECORD_FIELDS
 from spendwatch.sources.scratch import scratch_scope, stage
-from spendwatch.sources.store import Draft, Store, days_of
+from spendwatch.sources.store import Draft, Snapshot, Store, days_of
 from spendwatch.sources.tables import read_feed, read_stored_facts, read_stored_merchants
 
 STATUS_HISTORY = "status_history"
@@ -75,10 +81,7 @@ def upsert_latest(feed: DataFrame, store: Store, merchants: DataFrame | None = N
 
 def fact_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed into a copy of the stored facts, and say what happened to each row."""
-    store = Store.temporary(spark)
-    import_facts(read_stored_facts(spark, data_dir).drop("id_comercio"), store)
-    upsert_latest(read_feed(spark, data_dir), store)
-    merged = store.snapshot()
+    merged = _upserted_copy(spark, data_dir).snapshot()
     action = (
         F.when(F.col("added_in") == merged.version, "inserted")
         .when(F.col("changed_in") == merged.version, "updated")
@@ -87,6 +90,35 @@ def fact_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.read(FACTS).withColumn("action", action).drop("added_in", "changed_in")
 
 
+def compare_days(before: Snapshot, after: Snapshot) -> DataFrame:
+    """The days of one version of the facts whose rows or approved money differ in another.
+
+    Only days whose files differ between the two versions are read.
+    """
+    old, new = before.tables[FACTS], after.tables[FACTS]
+    days = {day for day in old.days() if old.on_days([day]).folders != new.on_days([day]).folders}
+    old_rows = before.read(FACTS, days).withColumn("is_old", F.lit(True))
+    new_rows = after.read(FACTS, days).withColumn("is_old", F.lit(False))
+    is_old, approved = F.col("is_old"), F.when(is_approved(), F.col("monto_usd"))
+    return (
+        old_rows.unionByName(new_rows, allowMissingColumns=True)
+        .groupBy(event_day().alias("event_day"))
+        .agg(
+            F.count_if(is_old).alias("rows_before"),
+            F.count_if(~is_old).alias("rows_after"),
+            total(F.when(is_old, approved)).alias("approved_before"),
+            total(F.when(~is_old, approved)).alias("approved_after"),
+        )
+        .where("rows_before != rows_after OR approved_before != approved_after")
+    )
+
+
+def restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored days whose totals an upsert of the feed changes, so their reports are outdated."""
+    store = _upserted_copy(spark, data_dir)
+    return compare_days(store.snapshot(1), store.snapshot())
+
+
 def backfill_late(feed: DataFrame, store: Store, merchants: DataFrame | None = None) -> None:
     """Add unseen transactions to the days that are stored already; ignore those of other days."""
     with store.draft() as draft:
@@ -152,7 +184,15 @@ def status_versions(feed: DataFrame) -> DataFrame:
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the versions of status and amount that deduplication discards, and read them back."""
-    return Store.temporary(spark).publish(STATUS_HISTORY, status_versions(read_feed(spark, data_dir)))
+    versions = status_versions(read_feed(spark, data_dir))
+    return Store.temporary(spark).publish(STATUS_HISTORY, versions)
+
+
+def _upserted_copy(spark: SparkSession, data_dir: str) -> Store:
+    store = Store.temporary(spark)
+    import_facts(read_stored_facts(spark, data_dir).drop("id_comercio"), store)
+    upsert_latest(read_feed(spark, data_dir), store)
+    return store
 
 
 def _identified(feed: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The maintained fact table and the status history in DuckDB SQL."""
 
-from spendwatch.plans.shared_sql import IMPUTED, KEPT
+from spendwatch.plans.shared_sql import APPROVED_AMOUNT, IMPUTED, KEPT
 
 _UNSEEN = f"""{KEPT},
 unseen AS (
@@ -33,6 +33,16 @@ FROM hist_transacciones ANTI JOIN latest USING (id_transaccion)
 UNION ALL
 SELECT *, 'inserted' FROM latest ANTI JOIN hist_transacciones USING (id_transaccion)"""
 
+_DAY_TOTALS = f"CAST(fecha_hora AS DATE) AS event_day, count(*) AS n, {APPROVED_AMOUNT} AS approved"
+
+RESTATED_DAYS = f"""
+WITH was AS (SELECT {_DAY_TOTALS} FROM hist_transacciones GROUP BY event_day),
+now AS (SELECT {_DAY_TOTALS} FROM ({FACT_STATUS_UPSERT}) GROUP BY event_day)
+SELECT was.event_day, was.n AS rows_before, now.n AS rows_after,
+    was.approved AS approved_before, now.approved AS approved_after
+FROM was JOIN now ON was.event_day IS NOT DISTINCT FROM now.event_day
+WHERE was.n <> now.n OR was.approved <> now.approved"""
+
 LATE_DAY_BACKFILL = f"""
 WITH {_UNSEEN}
 SELECT CAST(fecha_hora AS DATE) AS event_day,

@@ -13,7 +13,7 @@ from spendwatch.operators.ordered import OrderedGroups, nulls_last
 from spendwatch.operators.scans import following, previous
 from spendwatch.operators.skew import Sample
 from spendwatch.operators.spikes import CARDS
-from spendwatch.schema import SPIKE_REPORT
+from spendwatch.schema import CHARGE_FIELDS, SPIKE_REPORT
 from spendwatch.sources.scratch import scratch_scope, stage
 from spendwatch.sources.store import Store, days_of
 from spendwatch.sources.tables import read_feed, read_stored_facts
@@ -48,9 +48,7 @@ def report_new_files(
     with scratch_scope(), store.draft() as draft:
         reported = [date.fromisoformat(text) for text in draft.notes["reported_days"]]
         unreported = feed.where(~day.isin(reported))
-        kept = transactions(
-            unreported, "fecha_archivo", "id_cliente", "fecha_hora", "monto_usd", "estado_transaccion"
-        )
+        kept = transactions(unreported, "fecha_archivo", *CHARGE_FIELDS, "estado_transaccion")
         seen = draft.read(SEEN_IDS).toDF("seen")
         unseen = kept.join(seen, F.col("id_transaccion").eqNullSafe(F.col("seen")), "anti")
         new = stage(unseen.where(day <= through))
@@ -58,7 +56,8 @@ def report_new_files(
         trail = stage(_trail(draft.read(BASELINES), new))
         spikes = trail.where(is_spike(multiple)).select(day, *CARDS.report_columns())
         added = draft.append(SPIKE_REPORT, spikes)
-        draft.replace(BASELINES, trail.where(F.isnull("superseded")).select("id_cliente", "monto_usd"))
+        last = trail.where(F.isnull("superseded"))
+        draft.replace(BASELINES, last.select("id_cliente", "monto_usd"))
         draft.append(SEEN_IDS, new.select("id_transaccion"))
         reported += days_of(unreported.where(day <= through), day)
         draft.commit(reported_days=sorted(map(date.isoformat, reported)))
@@ -81,7 +80,8 @@ def _trail(baselines: DataFrame, new: DataFrame) -> DataFrame:
     usable = is_approved() & is_placed()
     order = [F.isnotnull("fecha_archivo"), "fecha_archivo", "fecha_hora", "id_transaccion"]
     timelines = OrderedGroups(Sample.of(new).where(usable), ["id_cliente"], order)
-    rows = new.where(usable).drop("estado_transaccion").unionByName(baselines, allowMissingColumns=True)
+    approvals = new.where(usable).drop("estado_transaccion")
+    rows = approvals.unionByName(baselines, allowMissingColumns=True)
     return timelines.annotate(
         rows, {"monto_anterior": previous("monto_usd"), "superseded": following(F.lit(True))}
     )

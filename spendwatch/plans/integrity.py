@@ -15,7 +15,11 @@ from spendwatch.operators.star import Star
 from spendwatch.schema import FACTS, QUARANTINE
 from spendwatch.sources.scratch import stage
 from spendwatch.sources.store import Store
-from spendwatch.sources.tables import read_stored_customers, read_stored_facts, read_stored_merchants
+from spendwatch.sources.tables import (
+    read_stored_customers,
+    read_stored_facts,
+    read_stored_merchants,
+)
 
 
 def read_stored_star(spark: SparkSession, data_dir: str) -> Star:

@@ -31,7 +31,7 @@ _TYPE = ["tipo_comercio"]
 def exact_percentiles(
     feed: DataFrame, shares: Mapping[str, Number] = PERCENTILES, limit: Number = rules.UNUSUAL_LIMIT
 ) -> DataFrame:
-    """Per merchant type, the approved amounts at position ``ceil(share * n)``, none interpolated."""
+    """Per merchant type, the approved amounts at the positions ``ceil(share * n)``."""
     counts = _amount_counts(feed, rules.is_approved() & F.isnotnull("monto_usd"))
     ranked = OrderedGroups(Sample.of(counts), _TYPE, ["monto_usd"]).annotate(
         counts, {"below": sum_before("count"), "size": group_sum("count")}
@@ -56,8 +56,7 @@ def amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_robust_outliers(feed: DataFrame, deviations: Number = 5) -> DataFrame:
     """Approvals more than so many median deviations above their customer's exact median."""
     usable = rules.is_approved() & F.isnotnull("id_cliente") & F.isnotnull("monto_usd")
-    kept = transactions(feed, "id_cliente", "monto_usd", "estado_transaccion")
-    rows = kept.where(usable).drop("estado_transaccion")
+    rows = transactions(feed, "id_transaccion", "id_cliente", "monto_usd", where=usable)
     excess = F.col("monto_usd") - F.col("median_amount")
 
     sample = Sample.of(feed).where(usable)
@@ -67,7 +66,8 @@ def find_robust_outliers(feed: DataFrame, deviations: Number = 5) -> DataFrame:
         # The second order exists only now, so hot customers have to be sampled afresh.
         rows = stage(rows)
     sample = Sample.of(rows) if by_amount.is_split else Sample(None)
-    by_distance = OrderedGroups(sample, ["id_cliente"], [F.abs(excess).cast(TOTAL), "id_transaccion"])
+    distance = F.abs(excess).cast(TOTAL)
+    by_distance = OrderedGroups(sample, ["id_cliente"], [distance, "id_transaccion"])
     spread = F.col("median_deviation")
     return _with_median(rows, by_distance, "median_deviation").where(
         (spread > 0) & (excess > exact(deviations) * spread)
@@ -97,31 +97,13 @@ def derive_clipped_limits(feed: DataFrame, deviations: float = 3, passes: int =
         )
     )
     is_small = fits_broadcast(types)
-    offset = x - F.col("pivot")
-    shift = F.sum(count * offset) / F.sum(count)
-    variance = F.greatest(F.sum(count * offset * offset) / F.sum(count) - shift * shift, F.lit(0.0))
-    mean, reach = F.col("pivot") + shift, deviations * F.sqrt(variance)
-    all_equal = F.min(x) == F.max(x)
-    low = F.when(all_equal, F.min(x)).otherwise(F.greatest(F.min(x), mean - reach * _BOUND_SLACK))
-    high = F.when(all_equal, F.max(x)).otherwise(F.least(F.max(x), mean + reach * _BOUND_SLACK))
-    limit = F.when(all_equal, F.max("monto_usd").cast("double")).otherwise(F.exp(mean + reach))
-
     for _ in range(passes + 1):
         if is_small:
             bounded = join_on(counts, F.broadcast(types), _TYPE, "inner", null_safe=True)
         else:
             bounded = lookup(counts, types, _TYPE, "inner", null_safe=True)
-        types = stage(
-            bounded.where(x.between(F.col("low"), F.col("high")))
-            .groupBy(*_TYPE, "transactions", "pivot")
-            .agg(
-                F.sum(count).alias("remaining"),
-                limit.alias("amount_limit"),
-                low.alias("low"),
-                high.alias("high"),
-                ((low > F.min(x)) | (high < F.max(x))).alias("has_outliers"),
-            )
-        )
+        remaining = bounded.where(x.between(F.col("low"), F.col("high")))
+        types = stage(_next_bounds(remaining, deviations))
         if types.where("has_outliers").isEmpty():
             break
     return types.select(*_TYPE, "transactions", "remaining", "amount_limit")
@@ -134,8 +116,28 @@ def clipped_amount_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _amount_counts(feed: DataFrame, wanted: Column) -> DataFrame:
     """How often each amount occurs per merchant type: far fewer rows than transactions."""
-    kept = transactions(feed, "tipo_comercio", "monto_usd", "estado_transaccion")
-    return stage(kept.where(wanted).groupBy(*_TYPE, "monto_usd").count())
+    kept = transactions(feed, *_TYPE, "monto_usd", where=wanted)
+    return stage(kept.groupBy(*_TYPE, "monto_usd").count())
+
+
+def _next_bounds(remaining: DataFrame, deviations: float) -> DataFrame:
+    """Per type, the limit that the remaining amounts give, and the range that stays next time."""
+    x, count = F.col("x"), F.col("count")
+    offset = x - F.col("pivot")
+    shift = F.sum(count * offset) / F.sum(count)
+    variance = F.greatest(F.sum(count * offset * offset) / F.sum(count) - shift * shift, F.lit(0.0))
+    mean, reach = F.col("pivot") + shift, deviations * F.sqrt(variance)
+    all_equal = F.min(x) == F.max(x)
+    low = F.when(all_equal, F.min(x)).otherwise(F.greatest(F.min(x), mean - reach * _BOUND_SLACK))
+    high = F.when(all_equal, F.max(x)).otherwise(F.least(F.max(x), mean + reach * _BOUND_SLACK))
+    limit = F.when(all_equal, F.max("monto_usd").cast("double")).otherwise(F.exp(mean + reach))
+    return remaining.groupBy(*_TYPE, "transactions", "pivot").agg(
+        F.sum(count).alias("remaining"),
+        limit.alias("amount_limit"),
+        low.alias("low"),
+        high.alias("high"),
+        ((low > F.min(x)) | (high < F.max(x))).alias("has_outliers"),
+    )
 
 
 def _with_median(rows: DataFrame, groups: OrderedGroups, name: str) -> DataFrame:

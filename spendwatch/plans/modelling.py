@@ -55,9 +55,8 @@ def trace_merchant_keys(feed: DataFrame) -> DataFrame:
     rows = feed.select(*day, "id_transaccion", "secuencia", "tipo_comercio")
     keys = merchant_dimension(keep_first(rows, [*day, "id_transaccion"]), per=day)
     earlier = F.lag("id_comercio").over(Window.partitionBy("tipo_comercio").orderBy(*day))
-    return keys.select(*day, "id_comercio", "tipo_comercio", earlier.alias("previous_id")).withColumn(
-        "changed", holds(F.col("previous_id") != F.col("id_comercio"))
-    )
+    traced = keys.select(*day, "id_comercio", "tipo_comercio", earlier.alias("previous_id"))
+    return traced.withColumn("changed", holds(F.col("previous_id") != F.col("id_comercio")))
 
 
 def merchant_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:

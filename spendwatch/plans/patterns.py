@@ -11,19 +11,18 @@ from spendwatch.functions.times import INSTANT, event_day, interval
 from spendwatch.operators.baselines import spikes_over_baseline
 from spendwatch.operators.cleaning import transactions
 from spendwatch.operators.ordered import OrderedGroups
-from spendwatch.operators.scans import last_before, previous, row_number, sum_before
+from spendwatch.operators.scans import last_before, max_before, previous, row_number, sum_before
 from spendwatch.operators.skew import Sample
 from spendwatch.operators.sliding import TimeRange
 from spendwatch.operators.spikes import CARDS, approved_trail
+from spendwatch.schema import CHARGE_FIELDS
 from spendwatch.sources.tables import read_feed
 
-_CHARGE = ("id_transaccion", "id_cliente", "fecha_hora", "monto_usd")
-
 
 def find_spike_attempts(feed: DataFrame, multiple: Number = rules.SPIKE_MULTIPLE) -> DataFrame:
     """Rejected or pending rows of ``multiple`` times the last approval strictly before them."""
     is_attempt = rules.is_rejected() | rules.is_pending()
-    rows, sample = _placed(feed, is_attempt | rules.is_approved())
+    rows, sample = _placed(feed, is_attempt | rules.is_approved(), "estado_transaccion")
     # At equal times attempts sort first, which keeps an approval of that time from counting.
     order = ["fecha_hora", rules.is_approved(), "id_transaccion"]
     approval = F.struct(
@@ -32,7 +31,7 @@ def find_spike_attempts(feed: DataFrame, multiple: Number = rules.SPIKE_MULTIPLE
     return (
         OrderedGroups(sample, ["id_cliente"], order)
         .annotate(rows, {"baseline": last_before(F.when(rules.is_approved(), approval))})
-        .select(*_CHARGE[:3], "estado_transaccion", "monto_usd", "baseline.*")
+        .select(*CHARGE_FIELDS[:3], "estado_transaccion", "monto_usd", "baseline.*")
         .where(is_attempt & rules.is_spike(multiple))
     )
 
@@ -50,9 +49,9 @@ def find_spikes_over_mean(
     count, amount = F.col("range_count"), F.col("range_amount")
     return (
         TimeRange(-span, -INSTANT)
-        .totals(rows.select(*_CHARGE), sample)
+        .totals(rows, sample)
         .where((count > 0) & (F.col("monto_usd") * count >= exact(multiple) * amount))
-        .select(*_CHARGE, count.alias("baseline_count"), amount.alias("baseline_total"))
+        .select(*CHARGE_FIELDS, count.alias("baseline_count"), amount.alias("baseline_total"))
     )
 
 
@@ -68,7 +67,7 @@ def find_bursts(
     rows, sample = _placed(feed, F.lit(True))
     return (
         TimeRange(-span, timedelta(0))
-        .totals(rows.select(*_CHARGE), sample)
+        .totals(rows, sample)
         .where(F.col("range_count") >= at_least)
         .withColumnsRenamed({"range_count": "window_count", "range_amount": "window_amount"})
         .drop("monto_usd")
@@ -82,13 +81,13 @@ def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_probing(feed: DataFrame, at_least: int = 3) -> DataFrame:
     """Approvals that directly follow ``at_least`` so many rejections in a row."""
-    rows, sample = _placed(feed, F.lit(True))
+    rows, sample = _placed(feed, F.lit(True), "estado_transaccion")
     rejected = rules.holds(rules.is_rejected())
     # A streak and the row that ends it have the same number of other rows before them.
     numbered = CARDS.timelines(sample).annotate(
         rows, {"streak": sum_before((~rejected).cast("int")), "after_rejection": previous(rejected)}
     )
-    approval = F.first(F.when(rules.is_approved(), F.struct(*_CHARGE)), ignorenulls=True)
+    approval = F.first(F.when(rules.is_approved(), F.struct(*CHARGE_FIELDS)), ignorenulls=True)
     return (
         numbered.where(rejected | (rules.is_approved() & F.col("after_rejection")))
         .groupBy("id_cliente", "streak")
@@ -113,12 +112,11 @@ def find_double_charges(feed: DataFrame, within: timedelta = timedelta(minutes=5
     alike = OrderedGroups(
         sample, ["id_cliente", "monto_usd", "tipo_comercio"], ["fecha_hora", "id_transaccion"]
     )
+    before = {"previous_id": previous("id_transaccion"), "previous_time": previous("fecha_hora")}
     return (
-        alike.annotate(
-            rows, {"previous_id": previous("id_transaccion"), "previous_time": previous("fecha_hora")}
-        )
+        alike.annotate(rows, before)
         .where(F.col("fecha_hora") - F.col("previous_time") <= interval(within))
-        .select(*_CHARGE, "previous_id", "previous_time")
+        .select(*CHARGE_FIELDS, "previous_id", "previous_time")
     )
 
 
@@ -129,7 +127,7 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_split_charges(feed: DataFrame, limit: Number = rules.UNUSUAL_LIMIT) -> DataFrame:
     """Days on which a customer's unflagged purchases abroad add up to more than the limit."""
-    kept = transactions(feed, *_CHARGE[1:], "tipo_comercio", "estado_transaccion")
+    kept = transactions(feed, *CHARGE_FIELDS[1:], "tipo_comercio", "estado_transaccion")
     abroad = rules.is_placed() & rules.is_purchase() & rules.is_international()
     return (
         kept.where(abroad & ~rules.is_unusual(limit))
@@ -168,7 +166,15 @@ def find_escalations(
             F.max_by("monto_usd", "place").alias("end_amount"),
         )
         .where(F.col("spikes") >= at_least)
-        .select("first_id", "id_cliente", "start_time", "end_time", "spikes", "base_amount", "end_amount")
+        .select(
+            "first_id",
+            "id_cliente",
+            "start_time",
+            "end_time",
+            "spikes",
+            "base_amount",
+            "end_amount",
+        )
     )
 
 
@@ -184,9 +190,9 @@ def find_masked_spikes(
 ) -> DataFrame:
     """Spikes over the last unreported purchase; ``masked`` are those that the plain rule misses."""
     rows, sample = _placed(feed, rules.is_purchase())
-    reported = spikes_over_baseline(rows.select(*_CHARGE), CARDS.timelines(sample), multiple, horizon)
+    reported = spikes_over_baseline(rows, CARDS.timelines(sample), multiple, horizon)
     return reported.select(
-        *_CHARGE,
+        *CHARGE_FIELDS,
         F.col("baseline.id_transaccion").alias("baseline_id"),
         F.col("baseline.monto_usd").alias("baseline_amount"),
         (~rules.is_spike(multiple)).alias("masked"),
@@ -198,8 +204,59 @@ def masked_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_masked_spikes(read_feed(spark, data_dir))
 
 
+def find_unmatched_refunds(feed: DataFrame) -> DataFrame:
+    """Approved refunds for which no earlier purchase of that customer and amount is left.
+
+    Each purchase covers one refund. ``refund_no`` counts the refunds of the amount so far.
+    """
+    rows, sample = _placed(feed, rules.is_approved() & (F.col("monto_usd") != 0))
+    is_refund = F.col("monto_usd") < 0
+
+    def with_size(charges: DataFrame) -> DataFrame:
+        return charges.withColumn("size", F.abs("monto_usd"))
+
+    order = ["fecha_hora", is_refund, "id_transaccion"]
+    alike = OrderedGroups(sample.transform(with_size), ["id_cliente", "size"], order)
+    counts = {
+        "earlier_purchases": sum_before((~is_refund).cast("int")),
+        "earlier_refunds": sum_before(is_refund.cast("int")),
+    }
+    # No purchase is left exactly when refunds lead purchases by as much as they ever have.
+    lead = F.col("earlier_refunds") - F.col("earlier_purchases")
+    return (
+        alike.annotate(with_size(rows), counts, {"record_lead": max_before(lead)})
+        .where(is_refund & (lead >= F.coalesce("record_lead", F.lit(0))))
+        .withColumn("refund_no", F.col("earlier_refunds") + 1)
+        .select(*CHARGE_FIELDS, "earlier_purchases", "refund_no")
+    )
+
+
+def unmatched_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds that pay back nothing that the feed shows, a way to move money onto a card."""
+    return find_unmatched_refunds(read_feed(spark, data_dir))
+
+
+def find_wakeups(
+    feed: DataFrame, quiet: timedelta = timedelta(days=14), at_least: Number = 500
+) -> DataFrame:
+    """Purchases of ``at_least`` an amount that end a ``quiet`` time without any transaction."""
+    rows, sample = _placed(feed, F.lit(True), "estado_transaccion")
+    is_large = rules.is_approved() & (F.col("monto_usd") >= exact(at_least))
+    return (
+        CARDS.timelines(sample)
+        .annotate(rows, {"last_active": previous("fecha_hora")})
+        .where(is_large & (F.col("fecha_hora") - F.col("last_active") >= interval(quiet)))
+        .select(*CHARGE_FIELDS, "last_active")
+    )
+
+
+def dormant_card_wakeups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards that come back after two idle weeks with 500 USD or more, as stolen ones do."""
+    return find_wakeups(read_feed(spark, data_dir))
+
+
 def _placed(feed: DataFrame, wanted: Column, *columns: str) -> tuple[DataFrame, Sample]:
     """The wanted transactions that have a customer and a time, and a sample like them."""
     usable = rules.is_placed() & wanted
-    kept = transactions(feed, *_CHARGE[1:], "estado_transaccion", *columns)
-    return kept.where(usable), Sample.of(feed).where(usable)
+    kept = transactions(feed, *CHARGE_FIELDS, *columns, where=usable)
+    return kept, Sample.of(feed).where(usable)

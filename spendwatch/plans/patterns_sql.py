@@ -53,7 +53,8 @@ SELECT id_transaccion, id_cliente, fecha_hora, monto_usd,
     lag(id_transaccion) OVER alike AS previous_id, lag(fecha_hora) OVER alike AS previous_time
 FROM placed WHERE estado_transaccion = 'aprobada' AND monto_usd > 0
 WINDOW alike AS (
-    PARTITION BY id_cliente, monto_usd, tipo_comercio ORDER BY fecha_hora, id_transaccion NULLS LAST)
+    PARTITION BY id_cliente, monto_usd, tipo_comercio
+    ORDER BY fecha_hora, id_transaccion NULLS LAST)
 QUALIFY fecha_hora <= previous_time + INTERVAL 5 MINUTES"""
 
 THRESHOLD_SPLITTING = f"""
@@ -77,3 +78,11 @@ SELECT first(id_transaccion ORDER BY place) AS first_id, id_cliente,
     last(monto_usd ORDER BY place) AS end_amount
 FROM runs WHERE {IS_SPIKE}
 GROUP BY id_cliente, run HAVING count(*) >= 2"""
+
+DORMANT_CARD_WAKEUPS = f"""
+WITH {PLACED}
+SELECT id_transaccion, id_cliente, fecha_hora, monto_usd,
+    lag(fecha_hora) OVER ({TIMELINE}) AS last_active
+FROM placed
+QUALIFY estado_transaccion = 'aprobada' AND monto_usd >= 500
+    AND fecha_hora >= last_active + INTERVAL 14 DAYS"""

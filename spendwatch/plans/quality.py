@@ -12,10 +12,12 @@ from spendwatch.functions import rules
 from spendwatch.functions.money import Number, as_total, exact, total
 from spendwatch.functions.times import event_day
 from spendwatch.operators.cleaning import transactions
+from spendwatch.operators.joins import lookup
 from spendwatch.operators.ordered import OrderedGroups
 from spendwatch.operators.scans import max_before
 from spendwatch.operators.skew import Sample
 from spendwatch.schema import RECORD_FIELDS
+from spendwatch.sources.scratch import stage
 from spendwatch.sources.tables import read_feed, read_stored_facts
 
 EXPECTED_LABELS = {
@@ -127,7 +129,7 @@ def find_stray_labels(feed: DataFrame) -> DataFrame:
         return rules.holds(reduce(Column.__or__, pairs))
 
     cells = feed.unpivot("fecha_archivo", list(EXPECTED_LABELS), "column_name", "label")
-    tidied = F.btrim(F.translate("label", ascii_uppercase, ascii_lowercase), F.lit(PADDING))
+    tidied = _tidied("label")
     return (
         cells.where(~is_expected(F.col("label")))
         .groupBy("column_name", "label")
@@ -141,8 +143,34 @@ def unexpected_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_stray_labels(read_feed(spark, data_dir))
 
 
+def find_split_customers(feed: DataFrame) -> DataFrame:
+    """Customer ids that differ only in case or padding from one with more rows, ``likely_id``."""
+    spellings = (
+        feed.where(F.isnotnull("id_cliente"))
+        .groupBy("id_cliente")
+        .agg(F.count("*").alias("row_count"), F.min("fecha_archivo").alias("first_seen"))
+    )
+    spellings = stage(spellings.withColumn("tidied", _tidied("id_cliente")))
+    commonest = F.min_by("id_cliente", F.struct(-F.col("row_count"), "id_cliente"))
+    split = (
+        spellings.groupBy("tidied")
+        .agg(commonest.alias("likely_id"), F.count("*").alias("spellings"))
+        .where(F.col("spellings") > 1)
+    )
+    return (
+        lookup(spellings, split, ["tidied"], "inner")
+        .where(F.col("id_cliente") != F.col("likely_id"))
+        .select("id_cliente", "likely_id", "row_count", "first_seen")
+    )
+
+
+def customer_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt customer ids, which split a timeline in two and so hide spikes."""
+    return find_split_customers(read_feed(spark, data_dir))
+
+
 def profile_lateness(feed: DataFrame) -> DataFrame:
-    """Transactions per file and days late, and how many came after a later one of their customer."""
+    """Transactions per file and days late, and how many arrived out of their customer's order."""
     kept = transactions(feed, "secuencia", "fecha_archivo", "id_cliente", "fecha_hora")
     arrivals = OrderedGroups(Sample.of(feed), ["id_cliente"], ["secuencia"])
     overtaken = F.isnotnull("id_cliente") & (F.col("latest_so_far") > F.col("fecha_hora"))
@@ -207,3 +235,8 @@ def find_still_pending(feed: DataFrame) -> DataFrame:
 def pending_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that never settled, and so never reach the spike report, with their age."""
     return find_still_pending(read_feed(spark, data_dir))
+
+
+def _tidied(column: str) -> Column:
+    """The text with A to Z in lower case and without padding."""
+    return F.btrim(F.translate(column, ascii_uppercase, ascii_lowercase), F.lit(PADDING))

@@ -55,6 +55,15 @@ SELECT column_name, label, count(*) AS row_count, min(fecha_archivo) AS first_se
 FROM trimmed WHERE label IS NULL OR NOT list_contains(expected, label)
 GROUP BY column_name, label"""
 
+CUSTOMER_ID_VARIANTS = """
+SELECT id_cliente,
+    first_value(id_cliente) OVER (
+        PARTITION BY translate(trim(id_cliente, ' ' || chr(9) || chr(160)),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+        ORDER BY count(*) DESC, id_cliente) AS likely_id,
+    count(*) AS row_count, min(fecha_archivo) AS first_seen
+FROM transacciones GROUP BY id_cliente QUALIFY id_cliente <> likely_id"""
+
 LATE_ARRIVAL_PROFILE = f"""
 WITH {KEPT},
 compared AS (

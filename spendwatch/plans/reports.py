@@ -54,14 +54,15 @@ def roll_up_spending(facts: DataFrame, merchants: DataFrame) -> DataFrame:
 
 def star_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending in the stored star by day and merchant type, with subtotals and a grand total."""
-    return roll_up_spending(read_stored_facts(spark, data_dir), read_stored_merchants(spark, data_dir))
+    facts, merchants = read_stored_facts(spark, data_dir), read_stored_merchants(spark, data_dir)
+    return roll_up_spending(facts, merchants)
 
 
 def profile_customers(
     feed: DataFrame, multiple: Number = rules.SPIKE_MULTIPLE, limit: Number = rules.UNUSUAL_LIMIT
 ) -> DataFrame:
     """One row per customer, null included, with activity, spending and alerts of both rules."""
-    rows = with_previous_approved(transactions(feed, *RECORD_FIELDS[1:]), Sample.of(feed))
+    rows = with_previous_approved(transactions(feed, *RECORD_FIELDS), Sample.of(feed))
     return rows.groupBy("id_cliente").agg(
         F.count("*").alias("transactions"),
         F.count_if(rules.is_rejected()).alias("rejected"),

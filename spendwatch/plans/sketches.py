@@ -25,7 +25,7 @@ _MERGE_GROUPS = 256
 
 
 def summarise_days(feed: DataFrame, store: Store) -> None:
-    """Merge each file's customers into one stored sketch per day. Repeating this changes nothing."""
+    """Merge each file's customers into one stored sketch per day; repeats change nothing."""
     customer = F.when(F.isnotnull("id_cliente"), F.xxhash64("id_cliente"))
     new = feed.groupBy("fecha_archivo").agg(F.hll_sketch_agg(customer, _HLL_BITS).alias("sketch"))
     with store.draft() as draft:
@@ -45,9 +45,8 @@ def estimate_active_customers(store: Store) -> DataFrame:
         "week_customers": union.over(days.rangeBetween(-6, 0)),
         "total_customers": union.over(days),
     }
-    return store.read(CUSTOMER_SKETCHES).select(
-        "fecha_archivo", *(F.hll_sketch_estimate(sketch).alias(name) for name, sketch in periods.items())
-    )
+    estimates = (F.hll_sketch_estimate(sketch).alias(name) for name, sketch in periods.items())
+    return store.read(CUSTOMER_SKETCHES).select("fecha_archivo", *estimates)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from spendwatch.functions.money import Number
 from spendwatch.functions.rules import SPIKE_MULTIPLE, is_approved, is_spike
-from spendwatch.operators.ordered import OrderedGroups
 from spendwatch.operators.scans import previous
 from spendwatch.operators.skew import Sample
 from spendwatch.operators.spikes import CARDS, Ledger, approved_trail, find_spikes
@@ -63,9 +62,7 @@ def compare_spike_scopes(feed: DataFrame, multiple: Number = SPIKE_MULTIPLE) ->
     """Approvals that are a spike within their own file or over all files, but not both."""
     sample = Sample.of(feed)
     overall = approved_trail(feed, "fecha_archivo", sample=sample)
-    per_file = OrderedGroups(
-        sample.where(is_approved()), ["id_cliente", "fecha_archivo"], ["fecha_hora", "id_transaccion"]
-    )
+    per_file = Ledger(per=["fecha_archivo"]).timelines(sample.where(is_approved()))
     both = per_file.annotate(overall, {"previous_in_file": previous("monto_usd")})
     in_history = is_spike(multiple)
     return both.where(in_history != is_spike(multiple, previous="previous_in_file")).select(

@@ -39,7 +39,8 @@ scoped AS (
         monto_anterior AS previous_overall
     FROM trail)
 SELECT *,
-    CASE WHEN monto_usd >= 5::HUGEINT * previous_overall THEN 'history_only' ELSE 'file_only' END AS found_by
+    CASE WHEN monto_usd >= 5::HUGEINT * previous_overall
+        THEN 'history_only' ELSE 'file_only' END AS found_by
 FROM scoped
 WHERE coalesce(monto_usd >= 5::HUGEINT * previous_overall, false)
     <> coalesce(monto_usd >= 5::HUGEINT * previous_in_file, false)"""

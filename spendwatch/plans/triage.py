@@ -18,34 +18,35 @@ from spendwatch.operators.scans import previous, row_number
 from spendwatch.operators.skew import Sample
 from spendwatch.operators.sliding import TimeRange
 from spendwatch.operators.spikes import approved_trail, with_previous_approved
-from spendwatch.schema import RECORD_FIELDS
+from spendwatch.schema import CHARGE_FIELDS, RECORD_FIELDS
 from spendwatch.sources.scratch import stage
 from spendwatch.sources.tables import read_feed, read_reviews
 
 BACKTEST_MULTIPLES = (2, 3, 5, 10, 20)
 BACKTEST_LIMITS = (500, 1000, 1500, 2000, 5000)
 
-_CHARGE = ("id_transaccion", "id_cliente", "fecha_hora", "monto_usd")
-# A stratum's lottery tickets are counted in 2 ** 12 ranges of equal width.
-_TICKET_RANGE_BITS = 12
+# A stratum's lottery tickets are counted in 2 ** 9 ranges of equal width.
+_TICKET_RANGE_BITS = 9
 
 
 def queue_alerts(
     feed: DataFrame, multiple: Number = rules.SPIKE_MULTIPLE, limit: Number = rules.UNUSUAL_LIMIT
 ) -> DataFrame:
     """The alerts of both rules, numbered: those of both first, then by amount, then by arrival."""
-    kept = transactions(feed, "secuencia", *RECORD_FIELDS[1:])
     unusual, spike = F.col("es_monto_inusual"), F.col("is_spike")
+    flagged = feed.withColumn("es_monto_inusual", rules.is_unusual(limit))
+    columns = ("secuencia", *CHARGE_FIELDS, "es_monto_inusual")
+    can_alert = unusual | rules.is_approved()
+    kept = transactions(flagged, *columns, "estado_transaccion", where=can_alert)
     alerts = stage(
-        with_previous_approved(kept, Sample.of(feed))
-        .withColumns({"es_monto_inusual": rules.is_unusual(limit), "is_spike": rules.is_spike(multiple)})
+        with_previous_approved(kept, Sample.of(flagged).where(can_alert))
+        .select(*columns, rules.is_spike(multiple).alias("is_spike"))
         .where(unusual | spike)
-        .select("secuencia", *_CHARGE, unusual, spike)
-    )
-    queue = OrderedGroups(Sample.of(alerts), [], [~(unusual & spike), -F.col("monto_usd"), "secuencia"])
-    return queue.annotate(alerts, {"queue_position": row_number()}).select(
-        "queue_position", *_CHARGE, unusual, spike
     )
+    urgency = [~(unusual & spike), -F.col("monto_usd"), "secuencia"]
+    queue = OrderedGroups(Sample.of(alerts), [], urgency)
+    numbered = queue.annotate(alerts, {"queue_position": row_number()})
+    return numbered.select("queue_position", *CHARGE_FIELDS, unusual, spike)
 
 
 def alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,9 @@ def throttle_spikes(
 ) -> DataFrame:
     """The spikes to send if a customer gets one per ``wait``; held ones don't prolong it."""
     spikes = approved_trail(feed).where(rules.is_spike(multiple) & rules.is_placed())
-    return throttle(spikes.select(*_CHARGE), "id_cliente", "fecha_hora", "id_transaccion", wait)
+    return throttle(
+        spikes.select(*CHARGE_FIELDS), "id_cliente", "fecha_hora", "id_transaccion", wait
+    )
 
 
 def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,15 +91,12 @@ def spike_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_linked_customers(feed: DataFrame, limit: Number = rules.UNUSUAL_LIMIT) -> DataFrame:
     """Groups of customers joined by unusual charges of the same amount in the same clock hour."""
-
-    def hits(rows: DataFrame) -> DataFrame:
-        hour = floor_time(F.col("fecha_hora"), minutes=60).alias("hour")
-        return rows.where(rules.is_unusual(limit) & rules.is_placed()).select("monto_usd", hour, "id_cliente")
-
-    kept = transactions(feed, "id_cliente", "fecha_hora", "monto_usd", "tipo_comercio")
+    is_hit = rules.is_unusual(limit) & rules.is_placed()
+    hourly = feed.withColumn("hour", floor_time(F.col("fecha_hora"), minutes=60))
+    hits = transactions(hourly, "monto_usd", "hour", "id_cliente", where=is_hit).distinct()
     # Linking each customer of a charge to the one before connects them all, without any pairing.
-    charges = OrderedGroups(Sample.of(feed).transform(hits), ["monto_usd", "hour"], ["id_cliente"])
-    links = charges.annotate(hits(kept).distinct(), {"b": previous("id_cliente")})
+    charges = OrderedGroups(Sample.of(hourly).where(is_hit), ["monto_usd", "hour"], ["id_cliente"])
+    links = charges.annotate(hits, {"b": previous("id_cliente")})
     members = connected_components(links.select(F.col("id_cliente").alias("a"), "b").dropna())
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
@@ -120,28 +120,30 @@ def draw_review_sample(
     counted by range first, so that only the ranges that hold winners are shuffled and sorted.
     """
     stratum = ["fecha_archivo", "es_monto_inusual"]
-    kept = transactions(feed, "secuencia", "fecha_archivo", "monto_usd", "tipo_comercio")
     columns = ["secuencia", "fecha_archivo", "id_transaccion", "monto_usd", "es_monto_inusual"]
+    rows = transactions(feed.withColumn("es_monto_inusual", rules.is_unusual(limit)), *columns)
     ticket = F.xxhash64(F.lit(seed), "secuencia")
-    rows = kept.withColumn("es_monto_inusual", rules.is_unusual(limit)).select(
-        *columns, F.shiftright(ticket, 64 - _TICKET_RANGE_BITS).alias("range")
-    )
+    ticket_range = F.shiftright(ticket, 64 - _TICKET_RANGE_BITS)
 
     whole = Window.partitionBy(*stratum)
     size, quota = F.col("stratum_rows"), F.col("quota")
     share = F.call_function("div", size + one_in - 1, F.lit(one_in))
-    winning_ranges = (
-        rows.groupBy(*stratum, "range")
+    strata = (
+        rows.groupBy(*stratum, ticket_range.alias("range"))
         .count()
         .withColumn("stratum_rows", F.sum("count").over(whole))
-        .withColumn("ahead", F.sum("count").over(whole.orderBy("range")) - F.col("count"))
+        .withColumn("so_far", F.sum("count").over(whole.orderBy("range")))
         .withColumn("quota", F.when(F.col("es_monto_inusual"), size).otherwise(share))
-        .where(F.col("ahead") < quota)
+        .where(F.col("so_far") >= quota)
+        .groupBy(*stratum, size, quota)
+        .agg(F.min("range").alias("last_range"))
     )
-    in_range = Window.partitionBy(*stratum, "range").orderBy(ticket, "secuencia")
+    # Two strata per calendar day bound the broadcast.
+    joined = rows.join(F.broadcast(strata), stratum)
+    candidates = stage(joined.where(ticket_range <= F.col("last_range")))
     return (
-        rows.join(winning_ranges, [*stratum, "range"])
-        .withColumn("place", F.col("ahead") + F.row_number().over(in_range))
+        OrderedGroups(Sample.of(candidates), stratum, [ticket, "secuencia"])
+        .annotate(candidates, {"place": row_number()})
         .where(F.col("place") <= quota)
         .select(*columns, size, (size / quota).alias("sample_weight"))
     )
@@ -159,7 +161,7 @@ def backtest_rules(
     limits: Sequence[int] = BACKTEST_LIMITS,
 ) -> DataFrame:
     """Alerts, hit rate and recall of both rules at each threshold, all in one pass."""
-    kept = transactions(feed, *RECORD_FIELDS[1:])
+    kept = transactions(feed, *RECORD_FIELDS)
     labelled = kept.join(latest_verdicts(reviews), "id_transaccion", "left")
     fraud = F.col("es_fraude")
 

@@ -16,11 +16,16 @@ RECORD_FIELDS = (
     "estado_transaccion",
 )
 
-# The three tables of the star, and the columns of its fact table.
+# What identifies a charge in an alert.
+CHARGE_FIELDS = ("id_transaccion", "id_cliente", "fecha_hora", "monto_usd")
+
+# The three tables of the star, their keys, and the columns of its fact table.
 CUSTOMERS = "dim_clientes"
 MERCHANTS = "dim_comercios"
 FACTS = "fact_transacciones"
 STAR_TABLES = (CUSTOMERS, MERCHANTS, FACTS)
+PRIMARY_KEYS = {CUSTOMERS: "id_cliente", MERCHANTS: "id_comercio", FACTS: "id_transaccion"}
+FOREIGN_KEYS = {"id_cliente": CUSTOMERS, "id_comercio": MERCHANTS}
 FACT_COLUMNS = (
     "id_transaccion",
     "id_cliente",

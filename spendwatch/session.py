@@ -13,9 +13,10 @@ SETTINGS = {
 }
 
 
-def get_session(name: str = "spendwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's sizes are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("spendwatch")
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def local_session(cores: int | str = "*", partitions: int = 8, memory: str = "8g") -> SparkSession:

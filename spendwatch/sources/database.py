@@ -12,7 +12,6 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
-from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -20,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwatch.errors import LoadError
-from spendwatch.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -164,22 +162,21 @@ def key_statements(tables: Mapping[str, KeyedTable], names: Mapping[str, str]) -
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
-    """A throwaway Derby database inside Spark's own process. It opens no port.
+    """A throwaway Derby database in the memory of Spark's own process. It opens no port.
 
     Executors in other processes could not see it, so it serves local sessions only.
     """
-    home = urlparse(str(scratch_folder(spark, "derby")))
-    if home.scheme != "file" or not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        raise LoadError("An embedded database needs a local session; give a JDBC address instead")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise LoadError(f"An embedded database needs a local session; set {SETTINGS_PREFIX}url")
     java = spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.file", f"{home.path}/derby.log")
-    address = f"jdbc:derby:{home.path}/star"
+    java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    address = f"jdbc:derby:memory:star_{uuid.uuid4().hex}"
     try:
         yield Database(spark, f"{address};create=true")
     finally:
-        # Derby confirms a shutdown by raising.
+        # Derby confirms that it has freed the memory by raising.
         with suppress(Py4JJavaError):
-            java.sql.DriverManager.getConnection(f"{address};shutdown=true")
+            java.sql.DriverManager.getConnection(f"{address};drop=true")
 
 
 def _execute(connection: JavaObject, *statements: str) -> None:

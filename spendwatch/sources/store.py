@@ -57,7 +57,8 @@ class Table:
         return self.on_days(self.days().difference(days))
 
     def without_column(self, name: str) -> Table:
-        return Table(StructType([field for field in self.schema if field.name != name]), self.folders)
+        others = [field for field in self.schema if field.name != name]
+        return Table(StructType(others), self.folders)
 
 
 @dataclass
@@ -80,6 +81,11 @@ class Snapshot:
             raise LookupError(f"{self.store.root} has no published table {name}")
         return empty_table(self.store.spark, or_empty)
 
+    def create_views(self) -> None:
+        """Make each table available to the session's SQL under its name."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def _scan(self, table: Table) -> DataFrame:
         if not table.folders:
             return empty_table(self.store.spark, table.schema)
@@ -113,7 +119,7 @@ class Draft(Snapshot):
     def together(
         self, write: Callable[..., DataFrame], tables: Mapping[str, DataFrame], *options: Any
     ) -> dict[str, DataFrame]:
-        """Do one of the writes above for several tables at once, so that small ones cost no time."""
+        """Do one of the writes above for several tables at once; small ones then cost no time."""
         spark = self.store.spark
         with ThreadPoolExecutor(len(tables)) as pool:
             writes = {
@@ -134,7 +140,7 @@ class Draft(Snapshot):
         # A rename can succeed and still raise, so from here on the files must never be removed.
         self._unpublished.clear()
         if not pending.rename_if_free(self.store.manifest(self.version)):
-            raise ConcurrentWriteError(f"Version {self.version} of {self.store.root} already exists")
+            raise ConcurrentWriteError(f"{self.store.root} has a version {self.version} already")
         self.version += 1
 
     def discard(self) -> None:
@@ -142,7 +148,9 @@ class Draft(Snapshot):
         while self._unpublished:
             self._unpublished.pop().remove()
 
-    def _write(self, name: str, rows: DataFrame, day: Column | None, kept: Table | None) -> DataFrame:
+    def _write(
+        self, name: str, rows: DataFrame, day: Column | None, kept: Table | None
+    ) -> DataFrame:
         if kept is not None:
             rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in kept.schema))
         target = OwnedFolder(self.store.root / name, f"v{self.version}")
@@ -154,8 +162,9 @@ class Draft(Snapshot):
         else:
             # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
             dated = rows.withColumn("day", F.coalesce(day.cast("string"), F.lit(_NO_DAY)))
-            dated.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(str(target))
-            written = tuple(f"{folder}/{part}" for part in target.children() if part.startswith("day="))
+            dated.hint("rebalance", "day").write.parquet(str(target), "append", partitionBy="day")
+            parts = (part for part in target.children() if part.startswith("day="))
+            written = tuple(f"{folder}/{part}" for part in parts)
         self.tables[name] = Table(rows.schema, (kept.folders if kept else ()) + written)
         return self._scan(Table(rows.schema, written))
 
@@ -232,7 +241,7 @@ class Store:
             raise ValueError("The current version must be kept")
 
         def folders_of(versions: range) -> set[str]:
-            tables = (table for version in versions for table in self.snapshot(version).tables.values())
+            tables = (table for n in versions for table in self.snapshot(n).tables.values())
             return {f"{self.root}/{folder}" for table in tables for folder in table.folders}
 
         versions = range(1, self.latest_version() + 1)

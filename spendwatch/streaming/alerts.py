@@ -14,7 +14,7 @@ from spendwatch.operators.ordered import nulls_last
 from spendwatch.operators.scans import previous
 from spendwatch.operators.skew import Sample
 from spendwatch.operators.spikes import CARDS
-from spendwatch.schema import SPIKE_REPORT
+from spendwatch.schema import CHARGE_FIELDS, SPIKE_REPORT
 from spendwatch.sources.scratch import stage
 from spendwatch.sources.store import Draft, Store, days_of
 from spendwatch.streaming.copies import first_arrivals
@@ -50,7 +50,7 @@ def start_spike_alerts(
         draft.replace_days(SPIKE_REPORT, standing.unionByName(spikes), event_day(), days)
         draft.append(APPROVALS, rows)
 
-    new = first_arrivals(feed, "id_cliente", "fecha_hora", "monto_usd", "estado_transaccion")
+    new = first_arrivals(feed, *CHARGE_FIELDS, "estado_transaccion")
     return commit_batches(new.where(is_approved()).drop("estado_transaccion"), store, revise, every)
 
 
@@ -69,11 +69,10 @@ def _possible_neighbours(history: DataFrame, new: DataFrame, sample: Sample) ->
     busy_days = new.groupBy("id_cliente").agg(F.collect_set(day).alias("days"))
     theirs = lookup(history, busy_days, ["id_cliente"], "inner", null_safe=True, sample=sample)
     stretch = F.size(F.filter("days", lambda busy: busy < day))
+    on_its_own = F.when(F.array_contains("days", day), F.struct("id_transaccion"))
     row, order = F.struct(*history.columns), nulls_last("fecha_hora", "id_transaccion")
-    ends = (
-        theirs.where(~F.array_contains("days", day))
-        .groupBy("id_cliente", stretch)
-        .agg(F.array_distinct(F.array(F.min_by(row, order), F.max_by(row, order))).alias("ends"))
-        .select(F.inline("ends"))
+    return (
+        theirs.groupBy("id_cliente", stretch, on_its_own)
+        .agg(F.array(F.min_by(row, order), F.max_by(row, order)).alias("ends"))
+        .select(F.inline(F.array_distinct("ends")))
     )
-    return theirs.where(F.array_contains("days", day)).drop("days").unionByName(ends)

@@ -24,10 +24,12 @@ def latest_versions(stream: DataFrame, *columns: str) -> DataFrame:
     return _tracked(stream, ["id_transaccion"], columns, F.max_by)
 
 
-def _tracked(stream: DataFrame, keys: Sequence[str], columns: Sequence[str], pick: Callable) -> DataFrame:
+def _tracked(
+    stream: DataFrame, keys: Sequence[str], columns: Sequence[str], pick: Callable
+) -> DataFrame:
     # In a stream this is the batch's start time, which is checkpointed and so names the batch.
     stamped = stream.withColumn("batch", F.current_timestamp())
-    row = pick(F.struct(*columns), "secuencia")
+    row = pick(F.struct(*(name for name in columns if name not in keys)), "secuencia")
     return (
         stamped.groupBy(*keys)
         .agg(row.alias("row"), (F.min("batch") != F.max("batch")).alias("resent"))

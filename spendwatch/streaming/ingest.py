@@ -47,7 +47,8 @@ def start_ingest(
             return
         parsed = files.parse(days)
         outcomes = write_deliveries(draft, parsed, limit)
-        spikes = find_spikes(draft.read(FACTS, days), multiple, ledger=Ledger(per=[DAY]), sort=False)
+        facts = draft.read(FACTS, days)
+        spikes = find_spikes(facts, multiple, ledger=Ledger(per=[DAY]), sort=False)
         findings = {SPIKE_REPORT: spikes, QUARANTINE: parsed.quarantine()}
         draft.together(draft.replace_days, findings, F.col(DAY), days)
         others = draft.read(DELIVERIES, or_empty=DELIVERIES_SCHEMA).where(~F.col(DAY).isin(*days))
@@ -90,9 +91,10 @@ def _ledger_rows(draft: Draft, parsed: ParsedFiles, outcomes: Sequence[Outcome])
         if not outcome.passed
     )
     problems = F.coalesce(*failures, F.lit(None).cast("string"))
+    published, kind = problems.isNull(), F.col("kind")
     return tagged.groupBy(DAY).agg(
-        problems.isNull().alias("published"),
-        F.count_if(F.col("kind") == "records").alias("records"),
-        *(F.when(problems.isNull(), F.count_if(F.col("kind") == name)).alias(name) for name in written),
+        published.alias("published"),
+        F.count_if(kind == "records").alias("records"),
+        *(F.when(published, F.count_if(kind == name)).alias(name) for name in written),
         problems.alias("problems"),
     )

@@ -17,7 +17,10 @@ LATE = "late"
 
 
 def start_late_rows(
-    feed: DataFrame, store: Store, every: str | None = None, allowed: timedelta = timedelta(hours=24)
+    feed: DataFrame,
+    store: Store,
+    every: str | None = None,
+    allowed: timedelta = timedelta(hours=24),
 ) -> StreamingQuery:
     """Put each row in one of two tables: late if over ``allowed`` behind the earlier files.
 
@@ -28,7 +31,8 @@ def start_late_rows(
     def divert(rows: DataFrame, draft: Draft) -> None:
         times = rows.select("fecha_archivo", F.col("fecha_hora").alias("latest"))
         known = draft.read(PROGRESS, or_empty=times.schema).unionByName(times)
-        progress = draft.replace(PROGRESS, known.groupBy("fecha_archivo").agg(F.max("latest").alias("latest")))
+        per_day = known.groupBy("fecha_archivo").agg(F.max("latest").alias("latest"))
+        progress = draft.replace(PROGRESS, per_day)
 
         # One row per calendar day, which bounds both the window and the broadcast.
         earlier = Window.orderBy("fecha_archivo").rowsBetween(Window.unboundedPreceding, -1)
@@ -46,4 +50,6 @@ def start_late_rows(
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the feed by day, and return the rows that came more than a day behind it."""
     store = replay_feed(spark, data_dir, start_late_rows, order=F.unix_date("fecha_archivo"))
-    return store.read(LATE).select("secuencia", "fecha_archivo", "id_transaccion", "fecha_hora", "cutoff")
+    return store.read(LATE).select(
+        "secuencia", "fecha_archivo", "id_transaccion", "fecha_hora", "cutoff"
+    )

@@ -14,7 +14,7 @@ from spendwatch.functions.money import Number
 from spendwatch.functions.rules import UNUSUAL_LIMIT, is_unusual
 from spendwatch.functions.times import interval
 from spendwatch.operators.joins import distinct_keys, lookup
-from spendwatch.schema import REVIEWS_SCHEMA
+from spendwatch.schema import CHARGE_FIELDS, REVIEWS_SCHEMA
 from spendwatch.sources.replay import Replay
 from spendwatch.sources.scratch import scratch_scope
 from spendwatch.sources.store import Draft, Snapshot, Store
@@ -38,16 +38,16 @@ def start_alert_reviews(
     """Keep a table of alerts, each paired with its reviews from its time to ``within`` after."""
     alert_time = F.col("fecha_hora")
     in_time = F.col("fecha_revision").between(alert_time, alert_time + interval(within))
-    new = first_arrivals(
-        feed.where(F.isnotnull("id_transaccion")), "id_cliente", "fecha_hora", "monto_usd", "tipo_comercio"
-    )
+    identified = feed.where(F.isnotnull("id_transaccion"))
+    new = first_arrivals(identified, *CHARGE_FIELDS, "tipo_comercio")
     alerts = new.where(is_unusual(limit) & alert_time.isNotNull()).drop("tipo_comercio")
     usable = reviews.dropna(subset=["id_transaccion", "fecha_revision"])
 
     def match(rows: DataFrame, draft: Draft) -> None:
         old_reviews = draft.read(REVIEWS, or_empty=reviews.schema)
-        new_reviews = draft.append(REVIEWS, rows.where(alert_time.isNull()).select(*reviews.columns))
-        new_alerts = draft.append(ALERTS, rows.where(alert_time.isNotNull()).select(*alerts.columns))
+        is_alert = alert_time.isNotNull()
+        new_reviews = draft.append(REVIEWS, rows.where(~is_alert).select(*reviews.columns))
+        new_alerts = draft.append(ALERTS, rows.where(is_alert).select(*alerts.columns))
         answers = lookup(new_reviews, draft.read(ALERTS), ["id_transaccion"], "inner")
         came_first = lookup(old_reviews, new_alerts, ["id_transaccion"], "inner")
         draft.append(MATCHES, answers.unionByName(came_first).where(in_time))
@@ -58,7 +58,8 @@ def start_alert_reviews(
 def alerts_with_reviews(snapshot: Snapshot) -> DataFrame:
     """The matches so far, and a row without a review for each alert that has none."""
     matches = snapshot.read(MATCHES)
-    waiting = snapshot.read(ALERTS).join(distinct_keys(matches, "id_transaccion"), "id_transaccion", "anti")
+    answered = distinct_keys(matches, "id_transaccion")
+    waiting = snapshot.read(ALERTS).join(answered, "id_transaccion", "anti")
     return matches.unionByName(waiting, allowMissingColumns=True).select(
         "id_transaccion",
         "id_revision",

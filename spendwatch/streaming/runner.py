@@ -50,7 +50,7 @@ def commit_batches(
         with scratch_scope(), store.draft() as draft:
             applied = draft.notes.get("batch", -1)
             if number not in (applied, applied + 1):
-                raise LoadError(f"{store.root} is at batch {applied}, but its stream is at {number}")
+                raise LoadError(f"{store.root} is at batch {applied}, its stream at {number}")
             rows = stage(batch, store.spark) if stateful else batch
             if number > applied:
                 apply_batch(rows, draft)

@@ -34,8 +34,8 @@ def start_sessions(
 
     def extend(rows: DataFrame, draft: Draft) -> None:
         pieces = _pieces(rows, gap_minutes)
-        near = {day + shift * _DAY for day in days_of(rows, event_day()) for shift in (-2, -1, 0, 1)}
-        days = near | {None}
+        touched = days_of(rows, event_day())
+        days = {day + shift * _DAY for day in touched for shift in (-2, -1, 0, 1)} | {None}
         stored = draft.read(SESSIONS, days, or_empty=pieces.schema)
         draft.replace_days(SESSIONS, _united(stored.unionByName(pieces), gap), stored_day, days)
 

@@ -36,7 +36,7 @@ def start_star_load(
         }
         draft.together(draft.append, additions)
 
-    new = first_arrivals(feed, "secuencia", *schema.RECORD_FIELDS[1:])
+    new = first_arrivals(feed, "secuencia", *schema.RECORD_FIELDS)
     return commit_batches(new, store, load, every)
 
 

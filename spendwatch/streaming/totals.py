@@ -63,7 +63,8 @@ def start_rejection_bursts(
         days = days_of(rows, day)
         so_far = draft.read(REJECTION_COUNTS, days, or_empty=more.schema)
         counts = draft.replace_days(REJECTION_COUNTS, _summed(so_far, more, keys), day, days)
-        draft.replace_days(REJECTION_BURSTS, counts.where(F.col("rejections") >= at_least), day, days)
+        bursts = counts.where(F.col("rejections") >= at_least)
+        draft.replace_days(REJECTION_BURSTS, bursts, day, days)
 
     latest_start = floor_time(F.col("fecha_hora"), _WINDOW_STEP_MINUTES)
     starts = (
@@ -81,8 +82,10 @@ def stream_rejection_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_feed(spark, data_dir, start_rejection_bursts).read(REJECTION_BURSTS)
 
 
-def start_customer_exposure(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep each customer's approved and pending totals, where a resent row replaces its earlier one.
+def start_customer_exposure(
+    feed: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
+    """Keep each customer's approved and pending totals; a resent row replaces its earlier one.
 
     Only the few ids that the stream knows to be resent are looked up in the log of versions.
     """
@@ -97,7 +100,9 @@ def start_customer_exposure(feed: DataFrame, store: Store, every: str | None = N
         draft.append(VERSIONS, current)
 
     identified = feed.where(F.isnotnull("id_transaccion"))
-    latest = latest_versions(identified, "secuencia", "id_cliente", "monto_usd", "estado_transaccion")
+    latest = latest_versions(
+        identified, "secuencia", "id_cliente", "monto_usd", "estado_transaccion"
+    )
     return commit_batches(latest, store, revise, every)
 
 

@@ -11,7 +11,13 @@ from spendwatch.operators.star import Star
 from spendwatch.plans.warehouse import load_database
 from spendwatch.schema import FACTS
 from spendwatch.sources import database as database_module
-from spendwatch.sources.database import DERBY, SETTINGS_PREFIX, Database, KeyedTable, embedded_database
+from spendwatch.sources.database import (
+    DERBY,
+    SETTINGS_PREFIX,
+    Database,
+    KeyedTable,
+    embedded_database,
+)
 from spendwatch.sources.tables import read_feed
 from tests.support import charge, feed_of, interrupt, rows_of, settings, values_of, write_csv
 
@@ -82,7 +88,9 @@ def test_the_address_and_credentials_come_from_the_settings(spark):
     assert "made-up" not in repr(found)
 
 
-def test_the_command_line_goes_from_a_file_to_the_database(spark, database, store, tmp_path, capsys):
+def test_the_command_line_goes_from_a_file_to_the_database(
+    spark, database, store, tmp_path, capsys
+):
     write_csv(tmp_path / "day.csv", "a,C,,1,nacional,aprobada", "b,C,,6.5,nacional,aprobada")
     with settings(spark, {f"{SETTINGS_PREFIX}url": database.url}):
         assert cli.main(["run-database", str(tmp_path / "day.csv"), str(store.root)]) == 0

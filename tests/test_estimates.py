@@ -68,7 +68,8 @@ def test_heavy_customers_are_all_found(spark, data_dir):
     del counts[None]
     size = counts.total()
     found = sketches.heavy_customers(spark, data_dir).collect()
-    assert {name for name, count in counts.items() if count > 0.002 * size} <= {row[0] for row in found}
+    heavy = {name for name, count in counts.items() if count > 0.002 * size}
+    assert heavy <= {row.id_cliente for row in found}
     for name, estimate, total_rows in found:
         assert counts[name] >= 0.001 * size
         assert abs(estimate - counts[name]) <= 0.001 * size
@@ -78,7 +79,9 @@ def test_heavy_customers_are_all_found(spark, data_dir):
 def test_a_heavy_customer_stands_out_among_a_million_others(spark):
     number = F.col("id")
     customer = F.when(number % 490 == 0, "heavy").when(number % 1010 == 1, "light")
-    feed = spark.range(1_000_000).select(F.coalesce(customer, number.cast("string")).alias("id_cliente"))
+    feed = spark.range(1_000_000).select(
+        F.coalesce(customer, number.cast("string")).alias("id_cliente")
+    )
     found = mapping(sketches.find_heavy_customers(feed), "id_cliente", "estimated_rows")
     assert found == {"heavy": pytest.approx(2041, abs=400)}
 

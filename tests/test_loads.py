@@ -126,7 +126,9 @@ def test_ingest_resumes_skips_finished_days_and_takes_a_straggler(inbox, files,
 
     write_csv(inbox / "2026-07-02/b.csv", "short")
     write_csv(inbox / "2026-07-03/a.csv", *spike_of("A"))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="interrupted"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="interrupted"
+    ):
         patch.setattr(Draft, "together", interrupt)
         start_ingest(files, store).awaitTermination()
     assert store.latest_version() == 1
@@ -136,7 +138,8 @@ def test_ingest_resumes_skips_finished_days_and_takes_a_straggler(inbox, files,
     snapshot = store.snapshot()
     assert snapshot.version == 2
     assert snapshot.tables[FACTS].on_days([JULY_1]).folders == first_day.folders
-    assert set(rows_of(snapshot.read(DELIVERIES), "fecha_archivo", "records", "spikes", "problems")) == {
+    ledger = snapshot.read(DELIVERIES)
+    assert set(rows_of(ledger, "fecha_archivo", "records", "spikes", "problems")) == {
         (JULY_1, 2, 1, None),
         (JULY_2, 2, None, "shape (1 lines)"),
         (JULY_3, 2, 1, None),
@@ -148,7 +151,9 @@ def test_ingest_resumes_skips_finished_days_and_takes_a_straggler(inbox, files,
 
 
 def test_the_command_line_runs_the_night_with_its_thresholds(spark, inbox, store, tmp_path):
-    write_csv(inbox / "day.csv", *spike_of("A"), "A3,A,2026-07-01 10:00:00,175,internacional,aprobada")
+    write_csv(
+        inbox / "day.csv", *spike_of("A"), "A3,A,2026-07-01 10:00:00,175,internacional,aprobada"
+    )
     report = str(tmp_path / "report")
     options = ["--multiple", "2.5", "--limit", "100", "--output", report]
     assert cli.main(["run", str(inbox), str(store.root), *options]) == 0
@@ -156,6 +161,13 @@ def test_the_command_line_runs_the_night_with_its_thresholds(spark, inbox, store
     assert values_of(store.read(FACTS).where("es_monto_inusual"), "id_transaccion") == ["A3"]
 
 
+def test_the_command_line_runs_sql_on_any_version(spark, store, capsys):
+    for size in (111, 222):
+        store.publish("numbers", spark.range(size))
+    assert cli.main(["sql", str(store.root), "SELECT count(*) FROM numbers", "--version", "1"]) == 0
+    assert "111" in capsys.readouterr().out
+
+
 def test_the_command_line_fails_when_the_input_is_missing(inbox, store):
     assert cli.main(["run", str(inbox / "absent.csv"), str(store.root)]) == 1
     assert store.latest_version() == 0

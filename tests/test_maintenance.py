@@ -11,7 +11,15 @@ from spendwatch.plans.modelling import store_customers, store_merchants
 from spendwatch.schema import CUSTOMERS, FACTS, MERCHANTS, QUARANTINE, SPIKE_REPORT
 from spendwatch.sources.store import Draft
 from spendwatch.sources.tables import empty_table, read_feed, read_stored_facts
-from tests.support import assert_matches_sql, charge, feed_of, interrupt, mapping, rows_of, values_of
+from tests.support import (
+    assert_matches_sql,
+    charge,
+    feed_of,
+    interrupt,
+    mapping,
+    rows_of,
+    values_of,
+)
 
 MERGES = [history.append_unseen, history.upsert_latest, history.backfill_late]
 JUNE_1 = date(2026, 6, 1)
@@ -21,7 +29,9 @@ JUNE_1 = date(2026, 6, 1)
 def stored(spark, store):
     """A store with a settled fact on 1 June and a pending one on 2 June."""
     rows = feed_of(spark, charge("settled", 0), charge("open", 1440, status="pendiente"))
-    facts = rows.drop("secuencia", "fecha_archivo", "tipo_comercio").withColumn("id_comercio", F.lit(1))
+    facts = rows.drop("secuencia", "fecha_archivo", "tipo_comercio").withColumn(
+        "id_comercio", F.lit(1)
+    )
     history.import_facts(facts, store)
     return store
 
@@ -49,7 +59,9 @@ def test_a_merge_is_atomic_repeatable_and_spares_other_days(stored, news, merge,
 
 
 def test_an_upsert_keeps_a_backfilled_flag_true_to_the_stored_type(spark, stored):
-    merchants = spark.sql("VALUES ('internacional', 1), ('nacional', 2) AS t(tipo_comercio, id_comercio)")
+    merchants = spark.sql(
+        "VALUES ('internacional', 1), ('nacional', 2) AS t(tipo_comercio, id_comercio)"
+    )
     history.add_unusual_flag(stored, merchants, limit=100)
     news = feed_of(
         spark,
@@ -73,7 +85,9 @@ def test_rebuilding_a_dimension_replaces_its_content(spark, store):
 
 def test_dimensions_grow_from_nothing_and_only_once(spark, store):
     dimensions.import_customers(empty_table(spark, "id_cliente string"), store)
-    dimensions.import_merchants(empty_table(spark, "tipo_comercio string, id_comercio bigint"), store)
+    dimensions.import_merchants(
+        empty_table(spark, "tipo_comercio string, id_comercio bigint"), store
+    )
     feed = feed_of(spark, charge("a", kind=None), charge("b", customer=None, kind="x"))
     assert [dimensions.merge_customers(feed, store).count() for _ in range(2)] == [1, 0]
     assert [dimensions.extend_merchants(feed, store).count() for _ in range(2)] == [2, 0]
@@ -94,7 +108,9 @@ def test_the_incremental_report_does_not_depend_on_how_days_are_divided(spark, s
     feed, day = read_feed(spark, small_dir), F.col("fecha_archivo")
     incremental.open_baselines(read_stored_facts(spark, small_dir), store)
     incremental.report_new_files(feed, store, through=JUNE_1)
-    incremental.report_new_files(feed.where(day.between(date(2026, 6, 2), date(2026, 6, 20))), store)
+    incremental.report_new_files(
+        feed.where(day.between(date(2026, 6, 2), date(2026, 6, 20))), store
+    )
     incremental.report_new_files(feed.where(day > date(2026, 6, 10)), store)
     assert incremental.report_new_files(feed, store).isEmpty()
     assert_matches_sql(store.read(SPIKE_REPORT), SPIKE_REPORT_INCREMENTAL, small_dir)

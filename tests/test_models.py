@@ -36,7 +36,9 @@ def purchases_in(data_dir):
 
 
 def test_the_classifier_ranks_held_out_fraud_high(spark, medium_dir):
-    scores = mapping(classifier.fraud_classifier(spark, medium_dir), "id_transaccion", "fraud_score")
+    scores = mapping(
+        classifier.fraud_classifier(spark, medium_dir), "id_transaccion", "fraud_score"
+    )
     assert area_under_roc(scores, labels_of(medium_dir)) >= 0.85
 
 
@@ -63,7 +65,8 @@ def test_later_verdicts_teach_the_classifier_nothing(spark, tmp_path):
 
 
 def test_segments_are_tight_and_describe_their_customers(spark, medium_dir):
-    found = segments.customer_segments(spark, medium_dir).toArrow().to_pandas().set_index("id_cliente")
+    result = segments.customer_segments(spark, medium_dir)
+    found = result.toArrow().to_pandas().set_index("id_cliente")
     purchases = grouped(purchases_in(medium_dir), "id_cliente")
     assert set(found.index) == set(purchases) - {None}
     for name, count, typical, share, _ in found.itertuples():
@@ -89,14 +92,19 @@ def test_segments_cope_with_too_few_customers(spark, customers):
 
 
 def test_expected_amounts_beat_the_overall_mean(spark, medium_dir):
-    expected = mapping(amounts.expected_amount_model(spark, medium_dir), "secuencia", "expected_amount")
+    expected = mapping(
+        amounts.expected_amount_model(spark, medium_dir), "secuencia", "expected_amount"
+    )
     rows = pd.DataFrame(purchases_in(medium_dir))
     logs, held_out = np.log(rows.monto_usd.astype(float)), rows.fecha_archivo >= JULY
-    error = (logs[held_out] - np.log(rows.secuencia[held_out].map(expected))).abs().mean(skipna=False)
+    predicted = np.log(rows.secuencia[held_out].map(expected))
+    error = (logs[held_out] - predicted).abs().mean(skipna=False)
     assert error <= 0.65 * (logs[held_out] - logs[~held_out].mean()).abs().mean()
 
 
-def test_expected_amounts_are_positive_and_blind_to_the_amounts_predicted(spark, awkward_dir, as_if_huge):
+def test_expected_amounts_are_positive_and_blind_to_the_amounts_predicted(
+    spark, awkward_dir, as_if_huge
+):
     feed = read_feed(spark, awkward_dir)
     hidden = feed.withColumn("monto_usd", F.when(F.col("fecha_archivo") < JULY, F.col("monto_usd")))
     found = mapping(amounts.predict_amounts(feed, JULY), "secuencia", "expected_amount")
@@ -109,9 +117,11 @@ def test_expected_amounts_are_positive_and_blind_to_the_amounts_predicted(spark,
 
 def test_the_forecast_beats_a_flat_rate(spark, medium_dir):
     start = datetime(2026, 7, 6)
-    times = [(row["fecha_hora"], row["fecha_archivo"]) for row in kept_rows(medium_dir) if row["fecha_hora"]]
+    timed = (row for row in kept_rows(medium_dir) if row["fecha_hora"])
+    times = [(row["fecha_hora"], row["fecha_archivo"]) for row in timed]
     counts = Counter(time.replace(minute=0, second=0, microsecond=0) for time, _ in times)
-    flat = sum(datetime(2026, 6, 1) <= time < start and day < start.date() for time, day in times) / 840
+    known = sum(datetime(2026, 6, 1) <= time < start and day < start.date() for time, day in times)
+    flat = known / 840
     week = sorted(rows_of(forecast.hourly_volume_forecast(spark, medium_dir)))
     hours = [start + timedelta(hours=number) for number in range(168)]
     assert [row[:2] for row in week] == [(hour, counts[hour]) for hour in hours]
@@ -121,18 +131,24 @@ def test_the_forecast_beats_a_flat_rate(spark, medium_dir):
 
 def test_the_forecast_learns_only_from_earlier_files(spark):
     week = 7 * 1440
-    feed = feed_of(spark, charge("known", 60), charge("filed late", 120, day=8), charge("new", week, day=8))
+    feed = feed_of(
+        spark, charge("known", 60), charge("filed late", 120, day=8), charge("new", week, day=8)
+    )
     found = sorted(rows_of(forecast.forecast_week(feed, date(2026, 6, 8), training_weeks=1)))
     assert [row[1:] for row in found] == [(1, 0), (0, 1)] + [(0, 0)] * 166
 
 
 def test_anomaly_scores_find_fraud_without_labels(spark, medium_dir):
     found = anomalies.unsupervised_anomaly_scores(spark, medium_dir)
-    assert area_under_roc(mapping(found, "id_transaccion", "anomaly_score"), labels_of(medium_dir)) >= 0.8
+    assert area_under_roc(
+        mapping(found, "id_transaccion", "anomaly_score"), labels_of(medium_dir)
+    ) >= 0.8
 
 
 def test_every_transaction_gets_a_finite_anomaly_score(spark, awkward_dir, as_if_huge):
-    scores = mapping(anomalies.unsupervised_anomaly_scores(spark, awkward_dir), "secuencia", "anomaly_score")
+    scores = mapping(
+        anomalies.unsupervised_anomaly_scores(spark, awkward_dir), "secuencia", "anomaly_score"
+    )
     assert set(scores) == {row["secuencia"] for row in kept_rows(awkward_dir)}
     assert all(0 <= score < np.inf for score in scores.values())
 

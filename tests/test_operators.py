@@ -15,8 +15,8 @@ from spendwatch.operators.joins import MAX_BROADCAST_BYTES_SETTING, fits_broadca
 from spendwatch.operators.ordered import SLICE, OrderedGroups
 from spendwatch.operators.skew import Sample
 from spendwatch.operators.sliding import TimeRange
-from spendwatch.plans.patterns import find_masked_spikes, masked_spikes
-from spendwatch.schema import FEED_SCHEMA
+from spendwatch.plans.patterns import find_masked_spikes, masked_spikes, unmatched_refunds
+from spendwatch.schema import CHARGE_FIELDS, FEED_SCHEMA
 from spendwatch.sources.tables import read_feed
 from tests.support import (
     charge,
@@ -106,7 +106,12 @@ def test_a_few_long_texts_are_too_large_to_broadcast(spark):
 def test_sliding_totals_match_a_loop(spark, either_plan, start, end):
     random = Random(start)
     feed = feed_table(
-        charge(f"T{n}", random.randrange(90), random.choice([None, -1, 7]), customer=random.choice("AAAAB"))
+        charge(
+            f"T{n}",
+            random.randrange(90),
+            random.choice([None, -1, 7]),
+            customer=random.choice("AAAAB"),
+        )
         for n in range(300)
     )
     rows, span = feed.to_pylist(), TimeRange(timedelta(minutes=start), timedelta(minutes=end))
@@ -132,7 +137,8 @@ def test_sliding_totals_match_a_loop(spark, either_plan, start, end):
 def test_throttling_matches_a_loop(spark, either_plan, minutes):
     random = Random(0)
     feed = feed_table(
-        charge(f"T{n}", random.choice(minutes), customer=random.choice("AAAAAAB")) for n in range(900)
+        charge(f"T{n}", random.choice(minutes), customer=random.choice("AAAAAAB"))
+        for n in range(900)
     )
     expected = {}
     for timeline in timelines(feed.to_pylist()):
@@ -142,7 +148,13 @@ def test_throttling_matches_a_loop(spark, either_plan, minutes):
                 sent = row
             expected[sent["id_transaccion"]] = expected.get(sent["id_transaccion"], -1) + 1
     with settings(spark, SMALL_ARROW_BATCHES):
-        found = throttle(spark.createDataFrame(feed, FEED_SCHEMA), "id_cliente", "fecha_hora", "id_transaccion", DAY)
+        found = throttle(
+            spark.createDataFrame(feed, FEED_SCHEMA),
+            "id_cliente",
+            "fecha_hora",
+            "id_transaccion",
+            DAY,
+        )
         assert mapping(found, "id_transaccion", "held_back") == expected
 
 
@@ -161,7 +173,7 @@ def masked_by_loop(rows):
             recent = row["fecha_hora"] <= baseline["fecha_hora"] + DAY
             if recent and row["monto_usd"] >= 5 * baseline["monto_usd"]:
                 masked = row["monto_usd"] < 5 * before["monto_usd"]
-                own = (row[name] for name in ("id_transaccion", "id_cliente", "fecha_hora", "monto_usd"))
+                own = (row[name] for name in CHARGE_FIELDS)
                 reported[*own, baseline["id_transaccion"], baseline["monto_usd"], masked] += 1
             else:
                 baseline = row
@@ -191,6 +203,32 @@ def test_a_baseline_needs_a_multiple_above_one(spark):
         find_masked_spikes(feed_of(spark, charge("T")), multiple=1)
 
 
+def test_unmatched_refunds_match_a_loop(spark, awkward_dir, either_plan):
+    usable = (
+        row
+        for row in kept_rows(awkward_dir)
+        if row["estado_transaccion"] == "aprobada"
+        and None not in (row["id_cliente"], row["fecha_hora"])
+        and row["monto_usd"]
+    )
+
+    def in_order(row):
+        return nulls_last(row["fecha_hora"], row["monto_usd"] < 0, row["id_transaccion"])
+
+    expected, seen, open_purchases = Counter(), Counter(), Counter()
+    for row in sorted(usable, key=in_order):
+        customer, amount = row["id_cliente"], row["monto_usd"]
+        seen[customer, amount] += 1
+        if amount > 0:
+            open_purchases[customer, amount] += 1
+        elif open_purchases[customer, -amount]:
+            open_purchases[customer, -amount] -= 1
+        else:
+            expected[row["id_transaccion"], seen[customer, -amount], seen[customer, amount]] += 1
+    found = unmatched_refunds(spark, awkward_dir)
+    assert rows_of(found, "id_transaccion", "earlier_purchases", "refund_no") == expected
+
+
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark, as_if_huge):
     edges = [(n, n + 1) for n in range(150)] + [(1000, 1001 + n) for n in range(150)]
     edges += [(2000, 2001), (2001, 2000), (3000, 3000)]

@@ -51,7 +51,9 @@ def test_copies_collapse_before_the_only_shuffle(spark, small_dir, plan_of):
 
 
 @pytest.mark.parametrize("job", [spikes.previous_amount, patterns.velocity_alerts])
-def test_splitting_a_hot_customer_deduplicates_only_once(spark, awkward_dir, as_if_huge, plan_of, job):
+def test_splitting_a_hot_customer_deduplicates_only_once(
+    spark, awkward_dir, as_if_huge, plan_of, job
+):
     result = job(spark, awkward_dir)
     result.collect()
     plan = plan_of(result)

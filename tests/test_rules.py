@@ -18,7 +18,16 @@ from spendwatch.sources.csv_files import CsvFolder
 from spendwatch.sources.store import Store
 from spendwatch.sources.tables import read_feed
 from tests import awkward
-from tests.support import charge, feed_of, mapping, nulls_last, rows_of, settings, values_of, write_csv
+from tests.support import (
+    charge,
+    feed_of,
+    mapping,
+    nulls_last,
+    rows_of,
+    settings,
+    values_of,
+    write_csv,
+)
 
 EDGE_LINES = """\
 E-01,K-1,2026-01-01 08:00:00,0.07,nacional,aprobada
@@ -136,7 +145,8 @@ def test_the_factor_rounds_halves_away_from_zero(spark, amount, previous, factor
 )
 def test_time_arithmetic_ignores_the_session_zone(spark, moment):
     time = time_literal(moment)
-    columns = micros(time), floor_time(time, 15), time_text(time), time + interval(timedelta(days=1))
+    next_day = time + interval(timedelta(days=1))
+    columns = micros(time), floor_time(time, 15), time_text(time), next_day
     with settings(spark, {"spark.sql.session.timeZone": awkward.ZONE}):
         (found,) = rows_of(spark.range(1).select(*columns).toDF(*"abcd"))
     assert found == (

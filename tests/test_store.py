@@ -47,7 +47,8 @@ def test_old_versions_stay_readable_until_their_folders_are_given_up(spark, stor
     reader = store.publish("a", spark.range(1))
     store.publish("b", spark.range(3))
     store.publish("a", spark.range(2))
-    assert (reader.count(), store.snapshot(1).read("a").count(), store.read("a").count()) == (1, 1, 2)
+    assert reader.count() == store.snapshot(1).read("a").count() == 1
+    assert store.read("a").count() == 2
     (replaced,) = store.snapshot(1).tables["a"].folders
     assert store.unused_folders() == [f"{store.root}/{replaced}"]
     assert store.unused_folders(keep_versions=2) == []

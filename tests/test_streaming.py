@@ -60,14 +60,20 @@ def test_a_crash_neither_loses_nor_doubles_rows(feed, monkeypatch, crash):
         interrupt()
 
     feed.run(star.start_star_load, charge("a", kind="z"), charge(None))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="interrupted"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="interrupted"
+    ):
         patch.setattr(Draft, "commit", crashing_commit)
-        feed.run(star.start_star_load, charge("a", kind="copy"), charge("b", customer="D"), charge(None))
+        feed.run(
+            star.start_star_load, charge("a", kind="copy"), charge("b", customer="D"), charge(None)
+        )
     Star.read(feed.store.snapshot().read).require_sound_keys()
 
     final = feed.run(star.start_star_load, charge("b", kind="copy"), charge("c", kind=None))
     assert mapping(final.read(FACTS), "id_transaccion", "id_comercio") == {"a": 1, "b": 2, "c": 3}
-    assert mapping(final.read(MERCHANTS), "id_comercio", "tipo_comercio") == {1: "z", 2: "nacional", 3: None}
+    assert mapping(final.read(MERCHANTS), "id_comercio", "tipo_comercio") == {
+        1: "z", 2: "nacional", 3: None
+    }
     assert values_of(final.read(QUARANTINE), "reason") == ["missing_id"]
 
 
@@ -82,10 +88,14 @@ def test_a_running_query_updates_its_table_after_each_batch(feed):
     query = totals.start_hourly_totals(feed.stream, feed.store, every="100 milliseconds")
     try:
         seen = []
-        for batch in [charge("a", 0), charge("a", 70)], [charge("a", 0), charge("b", 59), charge("c", -1)]:
+        for batch in [charge("a", 0), charge("a", 70)], [
+            charge("a", 0), charge("b", 59), charge("c", -1)
+        ]:
             feed.land(*batch)
             query.processAllAvailable()
-            seen.append(mapping(feed.store.read(totals.HOURLY_TOTALS), "hour_start", "transactions"))
+            seen.append(
+                mapping(feed.store.read(totals.HOURLY_TOTALS), "hour_start", "transactions")
+            )
     finally:
         query.stop()
     assert seen == [{minute(0): 1}, {minute(0): 2, minute(-60): 1}]
@@ -97,7 +107,12 @@ def test_a_late_row_withdraws_changes_and_adds_alerts(feed):
         return mapping(report, "id_transaccion", "monto_anterior")
 
     day = 1440
-    first = [charge("a", 0, 10), charge("b", 2 * day, 50), charge("c", 4 * day, 250), charge("d", None, 20)]
+    first = [
+        charge("a", 0, 10),
+        charge("b", 2 * day, 50),
+        charge("c", 4 * day, 250),
+        charge("d", None, 20),
+    ]
     assert alerts_after(*first) == {"b": 10, "c": 50}
     late = [charge("x", day, 11), charge("y", 3 * day, 25), charge("z", 5 * day, 4)]
     assert alerts_after(*late) == {"c": 25, "d": 4}
@@ -131,7 +146,9 @@ def test_a_burst_counts_each_id_once_per_window(feed):
         return mapping(stored, "window_start", "rejections")
 
     assert bursts_after(("a", 0), ("a", 1), ("b", 44)) == {}
-    assert bursts_after(("b", 44), ("c", 45), ("d", 60)) == {minute(0): 3, minute(15): 3, minute(30): 3}
+    assert bursts_after(("b", 44), ("c", 45), ("d", 60)) == {
+        minute(0): 3, minute(15): 3, minute(30): 3
+    }
 
 
 def test_lateness_goes_by_earlier_files_and_not_by_batches(feed):
@@ -145,7 +162,8 @@ def test_lateness_goes_by_earlier_files_and_not_by_batches(feed):
         charge("timeless", None, day=2),
     )
     assert cli.main(command) == 0
-    assert mapping(feed.store.read(lateness.LATE), "id_transaccion", "cutoff") == {"late": minute(3560)}
+    late = mapping(feed.store.read(lateness.LATE), "id_transaccion", "cutoff")
+    assert late == {"late": minute(3560)}
     on_time = values_of(feed.store.read(lateness.ON_TIME), "id_transaccion")
     assert on_time == ["front", "on the cutoff", "same file", "timeless"]
 
@@ -158,10 +176,14 @@ def test_a_review_matches_whichever_side_comes_first(spark, feed, tmp_path):
     def matches_after(names, new_reviews):
         pq.write_table(table(new_reviews, REVIEWS), folder / f"{names}.parquet")
         charges = (charge(name, 0, 2000, kind="internacional") for name in names)
-        snapshot = feed.run(lambda rows, store: reviews.start_alert_reviews(rows, verdicts, store), *charges)
+        snapshot = feed.run(
+            lambda rows, store: reviews.start_alert_reviews(rows, verdicts, store), *charges
+        )
         return rows_of(reviews.alerts_with_reviews(snapshot), "id_transaccion", "id_revision")
 
     week = 7 * 1440
     assert matches_after("ac", [(1, "b", minute(0), None)]) == Counter([("a", None), ("c", None)])
-    later = [(2, "a", minute(week), True), (3, "c", minute(week + 1), True), (4, "b", minute(1), False)]
+    later = [
+        (2, "a", minute(week), True), (3, "c", minute(week + 1), True), (4, "b", minute(1), False)
+    ]
     assert matches_after("b", later) == Counter([("a", 2), ("b", 1), ("b", 4), ("c", None)])
