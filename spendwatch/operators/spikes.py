@@ -88,7 +88,9 @@ def find_spikes(
         reported |= F.col("_before").isNotNull() & F.col(ledger.amount).isNull()
     spikes = trail.withColumn("monto_anterior", F.col("_before")[ledger.amount]).where(reported)
     if sort:
-        spikes = spikes.orderBy(*ledger.report_order())
+        # A sort reads its input twice. Behind a shuffle that is the few spikes, not every window.
+        spread = spikes.repartition(ledger.customer, ledger.row_id, *ledger.tiebreak)
+        spikes = spread.orderBy(*ledger.report_order())
     return spikes.select(*ledger.report_columns(), *keep)
 
 

@@ -7,7 +7,6 @@ counted. One transaction then puts them in place of the earlier ones.
 from __future__ import annotations
 
 import logging
-import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwatch.errors import LoadError
+from spendwatch.session import is_single_process
 
 log = logging.getLogger(__name__)
 
@@ -166,7 +166,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
     Executors in other processes could not see it, so it serves local sessions only.
     """
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not is_single_process(spark):
         raise LoadError(f"An embedded database needs a local session; set {SETTINGS_PREFIX}url")
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")

@@ -6,20 +6,21 @@ store then tells whether it still has to be applied. The stream's checkpoint liv
 since neither means anything without the other.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spendwatch.errors import LoadError
 from spendwatch.schema import FEED_SCHEMA
+from spendwatch.session import is_single_process, overridden
 from spendwatch.sources.replay import Replay
 from spendwatch.sources.scratch import scratch_scope, stage
 from spendwatch.sources.store import Draft, Store
 from spendwatch.sources.tables import read_feed
 
-_STATE_SETTINGS = {
+# State per id outgrows any heap, so it goes to RocksDB unless the session says otherwise.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -58,7 +59,7 @@ def commit_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with overridden(stream.sparkSession, _state_settings(stream.sparkSession)):
         return writer.option("checkpointLocation", str(store.root / "_checkpoint")).start()
 
 
@@ -82,14 +83,9 @@ def replay_feed(
     return store
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State per id outgrows any heap, so queries started here default to RocksDB."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+    if is_single_process(spark):
+        # Each partition is a database that every batch commits, and none is ever coalesced.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings

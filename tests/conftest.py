@@ -5,12 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from spendwatch.operators.joins import MAX_BROADCAST_BYTES_SETTING
-from spendwatch.operators.skew import MIN_SLICE_ROWS_SETTING
-from spendwatch.session import local_session
+from spendwatch.session import local_session, overridden
 from spendwatch.sources.store import Store
 from tests import awkward
-from tests.support import settings
+from tests.support import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
@@ -44,8 +42,7 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Take the paths meant for large data: split hot keys, and find no dimension small."""
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "5", MAX_BROADCAST_BYTES_SETTING: "0"}):
+    with overridden(spark, AS_IF_HUGE):
         yield
 
 

@@ -1,7 +1,6 @@
 """Building small inputs, and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -10,9 +9,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from spendwatch.operators.joins import MAX_BROADCAST_BYTES_SETTING
+from spendwatch.operators.skew import MIN_SLICE_ROWS_SETTING
 from spendwatch.schema import FEED_SCHEMA
 from spendwatch.sources.csv_format import HEADER
 
+# Makes jobs take the paths meant for large data: split hot keys, and find no dimension small.
+AS_IF_HUGE = {MIN_SLICE_ROWS_SETTING: "5", MAX_BROADCAST_BYTES_SETTING: "0"}
+
 START = datetime(2026, 6, 1)
 TIME, MONEY = pa.timestamp("us"), pa.decimal128(18, 2)
 FEED = pa.schema(
@@ -128,21 +132,6 @@ def data_files(store):
     return set(Path(str(store.root).removeprefix("file:")).rglob("*.parquet"))
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def interrupt(*args, **kwargs):
     """Stands in for a step at which a job dies."""
     raise OSError("interrupted")

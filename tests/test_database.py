@@ -10,6 +10,7 @@ from spendwatch.operators.cleaning import clean
 from spendwatch.operators.star import Star
 from spendwatch.plans.warehouse import load_database
 from spendwatch.schema import FACTS
+from spendwatch.session import overridden
 from spendwatch.sources import database as database_module
 from spendwatch.sources.database import (
     DERBY,
@@ -19,7 +20,7 @@ from spendwatch.sources.database import (
     embedded_database,
 )
 from spendwatch.sources.tables import read_feed
-from tests.support import charge, feed_of, interrupt, rows_of, settings, values_of, write_csv
+from tests.support import charge, feed_of, interrupt, rows_of, values_of, write_csv
 
 
 @pytest.fixture
@@ -82,7 +83,7 @@ def test_the_address_and_credentials_come_from_the_settings(spark):
     assert Database.from_settings(spark) is None
     # The address and the password are made up for the test.
     given = {f"{SETTINGS_PREFIX}url": "jdbc:none", f"{SETTINGS_PREFIX}password": "made-up"}
-    with settings(spark, given):
+    with overridden(spark, given):
         found = Database.from_settings(spark)
     assert (found.url, found.properties) == ("jdbc:none", {"password": "made-up"})
     assert "made-up" not in repr(found)
@@ -92,7 +93,7 @@ def test_the_command_line_goes_from_a_file_to_the_database(
     spark, database, store, tmp_path, capsys
 ):
     write_csv(tmp_path / "day.csv", "a,C,,1,nacional,aprobada", "b,C,,6.5,nacional,aprobada")
-    with settings(spark, {f"{SETTINGS_PREFIX}url": database.url}):
+    with overridden(spark, {f"{SETTINGS_PREFIX}url": database.url}):
         assert cli.main(["run-database", str(tmp_path / "day.csv"), str(store.root)]) == 0
     assert values_of(database.read(FACTS), "id_transaccion") == ["a", "b"]
     assert "6.50" in capsys.readouterr().out

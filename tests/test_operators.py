@@ -17,6 +17,7 @@ from spendwatch.operators.skew import Sample
 from spendwatch.operators.sliding import TimeRange
 from spendwatch.plans.patterns import find_masked_spikes, masked_spikes, unmatched_refunds
 from spendwatch.schema import CHARGE_FIELDS, FEED_SCHEMA
+from spendwatch.session import overridden
 from spendwatch.sources.tables import read_feed
 from tests.support import (
     charge,
@@ -27,7 +28,6 @@ from tests.support import (
     mapping,
     nulls_last,
     rows_of,
-    settings,
 )
 
 DAY = timedelta(days=1)
@@ -97,7 +97,7 @@ def test_a_lookup_is_the_plain_join(spark, as_if_huge, how, null_safe):
 
 
 def test_a_few_long_texts_are_too_large_to_broadcast(spark):
-    with settings(spark, {MAX_BROADCAST_BYTES_SETTING: "1000"}):
+    with overridden(spark, {MAX_BROADCAST_BYTES_SETTING: "1000"}):
         assert fits_broadcast(spark.range(3).withColumn("text", F.lit("x")))
         assert not fits_broadcast(spark.range(3).withColumn("text", F.lit("x" * 500)))
 
@@ -147,7 +147,7 @@ def test_throttling_matches_a_loop(spark, either_plan, minutes):
             if sent is None or row["fecha_hora"] >= sent["fecha_hora"] + DAY:
                 sent = row
             expected[sent["id_transaccion"]] = expected.get(sent["id_transaccion"], -1) + 1
-    with settings(spark, SMALL_ARROW_BATCHES):
+    with overridden(spark, SMALL_ARROW_BATCHES):
         found = throttle(
             spark.createDataFrame(feed, FEED_SCHEMA),
             "id_cliente",
@@ -193,7 +193,7 @@ def test_a_baseline_stands_across_many_slices(spark, as_if_huge, weights):
     feed = feed_table(
         charge(f"T{n}", 10 * random.randrange(500), amount) for n, amount in enumerate(amounts)
     )
-    with settings(spark, SMALL_ARROW_BATCHES):
+    with overridden(spark, SMALL_ARROW_BATCHES):
         found = rows_of(find_masked_spikes(spark.createDataFrame(feed, FEED_SCHEMA)))
     assert found == masked_by_loop(feed.to_pylist())
 

@@ -42,7 +42,8 @@ def test_the_report_filters_and_prunes_at_the_scan(spark, small_dir, plan_of):
     details = plan_of(report, "formatted")
     assert "EqualTo(estado_transaccion,aprobada)" in details
     assert "id_comercio" not in details
-    assert plan_of(report).count("Exchange") == 2
+    steps = re.findall("Exchange|Window", plan_of(report))
+    assert steps[steps.index("Window") :] == ["Window", "Exchange"]
 
 
 def test_copies_collapse_before_the_only_shuffle(spark, small_dir, plan_of):

@@ -14,6 +14,7 @@ from spendwatch.plans.daily import load_star
 from spendwatch.plans.modelling import model_feed
 from spendwatch.plans.spikes import spike_report
 from spendwatch.schema import RECORD_FIELDS
+from spendwatch.session import overridden
 from spendwatch.sources.csv_files import CsvFolder
 from spendwatch.sources.store import Store
 from spendwatch.sources.tables import read_feed
@@ -24,7 +25,6 @@ from tests.support import (
     mapping,
     nulls_last,
     rows_of,
-    settings,
     values_of,
     write_csv,
 )
@@ -147,7 +147,7 @@ def test_time_arithmetic_ignores_the_session_zone(spark, moment):
     time = time_literal(moment)
     next_day = time + interval(timedelta(days=1))
     columns = micros(time), floor_time(time, 15), time_text(time), next_day
-    with settings(spark, {"spark.sql.session.timeZone": awkward.ZONE}):
+    with overridden(spark, awkward.ZONE_SETTING):
         (found,) = rows_of(spark.range(1).select(*columns).toDF(*"abcd"))
     assert found == (
         (moment - datetime(1970, 1, 1)) // timedelta(microseconds=1),

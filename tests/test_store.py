@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from spendwatch.errors import ConcurrentWriteError
 from spendwatch.functions.times import event_day
+from spendwatch.session import overridden
 from spendwatch.sources.scratch import CHECKPOINT_SETTING, scratch_scope, stage
-from tests.support import charge, data_files, feed_of, rows_of, settings, values_of
+from tests.support import charge, data_files, feed_of, rows_of, values_of
 
 JUNE_1, JUNE_2 = date(2026, 6, 1), date(2026, 6, 2)
 
@@ -95,8 +96,8 @@ def test_a_missing_table_is_an_error_unless_a_schema_is_given(store):
 
 def test_staging_uses_the_shared_folder_and_removes_only_its_own(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}), scratch_scope():
+    with overridden(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with overridden(spark, {CHECKPOINT_SETTING: str(tmp_path)}), scratch_scope():
             (file, *_) = stage(spark.range(3)).inputFiles()
             assert tmp_path in Path(file.removeprefix("file://")).parents
     assert [path.name for path in tmp_path.iterdir()] == ["theirs"]
