@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame
 from spendwatch.catalog import JOBS
 from spendwatch.errors import LoadError
 from spendwatch.functions.rules import SPIKE_MULTIPLE, UNUSUAL_LIMIT
-from spendwatch.plans import daily, deliveries, warehouse
-from spendwatch.schema import REVIEWS_SCHEMA
+from spendwatch.operators.cleaning import keep_last
+from spendwatch.plans import daily, deliveries, dimensions, history, incremental, warehouse
+from spendwatch.schema import MERCHANTS, REVIEWS_SCHEMA
 from spendwatch.session import get_session
+from spendwatch.sources import tables
 from spendwatch.sources.csv_files import CsvFolder
 from spendwatch.sources.database import SETTINGS_PREFIX, Database
+from spendwatch.sources.scratch import stage
 from spendwatch.sources.store import Store
 from spendwatch.streaming import alerts, ingest, lateness, reviews, sessions, star, totals
 from spendwatch.streaming.runner import read_stream
@@ -34,6 +37,12 @@ FEED_STREAMS = {
     "late-rows": lateness.start_late_rows,
 }
 
+FACT_MERGES = {
+    "append": history.append_unseen,
+    "upsert": history.upsert_latest,
+    "backfill": history.backfill_late,
+}
+
 _ARGUMENTS = {
     "input": {"help": "a CSV file, or a folder of them"},
     "store": {"help": "the folder of the published tables"},
@@ -42,6 +51,7 @@ _ARGUMENTS = {
     "data": {"help": "a folder with the standard Parquet tables"},
     "table": {"help": "the name of a table in the store"},
     "statement": {"help": "a query that names the store's tables"},
+    "how": {"choices": FACT_MERGES},
     "stream": {"choices": FEED_STREAMS},
     "job": {"choices": JOBS, "metavar": "job", "help": "one of the names that 'list' prints"},
     "--crlf": {"action": "store_true", "help": "the lines end in CR LF"},
@@ -89,6 +99,34 @@ def ingest_files(args: Namespace) -> None:
     query.awaitTermination()
 
 
+def import_star(args: Namespace) -> None:
+    """Take over the stored star of a data folder, to keep it up to date with 'merge'."""
+    spark, store = get_session(), _store(args)
+    dimensions.import_customers(tables.read_stored_customers(spark, args.data), store)
+    dimensions.import_merchants(tables.read_stored_merchants(spark, args.data), store)
+    history.import_facts(tables.read_stored_facts(spark, args.data), store)
+
+
+def merge(args: Namespace) -> None:
+    """Merge a data folder's feed into an imported star: the dimensions first, then the facts."""
+    feed, store = tables.read_feed(get_session(), args.data), _store(args)
+    if args.how == "upsert":
+        # An upsert inserts an id's last row, so the dimensions must cover that one.
+        feed = stage(keep_last(feed))
+    dimensions.merge_customers(feed, store)
+    dimensions.extend_merchants(feed, store)
+    FACT_MERGES[args.how](feed, store, store.read(MERCHANTS))
+
+
+def report_new(args: Namespace) -> None:
+    """Report the spikes of the feed's unreported files, against baselines kept in the store."""
+    spark, store = get_session(), _store(args)
+    if incremental.BASELINES not in store.snapshot().tables:
+        incremental.open_baselines(tables.read_stored_facts(spark, args.data), store)
+    feed = tables.read_feed(spark, args.data)
+    _deliver(incremental.report_new_files(feed, store, multiple=args.multiple), args)
+
+
 def stream(args: Namespace) -> None:
     """Bring a streaming job's tables up to date with the feed."""
     feed = read_stream(get_session(), args.feed)
@@ -145,6 +183,9 @@ def build_parser() -> ArgumentParser:
     add("load", load, "input store --limit --crlf")
     add("refresh", refresh, "input store --limit --crlf")
     add("ingest", ingest_files, "input store --every --limit --multiple --crlf")
+    add("import", import_star, "data store")
+    add("merge", merge, "how data store")
+    add("report-new", report_new, "data store --multiple --output")
     add("stream", stream, "stream feed store --every")
     add("stream-reviews", stream_reviews, "feed reviews store --every")
     add("query", query, "job data --output")

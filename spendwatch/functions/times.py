@@ -4,7 +4,8 @@
 shifts times that fall into a daylight-saving gap. These expressions never do.
 """
 
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def event_day(time: str = "fecha_hora") -> Column:
     return F.col(time).cast("date")
 
 
+def is_among(day: Column, days: Iterable[date]) -> Column:
+    """Whether a date is one of the days. ``isin`` cannot take a date before the year 1000."""
+    return day.isin([F.lit(other.isoformat()).cast("date") for other in days])
+
+
 def micros(time: Column) -> Column:
     """Microseconds since the start of 1970."""
     seconds = (time - time_literal(datetime(1970, 1, 1))).cast("decimal(20,6)")

@@ -13,14 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Work is not cut finer than this many rows; a key is hot once it fills two such slices.
-MIN_SLICE_ROWS_SETTING = "spark.spendwatch.minSliceRows"
-MIN_SLICE_ROWS = 25_000
+# A slice is a quarter of a task's fair share of the rows, unless this setting gives its size.
+# A key is hot if it has more than that fair share.
+SLICE_ROWS_SETTING = "spark.spendwatch.sliceRows"
 SLICES_PER_TASK = 4
+MIN_SLICE_ROWS = 4_000
 # With these two, a sample has about a million rows at most, whatever the size of the table.
 MAX_SLICES = 65_536
 SAMPLED_PER_SLICE = 16
-SAMPLED_WHEN_HOT = 2 * SAMPLED_PER_SLICE
+SAMPLED_WHEN_HOT = SLICES_PER_TASK * SAMPLED_PER_SLICE
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ class Sample:
         """Sample a table. It is counted and scanned, so pass stored rows, not a costly result."""
         size = table.count() if size is None else size
         slice_rows = _slice_rows(table.sparkSession, size)
-        if size <= 2 * slice_rows:
+        if size <= SLICES_PER_TASK * slice_rows:
             return cls(None)
         fraction = SAMPLED_PER_SLICE / slice_rows
         return cls(table.sample(withReplacement=fraction > 1, fraction=fraction, seed=0))
@@ -75,5 +76,5 @@ def _slice_rows(spark: SparkSession, size: int) -> float:
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")),
     )
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    return max(smallest, size / min(tasks * SLICES_PER_TASK, MAX_SLICES))
+    fair = max(size / (tasks * SLICES_PER_TASK), MIN_SLICE_ROWS)
+    return max(float(spark.conf.get(SLICE_ROWS_SETTING, str(fair))), size / MAX_SLICES)

@@ -17,7 +17,7 @@ from spendwatch.functions.rules import UNUSUAL_LIMIT
 from spendwatch.operators.cleaning import clean
 from spendwatch.operators.star import Star
 from spendwatch.plans.files import archived_files
-from spendwatch.schema import FACTS, FACTS_SCHEMA, STAR_TABLES
+from spendwatch.schema import FACTS, FACTS_SCHEMA, QUARANTINE, SPIKE_REPORT, STAR_TABLES
 from spendwatch.sources.csv_files import CsvFolder, ParsedFiles
 from spendwatch.sources.csv_format import SKIPPED, SOUND
 from spendwatch.sources.scratch import scratch_scope
@@ -76,9 +76,9 @@ def refresh_star(files: CsvFolder, store: Store, limit: Number = UNUSUAL_LIMIT)
     """
     with as_load_error(f"Could not load {files.path}"), scratch_scope(), store.draft() as draft:
         published = date.fromisoformat(draft.notes.get("delivery", date.min.isoformat()))
-        draft.tables.clear()
+        draft.drop(*STAR_TABLES, QUARANTINE, SPIKE_REPORT)
         outcomes = write_deliveries(draft, files.parse(), limit)
-        every_day = dict(draft.tables)
+        every_day = {name: draft.tables[name] for name in STAR_TABLES}
         for outcome in outcomes:
             if outcome.passed and outcome.day >= published:
                 for name, table in every_day.items():

@@ -19,7 +19,7 @@ from spendwatch.functions.rules import (
     is_international,
     is_unusual,
 )
-from spendwatch.functions.times import event_day
+from spendwatch.functions.times import event_day, is_among
 from spendwatch.operators.cleaning import apply_amount_rules, keep_first, keep_last
 from spendwatch.operators.joins import distinct_keys, join_dimension, lookup
 from spendwatch.operators.ordered import OrderedGroups
@@ -123,7 +123,7 @@ def backfill_late(feed: DataFrame, store: Store, merchants: DataFrame | None = N
     """Add unseen transactions to the days that are stored already; ignore those of other days."""
     with store.draft() as draft:
         stored_days = [day for day in draft.tables[FACTS].days() if day is not None]
-        late = keep_first(_identified(feed)).where(event_day().isin(stored_days))
+        late = keep_first(_identified(feed)).where(is_among(event_day(), stored_days))
         _insert_unseen(late, draft, merchants)
         draft.commit()
 

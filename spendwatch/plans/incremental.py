@@ -31,7 +31,7 @@ def open_baselines(facts: DataFrame, store: Store) -> None:
         nulls_last("fecha_hora", "id_transaccion", "monto_usd"),
     )
     with store.draft() as draft:
-        draft.tables.clear()
+        draft.drop(SPIKE_REPORT)
         draft.replace(BASELINES, last.select("id_cliente", "monto_usd"))
         draft.replace(SEEN_IDS, distinct_keys(facts, "id_transaccion"))
         draft.commit(reported_days=[])

@@ -30,9 +30,9 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
-    def depth(self) -> int:
-        """The number of names in the path."""
-        return self._path.depth()
+    def uri(self) -> str:
+        """The path with its special characters escaped, as in Spark's ``_metadata.file_path``."""
+        return self._hadoop.Path(self._text).toUri().toString().rstrip("/")
 
     def children(self) -> list[str]:
         """The names in the folder, sorted; none if there is no such folder."""

@@ -8,7 +8,7 @@ at once. Until then, a failed or interrupted job has changed nothing that a read
     <root>/<table>/v2-<unique>/part-*.parquet
     <root>/<table>/v2-<unique>/day=2026-07-13/part-*.parquet      (a table stored by day)
 
-A store takes one writer at a time and any number of readers.
+A store takes one writer at a time and any number of readers. Old manifests must be kept.
 """
 
 from __future__ import annotations
@@ -116,6 +116,11 @@ class Draft(Snapshot):
         kept = self.tables[name].without_days(days) if name in self.tables else None
         return self._write(name, rows, day, kept)
 
+    def drop(self, *names: str) -> None:
+        """Leave tables out of the next version, if they exist. Their files stay."""
+        for name in names:
+            self.tables.pop(name, None)
+
     def together(
         self, write: Callable[..., DataFrame], tables: Mapping[str, DataFrame], *options: Any
     ) -> dict[str, DataFrame]:

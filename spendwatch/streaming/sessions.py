@@ -1,6 +1,6 @@
 """Spending sessions that late rows can extend or unite."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,8 +34,7 @@ def start_sessions(
 
     def extend(rows: DataFrame, draft: Draft) -> None:
         pieces = _pieces(rows, gap_minutes)
-        touched = days_of(rows, event_day())
-        days = {day + shift * _DAY for day in touched for shift in (-2, -1, 0, 1)} | {None}
+        days = {None, *(near for day in days_of(rows, event_day()) for near in _days_near(day))}
         stored = draft.read(SESSIONS, days, or_empty=pieces.schema)
         draft.replace_days(SESSIONS, _united(stored.unionByName(pieces), gap), stored_day, days)
 
@@ -48,6 +47,12 @@ def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_feed(spark, data_dir, start_sessions).read(SESSIONS)
 
 
+def _days_near(day: date) -> list[date]:
+    """From two days before to the day after, as far as the calendar goes."""
+    first, last = max(day.toordinal() - 2, 1), min(day.toordinal() + 1, date.max.toordinal())
+    return [date.fromordinal(number) for number in range(first, last + 1)]
+
+
 def _pieces(rows: DataFrame, gap_minutes: int) -> DataFrame:
     """Rows within one gap's length share a session, so the clock bounds a customer's pieces."""
     return (

@@ -10,12 +10,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from spendwatch.operators.joins import MAX_BROADCAST_BYTES_SETTING
-from spendwatch.operators.skew import MIN_SLICE_ROWS_SETTING
+from spendwatch.operators.skew import SLICE_ROWS_SETTING
 from spendwatch.schema import FEED_SCHEMA
 from spendwatch.sources.csv_format import HEADER
 
 # Makes jobs take the paths meant for large data: split hot keys, and find no dimension small.
-AS_IF_HUGE = {MIN_SLICE_ROWS_SETTING: "5", MAX_BROADCAST_BYTES_SETTING: "0"}
+AS_IF_HUGE = {SLICE_ROWS_SETTING: "10", MAX_BROADCAST_BYTES_SETTING: "0"}
 
 START = datetime(2026, 6, 1)
 TIME, MONEY = pa.timestamp("us"), pa.decimal128(18, 2)

@@ -5,6 +5,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from spendwatch import cli
+from spendwatch.operators.star import Star
 from spendwatch.plans import dimensions, history, incremental, integrity
 from spendwatch.plans.incremental_sql import SPIKE_REPORT_INCREMENTAL
 from spendwatch.plans.modelling import store_customers, store_merchants
@@ -99,7 +101,7 @@ def test_a_repaired_fact_table_passes_its_audits(spark, awkward_dir, store):
     judged = integrity.repair_facts(star, store)
     assert sum(values_of(judged, "copies")) == star.facts.count()
     assert store.read(FACTS).count() + store.read(QUARANTINE).count() == judged.count()
-    repaired = integrity.Star(star.customers, star.merchants, store.read(FACTS))
+    repaired = Star(star.customers, star.merchants, store.read(FACTS))
     still_broken = values_of(repaired.broken_keys(), "constraint")
     assert still_broken == ["primary key of dim_clientes", "primary key of dim_comercios"]
 
@@ -114,3 +116,24 @@ def test_the_incremental_report_does_not_depend_on_how_days_are_divided(spark, s
     incremental.report_new_files(feed.where(day > date(2026, 6, 10)), store)
     assert incremental.report_new_files(feed, store).isEmpty()
     assert_matches_sql(store.read(SPIKE_REPORT), SPIKE_REPORT_INCREMENTAL, small_dir)
+
+
+@pytest.mark.parametrize("how", ["append", "upsert"])
+def test_merged_facts_find_their_dimension_rows(spark, awkward_dir, store, how):
+    assert cli.main(["import", awkward_dir, str(store.root)]) == 0
+    assert cli.main(["merge", how, awkward_dir, str(store.root)]) == 0
+    merged = store.snapshot()
+    added = merged.read(FACTS).where(F.col("added_in") == merged.version)
+    merchant_keys = values_of(merged.read(MERCHANTS), "id_comercio")
+    assert set(values_of(added, "id_comercio")) < set(merchant_keys)
+    customers = values_of(merged.read(CUSTOMERS), "id_cliente")
+    assert {None} == set(values_of(added, "id_cliente")) - set(customers)
+
+
+def test_the_command_line_reports_each_file_once(spark, small_dir, store, tmp_path):
+    for run in ("first", "second"):
+        options = ["--output", str(tmp_path / run)]
+        assert cli.main(["report-new", small_dir, str(store.root), *options]) == 0
+    first = spark.read.parquet(str(tmp_path / "first"))
+    assert_matches_sql(first, SPIKE_REPORT_INCREMENTAL, small_dir)
+    assert spark.read.parquet(str(tmp_path / "second")).isEmpty()

@@ -84,6 +84,12 @@ def test_segments_are_tight_and_describe_their_customers(spark, medium_dir):
     assert within <= 0.45 * (points.to_numpy() ** 2).sum()
 
 
+def test_every_customer_of_awkward_data_gets_a_segment(spark, awkward_dir):
+    found = mapping(segments.customer_segments(spark, awkward_dir), "id_cliente", "segment")
+    assert set(found) == {row["id_cliente"] for row in purchases_in(awkward_dir)} - {None}
+    assert set(found.values()) <= set(range(5))
+
+
 @pytest.mark.parametrize("customers", ["", "A", "AB"])
 def test_segments_cope_with_too_few_customers(spark, customers):
     feed = feed_of(spark, *(charge(name, customer=name) for name in customers))
@@ -132,7 +138,13 @@ def test_the_forecast_beats_a_flat_rate(spark, medium_dir):
 def test_the_forecast_learns_only_from_earlier_files(spark):
     week = 7 * 1440
     feed = feed_of(
-        spark, charge("known", 60), charge("filed late", 120, day=8), charge("new", week, day=8)
+        spark,
+        charge("known", 60),
+        charge("known", 61),
+        charge("timeless", None),
+        charge("too old", -1),
+        charge("filed late", 120, day=8),
+        charge("new", week, day=8),
     )
     found = sorted(rows_of(forecast.forecast_week(feed, date(2026, 6, 8), training_weeks=1)))
     assert [row[1:] for row in found] == [(1, 0), (0, 1)] + [(0, 0)] * 166
