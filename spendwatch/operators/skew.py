@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendwatch.sources.scratch import stage
+
 # A slice is a quarter of a task's fair share of the rows, unless this setting gives its size.
 # A key is hot if it has more than that fair share.
 SLICE_ROWS_SETTING = "spark.spendwatch.sliceRows"
@@ -47,6 +49,10 @@ class Sample:
     def where(self, condition: Column) -> Sample:
         return self.transform(lambda rows: rows.where(condition))
 
+    def staged(self) -> Sample:
+        """The sample written down, so that using it several times scans the table only once."""
+        return self.transform(lambda rows: stage(rows.hint("rebalance")))
+
     def hot_keys(self, keys: Sequence[str]) -> Column | None:
         """A predicate for the rows of hot keys, or None if no key is hot."""
         if self.rows is None:

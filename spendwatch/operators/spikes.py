@@ -76,13 +76,10 @@ def find_spikes(
     above every number instead, as a NaN does in PostgreSQL, and is reported unless it is the
     customer's first. ``keep`` names further columns to pass on.
     """
-
-    def approved(rows: DataFrame) -> DataFrame:
-        amount = to_money(F.col(ledger.amount))
-        return rows.where(ledger.is_approved()).withColumn(ledger.amount, amount)
-
-    timelines = ledger.timelines(Sample.of(facts).transform(approved))
-    trail = timelines.annotate(approved(facts), {"_before": previous(F.struct(ledger.amount))})
+    amount = to_money(F.col(ledger.amount))
+    approved = facts.where(ledger.is_approved()).withColumn(ledger.amount, amount)
+    timelines = ledger.timelines(Sample.of(approved))
+    trail = timelines.annotate(approved, {"_before": previous(F.struct(ledger.amount))})
     reported = is_spike(multiple, ledger.amount)
     if missing_is_spike:
         reported |= F.col("_before").isNotNull() & F.col(ledger.amount).isNull()

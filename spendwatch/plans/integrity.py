@@ -59,7 +59,7 @@ def fk_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_facts(star: Star) -> DataFrame:
     """Each distinct fact with its ``copies`` and its ``outcome``: kept, or why it can't be."""
     columns = star.facts.columns
-    sample = Sample.of(star.facts)
+    sample = Sample.of(star.facts).staged()
     distinct = star.facts.groupBy(*columns).agg(F.count("*").alias("copies"))
     by_id = OrderedGroups(sample, ["id_transaccion"], [F.xxhash64(*columns)])
     rows = by_id.annotate(distinct, {"variants": group_sum(F.lit(1))})

@@ -28,10 +28,11 @@ def find_spike_attempts(feed: DataFrame, multiple: Number = rules.SPIKE_MULTIPLE
     approval = F.struct(
         F.col("id_transaccion").alias("baseline_id"), F.col("monto_usd").alias("monto_anterior")
     )
+    own = ("id_transaccion", "id_cliente", "fecha_hora", "estado_transaccion", "monto_usd")
     return (
         OrderedGroups(sample, ["id_cliente"], order)
         .annotate(rows, {"baseline": last_before(F.when(rules.is_approved(), approval))})
-        .select(*CHARGE_FIELDS[:3], "estado_transaccion", "monto_usd", "baseline.*")
+        .select(*own, "baseline.*")
         .where(is_attempt & rules.is_spike(multiple))
     )
 
@@ -49,7 +50,7 @@ def find_spikes_over_mean(
     count, amount = F.col("range_count"), F.col("range_amount")
     return (
         TimeRange(-span, -INSTANT)
-        .totals(rows, sample)
+        .totals(rows, sample.staged())
         .where((count > 0) & (F.col("monto_usd") * count >= exact(multiple) * amount))
         .select(*CHARGE_FIELDS, count.alias("baseline_count"), amount.alias("baseline_total"))
     )
@@ -67,7 +68,7 @@ def find_bursts(
     rows, sample = _placed(feed, F.lit(True))
     return (
         TimeRange(-span, timedelta(0))
-        .totals(rows, sample)
+        .totals(rows, sample.staged())
         .where(F.col("range_count") >= at_least)
         .withColumnsRenamed({"range_count": "window_count", "range_amount": "window_amount"})
         .drop("monto_usd")
@@ -127,10 +128,10 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_split_charges(feed: DataFrame, limit: Number = rules.UNUSUAL_LIMIT) -> DataFrame:
     """Days on which a customer's unflagged purchases abroad add up to more than the limit."""
-    kept = transactions(feed, *CHARGE_FIELDS[1:], "tipo_comercio", "estado_transaccion")
     abroad = rules.is_placed() & rules.is_purchase() & rules.is_international()
+    unflagged = abroad & ~rules.is_unusual(limit)
     return (
-        kept.where(abroad & ~rules.is_unusual(limit))
+        transactions(feed, "id_cliente", "fecha_hora", "monto_usd", where=unflagged)
         .groupBy("id_cliente", event_day().alias("event_day"))
         .agg(
             F.count("*").alias("charges"),
@@ -150,7 +151,7 @@ def find_escalations(
     feed: DataFrame, at_least: int = 2, multiple: Number = rules.SPIKE_MULTIPLE
 ) -> DataFrame:
     """Runs of ``at_least`` so many consecutive approvals of a customer that are all spikes."""
-    sample = Sample.of(feed)
+    sample = Sample.of(feed).staged()
     spikes = approved_trail(feed, sample=sample, place=row_number()).where(rules.is_spike(multiple))
     timelines = CARDS.timelines(sample.where(rules.is_approved()))
     # Along a run, a spike's place among approvals and its place among spikes grow in step.

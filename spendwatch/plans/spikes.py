@@ -60,7 +60,7 @@ def other_ledger_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_spike_scopes(feed: DataFrame, multiple: Number = SPIKE_MULTIPLE) -> DataFrame:
     """Approvals that are a spike within their own file or over all files, but not both."""
-    sample = Sample.of(feed)
+    sample = Sample.of(feed).staged()
     overall = approved_trail(feed, "fecha_archivo", sample=sample)
     per_file = Ledger(per=["fecha_archivo"]).timelines(sample.where(is_approved()))
     both = per_file.annotate(overall, {"previous_in_file": previous("monto_usd")})

@@ -73,7 +73,7 @@ def measure_exposure(
     feed: DataFrame, span: timedelta = timedelta(hours=24), multiple: Number = rules.SPIKE_MULTIPLE
 ) -> DataFrame:
     """Each spike with the customer's approvals in the ``span`` strictly after it."""
-    sample = Sample.of(feed)
+    sample = Sample.of(feed).staged()
     trail = approved_trail(feed, sample=sample).where(rules.is_placed())
     like_trail = sample.where(rules.is_approved() & rules.is_placed())
     return (

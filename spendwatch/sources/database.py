@@ -24,11 +24,11 @@ log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.spendwatch.jdbc."
 
-# Every table gets this extra column, a hash of its key, so that it can be read in even parts.
+# Every table gets this extra column, a hash of its key, to be written and read in even parts.
 SHARD = "shard"
 _SHARDS = 1024
-_WRITE_ATTEMPTS = 3
-_ROWS_PER_TRIP = 10_000
+_WRITE_ATTEMPTS = 8
+_DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000"}
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,6 @@ class Database:
             partitionColumn=SHARD,
             lowerBound=0,
             upperBound=_SHARDS,
-            fetchsize=_ROWS_PER_TRIP,
             preferTimestampNTZ=True,
             pushDownPredicate=self.dialect.compares_text_exactly,
         )
@@ -111,27 +110,38 @@ class Database:
             raise LoadError(f"Could not replace {', '.join(tables)} in the database") from failure
 
     def _load(self, name: str, table: KeyedTable) -> None:
-        """Write a table. A task that is lost just after it commits runs twice, so count it."""
-        expected = table.rows.count()
+        """Write each row exactly once.
+
+        A task that is lost just after it commits runs again and doubles its shards. Those are
+        found by their counts, emptied and written anew, so each attempt is smaller than the last.
+        """
         shard = F.pmod(F.xxhash64(table.primary_key), F.lit(_SHARDS)).cast("int")
-        writer = table.rows.withColumn(SHARD, shard).write.format("jdbc").mode("overwrite")
+        rows = table.rows.withColumn(SHARD, shard)
+        expected = dict(rows.groupBy(SHARD).count().collect())
         for _ in range(_WRITE_ATTEMPTS):
-            writer.options(**self._options(name), batchsize=_ROWS_PER_TRIP).save()
-            found = self._count(name)
-            if found == expected:
+            self._append(name, rows)
+            found = self._shard_sizes(name)
+            wrong = [number for number, size in expected.items() if found.get(number) != size]
+            if not wrong:
                 return
-            log.warning("%s holds %d rows instead of %d", name, found, expected)
+            log.warning("Writing %d shards of %s again", len(wrong), name)
+            numbers = ", ".join(map(str, wrong))
+            with self._transaction() as connection:
+                _execute(connection, f'DELETE FROM {name} WHERE "{SHARD}" IN ({numbers})')
+            rows = table.rows.withColumn(SHARD, shard).where(F.col(SHARD).isin(wrong))
         raise LoadError(f"{name} did not receive each row exactly once")
 
-    def _count(self, name: str) -> int:
-        with self._transaction() as connection:
-            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {name}")
-            result.next()
-            return result.getLong(1)
+    def _append(self, name: str, rows: DataFrame) -> None:
+        writer = rows.repartition(self.connections, SHARD).write.format("jdbc").mode("append")
+        writer.options(**self._options(name)).save()
+
+    def _shard_sizes(self, name: str) -> dict[int, int]:
+        sizes = f'(SELECT "{SHARD}", COUNT(*) AS n FROM {name} GROUP BY "{SHARD}") AS sizes'
+        return dict(self.spark.read.format("jdbc").options(**self._options(sizes)).load().collect())
 
     def _options(self, table: str) -> dict[str, str]:
-        limit = str(self.connections)
-        return {**self.properties, "url": self.url, "dbtable": table, "numPartitions": limit}
+        target = {"url": self.url, "dbtable": table, "numPartitions": str(self.connections)}
+        return {**_DEFAULT_OPTIONS, **self.properties, **target}
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:

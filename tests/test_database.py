@@ -66,12 +66,17 @@ def test_a_database_that_compares_exactly_enforces_the_keys(spark, database, mon
     assert values_of(database.read("parents").where("id > 0"), "id") == [1, 2]
 
 
-def test_a_table_with_doubled_rows_is_written_again(spark, database, monkeypatch):
-    counts = iter([4, 2])
-    monkeypatch.setattr(Database, "_count", lambda self, name: next(counts))
-    database.replace_tables({"a": KeyedTable(spark.range(2), "id")})
-    assert next(counts, None) is None
-    assert values_of(database.read("a"), "id") == [0, 1]
+def test_only_the_rows_of_a_task_that_ran_twice_are_written_again(spark, database, monkeypatch):
+    append, sizes = Database._append, []
+
+    def append_some_twice(self, name, rows):
+        sizes.append(rows.count())
+        append(self, name, rows.union(rows.where("id < 3")) if len(sizes) == 1 else rows)
+
+    monkeypatch.setattr(Database, "_append", append_some_twice)
+    database.replace_tables({"a": KeyedTable(spark.range(2000), "id")})
+    assert values_of(database.read("a"), "id") == list(range(2000))
+    assert len(sizes) == 2 and 3 <= sizes[1] < 30
 
 
 def test_an_unreachable_database_is_a_load_error(spark):
