@@ -3,10 +3,11 @@
 In each pass every node merges into the neighbour with the lowest hash. A fresh hash per pass
 removes a constant share of the nodes whatever the shape of the graph, so even a long chain needs
 only a logarithmic number of ever smaller passes (Bögeholz, Brand and Todor, "In-database
-connected component analysis", 2020).
+connected component analysis", 2020). Neighbours are found through the links that they share and
+are never paired up, so a link with a million nodes costs a million rows and a single pass.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch.operators.joins import lookup
@@ -14,36 +15,30 @@ from spendwatch.operators.skew import Sample
 from spendwatch.sources.scratch import stage
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` that is linked to another with a ``component``, one of its nodes.
+def connected_components(members: DataFrame) -> DataFrame:
+    """Label each ``node`` that shares a ``link`` with another by a ``component``, one of its nodes.
 
-    ``edges`` are undirected pairs of non-null ``a`` and ``b``.
+    ``members`` has those two columns, neither of them null. Rows may repeat.
     """
-    return _contract(edges, depth=0)
+    members = stage(members.select("node", "link").distinct())
+    return _contract(members, Sample.of(members), depth=0)
 
 
-def _contract(edges: DataFrame, depth: int) -> DataFrame:
-    pairs = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    edges = stage(pairs.where(F.col("a") != F.col("b")).distinct())
-    size = edges.count()
+def _contract(members: DataFrame, sample: Sample, depth: int) -> DataFrame:
+    ranked = F.struct(F.xxhash64(F.lit(depth), "node").alias("rank"), "node")
+    leaders = members.groupBy("link").agg(F.min(ranked).alias("leader"), F.count("*").alias("size"))
+    shared_links = leaders.where(F.col("size") > 1).drop("size")
+    linked = stage(lookup(members, shared_links, ["link"], "inner", sample=sample))
+    size = linked.count()
     if size == 0:
-        return edges.toDF("node", "component").limit(0)
-    merges = _merge_targets(edges, seed=depth)
-    sample = Sample.of(edges, size)
-    contracted = _relabel(_relabel(edges, "a", merges, sample), "b", merges, sample)
-    labels = _contract(contracted, depth + 1)
-    # An edge has two ends, which bounds the number of merges without counting them.
-    return stage(_relabel(merges, "component", labels, Sample.of(merges, 2 * size)))
-
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best")
-    )
-    return stage(ends.groupBy("node").agg(F.min("best")["node"].alias("component")))
+        return linked.select("node", F.col("node").alias("component")).limit(0)
+
+    merges = stage(linked.groupBy("node").agg(F.min("leader")["node"].alias("component")))
+    # Merging nodes only makes links smaller, so this sample serves the next pass too.
+    sample = Sample.of(linked, size)
+    merged = _relabel(linked.drop("leader"), "node", merges, sample).distinct()
+    labels = _contract(merged, sample, depth + 1)
+    return stage(_relabel(merges, "component", labels, Sample.of(merges)))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, sample: Sample) -> DataFrame:

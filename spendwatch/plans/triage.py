@@ -14,7 +14,7 @@ from spendwatch.operators.components import connected_components
 from spendwatch.operators.cooldown import throttle
 from spendwatch.operators.joins import lookup
 from spendwatch.operators.ordered import OrderedGroups
-from spendwatch.operators.scans import previous, row_number
+from spendwatch.operators.scans import row_number
 from spendwatch.operators.skew import Sample
 from spendwatch.operators.sliding import TimeRange
 from spendwatch.operators.spikes import approved_trail, with_previous_approved
@@ -92,12 +92,9 @@ def spike_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_linked_customers(feed: DataFrame, limit: Number = rules.UNUSUAL_LIMIT) -> DataFrame:
     """Groups of customers joined by unusual charges of the same amount in the same clock hour."""
     is_hit = rules.is_unusual(limit) & rules.is_placed()
-    hourly = feed.withColumn("hour", floor_time(F.col("fecha_hora"), minutes=60))
-    hits = transactions(hourly, "monto_usd", "hour", "id_cliente", where=is_hit).distinct()
-    # Linking each customer of a charge to the one before connects them all, without any pairing.
-    charges = OrderedGroups(Sample.of(hourly).where(is_hit), ["monto_usd", "hour"], ["id_cliente"])
-    links = charges.annotate(hits, {"b": previous("id_cliente")})
-    members = connected_components(links.select(F.col("id_cliente").alias("a"), "b").dropna())
+    hits = transactions(feed, "id_cliente", "fecha_hora", "monto_usd", where=is_hit)
+    charge = F.struct("monto_usd", floor_time(F.col("fecha_hora"), minutes=60).alias("hour"))
+    members = connected_components(hits.select("id_cliente", charge).toDF("node", "link"))
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

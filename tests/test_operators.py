@@ -229,10 +229,11 @@ def test_unmatched_refunds_match_a_loop(spark, awkward_dir, either_plan):
     assert rows_of(found, "id_transaccion", "earlier_purchases", "refund_no") == expected
 
 
-def test_components_of_a_long_chain_a_hub_and_a_pair(spark, as_if_huge):
-    edges = [(n, n + 1) for n in range(150)] + [(1000, 1001 + n) for n in range(150)]
-    edges += [(2000, 2001), (2001, 2000), (3000, 3000)]
-    frame = spark.createDataFrame(pa.table(list(zip(*edges)), names=["a", "b"]))
+def test_components_of_a_long_chain_a_hub_a_crowd_and_a_loner(spark, as_if_huge):
+    links = [(n, n + 1) for n in range(150)] + [(1000, 1001 + n) for n in range(150)]
+    links += [range(2000, 2200), (2001, 2000), (3000, 3000)]
+    rows = [{"node": node, "link": link} for link, nodes in enumerate(links) for node in nodes]
+    frame = spark.createDataFrame(pa.Table.from_pylist(rows))
     members = grouped(connected_components(frame).toArrow().to_pylist(), "component")
     found = sorted(sorted(row["node"] for row in rows) for rows in members.values())
-    assert found == [list(range(151)), list(range(1000, 1151)), [2000, 2001]]
+    assert found == [list(range(151)), list(range(1000, 1151)), list(range(2000, 2200))]

@@ -73,6 +73,13 @@ def test_replacing_a_day_leaves_the_files_of_the_others(spark, store):
     assert len(untouched) == 2 and untouched < set(store.read("a").inputFiles())
 
 
+def test_a_busy_day_is_written_by_several_tasks(spark, store):
+    day = F.when(F.col("id") % 1000 == 0, F.lit(JUNE_1)).otherwise(F.lit(JUNE_2))
+    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}):
+        store.publish("a", spark.range(0, 100_000, numPartitions=8), day)
+    assert len(store.snapshot().read("a", [JUNE_2]).inputFiles()) >= 4
+
+
 @pytest.mark.parametrize("by_day", [False, True])
 def test_compaction_keeps_the_rows_in_fewer_files(spark, store, by_day):
     with store.draft() as draft:
