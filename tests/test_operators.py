@@ -170,7 +170,7 @@ def masked_by_loop(rows):
     for timeline in timelines(used):
         baseline = timeline[0]
         for before, row in zip(timeline, timeline[1:]):
-            recent = row["fecha_hora"] <= baseline["fecha_hora"] + DAY
+            recent = row["fecha_hora"] - baseline["fecha_hora"] <= DAY
             if recent and row["monto_usd"] >= 5 * baseline["monto_usd"]:
                 masked = row["monto_usd"] < 5 * before["monto_usd"]
                 own = (row[name] for name in CHARGE_FIELDS)
