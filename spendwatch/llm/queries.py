@@ -4,11 +4,23 @@ Where an operator returns texts or token ids, the query returns their digests, s
 be compared without keeping either.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from hashlib import sha256
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spendwatch.llm.batches import text_or_empty
 from spendwatch.llm.bpe import decode_tokens, encode_texts
+from spendwatch.llm.chat import format_chats, read_trained_text, read_turns
+from spendwatch.llm.embeddings import link_embeddings
+from spendwatch.llm.jaccard import jaccard_join
+from spendwatch.llm.language import identify_languages, train_language_model
+from spendwatch.llm.packing import cut_pieces, pack_pieces
+from spendwatch.llm.quality import score_quality, train_quality_model
+from spendwatch.llm.secret_scan import BASE_RULES, find_secrets
 from spendwatch.llm.sharding import assign_shards
 from spendwatch.llm.token_counts import count_tokens
 from spendwatch.llm.vocabulary import Vocabulary
@@ -16,14 +28,119 @@ from spendwatch.sources.tables import read_table
 
 TRAINING_VOCABULARY = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 1
 SHARDS = 40
 
+_CHAT_DIGESTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
     return read_table(spark, data_dir, "documents")
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judgements of some documents: ``doc_id``, and ``quality`` as 1 for good and 0 for bad."""
+    return read_table(spark, data_dir, "labels")
+
+
+def chat_digests(turns: DataFrame, **options) -> DataFrame:
+    """Format conversations, read the result back, and digest its turns and its trained text.
+
+    The digest of the turns covers the role, a line feed, the text and a line feed of each.
+    """
+    formatted = F.col("formatted")
+    read = F.struct(
+        read_turns(formatted).alias("turns"),
+        read_trained_text(formatted, F.col("loss_spans")).alias("trained"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    parts = (
+        format_chats(turns, **options)
+        .select("*", F.inline(F.array(read)))
+        .select(
+            "conv_id",
+            "part",
+            F.size("turns").alias("n_turns"),
+            F.array_join(lines, "").alias("lines"),
+            "trained",
+            F.length(formatted).alias("formatted_chars"),
+        )
+    )
+    is_last = F.lead("part").over(Window.partitionBy("conv_id").orderBy("part")).isNull()
+    in_order = parts.withColumn("is_last", is_last).sortWithinPartitions("conv_id", "part")
+    return in_order.mapInArrow(_digest_parts, from_arrow_schema(_CHAT_DIGESTS))
+
+
+def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest can't be computed in pieces, so a conversation's parts stream through it in turn."""
+    turns, trained, n_turns, loss_chars, chars = sha256(), sha256(), 0, 0, 0
+    for batch in batches:
+        rows = []
+        for part in batch.to_pylist():
+            turns.update(part["lines"].encode())
+            trained.update(part["trained"].encode())
+            n_turns += part["n_turns"]
+            loss_chars += len(part["trained"])
+            chars += part["formatted_chars"]
+            if part["is_last"]:
+                row = n_turns, turns.hexdigest(), loss_chars, trained.hexdigest(), chars
+                rows.append(dict(zip(_CHAT_DIGESTS.names, (part["conv_id"], *row))))
+                turns, trained, n_turns, loss_chars, chars = sha256(), sha256(), 0, 0, 0
+        yield pa.RecordBatch.from_pylist(rows, _CHAT_DIGESTS)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component under a Jaccard similarity of 0.75 on shingles of five words."""
+    return jaccard_join(read_documents(spark, data_dir))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """The sequence and offset of every piece of the documents, with a checksum of its token ids."""
+    pieces = cut_pieces(encode_texts(docs, Vocabulary.load(TRAINING_VOCABULARY)), END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in sequences of 4096 tokens."""
+    return packing_plan(read_documents(spark, data_dir))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's rule counts, its learned quality and whether it is kept."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    model = train_quality_model(docs, read_labels(spark, data_dir))
+    return score_quality(docs, model).drop("text")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column | str) -> Column:
+        spans = F.transform(secrets, lambda own: F.concat_ws(":", own.kind, own.start, own.end))
+        return F.array_join(spans, ",")
+
+    base = [rule.kind for rule in BASE_RULES]
+    return find_secrets(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and digest both results."""
     vocabulary = Vocabulary.load(TRAINING_VOCABULARY)
@@ -36,6 +153,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and component under a cosine of 0.95."""
+    return link_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document. Its size counts 16 bytes beside those of its text.
 
@@ -56,3 +178,11 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it exceeds 1024 tokens."""
     counted = count_tokens(read_documents(spark, data_dir), Vocabulary.load(COUNTING_VOCABULARY))
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language. A quarter of them are held out from the learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_documents(spark, data_dir)
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
