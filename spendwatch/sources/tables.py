@@ -6,6 +6,8 @@ from pyspark.sql.types import StructType
 
 from spendwatch import schema
 
+_FOOTERS_READ = 8
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, ddl: str | None = None) -> DataFrame:
     """A table of the folder. Declaring its schema saves the job that would infer it."""
@@ -48,3 +50,45 @@ def empty_table(spark: SparkSession, columns: StructType | str) -> DataFrame:
     fields = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
     return spark.range(0).select(*nulls).limit(0)
+
+
+def is_stored(table: DataFrame) -> bool:
+    """Whether the rows come straight from Parquet files, and so in the same order at every read."""
+    source = _source(table)
+    return source.nodeName() == "LogicalRelation" and source.relation().toString() == "parquet"
+
+
+def estimated_rows(table: DataFrame) -> int:
+    """About how many rows a table has, for deciding how to spread work on it.
+
+    Parquet files are not scanned: a few of their footers give the rows per byte, and filters are
+    ignored. Anything else is counted.
+    """
+    if not is_stored(table):
+        return table.count()
+    spark, files = table.sparkSession, sorted(table.inputFiles())
+    uri, path, input_file, reader = (
+        getattr(spark._jvm, name)
+        for name in (
+            "java.net.URI",
+            "org.apache.hadoop.fs.Path",
+            "org.apache.parquet.hadoop.util.HadoopInputFile",
+            "org.apache.parquet.hadoop.ParquetFileReader",
+        )
+    )
+    settings, rows, size = spark._jsc.hadoopConfiguration(), 0, 0
+    options = getattr(spark._jvm, "org.apache.parquet.HadoopReadOptions").builder(settings).build()
+    for name in files[:: len(files) // (_FOOTERS_READ + 1) + 1]:
+        file = input_file.fromPath(path(uri(name)), settings)
+        footer = reader.open(file, options)
+        rows, size = rows + footer.getRecordCount(), size + file.getLength()
+        footer.close()
+    return rows * _source(table).relation().sizeInBytes() // size if rows else table.count()
+
+
+def _source(table: DataFrame):
+    """The step of a table's plan below its projections and filters."""
+    plan = table._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan
