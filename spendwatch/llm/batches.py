@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,15 @@ BatchFunction = Callable[[pa.Array], pa.Array]
 
 # Small enough for the arrays made from a batch to stay in the processor's cache.
 BATCH_BYTES = 256 << 10
+# What Spark hands to Python at a time. Its default, 64 MiB, is held several times over by a task.
+TRANSFER_BYTES = 8 << 20
+TRANSFER_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Give the session our size of Arrow transfers, unless it has been given one."""
+    if spark.conf.get(TRANSFER_BYTES_SETTING, None) is None:
+        spark.conf.set(TRANSFER_BYTES_SETTING, str(TRANSFER_BYTES))
 
 
 def text_or_empty(name: str) -> Column:
@@ -39,6 +48,7 @@ def batch_udf(
         function = start()
         for column in columns:
             yield from map(function, by_bytes(column, batch_bytes))
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_batches, result)
 
@@ -55,6 +65,7 @@ def annotate(
     Only the text goes to Python. The struct is opened by a generator, so that a later filter on
     one of its fields does not make Spark call the function a second time.
     """
+    limit_transfers(docs.sparkSession)
     fields = StructType.fromDDL(columns)
     result = batch_udf(start, fields, batch_bytes)(text_or_empty(text))
     return docs.drop(*fields.names).select("*", F.inline(F.array(result)))

@@ -1,14 +1,16 @@
 """Count tokens by batch encoding in Arrow functions that return lengths only."""
 
+import os
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch.llm import ragged
-from spendwatch.llm.batches import annotate, struct_array
+from spendwatch.llm.batches import BatchFunction, annotate, struct_array
 from spendwatch.llm.fragments import LOOKUP_BYTES, Memo, cut_safely
 from spendwatch.llm.vocabulary import Vocabulary
 
@@ -25,28 +27,32 @@ def count_tokens(
     Null and empty texts count zero. Every row stays, repeated ones too, with its other columns;
     namesakes of the new columns are replaced.
     """
-    start = partial(_Counter, vocabulary, vocabulary.word_rule() is not None)
+    # As a broadcast, the vocabulary is loaded once by each worker and not by each task.
+    tokenizer = docs.sparkSession.sparkContext.broadcast(vocabulary.tokenizer())
+    start = partial(_counter, tokenizer, vocabulary.word_rule() is not None)
     counted = annotate(docs, text, start, "n_bytes bigint, n_tokens bigint", LOOKUP_BYTES)
     return counted.drop("over_limit").withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-class _Counter:
-    def __init__(self, vocabulary: Vocabulary, may_cut: bool):
-        self._tokenizer = vocabulary.tokenizer()
-        self._may_cut = may_cut
-        self._lengths = Memo(self._encoded_lengths, pa.int32())
+def _counter(tokenizer: Broadcast, may_cut: bool) -> BatchFunction:
+    # Spark gives a task one core, so the library's own threads would only take memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        if self._may_cut:
+    def encoded_lengths(fragments: pa.Array) -> pa.Array:
+        strings = fragments.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encodings = tokenizer.value.encode_batch_fast(strings, add_special_tokens=False)
+        return pa.array(np.fromiter(map(len, encodings), np.int32, len(strings)))
+
+    lengths = Memo(encoded_lengths, pa.int32())
+
+    def count(texts: pa.Array) -> pa.Array:
+        if may_cut:
             fragments, bounds = cut_safely(texts)
         else:
             fragments, bounds = texts.cast(pa.binary()), np.arange(len(texts) + 1)
         return struct_array(
             n_bytes=np.diff(ragged.flat_bytes(texts)[1]),
-            n_tokens=ragged.sums(self._lengths(fragments).to_numpy(), bounds),
+            n_tokens=ragged.sums(lengths(fragments).to_numpy(), bounds),
         )
 
-    def _encoded_lengths(self, fragments: pa.Array) -> pa.Array:
-        strings = fragments.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return pa.array(np.fromiter(map(len, encodings), np.int32, len(strings)))
+    return count
