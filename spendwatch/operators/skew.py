@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwatch.sources.scratch import stage
+from spendwatch.sources.tables import estimated_rows
 
 # A slice is a quarter of a task's fair share of the rows, unless this setting gives its size.
 # A key is hot if it has more than that fair share.
@@ -34,8 +35,8 @@ class Sample:
 
     @classmethod
     def of(cls, table: DataFrame, size: int | None = None) -> Sample:
-        """Sample a table. It is counted and scanned, so pass stored rows, not a costly result."""
-        size = table.count() if size is None else size
+        """Sample a table. It is scanned for that, so pass stored rows, not a costly result."""
+        size = estimated_rows(table) if size is None else size
         slice_rows = _slice_rows(table.sparkSession, size)
         if size <= SLICES_PER_TASK * slice_rows:
             return cls(None)

@@ -21,7 +21,12 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def local_session(cores: int | str = "*", partitions: int = 8, memory: str = "8g") -> SparkSession:
+def local_session(
+    cores: int | str = "*",
+    partitions: int = 8,
+    memory: str = "8g",
+    settings: Mapping[str, str] | None = None,
+) -> SparkSession:
     """A session on this machine alone, for tests and trials."""
     return get_session(
         settings={
@@ -29,6 +34,7 @@ def local_session(cores: int | str = "*", partitions: int = 8, memory: str = "8g
             "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": str(partitions),
             "spark.ui.showConsoleProgress": "false",
+            **(settings or {}),
         }
     )
 

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
+def glob_escaped(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class SharedPath:
     """The few file operations that Spark's readers and writers don't offer."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        given = self._hadoop.Path(str(path))
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self._text = self._path.toString()
@@ -32,7 +38,32 @@ class SharedPath:
 
     def uri(self) -> str:
         """The path with its special characters escaped, as in Spark's ``_metadata.file_path``."""
-        return self._hadoop.Path(self._text).toUri().toString().rstrip("/")
+        return self._new_path(self._text).toUri().toString().rstrip("/")
+
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The path and size of the file, or of every file below the folder, whatever its name."""
+        waiting = [self._path]
+        while waiting:
+            for status in self._fs.listStatus(waiting.pop()):
+                if status.isDirectory():
+                    waiting.append(status.getPath())
+                else:
+                    yield status.getPath().toString(), status.getLen()
+
+    def read_start(self, size: int) -> bytes:
+        """The first bytes of a file, decompressed if its name says so."""
+        codecs = self._spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
+        codec = codecs(self._fs.getConf()).getCodec(self._path)
+        stream = self._fs.open(self._path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
 
     def children(self) -> list[str]:
         """The names in the folder, sorted; none if there is no such folder."""

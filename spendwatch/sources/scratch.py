@@ -2,25 +2,27 @@
 
 A staged table cuts lineage, survives the loss of any executor, and tells the planner its size.
 It is removed when the application ends, or earlier with the ``scratch_scope`` around it.
+A session that names no checkpoint folder uses its warehouse folder instead.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendwatch.session import is_single_process
 from spendwatch.sources.paths import OwnedFolder, SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
 _made_in_scope: ContextVar[list[OwnedFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> SharedPath:
     """A new, empty folder that every executor can reach."""
-    folder = OwnedFolder(SharedPath(spark, _shared_root(spark)), label)
+    folder = OwnedFolder(_shared_root(spark), f"scratch-{label}")
     folder.remove_at_exit()
     made = _made_in_scope.get()
     if made is not None:
@@ -49,12 +51,9 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
+def _shared_root(spark: SparkSession) -> SharedPath:
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    root = SharedPath(spark, named or spark.conf.get(WAREHOUSE_SETTING))
+    if not named and str(root).startswith("file:") and not is_single_process(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spendwatch-"))
-    return context.getCheckpointDir()
+    return root

@@ -1,7 +1,11 @@
 """The standard tables of a data folder, each stored as ``<name>.parquet``."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spendwatch import schema
@@ -52,6 +56,13 @@ def empty_table(spark: SparkSession, columns: StructType | str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """Rows that are at hand, such as one for each file or day. No Python worker is started."""
+    fields = StructType.fromDDL(columns)
+    named = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
 def is_stored(table: DataFrame) -> bool:
     """Whether the rows come straight from Parquet files, and so in the same order at every read."""
     source = _source(table)

@@ -12,8 +12,13 @@ from tests.support import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = local_session(cores=4, partitions=3, memory="4g")
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Jobs this short end before the JVM's optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = local_session(cores=4, partitions=3, memory="4g", settings=settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
