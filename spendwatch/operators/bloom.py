@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from spendwatch.functions.rules import holds
 
 KEYS_PER_BLOCK = 32
+# With the block numbers and the hash table that a broadcast keeps them in.
+BYTES_PER_KEY = 3
 _WORDS = tuple(f"word_{index}" for index in range(8))
 
 
@@ -26,9 +28,9 @@ class BloomTable:
     block_count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> BloomTable:
+    def of(cls, rows: DataFrame, key: str, size: int | None = None) -> BloomTable:
         """A filter of a column's non-null values, sized as if they were all different."""
-        block_count = rows.count() // KEYS_PER_BLOCK + 1
+        block_count = (rows.count() if size is None else size) // KEYS_PER_BLOCK + 1
         blocks = (
             rows.where(F.col(key).isNotNull())
             .groupBy(_block(key, block_count).alias("block"))
@@ -43,6 +45,11 @@ class BloomTable:
         found = located.join(self.blocks, "block", "left")
         return found.select(*keys.columns, holds(reduce(and_, bits_set)).alias(result))
 
+    def passing(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose key may be in the filter. It is broadcast, so check its size first."""
+        everywhere = BloomTable(F.broadcast(self.blocks), self.block_count)
+        return everywhere.probe(rows, key, "_passes").where("_passes").drop("_passes")
+
 
 def _block(key: str, block_count: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(block_count))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwatch.operators.skew import Sample
@@ -67,9 +67,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     for name, kind in table.dtypes:
         if kind == "string":
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    limit = table.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES))
     ((size,),) = table.agg(F.sum(row_bytes)).collect()
-    return (size or 0) <= int(limit)
+    return (size or 0) <= broadcast_limit(table.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES)))
 
 
 def distinct_keys(table: DataFrame, key: str) -> DataFrame:

@@ -4,11 +4,14 @@ The table is stored by the day of the charge, so a change writes only the days t
 Each job is one commit: readers see the table before it or after it, and running a job again with
 the same feed changes nothing. ``added_in`` and ``changed_in`` name the versions of the store
 that inserted a row and that last changed it.
+
+The stored ids are screened by those of the feed where they lie, so a small merge shuffles about as
+many rows as it brings.
 """
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwatch.functions.money import Number, total
@@ -21,7 +24,8 @@ from spendwatch.functions.rules import (
 )
 from spendwatch.functions.times import event_day, is_among
 from spendwatch.operators.cleaning import apply_amount_rules, keep_first, keep_last
-from spendwatch.operators.joins import distinct_keys, join_dimension, lookup
+from spendwatch.operators.joins import distinct_keys, join_dimension
+from spendwatch.operators.narrowing import narrowed
 from spendwatch.operators.ordered import OrderedGroups
 from spendwatch.operators.scans import following, previous, row_number
 from spendwatch.operators.skew import Sample
@@ -44,8 +48,8 @@ def import_facts(facts: DataFrame, store: Store) -> None:
 
 def append_unseen(feed: DataFrame, store: Store, merchants: DataFrame | None = None) -> None:
     """Add the first row of each id that the table lacks, keyed by ``merchants`` if given."""
-    with store.draft() as draft:
-        _insert_unseen(keep_first(_identified(feed)), draft, merchants)
+    with scratch_scope(), store.draft() as draft:
+        _insert_unseen(feed, F.lit(True), draft, merchants)
         draft.commit()
 
 
@@ -66,7 +70,7 @@ def upsert_latest(feed: DataFrame, store: Store, merchants: DataFrame | None = N
     """
     with scratch_scope(), store.draft() as draft:
         latest = keep_last(_identified(feed)).withColumn("monto_usd", imputed_amount())
-        changes = stage(_changes(latest, draft.read(FACTS)))
+        changes = stage(_changes(latest, _facts_of_ids(feed, draft, "fecha_hora", *_STATE)))
         updates = changes.where(F.isnotnull("stored_on"))
         days = days_of(updates.select(F.inline("stored_on")), F.col("day"))
         revised = _updated(draft.read(FACTS, days), _stamped(updates, draft))
@@ -121,10 +125,9 @@ def restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_late(feed: DataFrame, store: Store, merchants: DataFrame | None = None) -> None:
     """Add unseen transactions to the days that are stored already; ignore those of other days."""
-    with store.draft() as draft:
+    with scratch_scope(), store.draft() as draft:
         stored_days = [day for day in draft.tables[FACTS].days() if day is not None]
-        late = keep_first(_identified(feed)).where(is_among(event_day(), stored_days))
-        _insert_unseen(late, draft, merchants)
+        _insert_unseen(feed, is_among(event_day(), stored_days), draft, merchants)
         draft.commit()
 
 
@@ -225,8 +228,17 @@ def _as_facts(rows: DataFrame, draft: Draft, merchants: DataFrame | None) -> Dat
     return facts.select(*draft.tables[FACTS].schema.names)
 
 
-def _insert_unseen(rows: DataFrame, draft: Draft, merchants: DataFrame | None) -> None:
-    unseen = rows.join(distinct_keys(draft.read(FACTS), "id_transaccion"), "id_transaccion", "anti")
+def _facts_of_ids(feed: DataFrame, draft: Draft, *columns: str) -> DataFrame:
+    """The id and columns of the stored facts whose id the feed may have."""
+    facts = draft.read(FACTS).select("id_transaccion", *columns)
+    return narrowed(facts, _identified(feed), ["id_transaccion"])
+
+
+def _insert_unseen(
+    feed: DataFrame, wanted: Column, draft: Draft, merchants: DataFrame | None
+) -> None:
+    seen = distinct_keys(_facts_of_ids(feed, draft), "id_transaccion")
+    unseen = keep_first(_identified(feed)).where(wanted).join(seen, "id_transaccion", "anti")
     draft.append(FACTS, _as_facts(unseen, draft, merchants), event_day())
 
 
@@ -244,9 +256,9 @@ def _changes(latest: DataFrame, facts: DataFrame) -> DataFrame:
 
 def _updated(facts: DataFrame, updates: DataFrame) -> DataFrame:
     """The facts, where each one whose status or amount differs takes that of its update."""
-    columns = (*_STATE, "changed_in")
-    news = updates.select("id_transaccion", F.struct(*columns).alias("news"))
-    new_state = F.struct(*(F.col("news")[name].alias(name) for name in _STATE))
-    differs = F.isnotnull("news") & (new_state != F.struct(*_STATE))
-    taken = {name: F.when(differs, F.col("news")[name]).otherwise(F.col(name)) for name in columns}
-    return lookup(facts, news, ["id_transaccion"]).withColumns(taken).drop("news")
+    new = {name: f"new_{name}" for name in (*_STATE, "changed_in")}
+    news = updates.select("id_transaccion", *new).withColumnsRenamed(new)
+    new_state = F.struct(*(F.col(new[name]).alias(name) for name in _STATE))
+    differs = F.isnotnull(new["changed_in"]) & (new_state != F.struct(*_STATE))
+    taken = {name: F.when(differs, F.col(new[name])).otherwise(F.col(name)) for name in new}
+    return join_dimension(facts, news, ["id_transaccion"]).withColumns(taken).drop(*new.values())

@@ -1,4 +1,8 @@
-"""The spike report file by file, with each customer's last amount carried between runs."""
+"""The spike report file by file, with each customer's last amount carried between runs.
+
+A run reads only the seen ids and the baselines that its files can concern, and appends the
+baselines that it changes. Of a customer's baselines, that of the highest ``version`` counts.
+"""
 
 from datetime import date
 
@@ -9,13 +13,14 @@ from spendwatch.functions.money import Number
 from spendwatch.functions.rules import SPIKE_MULTIPLE, is_approved, is_placed, is_spike
 from spendwatch.operators.cleaning import keep_last, transactions
 from spendwatch.operators.joins import distinct_keys
+from spendwatch.operators.narrowing import narrowed
 from spendwatch.operators.ordered import OrderedGroups, nulls_last
 from spendwatch.operators.scans import following, previous
 from spendwatch.operators.skew import Sample
 from spendwatch.operators.spikes import CARDS
 from spendwatch.schema import CHARGE_FIELDS, SPIKE_REPORT
 from spendwatch.sources.scratch import scratch_scope, stage
-from spendwatch.sources.store import Store, days_of
+from spendwatch.sources.store import Draft, Store, days_of
 from spendwatch.sources.tables import read_feed, read_stored_facts
 
 BASELINES = "baselines"
@@ -31,9 +36,8 @@ def open_baselines(facts: DataFrame, store: Store) -> None:
         nulls_last("fecha_hora", "id_transaccion", "monto_usd"),
     )
     with store.draft() as draft:
-        draft.drop(SPIKE_REPORT)
-        draft.replace(BASELINES, last.select("id_cliente", "monto_usd"))
-        draft.replace(SEEN_IDS, distinct_keys(facts, "id_transaccion"))
+        draft.drop(SPIKE_REPORT, BASELINES, SEEN_IDS)
+        _remember(draft, last, distinct_keys(facts, "id_transaccion"))
         draft.commit(reported_days=[])
 
 
@@ -49,16 +53,15 @@ def report_new_files(
         reported = [date.fromisoformat(text) for text in draft.notes["reported_days"]]
         unreported = feed.where(~day.isin(reported))
         kept = transactions(unreported, "fecha_archivo", *CHARGE_FIELDS, "estado_transaccion")
-        seen = draft.read(SEEN_IDS).toDF("seen")
+        seen = narrowed(draft.read(SEEN_IDS), unreported, ["id_transaccion"]).toDF("seen")
         unseen = kept.join(seen, F.col("id_transaccion").eqNullSafe(F.col("seen")), "anti")
         new = stage(unseen.where(day <= through))
 
-        trail = stage(_trail(draft.read(BASELINES), new))
+        baselines = _current(narrowed(draft.read(BASELINES), new, ["id_cliente"]))
+        trail = stage(_trail(baselines.drop("version"), new))
         spikes = trail.where(is_spike(multiple)).select(day, *CARDS.report_columns())
         added = draft.append(SPIKE_REPORT, spikes)
-        last = trail.where(F.isnull("superseded"))
-        draft.replace(BASELINES, last.select("id_cliente", "monto_usd"))
-        draft.append(SEEN_IDS, new.select("id_transaccion"))
+        _remember(draft, trail.where(F.isnull("superseded") & day.isNotNull()), new)
         reported += days_of(unreported.where(day <= through), day)
         draft.commit(reported_days=sorted(map(date.isoformat, reported)))
     return added
@@ -75,6 +78,16 @@ def spike_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(SPIKE_REPORT)
 
 
+def _remember(draft: Draft, last_rows: DataFrame, seen: DataFrame) -> None:
+    baselines = last_rows.select("id_cliente", "monto_usd", F.lit(draft.version).alias("version"))
+    draft.append(BASELINES, baselines, order=["id_cliente"], fold=_current)
+    draft.append(SEEN_IDS, seen.select("id_transaccion"), order=["id_transaccion"])
+
+
+def _current(baselines: DataFrame) -> DataFrame:
+    return keep_last(baselines, ["id_cliente"], "version")
+
+
 def _trail(baselines: DataFrame, new: DataFrame) -> DataFrame:
     """Each customer's baseline followed by the new approvals, with the amount before each."""
     usable = is_approved() & is_placed()

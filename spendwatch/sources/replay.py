@@ -4,29 +4,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch.sources.scratch import scratch_folder
+from spendwatch.sources.tables import estimated_rows
 
-BATCHES = 3
+MIN_BATCHES = 3
+BATCH_ROWS = 1 << 30
 
 
 class Replay:
     """A table cut along a non-null number, ``order``, into batches that land one at a time.
 
     The rows are unchanged. Each batch is written in parallel and moved into ``folder`` whole.
+    Its files have no order, so a stream must take all that have landed as one batch.
     """
 
-    def __init__(self, rows: DataFrame, order: Column | str, batches: int = BATCHES):
+    def __init__(self, rows: DataFrame, order: Column | str, batch_rows: int = BATCH_ROWS):
         order = F.col(order) if isinstance(order, str) else order
         home = scratch_folder(rows.sparkSession, "replay")
         self._waiting, self._landed = home / "waiting", home / "landed"
         self._landed.make_folder()
         self.folder = str(self._landed)
 
+        batches = max(MIN_BATCHES, estimated_rows(rows) // batch_rows + 1)
         shares = [(index + 1) / batches for index in range(batches)]
-        ((ends,),) = rows.agg(F.percentile_approx(order, shares, 100)).collect()
+        ((ends,),) = rows.agg(F.percentile_approx(order, shares, 32 * batches)).collect()
         if ends is None:
             rows.write.parquet(str(self._waiting / "batch=0"))
         else:
-            batch = sum((order > end).cast("int") for end in ends)
+            batch = F.size(F.filter(F.lit(ends), lambda end: end < order))
             rows.withColumn("batch", batch).write.partitionBy("batch").parquet(str(self._waiting))
         names = (name for name in self._waiting.children() if name.startswith("batch="))
         self._batches = sorted(int(name.removeprefix("batch=")) for name in names)

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -35,6 +35,11 @@ from spendwatch.sources.tables import empty_table
 
 Days = Collection[date | None]
 
+# Appends leave a table, or each of its days, with at most so many folders.
+MAX_FOLDERS = 16
+
+# A reader skips whole pages of a sorted file, so small ones make looking up a key cheap.
+_SORTED_OPTIONS = {"parquet.page.row.count.limit": 1000}
 _MANIFESTS = "_manifests"
 _NO_DAY = "none"
 
@@ -107,9 +112,26 @@ class Draft(Snapshot):
         """Make the rows the whole table, stored by ``day`` if that is given."""
         return self._write(name, rows, day, kept=None)
 
-    def append(self, name: str, rows: DataFrame, day: Column | None = None) -> DataFrame:
-        """Add rows to a table without touching its files."""
-        return self._write(name, rows, day, kept=self.tables.get(name))
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        day: Column | None = None,
+        order: Sequence[str] = (),
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Add rows to a table, in files sorted by the ``order`` in which it is looked up.
+
+        Now and then the table's small recent folders are first merged into one. ``fold`` may
+        reduce their rows on the way, for instance to the last of each key.
+        """
+        table = self.tables.get(name)
+        if table and (recent := self._due_for_merging(table.folders)):
+            merged = fold(self._scan(Table(table.schema, recent)))
+            merged = merged.repartitionByRange(*order) if order else merged.hint("rebalance")
+            others = tuple(folder for folder in table.folders if folder not in recent)
+            self._write(name, merged, day, Table(table.schema, others), order)
+        return self._write(name, rows, day, self.tables.get(name), order)
 
     def replace_days(self, name: str, rows: DataFrame, day: Column, days: Days) -> DataFrame:
         """Take ``days`` out of a table stored by day and add the rows. Other files stay."""
@@ -153,8 +175,25 @@ class Draft(Snapshot):
         while self._unpublished:
             self._unpublished.pop().remove()
 
+    def _due_for_merging(self, folders: Sequence[str]) -> tuple[str, ...]:
+        """A folder is merged once those after it are as large, so a row is rewritten but rarely."""
+        by_day: dict[str, list[str]] = {}
+        for folder in folders:
+            by_day.setdefault(folder.partition("/day=")[2], []).append(folder)
+        due = []
+        for own in (own for own in by_day.values() if len(own) >= MAX_FOLDERS):
+            sizes = [(self.store.root / folder).size() for folder in own]
+            outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+            due += own[min([*outgrown, len(own) - 2]) :]
+        return tuple(due)
+
     def _write(
-        self, name: str, rows: DataFrame, day: Column | None, kept: Table | None
+        self,
+        name: str,
+        rows: DataFrame,
+        day: Column | None,
+        kept: Table | None,
+        order: Sequence[str] = (),
     ) -> DataFrame:
         if kept is not None:
             rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in kept.schema))
@@ -162,7 +201,10 @@ class Draft(Snapshot):
         self._unpublished.append(target)
         folder = f"{name}/{target.name}"
         if day is None:
-            rows.write.mode("append").parquet(str(target))
+            writer = rows.write
+            if order:
+                writer = rows.sortWithinPartitions(*order).write.options(**_SORTED_OPTIONS)
+            writer.mode("append").parquet(str(target))
             written = (folder,)
         else:
             # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.

@@ -1,7 +1,5 @@
 """The spike report, kept right while late rows take their place in customers' timelines."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from spendwatch.functions.money import Number
 from spendwatch.functions.rules import SPIKE_MULTIPLE, is_approved, is_spike
 from spendwatch.functions.times import event_day
-from spendwatch.operators.joins import join_on, lookup
+from spendwatch.operators.joins import join_on
+from spendwatch.operators.narrowing import narrowed
 from spendwatch.operators.ordered import nulls_last
 from spendwatch.operators.scans import previous
 from spendwatch.operators.skew import Sample
@@ -21,6 +20,10 @@ from spendwatch.streaming.copies import first_arrivals
 from spendwatch.streaming.runner import commit_batches, replay_feed
 
 APPROVALS = "approvals"
+DAY_EDGES = "day_edges"
+
+# Rows without a time come after every day.
+_NO_DAY = 2**31 - 1
 
 
 def start_spike_alerts(
@@ -29,29 +32,35 @@ def start_spike_alerts(
     """Keep a table of spikes, to which a late row can add, and which it can correct.
 
     Only a new row and the row right after it get another predecessor. Just those are judged, and
-    just their days of the report are written again.
+    just their days of the report are written again. A new row's neighbours are among its
+    customer's approvals of that day and their first and last of other days, so no more is read.
     """
 
     def revise(rows: DataFrame, draft: Draft) -> None:
-        history = draft.read(APPROVALS, or_empty=rows.schema)
-        sample = Sample.of(history.unionByName(rows))
-        around = _possible_neighbours(history, rows, sample).withColumn("is_new", F.lit(False))
-        trail = CARDS.timelines(sample).annotate(
-            rows.withColumn("is_new", F.lit(True)).unionByName(around),
+        def stored(name: str, *keys: str) -> DataFrame:
+            return narrowed(draft.read(name, or_empty=rows.schema), rows, keys)
+
+        near = stored(APPROVALS, "day_no", "id_cliente").union(stored(DAY_EDGES, "id_cliente"))
+        around = near.distinct().withColumn("is_new", F.lit(False))
+        trail = CARDS.timelines(Sample.of(rows.union(near))).annotate(
+            rows.withColumn("is_new", F.lit(True)).union(around),
             {"monto_anterior": previous("monto_usd"), "follows_new": previous("is_new")},
         )
         judged = stage(trail.where(F.col("is_new") | F.col("follows_new")))
 
         spikes = judged.where(is_spike(multiple)).select(*CARDS.report_columns())
         days = days_of(judged, event_day())
-        stored = draft.read(SPIKE_REPORT, days, or_empty=spikes.schema)
+        reported = draft.read(SPIKE_REPORT, days, or_empty=spikes.schema)
         outdated = judged.where(~F.col("is_new")).select("id_transaccion")
-        standing = join_on(stored, outdated, ["id_transaccion"], "anti", null_safe=True)
+        standing = join_on(reported, outdated, ["id_transaccion"], "anti", null_safe=True)
         draft.replace_days(SPIKE_REPORT, standing.unionByName(spikes), event_day(), days)
-        draft.append(APPROVALS, rows)
+        draft.append(APPROVALS, rows, order=["day_no", "id_cliente"])
+        draft.append(DAY_EDGES, _day_edges(rows), order=["id_cliente"], fold=_day_edges)
 
     new = first_arrivals(feed, *CHARGE_FIELDS, "estado_transaccion")
-    return commit_batches(new.where(is_approved()).drop("estado_transaccion"), store, revise, every)
+    day_no = F.coalesce(F.unix_date(event_day()), F.lit(_NO_DAY))
+    approvals = new.where(is_approved()).select(*CHARGE_FIELDS, day_no.alias("day_no"))
+    return commit_batches(approvals, store, revise, every)
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,20 +68,11 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_feed(spark, data_dir, start_spike_alerts).read(SPIKE_REPORT)
 
 
-def _possible_neighbours(history: DataFrame, new: DataFrame, sample: Sample) -> DataFrame:
-    """The stored rows that can be next to a new one, so that no whole history is sorted again.
-
-    These are a customer's rows on the days of their new rows, and the first and last row of each
-    stretch of other days.
-    """
-    day = F.coalesce(event_day(), F.lit(date.max))
-    busy_days = new.groupBy("id_cliente").agg(F.collect_set(day).alias("days"))
-    theirs = lookup(history, busy_days, ["id_cliente"], "inner", null_safe=True, sample=sample)
-    stretch = F.size(F.filter("days", lambda busy: busy < day))
-    on_its_own = F.when(F.array_contains("days", day), F.struct("id_transaccion"))
-    row, order = F.struct(*history.columns), nulls_last("fecha_hora", "id_transaccion")
+def _day_edges(approvals: DataFrame) -> DataFrame:
+    """Each customer's first and last row of each day."""
+    row, order = F.struct(*approvals.columns), nulls_last("fecha_hora", "id_transaccion")
     return (
-        theirs.groupBy("id_cliente", stretch, on_its_own)
+        approvals.groupBy("id_cliente", "day_no")
         .agg(F.array(F.min_by(row, order), F.max_by(row, order)).alias("ends"))
         .select(F.inline(F.array_distinct("ends")))
     )

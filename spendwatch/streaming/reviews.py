@@ -14,6 +14,7 @@ from spendwatch.functions.money import Number
 from spendwatch.functions.rules import UNUSUAL_LIMIT, is_unusual
 from spendwatch.functions.times import interval
 from spendwatch.operators.joins import distinct_keys, lookup
+from spendwatch.operators.narrowing import narrowed
 from spendwatch.schema import CHARGE_FIELDS, REVIEWS_SCHEMA
 from spendwatch.sources.replay import Replay
 from spendwatch.sources.scratch import scratch_scope
@@ -44,12 +45,13 @@ def start_alert_reviews(
     usable = reviews.dropna(subset=["id_transaccion", "fecha_revision"])
 
     def match(rows: DataFrame, draft: Draft) -> None:
+        by_id, is_alert = ["id_transaccion"], alert_time.isNotNull()
         old_reviews = draft.read(REVIEWS, or_empty=reviews.schema)
-        is_alert = alert_time.isNotNull()
-        new_reviews = draft.append(REVIEWS, rows.where(~is_alert).select(*reviews.columns))
-        new_alerts = draft.append(ALERTS, rows.where(is_alert).select(*alerts.columns))
-        answers = lookup(new_reviews, draft.read(ALERTS), ["id_transaccion"], "inner")
-        came_first = lookup(old_reviews, new_alerts, ["id_transaccion"], "inner")
+        new_reviews = draft.append(REVIEWS, rows.where(~is_alert)[reviews.columns], order=by_id)
+        new_alerts = draft.append(ALERTS, rows.where(is_alert)[alerts.columns], order=by_id)
+        reviewed = narrowed(draft.read(ALERTS), new_reviews, by_id)
+        answers = lookup(new_reviews, reviewed, by_id, "inner")
+        came_first = lookup(narrowed(old_reviews, new_alerts, by_id), new_alerts, by_id, "inner")
         draft.append(MATCHES, answers.unionByName(came_first).where(in_time))
 
     return commit_batches(alerts.unionByName(usable, allowMissingColumns=True), store, match, every)
@@ -77,7 +79,7 @@ def stream_alert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_scope():
         feed = Replay(read_feed(spark, data_dir), "secuencia")
         reviews = Replay(read_reviews(spark, data_dir), "id_revision")
-        feed_stream = read_stream(spark, feed.folder)
-        review_stream = read_stream(spark, reviews.folder, REVIEWS_SCHEMA)
+        feed_stream = read_stream(spark, feed.folder, batch_bytes=None)
+        review_stream = read_stream(spark, reviews.folder, REVIEWS_SCHEMA, batch_bytes=None)
         replay(lambda: start_alert_reviews(feed_stream, review_stream, store), feed, reviews)
     return alerts_with_reviews(store.snapshot())

@@ -19,6 +19,8 @@ from spendwatch.sources.scratch import scratch_scope, stage
 from spendwatch.sources.store import Draft, Store
 from spendwatch.sources.tables import read_feed
 
+BATCH_BYTES = 32 << 30
+
 # State per id outgrows any heap, so it goes to RocksDB unless the session says otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,9 +31,15 @@ _STATE_DEFAULTS = {
 }
 
 
-def read_stream(spark: SparkSession, folder: str, schema: str = FEED_SCHEMA) -> DataFrame:
-    """The rows of the Parquet files that land anywhere below a folder, by default feed rows."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+def read_stream(
+    spark: SparkSession, folder: str, schema: str = FEED_SCHEMA, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """The rows of the Parquet files that land anywhere below a folder, by default feed rows.
+
+    A backlog is taken oldest file first, in batches of about ``batch_bytes``; with None, at once.
+    """
+    size = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **size).parquet(folder)
 
 
 def commit_batches(
@@ -79,7 +87,7 @@ def replay_feed(
     store = Store.temporary(spark)
     with scratch_scope():
         feed = Replay(read_feed(spark, data_dir), order)
-        replay(lambda: start(read_stream(spark, feed.folder), store), feed)
+        replay(lambda: start(read_stream(spark, feed.folder, batch_bytes=None), store), feed)
     return store
 
 

@@ -1,6 +1,6 @@
 """Spending sessions that late rows can extend or unite."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,13 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from spendwatch.functions.money import total
 from spendwatch.functions.rules import approved_total, is_placed
 from spendwatch.functions.times import event_day, floor_time, interval
-from spendwatch.sources.store import Draft, Store, days_of
+from spendwatch.operators.narrowing import narrowed
+from spendwatch.sources.store import Draft, Snapshot, Store
 from spendwatch.streaming.copies import first_arrivals
 from spendwatch.streaming.runner import commit_batches, replay_feed
 
-SESSIONS = "sessions"
+SESSION_CHANGES = "session_changes"
 
 _DAY = timedelta(days=1)
+_NO_DAY = 2**31 - 1
+_FILED_BY = ("day_no", "id_cliente")
 
 
 def start_sessions(
@@ -23,34 +26,46 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep each customer's sessions, which end after more than ``gap_minutes`` without a row.
 
-    Sessions are stored by the day they start on, and the few longer than a day under no day. So
-    a batch can only change those, and the ones from two days before a new row to the day after.
+    A batch appends the sessions that it makes with a ``sign`` of 1, and those that they replace
+    with -1; ``customer_sessions`` nets them. Sessions are filed by the day they start on, and the
+    few longer than a day under no day. So a row can only change those of its customer, and the
+    ones from two days before it to the day after.
     """
     gap = timedelta(minutes=gap_minutes)
     if not timedelta(0) < gap <= _DAY:
         raise ValueError("The gap must be positive and at most a day")
     is_short = F.col("session_end") - F.col("session_start") <= interval(_DAY)
-    stored_day = F.when(is_short, event_day("session_start"))
+    day_no = F.when(is_short, F.unix_date(event_day("session_start"))).otherwise(_NO_DAY)
+    days_near = F.array(F.lit(_NO_DAY), *(F.unix_date(event_day()) + n for n in range(-2, 2)))
+
+    def signed(sessions: DataFrame, sign: int) -> DataFrame:
+        return sessions.withColumns({"day_no": day_no, "sign": F.lit(sign)})
 
     def extend(rows: DataFrame, draft: Draft) -> None:
         pieces = _pieces(rows, gap_minutes)
-        days = {None, *(near for day in days_of(rows, event_day()) for near in _days_near(day))}
-        stored = draft.read(SESSIONS, days, or_empty=pieces.schema)
-        draft.replace_days(SESSIONS, _united(stored.unionByName(pieces), gap), stored_day, days)
+        changes = draft.read(SESSION_CHANGES, or_empty=signed(pieces, 1).schema)
+        reach = rows.select(F.explode(days_near).alias("day_no"), "id_cliente")
+        old = _net(narrowed(changes, reach, _FILED_BY)).select(pieces.columns)
+        change = _net(signed(_united(old.union(pieces), gap), 1).union(signed(old, -1)))
+        draft.append(SESSION_CHANGES, change, order=_FILED_BY, fold=_net)
 
     new = first_arrivals(feed, "id_cliente", "fecha_hora", "monto_usd", "estado_transaccion")
     return commit_batches(new.where(is_placed()).drop("id_transaccion"), store, extend, every)
 
 
+def customer_sessions(snapshot: Snapshot) -> DataFrame:
+    """The sessions as they stand, open ones included."""
+    return _net(snapshot.read(SESSION_CHANGES)).drop("day_no", "sign")
+
+
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the feed, and return the final sessions, open ones included."""
-    return replay_feed(spark, data_dir, start_sessions).read(SESSIONS)
+    return customer_sessions(replay_feed(spark, data_dir, start_sessions).snapshot())
 
 
-def _days_near(day: date) -> list[date]:
-    """From two days before to the day after, as far as the calendar goes."""
-    first, last = max(day.toordinal() - 2, 1), min(day.toordinal() + 1, date.max.toordinal())
-    return [date.fromordinal(number) for number in range(first, last + 1)]
+def _net(changes: DataFrame) -> DataFrame:
+    alike = changes.groupBy(*changes.drop("sign").columns)
+    return alike.agg(F.sum("sign").cast("int").alias("sign")).where(F.col("sign") != 0)
 
 
 def _pieces(rows: DataFrame, gap_minutes: int) -> DataFrame:

@@ -7,6 +7,7 @@ from spendwatch import schema
 from spendwatch.functions.money import Number
 from spendwatch.functions.rules import UNUSUAL_LIMIT
 from spendwatch.operators.cleaning import apply_amount_rules
+from spendwatch.operators.narrowing import narrowed
 from spendwatch.operators.star import Star, customer_dimension, fact_table, new_merchants
 from spendwatch.schema import CUSTOMERS, FACTS, MERCHANTS, QUARANTINE
 from spendwatch.sources.csv_format import is_sound, key_verdict
@@ -27,6 +28,7 @@ def start_star_load(
         judged = rows.withColumn("verdict", key_verdict())
         cleaned = apply_amount_rules(judged.where(is_sound()), limit)
         customers = draft.read(CUSTOMERS, or_empty=schema.CUSTOMERS_SCHEMA)
+        customers = narrowed(customers, rows, ["id_cliente"])
         merchants = draft.read(MERCHANTS, or_empty=schema.MERCHANTS_SCHEMA)
         draft.append(MERCHANTS, new_merchants(cleaned, merchants))
         additions = {

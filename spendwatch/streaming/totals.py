@@ -10,7 +10,8 @@ from spendwatch.functions import rules
 from spendwatch.functions.money import Number, as_total
 from spendwatch.functions.times import event_day, floor_time
 from spendwatch.operators.cleaning import keep_last
-from spendwatch.sources.store import Draft, Store, days_of
+from spendwatch.operators.narrowing import narrowed
+from spendwatch.sources.store import Draft, Snapshot, Store, days_of
 from spendwatch.streaming.copies import first_arrivals, latest_versions
 from spendwatch.streaming.runner import commit_batches, replay_feed
 
@@ -18,7 +19,7 @@ HOURLY_TOTALS = "hourly_totals"
 REJECTION_COUNTS = "rejection_counts"
 REJECTION_BURSTS = "rejection_bursts"
 VERSIONS = "versions"
-EXPOSURE = "exposure"
+EXPOSURE_CHANGES = "exposure_changes"
 
 _WINDOW_STEP_MINUTES = 15
 
@@ -38,7 +39,7 @@ def start_hourly_totals(
         )
         days = days_of(rows, day)
         so_far = draft.read(HOURLY_TOTALS, days, or_empty=more.schema)
-        draft.replace_days(HOURLY_TOTALS, _summed(so_far, more, keys), day, days)
+        draft.replace_days(HOURLY_TOTALS, _summed(so_far.unionByName(more), keys), day, days)
 
     new = first_arrivals(feed, "fecha_hora", "monto_usd", "tipo_comercio", "estado_transaccion")
     hour = floor_time(F.col("fecha_hora"), minutes=60)
@@ -62,7 +63,8 @@ def start_rejection_bursts(
         day = event_day("window_start")
         days = days_of(rows, day)
         so_far = draft.read(REJECTION_COUNTS, days, or_empty=more.schema)
-        counts = draft.replace_days(REJECTION_COUNTS, _summed(so_far, more, keys), day, days)
+        summed = _summed(so_far.unionByName(more), keys)
+        counts = draft.replace_days(REJECTION_COUNTS, summed, day, days)
         bursts = counts.where(F.col("rejections") >= at_least)
         draft.replace_days(REJECTION_BURSTS, bursts, day, days)
 
@@ -88,16 +90,16 @@ def start_customer_exposure(
     """Keep each customer's approved and pending totals; a resent row replaces its earlier one.
 
     Only the few ids that the stream knows to be resent are looked up in the log of versions.
+    A batch appends what it changes in the totals; ``customer_exposure`` adds those changes up.
     """
 
     def revise(rows: DataFrame, draft: Draft) -> None:
-        current = rows.drop("resent")
-        earlier = draft.read(VERSIONS, or_empty=current.schema)
-        replaced = keep_last(earlier.join(rows.where("resent"), "id_transaccion", "semi"))
-        change = _exposure(current, sign=1).unionByName(_exposure(replaced, sign=-1))
-        totals = _summed(draft.read(EXPOSURE, or_empty=change.schema), change, ["id_cliente"])
-        draft.replace(EXPOSURE, totals.where(F.col("approved_count") + F.col("pending_count") > 0))
-        draft.append(VERSIONS, current)
+        current, resent = rows.drop("resent"), rows.where("resent")
+        earlier = narrowed(draft.read(VERSIONS, or_empty=current.schema), resent, ["id_transaccion"])
+        replaced = keep_last(earlier.join(resent, "id_transaccion", "semi"))
+        change = _net_exposure(_exposure(current, sign=1).union(_exposure(replaced, sign=-1)))
+        draft.append(EXPOSURE_CHANGES, change, order=["id_cliente"], fold=_net_exposure)
+        draft.append(VERSIONS, current, order=["id_transaccion"], fold=keep_last)
 
     identified = feed.where(F.isnotnull("id_transaccion"))
     latest = latest_versions(
@@ -106,9 +108,14 @@ def start_customer_exposure(
     return commit_batches(latest, store, revise, every)
 
 
+def customer_exposure(snapshot: Snapshot) -> DataFrame:
+    """The totals of each customer who has an approved or a pending row."""
+    return _net_exposure(snapshot.read(EXPOSURE_CHANGES))
+
+
 def stream_customer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the feed, and return each customer's final approved and pending totals."""
-    return replay_feed(spark, data_dir, start_customer_exposure).read(EXPOSURE)
+    return customer_exposure(replay_feed(spark, data_dir, start_customer_exposure).snapshot())
 
 
 def _exposure(rows: DataFrame, sign: int) -> DataFrame:
@@ -126,11 +133,13 @@ def _exposure(rows: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _summed(so_far: DataFrame, more: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add up two tables by key, keeping the types of their other columns."""
-    sums = (
-        F.sum(field.name).cast(field.dataType).alias(field.name)
-        for field in more.schema
-        if field.name not in keys
-    )
-    return so_far.unionByName(more).groupBy(*keys).agg(*sums)
+def _net_exposure(changes: DataFrame) -> DataFrame:
+    """One row for each customer whose changes don't cancel out."""
+    differs = (F.col(name) != 0 for name in changes.drop("id_cliente").columns)
+    return _summed(changes, ["id_cliente"]).where(F.greatest(*differs))
+
+
+def _summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up rows by key, keeping the types of their other columns."""
+    sums = (F.sum(name).cast(kind).alias(name) for name, kind in rows.drop(*keys).dtypes)
+    return rows.groupBy(*keys).agg(*sums)

@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -13,6 +14,7 @@ from spendwatch.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from spendwatch.operators.skew import SLICE_ROWS_SETTING
 from spendwatch.schema import FEED_SCHEMA
 from spendwatch.sources.csv_format import HEADER
+from spendwatch.streaming.runner import read_stream
 
 # Makes jobs take the paths meant for large data: split hot keys, and find no dimension small.
 AS_IF_HUGE = {SLICE_ROWS_SETTING: "10", MAX_BROADCAST_BYTES_SETTING: "0"}
@@ -64,6 +66,26 @@ def feed_of(spark, *charges):
     return spark.createDataFrame(feed_table(charges), FEED_SCHEMA)
 
 
+class Feed:
+    """A folder in which batches of charges land, and a store that a job keeps from it."""
+
+    def __init__(self, spark, folder, store):
+        folder.mkdir()
+        self.folder, self.store, self.landed = folder, store, 0
+        self.stream = read_stream(spark, str(folder))
+
+    def land(self, *charges):
+        pq.write_table(feed_table(charges, self.landed), self.folder / "_landing")
+        (self.folder / "_landing").rename(self.folder / f"{self.landed}.parquet")
+        self.landed += len(charges)
+
+    def run(self, start, *charges):
+        if charges:
+            self.land(*charges)
+        start(self.stream, self.store).awaitTermination()
+        return self.store.snapshot()
+
+
 def write_csv(path, *lines, line_end="\n"):
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes("".join(line + line_end for line in (HEADER, *lines)).encode())
@@ -135,3 +157,22 @@ def data_files(store):
 def interrupt(*args, **kwargs):
     """Stands in for a step at which a job dies."""
     raise OSError("interrupted")
+
+
+@contextmanager
+def rows_moved(spark):
+    """Count the rows that the jobs of a block ``read``, ``shuffled`` and ``wrote``."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if tracker.getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            moved.update(
+                read=stage.inputRecords(),
+                shuffled=stage.shuffleWriteRecords(),
+                wrote=stage.outputRecords(),
+            )

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from spendwatch.errors import ConcurrentWriteError
 from spendwatch.functions.times import event_day
 from spendwatch.session import overridden
+from spendwatch.sources import scratch
+from spendwatch.sources import store as store_module
 from spendwatch.sources.scratch import CHECKPOINT_SETTING, scratch_scope, stage
-from tests.support import charge, data_files, feed_of, rows_of, values_of
+from tests.support import charge, data_files, feed_of, interrupt, rows_of, values_of
 
 JUNE_1, JUNE_2 = date(2026, 6, 1), date(2026, 6, 2)
 
@@ -108,3 +110,28 @@ def test_staging_uses_the_shared_folder_and_removes_only_its_own(spark, tmp_path
             (file, *_) = stage(spark.range(3)).inputFiles()
             assert tmp_path in Path(file.removeprefix("file://")).parents
     assert [path.name for path in tmp_path.iterdir()] == ["theirs"]
+
+
+def test_without_a_checkpoint_folder_staging_uses_the_warehouse_if_it_is_shared(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", f"{CHECKPOINT_SETTING}.unset")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", interrupt)
+    folder = scratch.scratch_folder(spark, "test")
+    assert str(folder).startswith(spark.conf.get(scratch.WAREHOUSE_SETTING))
+    monkeypatch.setattr(scratch, "is_single_process", lambda spark: False)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        stage(spark.range(1))
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_many_appends_leave_few_folders_and_spare_a_large_one(spark, store, monkeypatch, by_day):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 4)
+    options = {"day": F.lit(JUNE_1)} if by_day else {"order": ["id"]}
+    with store.draft() as draft:
+        draft.append("a", spark.range(20_000), **options)
+        (large,) = draft.tables["a"].folders
+        for number in range(20_000, 20_010):
+            draft.append("a", spark.range(number, number + 1), **options)
+            draft.commit()
+            assert draft.tables["a"].folders[0] == large and len(draft.tables["a"].folders) <= 4
+    assert values_of(store.read("a"), "id") == list(range(20_010))

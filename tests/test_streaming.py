@@ -14,8 +14,8 @@ from spendwatch.streaming import alerts, lateness, reviews, sessions, star, tota
 from spendwatch.streaming.runner import read_stream
 from tests.support import (
     REVIEWS,
+    Feed,
     charge,
-    feed_table,
     interrupt,
     mapping,
     minute,
@@ -25,26 +25,6 @@ from tests.support import (
 )
 
 
-class Feed:
-    """A folder in which batches of charges land, and a store that a job keeps from it."""
-
-    def __init__(self, spark, folder, store):
-        folder.mkdir()
-        self.folder, self.store, self.landed = folder, store, 0
-        self.stream = read_stream(spark, str(folder))
-
-    def land(self, *charges):
-        pq.write_table(feed_table(charges, self.landed), self.folder / "_landing")
-        (self.folder / "_landing").rename(self.folder / f"{self.landed}.parquet")
-        self.landed += len(charges)
-
-    def run(self, start, *charges):
-        if charges:
-            self.land(*charges)
-        start(self.stream, self.store).awaitTermination()
-        return self.store.snapshot()
-
-
 @pytest.fixture
 def feed(spark, tmp_path, store):
     return Feed(spark, tmp_path / "feed", store)
@@ -120,7 +100,7 @@ def test_a_late_row_withdraws_changes_and_adds_alerts(feed):
 
 def test_a_late_row_unites_sessions_of_any_length(feed):
     def sessions_after(*charges):
-        stored = feed.run(sessions.start_sessions, *charges).read(sessions.SESSIONS)
+        stored = sessions.customer_sessions(feed.run(sessions.start_sessions, *charges))
         return set(rows_of(stored, "session_start", "session_end", "transactions"))
 
     five_days = [charge(f"T{at}", at) for at in range(0, 7201, 30)]
@@ -134,9 +114,9 @@ def test_a_late_row_unites_sessions_of_any_length(feed):
 def test_a_resent_row_is_taken_back_from_its_earlier_owner(feed):
     start = totals.start_customer_exposure
     first = feed.run(start, charge("a", 0, 10, status="pendiente"), charge("b", 0, 5, customer="D"))
-    assert set(rows_of(first.read(totals.EXPOSURE))) == {("C", 0, 0, 1, 10), ("D", 1, 5, 0, 0)}
+    assert set(rows_of(totals.customer_exposure(first))) == {("C", 0, 0, 1, 10), ("D", 1, 5, 0, 0)}
     second = feed.run(start, charge("a", 0, 99), charge("a", 0, 12, customer="D"))
-    assert set(rows_of(second.read(totals.EXPOSURE))) == {("D", 2, 17, 0, 0)}
+    assert set(rows_of(totals.customer_exposure(second))) == {("D", 2, 17, 0, 0)}
 
 
 def test_a_burst_counts_each_id_once_per_window(feed):
