@@ -1,5 +1,7 @@
 """The business rules as column expressions. Labels match exactly: no trimming, no case folding."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ DOMESTIC = "nacional"
 INTERNATIONAL = "internacional"
 UNUSUAL_LIMIT = 1500
 SPIKE_MULTIPLE = 5
+# The day from which a terminal counts after its clock was reset.
+CLOCK_RESET_DAY = date(2000, 1, 1)
 
 
 def holds(condition: Column) -> Column:
@@ -46,6 +50,11 @@ def is_placed() -> Column:
     return F.col("id_cliente").isNotNull() & F.col("fecha_hora").isNotNull()
 
 
+def has_reset_clock() -> Column:
+    """Has a time that says nothing about when the charge was made."""
+    return F.col("fecha_hora").cast("date") == CLOCK_RESET_DAY
+
+
 def lacks_rejected_amount() -> Column:
     """Rejected and without an amount; never null."""
     return holds(F.col("monto_usd").isNull() & is_rejected())

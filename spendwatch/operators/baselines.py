@@ -52,12 +52,38 @@ def spikes_over_baseline(
         outline = walk(_lasting_rows(hot, timelines, level, bar), timelines.keys, F.col("_lowest"))
         rows = rows.unionByName(_openings(outline, timelines))
     trail = rows.withColumn("monto_anterior", F.lag("_latest").over(timelines.window()))
-    walked = walk(trail.drop("_latest"), timelines.partition(), level)
+    contested = _contested(trail.drop("_latest"), timelines, at, horizon // INSTANT, level, bar)
+    walked = walk(contested, timelines.partition(), F.col("_level"))
     return walked.where(~F.col("is_anchor")).select(
         *purchases.columns, "monto_anterior", F.col("anchor").alias("baseline")
     )
 
 
+def _contested(
+    rows: DataFrame, timelines: OrderedGroups, at: Column, horizon: int, level: Column, bar: Column
+) -> DataFrame:
+    """Only the rows that the walk needs, with the ``_level`` at which it must take them.
+
+    A run of reported rows starts right after a row that *opens* it, by being a plain spike over
+    that row. So a row is a baseline for sure unless it is within the horizon of an opener and high
+    enough for one. If it opens nothing either, it is left out, and so the next row is a baseline.
+    """
+    window = timelines.window()
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    opens = F.col("_opens")
+    in_reach = at <= F.max(F.when(opens, at)).over(earlier) + horizon
+    high_enough = level >= F.min(F.when(opens, bar)).over(earlier)
+    next_at, next_level = F.lead(at).over(window), F.lead(level).over(window)
+    return (
+        rows.withColumn("_opens", (next_at <= at + horizon) & (next_level >= bar))
+        .withColumn("_doubtful", opens | (in_reach & high_enough))
+        .withColumn("_needed", opens | (F.col("_doubtful") & F.lag("_doubtful").over(window)))
+        .withColumn("_level", F.when(F.lag("_needed").over(window), level).otherwise(0))
+        .where("_needed")
+        .drop("_opens", "_doubtful", "_needed")
+    )
+
+
 def _lasting_rows(
     hot: DataFrame, timelines: OrderedGroups, level: Column, bar: Column
 ) -> DataFrame:

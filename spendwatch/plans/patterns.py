@@ -6,17 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwatch.functions import rules
-from spendwatch.functions.money import Number, exact, total
+from spendwatch.functions.money import Number, as_total, exact, total
 from spendwatch.functions.times import INSTANT, event_day, interval
 from spendwatch.operators.baselines import spikes_over_baseline
-from spendwatch.operators.cleaning import transactions
-from spendwatch.operators.ordered import OrderedGroups
+from spendwatch.operators.cleaning import keep_first, transactions
+from spendwatch.operators.ordered import OrderedGroups, nulls_last
 from spendwatch.operators.scans import last_before, max_before, previous, row_number, sum_before
 from spendwatch.operators.skew import Sample
 from spendwatch.operators.sliding import TimeRange
 from spendwatch.operators.spikes import CARDS, approved_trail
 from spendwatch.schema import CHARGE_FIELDS
-from spendwatch.sources.tables import read_feed
+from spendwatch.sources.tables import estimated_rows, read_feed, read_stored_facts
 
 
 def find_spike_attempts(feed: DataFrame, multiple: Number = rules.SPIKE_MULTIPLE) -> DataFrame:
@@ -205,16 +205,22 @@ def masked_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_masked_spikes(read_feed(spark, data_dir))
 
 
-def find_unmatched_refunds(feed: DataFrame) -> DataFrame:
-    """Approved refunds for which no earlier purchase of that customer and amount is left.
+def find_unmatched_refunds(feed: DataFrame, facts: DataFrame) -> DataFrame:
+    """The feed's approved refunds for which no earlier purchase of that customer and amount is left.
 
-    Each purchase covers one refund. ``refund_no`` counts the refunds of the amount so far.
+    Stored facts count too, and each purchase covers one refund. ``refund_no`` counts the refunds of
+    the amount so far. Partial refunds match no purchase either, so go by ``excess``: the part of
+    the refund beyond all that the customer had spent, net of refunds. A refund with a reset clock
+    has no place in time and is ignored.
     """
-    rows, sample = _placed(feed, rules.is_approved() & (F.col("monto_usd") != 0))
-    is_refund = F.col("monto_usd") < 0
+    amount = F.col("monto_usd")
+    is_refund = amount < 0
+    counted = rules.is_approved() & ((amount > 0) | (is_refund & ~rules.has_reset_clock()))
+    rows, sample = _placed_with_history(feed, facts, counted)
+    spent = CARDS.timelines(sample).annotate(rows, {"net_spent": sum_before(amount)})
 
     def with_size(charges: DataFrame) -> DataFrame:
-        return charges.withColumn("size", F.abs("monto_usd"))
+        return charges.withColumn("size", F.abs(amount))
 
     order = ["fecha_hora", is_refund, "id_transaccion"]
     alike = OrderedGroups(sample.transform(with_size), ["id_cliente", "size"], order)
@@ -224,25 +230,31 @@ def find_unmatched_refunds(feed: DataFrame) -> DataFrame:
     }
     # No purchase is left exactly when refunds lead purchases by as much as they ever have.
     lead = F.col("earlier_refunds") - F.col("earlier_purchases")
+    covered = F.least(F.greatest("net_spent", F.lit(0)), "size")
     return (
-        alike.annotate(with_size(rows), counts, {"record_lead": max_before(lead)})
-        .where(is_refund & (lead >= F.coalesce("record_lead", F.lit(0))))
+        alike.annotate(with_size(spent), counts, {"record_lead": max_before(lead)})
+        .where(F.col("is_new") & is_refund & (lead >= F.coalesce("record_lead", F.lit(0))))
         .withColumn("refund_no", F.col("earlier_refunds") + 1)
-        .select(*CHARGE_FIELDS, "earlier_purchases", "refund_no")
+        .withColumn("excess", as_total(F.col("size") - covered))
+        .select(*CHARGE_FIELDS, "earlier_purchases", "refund_no", "excess")
     )
 
 
 def unmatched_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refunds that pay back nothing that the feed shows, a way to move money onto a card."""
-    return find_unmatched_refunds(read_feed(spark, data_dir))
+    """Refunds that pay back no known purchase, a way to move money onto a card."""
+    return find_unmatched_refunds(read_feed(spark, data_dir), read_stored_facts(spark, data_dir))
 
 
 def find_wakeups(
-    feed: DataFrame, quiet: timedelta = timedelta(days=14), at_least: Number = 500
+    feed: DataFrame, facts: DataFrame, quiet: timedelta = timedelta(days=14), at_least: Number = 500
 ) -> DataFrame:
-    """Purchases of ``at_least`` an amount that end a ``quiet`` time without any transaction."""
-    rows, sample = _placed(feed, F.lit(True), "estado_transaccion")
-    is_large = rules.is_approved() & (F.col("monto_usd") >= exact(at_least))
+    """The feed's purchases of ``at_least`` an amount that end a ``quiet`` time of their customer.
+
+    Any transaction is activity, stored or in the feed, unless its clock was reset. A customer's
+    first transaction ends no quiet time.
+    """
+    rows, sample = _placed_with_history(feed, facts, ~rules.has_reset_clock())
+    is_large = F.col("is_new") & rules.is_approved() & (F.col("monto_usd") >= exact(at_least))
     return (
         CARDS.timelines(sample)
         .annotate(rows, {"last_active": previous("fecha_hora")})
@@ -253,7 +265,23 @@ def find_wakeups(
 
 def dormant_card_wakeups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards that come back after two idle weeks with 500 USD or more, as stolen ones do."""
-    return find_wakeups(read_feed(spark, data_dir))
+    return find_wakeups(read_feed(spark, data_dir), read_stored_facts(spark, data_dir))
+
+
+def _placed_with_history(
+    feed: DataFrame, facts: DataFrame, wanted: Column
+) -> tuple[DataFrame, Sample]:
+    """Like ``_placed``, with the wanted stored facts; ``is_new`` if only the feed has the id.
+
+    Each id counts once, all nulls as one: by its earliest stored row, or else by that of the feed.
+    """
+    usable, columns = rules.is_placed() & wanted, [*CHARGE_FIELDS, "estado_transaccion"]
+    stored = facts.where(usable).select(*columns, F.lit(False).alias("is_new"))
+    new = transactions(feed, *columns, where=usable).withColumn("is_new", F.lit(True))
+    order = nulls_last("is_new", "fecha_hora", "id_cliente", "monto_usd")
+    size = estimated_rows(feed) + estimated_rows(facts)
+    sample = Sample.of(feed.select(columns).union(facts.select(columns)), size)
+    return keep_first(stored.union(new), order=order), sample.where(usable).staged()
 
 
 def _placed(feed: DataFrame, wanted: Column, *columns: str) -> tuple[DataFrame, Sample]:

@@ -1,6 +1,6 @@
 """The fraud patterns that DuckDB SQL can state."""
 
-from spendwatch.plans.shared_sql import IS_SPIKE, PLACED, TIMELINE, TRAIL
+from spendwatch.plans.shared_sql import IS_SPIKE, KEPT, PLACED, TIMELINE, TRAIL
 
 REJECTED_SPIKE_ATTEMPTS = f"""
 WITH {PLACED},
@@ -80,9 +80,15 @@ FROM runs WHERE {IS_SPIKE}
 GROUP BY id_cliente, run HAVING count(*) >= 2"""
 
 DORMANT_CARD_WAKEUPS = f"""
-WITH {PLACED}
+WITH {KEPT},
+activity AS (
+    FROM (SELECT *, true AS is_new FROM kept
+          UNION ALL BY NAME SELECT *, false AS is_new FROM hist_transacciones)
+    WHERE id_cliente IS NOT NULL AND fecha_hora::DATE != '2000-01-01'
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY id_transaccion ORDER BY is_new, fecha_hora, id_cliente, monto_usd))
 SELECT id_transaccion, id_cliente, fecha_hora, monto_usd,
     lag(fecha_hora) OVER ({TIMELINE}) AS last_active
-FROM placed
-QUALIFY estado_transaccion = 'aprobada' AND monto_usd >= 500
+FROM activity
+QUALIFY is_new AND estado_transaccion = 'aprobada' AND monto_usd >= 500
     AND fecha_hora >= last_active + INTERVAL 14 DAYS"""

@@ -2,13 +2,15 @@
 
 from collections import Counter
 from datetime import timedelta
+from operator import itemgetter
 from random import Random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spendwatch.operators import scans
+from spendwatch.operators import baselines, scans
 from spendwatch.operators.components import connected_components
 from spendwatch.operators.cooldown import throttle
 from spendwatch.operators.joins import MAX_BROADCAST_BYTES_SETTING, fits_broadcast, join_on, lookup
@@ -203,14 +205,30 @@ def test_a_baseline_needs_a_multiple_above_one(spark):
         find_masked_spikes(feed_of(spark, charge("T")), multiple=1)
 
 
+def test_only_stretches_with_a_spike_reach_the_walk(spark, monkeypatch):
+    with_anchor, walked = baselines.with_anchor, []
+
+    def watching(rows, *args, **options):
+        walked.extend(row.id_transaccion for row in rows.collect())
+        return with_anchor(rows, *args, **options)
+
+    monkeypatch.setattr(baselines, "with_anchor", watching)
+    calm = [charge(f"calm {at}", at, 10 + at % 3, customer="D") for at in range(20)]
+    amounts = [12, 10, 50, 60, 11, 12, 13]
+    feed = feed_of(spark, *calm, *(charge(f"T{at}", at, own) for at, own in enumerate(amounts)))
+    assert mapping(find_masked_spikes(feed), "id_transaccion", "masked") == {"T2": False, "T3": True}
+    assert sorted(walked) == ["T1", "T2", "T3"]
+
+
 def test_unmatched_refunds_match_a_loop(spark, awkward_dir, either_plan):
-    usable = (
-        row
-        for row in kept_rows(awkward_dir)
-        if row["estado_transaccion"] == "aprobada"
-        and None not in (row["id_cliente"], row["fecha_hora"])
-        and row["monto_usd"]
-    )
+    def is_usable(row):
+        is_placed = None not in (row["id_cliente"], row["fecha_hora"])
+        return row["estado_transaccion"] == "aprobada" and is_placed and row["monto_usd"]
+
+    stored = filter(is_usable, pq.read_table(f"{awkward_dir}/hist_transacciones.parquet").to_pylist())
+    earliest_first = sorted(stored, key=itemgetter("fecha_hora", "id_cliente", "monto_usd"))
+    by_id = grouped([*earliest_first, *filter(is_usable, kept_rows(awkward_dir))], "id_transaccion")
+    usable = (rows[0] for rows in by_id.values())
 
     def in_order(row):
         return nulls_last(row["fecha_hora"], row["monto_usd"] < 0, row["id_transaccion"])
@@ -223,7 +241,7 @@ def test_unmatched_refunds_match_a_loop(spark, awkward_dir, either_plan):
             open_purchases[customer, amount] += 1
         elif open_purchases[customer, -amount]:
             open_purchases[customer, -amount] -= 1
-        else:
+        elif "secuencia" in row:
             expected[row["id_transaccion"], seen[customer, -amount], seen[customer, amount]] += 1
     found = unmatched_refunds(spark, awkward_dir)
     assert rows_of(found, "id_transaccion", "earlier_purchases", "refund_no") == expected
