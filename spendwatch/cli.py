@@ -14,7 +14,7 @@ from spendwatch.catalog import JOBS
 from spendwatch.errors import LoadError
 from spendwatch.functions.rules import SPIKE_MULTIPLE, UNUSUAL_LIMIT
 from spendwatch.operators.cleaning import keep_last
-from spendwatch.plans import daily, deliveries, dimensions, history, incremental, warehouse
+from spendwatch.plans import daily, deliveries, dimensions, history, incremental, intake, warehouse
 from spendwatch.schema import MERCHANTS, REVIEWS_SCHEMA
 from spendwatch.session import get_session
 from spendwatch.sources import tables
@@ -23,7 +23,7 @@ from spendwatch.sources.database import SETTINGS_PREFIX, Database
 from spendwatch.sources.scratch import stage
 from spendwatch.sources.store import Store
 from spendwatch.streaming import alerts, ingest, lateness, reviews, sessions, star, totals
-from spendwatch.streaming.runner import read_stream
+from spendwatch.streaming.runner import BATCH_BYTES, read_stream
 
 log = logging.getLogger("spendwatch")
 
@@ -54,7 +54,8 @@ _ARGUMENTS = {
     "how": {"choices": FACT_MERGES},
     "stream": {"choices": FEED_STREAMS},
     "job": {"choices": JOBS, "metavar": "job", "help": "one of the names that 'list' prints"},
-    "--crlf": {"action": "store_true", "help": "the lines end in CR LF"},
+    "--batch-days": {"type": int, "default": ingest.DAYS_PER_COMMIT, "help": "days per commit"},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "bytes of files per batch"},
     "--limit": {"type": Decimal, "default": UNUSUAL_LIMIT, "help": "flag larger amounts abroad"},
     "--multiple": {"type": Decimal, "default": SPIKE_MULTIPLE, "help": "the jump that is a spike"},
     "--run-id": {"help": "names the run; give it again to retry only the unfinished steps"},
@@ -77,12 +78,21 @@ def run(args: Namespace) -> None:
 
 
 def run_database(args: Namespace) -> None:
-    """Load the star, copy it to a database, and report the spikes that the database holds."""
+    """Load the star into a database, and store the sorted report of the spikes that it holds."""
     database = Database.from_settings(get_session())
     if database is None:
         raise LoadError(f"Set {SETTINGS_PREFIX}url to the address of the database")
-    warehouse.load_database(daily.load_star(_files(args), _store(args), args.limit), database)
-    _deliver(warehouse.database_spikes(database, args.multiple), args)
+    files, store = _files(args), _store(args)
+    report = warehouse.run_through_database(files, database, store, args.limit, args.multiple)
+    _deliver(report, args)
+
+
+def take_in(args: Namespace) -> None:
+    """Store the records of all acceptable files as one table, and account for every file."""
+    account = intake.take_in(_files(args), _store(args))
+    _deliver(account.orderBy("archivo"), args)
+    if refused := account.where("refusal IS NOT NULL").count():
+        raise LoadError(f"{refused} files were refused; the table {intake.FILES} says why")
 
 
 def refresh(args: Namespace) -> None:
@@ -95,8 +105,8 @@ def refresh(args: Namespace) -> None:
 
 def ingest_files(args: Namespace) -> None:
     """Load and report each newly landed delivery as its own snapshot."""
-    query = ingest.start_ingest(_files(args), _store(args), args.every, args.limit, args.multiple)
-    query.awaitTermination()
+    options = args.every, args.limit, args.multiple, args.batch_days
+    ingest.start_ingest(_files(args), _store(args), *options).awaitTermination()
 
 
 def import_star(args: Namespace) -> None:
@@ -129,14 +139,14 @@ def report_new(args: Namespace) -> None:
 
 def stream(args: Namespace) -> None:
     """Bring a streaming job's tables up to date with the feed."""
-    feed = read_stream(get_session(), args.feed)
+    feed = read_stream(get_session(), args.feed, batch_bytes=args.batch_bytes)
     FEED_STREAMS[args.stream](feed, _store(args), args.every).awaitTermination()
 
 
 def stream_reviews(args: Namespace) -> None:
     """Match the feed's unusual transactions with the analysts' verdicts."""
-    feed = read_stream(get_session(), args.feed)
-    verdicts = read_stream(get_session(), args.reviews, REVIEWS_SCHEMA)
+    feed = read_stream(get_session(), args.feed, batch_bytes=args.batch_bytes)
+    verdicts = read_stream(get_session(), args.reviews, REVIEWS_SCHEMA, args.batch_bytes)
     reviews.start_alert_reviews(feed, verdicts, _store(args), args.every).awaitTermination()
 
 
@@ -178,16 +188,17 @@ def build_parser() -> ArgumentParser:
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
 
-    add("run", run, "input store --run-id --limit --multiple --crlf --output")
-    add("run-database", run_database, "input store --limit --multiple --crlf --output")
-    add("load", load, "input store --limit --crlf")
-    add("refresh", refresh, "input store --limit --crlf")
-    add("ingest", ingest_files, "input store --every --limit --multiple --crlf")
+    add("run", run, "input store --run-id --limit --multiple --output")
+    add("run-database", run_database, "input store --limit --multiple --output")
+    add("load", load, "input store --limit")
+    add("intake", take_in, "input store --output")
+    add("refresh", refresh, "input store --limit")
+    add("ingest", ingest_files, "input store --every --batch-days --limit --multiple")
     add("import", import_star, "data store")
     add("merge", merge, "how data store")
     add("report-new", report_new, "data store --multiple --output")
-    add("stream", stream, "stream feed store --every")
-    add("stream-reviews", stream_reviews, "feed reviews store --every")
+    add("stream", stream, "stream feed store --every --batch-bytes")
+    add("stream-reviews", stream_reviews, "feed reviews store --every --batch-bytes")
     add("query", query, "job data --output")
     add("sql", sql, "store statement --version --output")
     add("list", list_jobs, "")
@@ -209,7 +220,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _files(args: Namespace) -> CsvFolder:
-    return CsvFolder(get_session(), args.input, "\r\n" if args.crlf else "\n")
+    return CsvFolder(get_session(), args.input)
 
 
 def _store(args: Namespace) -> Store:

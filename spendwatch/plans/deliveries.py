@@ -4,22 +4,22 @@ All deliveries at hand are cleaned, modelled, written and audited in one pass, k
 """
 
 import logging
-from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwatch.errors import as_load_error
+from spendwatch.errors import LoadError, as_load_error
 from spendwatch.functions.money import Number
 from spendwatch.functions.rules import UNUSUAL_LIMIT
-from spendwatch.operators.cleaning import clean
+from spendwatch.operators.cleaning import apply_amount_rules
 from spendwatch.operators.star import Star
 from spendwatch.plans.files import archived_files
 from spendwatch.schema import FACTS, FACTS_SCHEMA, QUARANTINE, SPIKE_REPORT, STAR_TABLES
 from spendwatch.sources.csv_files import CsvFolder, ParsedFiles
 from spendwatch.sources.csv_format import SKIPPED, SOUND
+from spendwatch.sources.csv_listing import day_of
 from spendwatch.sources.scratch import scratch_scope
 from spendwatch.sources.store import Draft, Store
 
@@ -30,9 +30,9 @@ DAY = "fecha_archivo"
 
 @dataclass(frozen=True)
 class Outcome:
-    """How the load of one delivery went."""
+    """How the load of one delivery went. Files outside any day's folder fail as the day None."""
 
-    day: date
+    day: date | None
     problems: tuple[str, ...]
 
     @property
@@ -45,24 +45,26 @@ def write_deliveries(
 ) -> list[Outcome]:
     """Write a star per delivery into tables stored by day; return the outcomes in date order.
 
-    A delivery with a faulty line or a broken key fails, and the draft has no rows for its day.
+    A delivery with a refused file, a faulty line or a broken key fails, and the draft has no rows
+    for its day. These must be the first writes since the draft's last commit.
     """
-    problems: dict[date, list[str]] = defaultdict(list)
-    for day, verdict, lines in parsed.lines.groupBy(DAY, "verdict").count().collect():
-        if day is None:
-            raise ValueError("Every file must be in a folder that is named for its day")
-        problems[day] += [] if verdict in (SOUND, SKIPPED) else [f"{verdict} ({lines} lines)"]
-
-    readable = [day for day, found in problems.items() if not found]
-    cleaned = clean(parsed.sound_records().where(F.col(DAY).isin(readable)), limit, per=[DAY])
-    tables = Star.build(cleaned, per=[DAY]).tables()
-    written = draft.together(draft.replace_days, tables, F.col(DAY), set(problems))
-    for day, constraint, rows in Star.read(written.get).broken_keys(per=[DAY]).collect():
-        problems[day].append(f"{constraint} ({rows} rows)")
-        for name in STAR_TABLES:
-            draft.tables[name] = draft.tables[name].without_days([day])
-
-    outcomes = [Outcome(day, tuple(sorted(found))) for day, found in sorted(problems.items())]
+    problems, before = _reading_problems(parsed), dict(draft.tables)
+    while True:
+        passing = [day for day, found in problems.items() if not found]
+        cleaned = apply_amount_rules(parsed.first_records.where(F.col(DAY).isin(passing)), limit)
+        tables = Star.build(cleaned, per=[DAY]).tables()
+        written = draft.together(draft.replace_days, tables, F.col(DAY), set(problems))
+        broken = Star.read(written.get).broken_keys(per=[DAY]).collect()
+        if not broken:
+            break
+        # Start again without those days, so that none of their files stays behind unlisted.
+        for day, constraint, rows in broken:
+            problems[day].append(f"{constraint} ({rows} rows)")
+        draft.discard()
+        draft.tables = dict(before)
+
+    days = sorted(problems, key=lambda day: day or date.min)
+    outcomes = [Outcome(day, tuple(sorted(problems[day]))) for day in days]
     for outcome in outcomes:
         if not outcome.passed:
             log.warning("The delivery of %s failed: %s", outcome.day, ", ".join(outcome.problems))
@@ -72,15 +74,19 @@ def write_deliveries(
 def refresh_star(files: CsvFolder, store: Store, limit: Number = UNUSUAL_LIMIT) -> list[Outcome]:
     """In date order, let each passing delivery replace the whole star; tell how each one went.
 
-    A failing delivery changes nothing, nor does one older than the delivery already published.
+    A failing delivery changes nothing. Those older than the published one are not read again.
+    Raises ``LoadError`` if the folder holds no delivery at all.
     """
     with as_load_error(f"Could not load {files.path}"), scratch_scope(), store.draft() as draft:
         published = date.fromisoformat(draft.notes.get("delivery", date.min.isoformat()))
+        contents = files.contents({None, *(day for day in files.days() if day >= published)})
+        if not contents.files and min(files.days(), default=published) >= published:
+            raise LoadError(f"{files.path}: there is no input")
         draft.drop(*STAR_TABLES, QUARANTINE, SPIKE_REPORT)
-        outcomes = write_deliveries(draft, files.parse(), limit)
+        outcomes = write_deliveries(draft, contents.parse(per_day=True), limit)
         every_day = {name: draft.tables[name] for name in STAR_TABLES}
         for outcome in outcomes:
-            if outcome.passed and outcome.day >= published:
+            if outcome.passed:
                 for name, table in every_day.items():
                     draft.tables[name] = table.on_days([outcome.day]).without_column(DAY)
                 draft.commit(delivery=outcome.day.isoformat())
@@ -92,3 +98,16 @@ def publish_star(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.temporary(spark)
     refresh_star(archived_files(spark, data_dir, by_day=True), store)
     return store.snapshot().read(FACTS, or_empty=FACTS_SCHEMA)
+
+
+def _reading_problems(parsed: ParsedFiles) -> dict[date | None, list[str]]:
+    """What is wrong with the files and the lines of each delivery."""
+    problems: dict[date | None, list[str]] = {}
+    for file in parsed.source.files:
+        day = day_of(file.name)
+        refusal = file.refusal() if day else "is in no folder that is named for a day"
+        problems.setdefault(day, []).extend([f"{file.name} {refusal}"] if refusal else [])
+    for day, found in problems.items():
+        faults = (own for own in parsed.verdicts[day].items() if own[0] not in (SOUND, SKIPPED))
+        found += [f"{verdict} ({lines} lines)" for verdict, lines in faults]
+    return problems

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -19,16 +20,17 @@ from pyspark.sql import functions as F
 
 from spendwatch.errors import LoadError
 from spendwatch.session import is_single_process
+from spendwatch.sources.scratch import scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.spendwatch.jdbc."
 
-# Every table gets this extra column, a hash of its key, to be written and read in even parts.
-SHARD = "shard"
-_SHARDS = 1024
+# The property for the number of connections, and so of tasks, that the database can bear.
+CONNECTIONS = "numPartitions"
+
 _WRITE_ATTEMPTS = 8
-_DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000"}
+_DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", CONNECTIONS: "8"}
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class Dialect:
     """What differs between databases. The defaults suit PostgreSQL."""
 
     rename: str = "ALTER TABLE {old} RENAME TO {new}"
-    # If not, the database gets neither filters nor key constraints; Spark checks the keys anyway.
+    # If not, the database gets no filters, key ranges or constraints; Spark checks keys anyway.
     compares_text_exactly: bool = True
 
 
@@ -55,12 +57,11 @@ DERBY = Dialect(rename="RENAME TABLE {old} TO {new}", compares_text_exactly=Fals
 
 @dataclass(frozen=True)
 class Database:
-    """A database address, the caller's JDBC properties, and how many connections it can bear."""
+    """A database address and the caller's JDBC properties, which overrule our defaults."""
 
     spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database | None:
@@ -79,17 +80,16 @@ class Database:
     def dialect(self) -> Dialect:
         return DERBY if self.url.startswith("jdbc:derby:") else Dialect()
 
-    def read(self, name: str) -> DataFrame:
-        """A table that ``replace_tables`` loaded, read over all connections at once."""
-        reader = self.spark.read.format("jdbc").options(
-            **self._options(name),
-            partitionColumn=SHARD,
-            lowerBound=0,
-            upperBound=_SHARDS,
-            preferTimestampNTZ=True,
-            pushDownPredicate=self.dialect.compares_text_exactly,
-        )
-        return reader.load().drop(SHARD)
+    @property
+    def connections(self) -> int:
+        return int(self._options()[CONNECTIONS])
+
+    def read(self, name: str, key: str | None = None) -> DataFrame:
+        """A table. Given its primary ``key``, each connection reads one range of that index."""
+        exact = self.dialect.compares_text_exactly
+        options = {**self._options(), "preferTimestampNTZ": "true", "pushDownPredicate": str(exact)}
+        ranges = self._key_ranges(name, key) if key and exact else None
+        return self.spark.read.jdbc(self.url, name, predicates=ranges, properties=options)
 
     def replace_tables(self, tables: Mapping[str, KeyedTable]) -> None:
         """Replace all the tables or none. List a table after those that it points to."""
@@ -97,7 +97,8 @@ class Database:
         loading = {name: f"{name}_{suffix}" for name in tables}
         try:
             for name, table in tables.items():
-                self._load(loading[name], table)
+                with scratch_scope():
+                    self._load(loading[name], table)
             with self._transaction() as connection:
                 if self.dialect.compares_text_exactly:
                     _execute(connection, *key_statements(tables, loading))
@@ -112,36 +113,59 @@ class Database:
     def _load(self, name: str, table: KeyedTable) -> None:
         """Write each row exactly once.
 
-        A task that is lost just after it commits runs again and doubles its shards. Those are
-        found by their counts, emptied and written anew, so each attempt is smaller than the last.
+        A task that is lost just after it commits runs again and doubles its rows, which the count
+        shows. Those rows are deleted and written anew, so each attempt is smaller than the last.
         """
-        shard = F.pmod(F.xxhash64(table.primary_key), F.lit(_SHARDS)).cast("int")
-        rows = table.rows.withColumn(SHARD, shard)
-        expected = dict(rows.groupBy(SHARD).count().collect())
+        key, rows, expected = table.primary_key, table.rows, table.rows.count()
         for _ in range(_WRITE_ATTEMPTS):
-            self._append(name, rows)
-            found = self._shard_sizes(name)
-            wrong = [number for number, size in expected.items() if found.get(number) != size]
-            if not wrong:
-                return
-            log.warning("Writing %d shards of %s again", len(wrong), name)
-            numbers = ", ".join(map(str, wrong))
+            self._append(name, rows, key)
             with self._transaction() as connection:
-                _execute(connection, f'DELETE FROM {name} WHERE "{SHARD}" IN ({numbers})')
-            rows = table.rows.withColumn(SHARD, shard).where(F.col(SHARD).isin(wrong))
+                if int(_first_value(connection, f"SELECT COUNT(*) FROM {name}")) == expected:
+                    return
+            log.warning("Writing the doubled rows of %s again", name)
+            copies = self.read(name).groupBy(key).count()
+            doubled = stage(copies.where(F.col("count") > 1).select(key))
+            self._delete(name, doubled, key)
+            rows = table.rows.join(doubled, key, "semi")
         raise LoadError(f"{name} did not receive each row exactly once")
 
-    def _append(self, name: str, rows: DataFrame) -> None:
-        writer = rows.repartition(self.connections, SHARD).write.format("jdbc").mode("append")
-        writer.options(**self._options(name)).save()
+    def _append(self, name: str, rows: DataFrame, key: str) -> None:
+        rows.repartition(self.connections, key).write.jdbc(self.url, name, "append", self._options())
 
-    def _shard_sizes(self, name: str) -> dict[int, int]:
-        sizes = f'(SELECT "{SHARD}", COUNT(*) AS n FROM {name} GROUP BY "{SHARD}") AS sizes'
-        return dict(self.spark.read.format("jdbc").options(**self._options(sizes)).load().collect())
-
-    def _options(self, table: str) -> dict[str, str]:
-        target = {"url": self.url, "dbtable": table, "numPartitions": str(self.connections)}
-        return {**_DEFAULT_OPTIONS, **self.properties, **target}
+    def _delete(self, name: str, keys: DataFrame, key: str) -> None:
+        listed = f"{name}_keys"
+        try:
+            self._append(listed, keys, key)
+            with self._transaction() as connection:
+                _execute(
+                    connection, f'DELETE FROM {name} WHERE "{key}" IN (SELECT "{key}" FROM {listed})'
+                )
+        finally:
+            with self._transaction() as connection:
+                _drop_existing(connection, [listed])
+
+    def _key_ranges(self, name: str, key: str) -> list[str] | None:
+        """Conditions that cut a table into equal parts, in the database's own order of the key."""
+        is_text = self.read(name).schema[key].dataType.typeName() == "string"
+        column, cuts = f'"{key}"', []
+        with self._transaction() as connection:
+            size = int(_first_value(connection, f"SELECT COUNT(*) FROM {name}"))
+            step = size // self.connections
+            for _ in range(self.connections - 1 if step else 0):
+                onwards = f"WHERE {column} >= {cuts[-1]}" if cuts else ""
+                value = _first_value(
+                    connection,
+                    f"SELECT {column} FROM {name} {onwards} ORDER BY {column} "
+                    f"OFFSET {step} ROWS FETCH FIRST 1 ROWS ONLY",
+                )
+                cuts.append("'" + value.replace("'", "''") + "'" if is_text else value)
+        if not cuts:
+            return None
+        inner = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
+        return [f"{column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
+
+    def _options(self) -> dict[str, str]:
+        return {**_DEFAULT_OPTIONS, **self.properties}
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
@@ -194,6 +218,15 @@ def _execute(connection: JavaObject, *statements: str) -> None:
         connection.createStatement().executeUpdate(statement)
 
 
+def _first_value(connection: JavaObject, query: str) -> str:
+    result = connection.createStatement().executeQuery(query)
+    try:
+        result.next()
+        return result.getString(1)
+    finally:
+        result.close()
+
+
 def _drop_existing(connection: JavaObject, names: list[str]) -> None:
     """Drop those of the tables that exist, last first, so that no foreign key is left hanging."""
     catalog = connection.getMetaData()

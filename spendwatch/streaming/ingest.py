@@ -3,11 +3,13 @@
 The store holds the three star tables, the spike report and the quarantine, each by delivery day,
 and a ledger with one row per delivery. If a file lands after the rest of its day, that day alone
 is loaded again with all its files, so the outcome never depends on when the job happened to look.
+Files outside any day's folder are recorded as a failed delivery without a day.
 """
 
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +17,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendwatch.functions.money import Number
 from spendwatch.functions.rules import SPIKE_MULTIPLE, UNUSUAL_LIMIT
+from spendwatch.operators.joins import join_on
 from spendwatch.operators.spikes import Ledger, find_spikes
 from spendwatch.operators.star import Star
 from spendwatch.plans.deliveries import DAY, Outcome, write_deliveries
 from spendwatch.plans.files import archived_files
 from spendwatch.schema import CUSTOMERS, FACTS, MERCHANTS, QUARANTINE, SPIKE_REPORT
 from spendwatch.sources.csv_files import CsvFolder, ParsedFiles
-from spendwatch.sources.csv_format import is_record
-from spendwatch.sources.store import Draft, Snapshot, Store, days_of
+from spendwatch.sources.csv_listing import day_of
+from spendwatch.sources.scratch import scratch_scope
+from spendwatch.sources.store import Days, Draft, Snapshot, Store, days_of
+from spendwatch.sources.tables import small_table
 from spendwatch.streaming.runner import commit_batches
 
+DAYS_PER_COMMIT = 7
 DELIVERIES = "deliveries"
 DELIVERIES_SCHEMA = (
     "fecha_archivo date, published boolean, records bigint, facts bigint, customers bigint, "
@@ -38,23 +44,30 @@ def start_ingest(
     every: str | None = None,
     limit: Number = UNUSUAL_LIMIT,
     multiple: Number = SPIKE_MULTIPLE,
+    days_per_commit: int = DAYS_PER_COMMIT,
 ) -> StreamingQuery:
-    """Watch a folder of day folders. A failing delivery is recorded and holds up no other."""
+    """Watch a folder of day folders. A failing delivery is recorded and holds up no other.
+
+    A backlog is published ``days_per_commit`` deliveries at a time, and a restart goes on from
+    there. No stream sees a file with a hidden name, so those are looked for at each start.
+    """
 
     def ingest(arrivals: DataFrame, draft: Draft) -> None:
-        days = days_of(arrivals, F.col(DAY))
-        if not days:
-            return
-        parsed = files.parse(days)
-        outcomes = write_deliveries(draft, parsed, limit)
-        facts = draft.read(FACTS, days)
-        spikes = find_spikes(facts, multiple, ledger=Ledger(per=[DAY]), sort=False)
-        findings = {SPIKE_REPORT: spikes, QUARANTINE: parsed.quarantine()}
-        draft.together(draft.replace_days, findings, F.col(DAY), days)
-        others = draft.read(DELIVERIES, or_empty=DELIVERIES_SCHEMA).where(~F.col(DAY).isin(*days))
-        draft.replace(DELIVERIES, others.unionByName(_ledger_rows(draft, parsed, outcomes)))
+        finished = draft.notes.get("finished_days", [])
+        waiting = (day for day in days_of(arrivals, F.col(DAY)) if str(day) not in finished)
+        for number, days in enumerate(batched(sorted(waiting, key=str), days_per_commit)):
+            if number:
+                draft.commit(finished_days=finished)
+            _load_days(files, days, draft, limit, multiple)
+            finished = [*finished, *map(str, days)]
+        draft.notes.pop("finished_days", None)
 
-    return commit_batches(files.arrivals().dropna(), store, ingest, every, stateful=False)
+    with store.draft() as draft:
+        hidden = files.hidden_names()
+        if changed := set(hidden).symmetric_difference(draft.notes.get("hidden_files", [])):
+            _load_days(files, set(map(day_of, changed)), draft, limit, multiple)
+            draft.commit(hidden_files=hidden)
+    return commit_batches(files.arrivals(), store, ingest, every, stateful=False)
 
 
 def delivery_star(snapshot: Snapshot, day: date) -> Star:
@@ -69,32 +82,42 @@ def daily_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.snapshot().read(DELIVERIES, or_empty=DELIVERIES_SCHEMA).drop("problems")
 
 
+def _load_days(files: CsvFolder, days: Days, draft: Draft, limit: Number, multiple: Number) -> None:
+    with scratch_scope():
+        parsed = files.contents(days).parse(per_day=True)
+        outcomes = write_deliveries(draft, parsed, limit)
+        spikes = find_spikes(draft.read(FACTS, days), multiple, ledger=Ledger(per=[DAY]), sort=False)
+        findings = {SPIKE_REPORT: spikes, QUARANTINE: parsed.quarantine()}
+        draft.together(draft.replace_days, findings, F.col(DAY), days)
+        is_replaced = F.coalesce(F.col(DAY).isin([day for day in days if day]), F.lit(False))
+        if None in days:
+            is_replaced |= F.isnull(DAY)
+        others = draft.read(DELIVERIES, or_empty=DELIVERIES_SCHEMA).where(~is_replaced)
+        draft.replace(DELIVERIES, others.unionByName(_ledger_rows(draft, parsed, outcomes)))
+
+
 def _ledger_rows(draft: Draft, parsed: ParsedFiles, outcomes: Sequence[Outcome]) -> DataFrame:
     """Count what was read, and what was written, for each delivery of the batch."""
+    read = small_table(
+        draft.store.spark,
+        (
+            (own.day, own.passed, parsed.record_count(own.day), ", ".join(own.problems) or None)
+            for own in outcomes
+        ),
+        "fecha_archivo date, published boolean, records bigint, problems string",
+    )
     days = {outcome.day for outcome in outcomes}
-    facts = draft.read(FACTS, days)
-    written = {
-        "facts": facts,
-        "customers": draft.read(CUSTOMERS, days),
-        "merchant_types": draft.read(MERCHANTS, days),
-        "unusual": facts.where("es_monto_inusual"),
-        "spikes": draft.read(SPIKE_REPORT, days),
-    }
+    counted = {FACTS: "facts", CUSTOMERS: "customers", MERCHANTS: "merchant_types"}
+    counted[SPIKE_REPORT] = "spikes"
     tagged = reduce(
-        DataFrame.unionByName,
-        (rows.select(DAY, F.lit(name).alias("kind")) for name, rows in written.items()),
-        parsed.lines.select(DAY, F.when(is_record(), "records").alias("kind")),
+        lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
+        (draft.read(table, days).withColumn("table", F.lit(table)) for table in counted),
     )
-    failures = (
-        F.when(F.col(DAY) == outcome.day, ", ".join(outcome.problems))
-        for outcome in outcomes
-        if not outcome.passed
+    written = tagged.groupBy(DAY).agg(
+        F.count_if("es_monto_inusual").alias("unusual"),
+        *(F.count_if(F.col("table") == table).alias(name) for table, name in counted.items()),
     )
-    problems = F.coalesce(*failures, F.lit(None).cast("string"))
-    published, kind = problems.isNull(), F.col("kind")
-    return tagged.groupBy(DAY).agg(
-        published.alias("published"),
-        F.count_if(kind == "records").alias("records"),
-        *(F.when(published, F.count_if(kind == name)).alias(name) for name in written),
-        problems.alias("problems"),
+    counts = written.drop(DAY).columns
+    return join_on(read, written, [DAY], "left").withColumns(
+        {name: F.when(F.col("published"), F.coalesce(name, F.lit(0))) for name in counts}
     )

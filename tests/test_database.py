@@ -8,11 +8,13 @@ from spendwatch import cli
 from spendwatch.errors import LoadError
 from spendwatch.operators.cleaning import clean
 from spendwatch.operators.star import Star
-from spendwatch.plans.warehouse import load_database
-from spendwatch.schema import FACTS
+from spendwatch.plans.warehouse import load_database, load_feed_into_database, run_through_database
+from spendwatch.schema import FACT_COLUMNS, FACTS, QUARANTINE, SPIKE_REPORT
 from spendwatch.session import overridden
 from spendwatch.sources import database as database_module
+from spendwatch.sources.csv_files import CsvFolder
 from spendwatch.sources.database import (
+    CONNECTIONS,
     DERBY,
     SETTINGS_PREFIX,
     Database,
@@ -26,7 +28,7 @@ from tests.support import charge, feed_of, interrupt, rows_of, values_of, write_
 @pytest.fixture
 def database(spark):
     with embedded_database(spark) as embedded:
-        yield replace(embedded, connections=2)
+        yield replace(embedded, properties={CONNECTIONS: "2"})
 
 
 def test_every_value_survives_the_round_trip(spark, awkward_dir, database):
@@ -69,14 +71,15 @@ def test_a_database_that_compares_exactly_enforces_the_keys(spark, database, mon
 def test_only_the_rows_of_a_task_that_ran_twice_are_written_again(spark, database, monkeypatch):
     append, sizes = Database._append, []
 
-    def append_some_twice(self, name, rows):
+    def append_some_twice(self, name, rows, key):
         sizes.append(rows.count())
-        append(self, name, rows.union(rows.where("id < 3")) if len(sizes) == 1 else rows)
+        append(self, name, rows.union(rows.where("id < 3")) if len(sizes) == 1 else rows, key)
 
     monkeypatch.setattr(Database, "_append", append_some_twice)
     database.replace_tables({"a": KeyedTable(spark.range(2000), "id")})
     assert values_of(database.read("a"), "id") == list(range(2000))
-    assert len(sizes) == 2 and 3 <= sizes[1] < 30
+    # All rows, then the keys of those to delete, then those rows.
+    assert sizes == [2000, 3, 3]
 
 
 def test_an_unreachable_database_is_a_load_error(spark):
@@ -102,3 +105,36 @@ def test_the_command_line_goes_from_a_file_to_the_database(
         assert cli.main(["run-database", str(tmp_path / "day.csv"), str(store.root)]) == 0
     assert values_of(database.read(FACTS), "id_transaccion") == ["a", "b"]
     assert "6.50" in capsys.readouterr().out
+
+
+def test_the_caller_sets_how_many_ranges_of_the_key_are_read(spark, database, monkeypatch):
+    monkeypatch.setattr(database_module, "DERBY", replace(DERBY, compares_text_exactly=True))
+    database.replace_tables({"a": KeyedTable(spark.range(-60, 60), "id")})
+    rows = replace(database, properties={CONNECTIONS: "12"}).read("a", "id")
+    assert values_of(rows, "id") == list(range(-60, 60))
+    assert rows_of(rows.selectExpr("spark_partition_id()")) == {(part,): 10 for part in range(12)}
+
+
+def test_rows_without_an_id_are_quarantined(spark, database, store):
+    feed = feed_of(spark, charge("a"), charge(None), charge("b", customer=None))
+    load_feed_into_database(feed, database, store)
+    assert values_of(database.read(FACTS), "id_transaccion") == ["a"]
+    assert values_of(store.read(QUARANTINE), "reason") == ["missing_customer", "missing_id"]
+
+
+def test_the_whole_sorted_report_is_stored_and_outlasts_an_empty_folder(
+    spark, database, store, tmp_path
+):
+    names = [f"C{number:02}" for number in range(30)]
+    lines = (f"{name}-{n},{name},,{n},nacional,aprobada" for name in names[::-1] for n in (1, 5))
+    write_csv(tmp_path / "full/day.csv", *lines, "short")
+    report = run_through_database(CsvFolder(spark, str(tmp_path / "full")), database, store)
+    assert [row.id_cliente for row in report.collect()] == names
+
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(LoadError, match="no input"):
+        run_through_database(CsvFolder(spark, str(tmp_path / "empty")), database, store)
+    facts = spark.read.jdbc(database.url, FACTS)
+    assert (tuple(facts.columns), facts.count()) == (FACT_COLUMNS, 60)
+    assert values_of(store.read(SPIKE_REPORT), "id_cliente") == names
+    assert values_of(store.read(QUARANTINE), "linea") == ["short"]
