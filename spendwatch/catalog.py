@@ -22,6 +22,7 @@ from spendwatch.plans import (
     sketches,
     spikes,
     triage,
+    verdicts,
     warehouse,
 )
 from spendwatch.streaming import alerts, ingest, lateness, reviews, sessions, star, totals
@@ -31,6 +32,7 @@ _ENTRY_POINTS = (
     daily.daily_fraud_run,
     deliveries.publish_star,
     warehouse.database_star_load,
+    warehouse.database_fraud_run,
     files.csv_scan,
     files.csv_quarantine,
     cleaning.dedup_keep_first,
@@ -85,6 +87,8 @@ _ENTRY_POINTS = (
     triage.linked_customer_groups,
     triage.review_sample,
     triage.rule_backtest,
+    verdicts.verdict_reversals,
+    verdicts.fraud_loss_report,
     limits.amount_percentiles,
     limits.robust_amount_outliers,
     limits.clipped_amount_limits,
