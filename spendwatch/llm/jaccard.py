@@ -23,6 +23,7 @@ from spendwatch.llm.signature_tree import bitmaps_of, similar_pairs
 from spendwatch.operators.joins import join_dimension, lookup
 from spendwatch.operators.skew import Sample
 from spendwatch.sources.scratch import stage
+from spendwatch.sources.tables import is_stored
 
 # A node takes one place in a tile for so many tokens, and one at least.
 _TOKENS_PER_PLACE = 512
@@ -51,8 +52,9 @@ def jaccard_join(
     """
     if not 0 < percent <= 100 or shingle_words < 1:
         raise ValueError("The percentage must be from 1 to 100, and a shingle needs a word.")
+    named = docs.select(F.col(key).cast("bigint").alias("key"), text_or_empty(text).alias("text"))
     texts = (
-        docs.select(F.col(key).cast("bigint").alias("key"), text_or_empty(text).alias("text"))
+        (named if is_stored(named) else stage(named))
         .where(F.col("key").isNotNull())
         .withColumn("fingerprint", F.substring(F.unhex(F.sha2("text", 256)), 1, 16))
     )
@@ -63,9 +65,8 @@ def jaccard_join(
         F.min("key").alias("node"), F.count("*").alias("copies")
     )
     may_link = 100 * F.size("tokens").cast("bigint") >= percent * F.col("size")
-    nodes = stage(
-        shared.join(copies, "fingerprint").withColumn("tokens", F.when(may_link, F.col("tokens")))
-    )
+    reduced = shared.withColumn("tokens", F.when(may_link, F.col("tokens")))
+    nodes = stage(reduced.dropDuplicates(["fingerprint"]).join(copies, "fingerprint"))
 
     places = F.greatest(F.size("tokens") / _TOKENS_PER_PLACE, F.lit(1))
     candidates = nodes.where(F.col("tokens").isNotNull()).select(

@@ -1,30 +1,34 @@
 """Reduce each distinct text to its number of shingles and those that other texts have too.
 
 A shingle that occurs in one text only adds to that text's size and to no overlap, and most are of
-that kind. Shingles are 64-bit hashes. They meet in ranges of their hashes, packed into a few binary
-rows for each batch and range, so the text itself is never shuffled.
+that kind. Shingles are 64-bit hashes. Each *block* of texts sends one packed row to each *range* of
+hashes and gets one back, so a shingle costs ten bytes and the text itself is never shuffled.
 
 A shared shingle comes back as a *token*, a number that is lower the rarer the shingle is.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import batched, count, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch.llm import ragged
-from spendwatch.llm.batches import BATCH_BYTES, batch_udf, by_bytes
-from spendwatch.llm.words import Words
+from spendwatch.llm.batches import BATCH_BYTES, batch_udf, by_bytes, limit_transfers
+from spendwatch.llm.words import Words, mix
 
 MAX_RANGES = 1 << 24
 MAX_HOT_SHINGLES = 1 << 20
 
-_PACKED_BYTES = 8 << 20
-_FINGERPRINT = np.dtype("S16")
+_BLOCK_BYTES = 16 << 20
+_BLOCK_TEXTS = 1 << 14
+# A text's slot names it within its block. The roster of a block lists its texts by slot.
+_SLOT = np.dtype("<u2")
+_ROSTER = np.dtype([("slot", _SLOT), ("fingerprint", "S16"), ("size", "<i8")])
 # A hot shingle is in more texts than a range's bytes over this, and in so many of the sample.
 _BYTES_PER_HOT_TEXT = 32
 _SAMPLED_WHEN_HOT = 8
@@ -36,28 +40,24 @@ def shared_shingles(
 ) -> DataFrame:
     """The ``size`` and sorted ``tokens`` for the 16-byte ``fingerprint`` of each ``text`` with words.
 
-    A task counts the shingles of about ``range_bytes`` of text.
+    A task counts the shingles of about ``range_bytes`` of text. Pass stored texts, of which a task
+    that runs again makes the same blocks. Copies in different tasks give a row each.
     """
+    limit_transfers(texts.sparkSession)
     tasks = texts.sparkSession.sparkContext.defaultParallelism
     n_ranges = min(max(tasks, n_bytes // range_bytes), MAX_RANGES)
     hot_from = max(range_bytes // _BYTES_PER_HOT_TEXT, _SAMPLED_WHEN_HOT)
     hot = _hot_shingles(texts, width, hot_from) if n_texts > hot_from else np.zeros(0, np.uint64)
     postings = texts.select("fingerprint", "text").mapInArrow(
         partial(_postings, width=width, n_ranges=n_ranges, hot=hot),
-        "range bigint, fingerprints binary, sizes binary, counts binary, hashes binary",
+        "range bigint, block bigint, roster binary, slots binary, hashes binary",
     )
     replies = postings.groupBy("range").applyInArrow(
         lambda rows: _shared_in_range(rows, hot),
-        "fingerprint binary, size bigint, tokens array<bigint>",
+        "block bigint, roster binary, slots binary, tokens binary",
     )
-    # A text has at most one reply in each range, so there is nothing to combine before the shuffle.
-    return (
-        replies.repartition("fingerprint")
-        .groupBy("fingerprint")
-        .agg(
-            F.max("size").alias("size"),
-            F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"),
-        )
+    return replies.groupBy("block").applyInArrow(
+        _texts_of_block, "fingerprint binary, size bigint, tokens array<bigint>"
     )
 
 
@@ -103,74 +103,97 @@ def _postings(
     batches: Iterator[pa.RecordBatch], width: int, n_ranges: int, hot: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     seen: set[bytes] = set()
+    blocks = count(TaskContext.get().partitionId() << 32)
     for batch in batches:
         prints = batch["fingerprint"].to_pylist()
         unseen = {own: row for row, own in enumerate(prints) if own not in seen}
         seen.update(unseen)
-        waiting = np.frombuffer(b"".join(unseen), _FINGERPRINT)
-        rows = np.fromiter(unseen.values(), np.int64)
-        for texts in by_bytes(batch["text"].take(rows), _PACKED_BYTES):
-            yield _packed(waiting[: len(texts)], *shingle_sets(texts, width), n_ranges, hot)
-            waiting = waiting[len(texts) :]
+        for waiting in batched(sorted(unseen), _BLOCK_TEXTS):
+            for texts in by_bytes(batch["text"].take([unseen[own] for own in waiting]), _BLOCK_BYTES):
+                hashes, bounds = shingle_sets(texts, width)
+                roster = _roster(waiting[: len(texts)], np.diff(bounds))
+                yield _packed(next(blocks), roster, hashes, n_ranges, hot)
+                waiting = waiting[len(texts) :]
+
+
+def _roster(fingerprints: Sequence[bytes], sizes: np.ndarray) -> np.ndarray:
+    """Give each of the sorted fingerprints the first free slot from its leading 15 bits on."""
+    roster, numbers = np.zeros(len(sizes), _ROSTER), np.arange(len(sizes))
+    wanted = np.frombuffer(b"".join(fingerprints), ">u2")[::8] >> 1
+    roster["slot"] = np.maximum.accumulate(wanted - numbers) + numbers
+    roster["fingerprint"], roster["size"] = fingerprints, sizes
+    return roster
 
 
 def _packed(
-    fingerprints: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, n_ranges: int, hot: np.ndarray
+    block: int, roster: np.ndarray, hashes: np.ndarray, n_ranges: int, hot: np.ndarray
 ) -> pa.RecordBatch:
-    """A row per range: its shingles, text by text. One of a text's entries carries its size."""
-    owners = ragged.owners(bounds)
-    # A hot shingle is known to be shared, so it may go to any range: that of its text.
-    salts = fingerprints.view(np.uint64)[::2]
-    places = np.where(_places_among(hot, hashes) < 0, hashes, salts[owners]) if len(hot) else hashes
+    """A row per range: its shingles and the slots of their texts. The first row has the roster."""
+    slots, places = np.repeat(roster["slot"], roster["size"]), hashes
+    if len(hot):
+        # A hot shingle is known to be shared, so it may go to any range: one chosen by its text.
+        salts = mix(mix(slots) + np.uint64(block))
+        places = np.where(_places_among(hot, hashes) < 0, hashes, salts)
     ranges = ((places >> 32) * np.uint64(n_ranges) >> 32).astype(np.min_scalar_type(n_ranges))
     order = np.argsort(ranges, kind="stable")
-    entries = np.flatnonzero(ragged.changes(ranges[order]) | ragged.changes(owners[order]))
-    firsts, texts = order[entries], owners[order[entries]]
-    sizes = np.where(firsts == bounds[texts], np.diff(bounds)[texts], 0)
-    entries = np.append(entries, len(order))
-    rows = np.append(np.flatnonzero(ragged.changes(ranges[firsts])), len(firsts))
+    bounds = np.append(np.flatnonzero(ragged.changes(ranges[order])), len(order))
     return pa.record_batch(
         {
-            "range": ranges[firsts[rows[:-1]]].astype(np.int64),
-            "fingerprints": ragged.binary_array(fingerprints[texts], rows),
-            "sizes": ragged.binary_array(sizes.astype("<i4"), rows),
-            "counts": ragged.binary_array(np.diff(entries).astype("<i4"), rows),
-            "hashes": ragged.binary_array(hashes[order], entries[rows]),
+            "range": ranges[order[bounds[:-1]]].astype(np.int64),
+            "block": np.full(len(bounds) - 1, block),
+            "roster": ragged.binary_array(roster, np.sign(bounds) * len(roster)),
+            "slots": ragged.binary_array(slots[order], bounds),
+            "hashes": ragged.binary_array(hashes[order], bounds),
         }
     )
 
 
 def _shared_in_range(rows: pa.Table, hot: np.ndarray) -> pa.Table:
-    def unpacked(name: str, kind) -> np.ndarray:
-        return ragged.flat_bytes(rows[name].combine_chunks())[0].view(kind)
-
-    # Copies of a text that different tasks have read count once.
-    fingerprints, counts = unpacked("fingerprints", _FINGERPRINT), unpacked("counts", "<i4")
-    is_first = np.zeros(len(counts), bool)
-    is_first[np.unique(fingerprints, return_index=True)[1]] = True
-    hashes = unpacked("hashes", np.uint64)[np.repeat(is_first, counts)]
-
+    """Answer each row with the tokens of its shingles that occur more than once."""
+    (hashes, bounds), (slots, _) = _unpacked(rows, "hashes", "<u8"), _unpacked(rows, "slots", _SLOT)
     order = np.argsort(hashes)
     starts = np.flatnonzero(ragged.changes(hashes[order]))
-    n_texts = np.diff(starts, append=len(order))
-    starts, n_texts = starts[n_texts > 1], n_texts[n_texts > 1]
+    counts = np.diff(starts, append=len(order))
+    starts, counts = starts[counts > 1], counts[counts > 1]
+    holders, numbers = order[ragged.ranges(starts, counts)], ragged.owners(ragged.bounds_of(counts))
+    # Copies of a text mostly have the same slot, so they don't make its shingles seem common.
+    n_texts = np.bincount(np.unique_counts(numbers << 16 | slots[holders]).values >> 16)
     rarity = (3 * np.log2(n_texts)).astype(np.int64)
-    numbers = rarity << 56 | rows["range"][0].as_py() << 32 | np.arange(len(starts))
     tokens = np.zeros(len(hashes), np.int64)
-    tokens[order[ragged.ranges(starts, n_texts)]] = np.repeat(numbers, n_texts)
+    tokens[holders] = rarity[numbers] << 56 | rows["range"][0].as_py() << 32 | numbers + 1
     if len(hot):
         places = _places_among(hot, hashes)
         tokens = np.where(places < 0, tokens, _HOT_RARITY << 56 | places)
 
     shared = np.flatnonzero(tokens)
-    bounds = np.searchsorted(shared, ragged.bounds_of(counts[is_first]))
-    sizes = unpacked("sizes", "<i4")[is_first].astype(np.int64)
-    replies = {
-        "fingerprint": ragged.binary_array(fingerprints[is_first], np.arange(len(bounds))),
-        "size": sizes,
-        "tokens": pa.ListArray.from_arrays(bounds.astype(np.int32), tokens[shared]),
-    }
-    return pa.table(replies).filter((sizes > 0) | (np.diff(bounds) > 0))
+    bounds = np.searchsorted(shared, bounds)
+    return (
+        rows.select(["block", "roster"])
+        .append_column("slots", ragged.binary_array(slots[shared], bounds))
+        .append_column("tokens", ragged.binary_array(tokens[shared], bounds))
+    )
+
+
+def _texts_of_block(replies: pa.Table) -> pa.Table:
+    roster, slots, tokens = (
+        _unpacked(replies, name, kind)[0]
+        for name, kind in (("roster", _ROSTER), ("slots", _SLOT), ("tokens", "<i8"))
+    )
+    order = np.argsort(tokens)
+    order = order[np.argsort(slots[order], kind="stable")]
+    bounds = np.append(np.searchsorted(slots[order], roster["slot"]), len(order))
+    return pa.table(
+        {
+            "fingerprint": ragged.binary_array(roster["fingerprint"], np.arange(len(bounds))),
+            "size": roster["size"].copy(),
+            "tokens": pa.ListArray.from_arrays(bounds.astype(np.int32), tokens[order]),
+        }
+    ).filter(roster["size"] > 0)
+
+
+def _unpacked(rows: pa.Table, name: str, kind) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = ragged.flat_bytes(rows[name].combine_chunks())
+    return data.view(kind), bounds // np.dtype(kind).itemsize
 
 
 def _places_among(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
