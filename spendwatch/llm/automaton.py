@@ -22,7 +22,7 @@ _TEXT_BYTES = frozenset(range(SEPARATOR))
 
 @dataclass(frozen=True)
 class Automaton:
-    """``moves[state, byte]`` is the next state; bit ``i`` of ``accepts[state]`` is pattern ``i``."""
+    """``moves[state, byte]`` is the next state; ``accepts[state]`` has a bit for each pattern."""
 
     moves: np.ndarray
     accepts: np.ndarray

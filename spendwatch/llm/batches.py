@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendwatch.llm import ragged
+from spendwatch.llm.expressions import text_or_empty
 
 BatchFunction = Callable[[pa.Array], pa.Array]
 
@@ -26,11 +27,6 @@ def limit_transfers(spark: SparkSession) -> None:
         spark.conf.set(TRANSFER_BYTES_SETTING, str(TRANSFER_BYTES))
 
 
-def text_or_empty(name: str) -> Column:
-    """A text column with null as the empty text and broken UTF-8 as U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
-
-
 def by_bytes(column: pa.Array, batch_bytes: int) -> Iterator[pa.Array]:
     """Slices of the column that exceed ``batch_bytes`` by their last value at most."""
     _, bounds = ragged.flat_bytes(column)

@@ -11,13 +11,12 @@ Every control string starts with ``<``, which roles and texts hold only escaped.
 as another turn, and ``read_turns`` gives back exactly what went in.
 """
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendwatch.llm.batches import text_or_empty
+from spendwatch.llm.expressions import let, text_or_empty
 from spendwatch.operators import scans
 from spendwatch.operators.ordered import OrderedGroups
 from spendwatch.operators.skew import Sample
@@ -60,7 +59,7 @@ def format_chats(
         F.sort_array(F.collect_list(turn)).alias("turns")
     )
     segments = F.flatten(F.transform(_blocks(F.col("turns")), _segments))
-    rendered = _let(segments, lambda segments: _render(segments, trained_role))
+    rendered = let(segments, lambda segments: _render(segments, trained_role))
     return parts.select("conv_id", "part", F.inline(F.array(rendered)))
 
 
@@ -70,7 +69,7 @@ def read_turns(formatted: Column) -> Column:
     def turns_of(block: Column) -> Column:
         heading = F.substring_index(block, "\n", 1)
         texts = F.split(F.substr(block, F.length(heading) + 2), MORE)
-        return _let(
+        return let(
             _unescape(F.substr(heading, F.lit(len(OPEN) + 1))),
             lambda role: F.transform(
                 texts, lambda text: F.struct(role.alias("role"), _unescape(text).alias("text"))
@@ -89,7 +88,7 @@ def read_trained_text(formatted: Column, loss_spans: Column) -> Column:
         around = F.array_join(F.slice(stretches, first + 1, last - first + 1), "")
         return F.substr(around, span["start"] % _STRIDE + 1, span["end"] - span["start"])
 
-    masked = _let(
+    masked = let(
         F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_STRIDE}}}"), 0),
         lambda stretches: F.transform(loss_spans, lambda span: under(stretches, span)),
     )
@@ -110,7 +109,7 @@ def _blocks(turns: Column) -> Column:
         count = F.size(edges) - 1
         return F.zip_with(F.slice(edges, 1, count), F.slice(edges, 2, count), run)
 
-    return _let(F.filter(F.sequence(F.lit(0), F.size(turns)), opens_run), runs)
+    return let(F.filter(F.sequence(F.lit(0), F.size(turns)), opens_run), runs)
 
 
 def _segments(block: Column) -> Column:
@@ -135,7 +134,7 @@ def _render(segments: Column, trained_role: str) -> Column:
         edges = F.struct(start.alias("start"), (start + F.length(own["text"])).alias("end"))
         return F.when(own["role"] == trained_role, edges)
 
-    offsets = _let(F.transform(strings, lambda string: F.length(string)), _sums_before)
+    offsets = let(F.transform(strings, lambda string: F.length(string)), _sums_before)
     return F.struct(
         F.array_join(strings, "").alias("formatted"),
         F.filter(F.zip_with(segments, offsets, span), lambda s: s.isNotNull()).alias("loss_spans"),
@@ -163,11 +162,6 @@ def _sums_before(values: Column) -> Column:
     return F.aggregate(firsts, F.array(F.lit(0).cast("bigint")), add_stride)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute the value once a row, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _escape(text: Column, escapes) -> Column:
     return reduce(lambda done, pair: F.replace(done, *map(F.lit, pair)), escapes, text)
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch.llm import gru, ragged
-from spendwatch.llm.batches import annotate, struct_array, text_or_empty
+from spendwatch.llm.batches import annotate, struct_array
+from spendwatch.llm.expressions import text_or_empty
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -60,7 +61,8 @@ def train_language_model(
 
     The sample is drawn by a hash of the text, about equally from each language and from anywhere
     in a text, so it does not depend on the order or partitions of the rows. Copies count once.
-    Rows with a null label or without a letter are not used.
+    Rows with a null label or without a letter are not used. The defaults suit a handful of
+    languages; for dozens, raise the rows, the ``hidden`` units and the training ``steps``.
     """
     rows = labelled.select(
         F.col(label).cast("string").alias("label"),
@@ -101,8 +103,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """Add ``lang_pred`` and its ``score``, the mean probability over all bytes of the text.
 
     The whole text is read, in windows, and nothing else is. Nothing is shuffled. A text that is
-    null or has no letter gets ``und`` and 0, as do all texts if the model has learned nothing. A tie
-    goes to the language that sorts first. Every row stays, repeated ones too, with its other
+    null or has no letter gets ``und`` and 0, as do all texts if the model has learned nothing. A
+    tie goes to the language that sorts first. Every row stays, repeated ones too, with its other
     columns; namesakes of the new columns are replaced.
     """
     return annotate(docs, text, lambda: model.predict, "lang_pred string, score double", 1 << 20)

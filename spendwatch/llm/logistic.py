@@ -1,6 +1,7 @@
 """Logistic regression on hashed word and character n-grams, with calibrated probabilities."""
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ FOLDS = 3
 
 # 2^32 over the golden ratio, for multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_STRETCH = 1 << 19
 
 
 class Features(NamedTuple):
@@ -30,6 +32,8 @@ class Features(NamedTuple):
 
 
 Example = tuple[np.ndarray, np.ndarray]
+# The bucket of each n-gram, and the number of its text.
+_Grams = tuple[np.ndarray, np.ndarray]
 
 
 def hashed_ngrams(texts: pa.Array, words: Words) -> tuple[Features, Features]:
@@ -37,24 +41,40 @@ def hashed_ngrams(texts: pa.Array, words: Words) -> tuple[Features, Features]:
     windows = [words.windows(width) for width in WORD_GRAMS]
     by_words = [(own.hashes >> 64 - BUCKET_BITS, ragged.owners(own.bounds)) for own in windows]
 
+    return (
+        _counted([by_words], len(texts), 0),
+        _counted(_character_grams(texts), len(texts), 1 << BUCKET_BITS),
+    )
+
+
+def _character_grams(texts: pa.Array) -> Iterator[list[_Grams]]:
+    """The n-grams of one stretch of characters after the other, however long a text is."""
     utf8, _ = ragged.flat_bytes(texts)
     points = np.frombuffer(utf8.tobytes().decode().encode("utf-32-le"), "<u4")
     owners = np.repeat(np.arange(len(texts), dtype=np.uint32), pc.utf8_length(texts).to_numpy())
-    by_characters, hashes = [], points * _MULTIPLIER
-    for width in range(2, max(CHARACTER_GRAMS) + 1):
-        hashes = (hashes[:-1] ^ points[width - 1 :]) * _MULTIPLIER
-        if width in CHARACTER_GRAMS:
-            last = owners[width - 1 :]
-            inside = owners[: len(last)] == last
-            by_characters.append(((hashes >> 32 - BUCKET_BITS)[inside], last[inside]))
-    return _counted(by_words, len(texts), 0), _counted(by_characters, len(texts), 1 << BUCKET_BITS)
-
-
-def _counted(grams: list[tuple[np.ndarray, np.ndarray]], n_texts: int, first: int) -> Features:
-    narrow = np.min_scalar_type(max(n_texts, 1) << BUCKET_BITS)
-    keys = [owners.astype(narrow) << BUCKET_BITS | bucket.astype(narrow) for bucket, owners in grams]
-    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-    bounds = np.searchsorted(keys, np.arange(n_texts + 1, dtype=narrow) << BUCKET_BITS)
+    for first in range(0, len(points) + 1, _STRETCH):
+        hashes, grams = points[first : first + _STRETCH] * _MULTIPLIER, []
+        for width in range(2, max(CHARACTER_GRAMS) + 1):
+            last = slice(first + width - 1, first + width - 1 + _STRETCH)
+            hashes = (hashes[: len(points[last])] ^ points[last]) * _MULTIPLIER
+            if width in CHARACTER_GRAMS:
+                inside = owners[first : first + len(hashes)] == owners[last]
+                grams.append(((hashes >> 32 - BUCKET_BITS)[inside], owners[last][inside]))
+        yield grams
+
+
+def _counted(stretches: Iterable[list[_Grams]], n_texts: int, first: int) -> Features:
+    kind = np.min_scalar_type(max(n_texts, 1) << BUCKET_BITS)
+    keys = counts = None
+    for grams in stretches:
+        own = [owners.astype(kind) << BUCKET_BITS | bucket.astype(kind) for bucket, owners in grams]
+        new_keys, new_counts = np.unique(np.concatenate(own), return_counts=True)
+        if keys is None:
+            keys, counts = new_keys, new_counts
+        else:
+            keys, places = np.unique(np.append(keys, new_keys), return_inverse=True)
+            counts = np.bincount(places, np.append(counts, new_counts)).astype(np.int64)
+    bounds = np.searchsorted(keys, np.arange(n_texts + 1, dtype=kind) << BUCKET_BITS)
     shares = counts / np.repeat(ragged.sums(counts, bounds), np.diff(bounds))
     columns = (keys & (1 << BUCKET_BITS) - 1).astype(np.int32) + first
     return Features(columns, np.sqrt(shares, dtype=np.float32), bounds)

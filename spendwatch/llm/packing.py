@@ -4,11 +4,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch.llm import ragged
 from spendwatch.llm.bpe import ID_BYTES, ID_TYPE
+from spendwatch.llm.expressions import let
 from spendwatch.llm.linear_grouping import pack_lengths
 from spendwatch.sources.scratch import stage
 
@@ -24,11 +25,13 @@ def cut_pieces(
     no other column. A document with null or no ids is one piece of the end id alone.
     """
     ending = F.lit(np.array(end_id, ID_TYPE).tobytes())
-    whole = encoded.select(key, F.concat(F.coalesce("token_ids", F.lit(b"")), ending).alias("ids"))
-    width = capacity * ID_BYTES
-    firsts = F.sequence(F.lit(1), F.octet_length("ids"), F.lit(width))
-    cut = F.transform(firsts, lambda first: F.substring("ids", first, width))
-    return whole.select(key, F.posexplode(cut).alias("piece", "token_ids")).select(
+    whole, width = F.concat(F.coalesce("token_ids", F.lit(b"")), ending), capacity * ID_BYTES
+
+    def cut(ids: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.octet_length(ids), F.lit(width))
+        return F.transform(firsts, lambda first: F.substring(ids, first, width))
+
+    return encoded.select(key, F.posexplode(let(whole, cut)).alias("piece", "token_ids")).select(
         key,
         "piece",
         (F.col("piece").cast("bigint") * capacity).alias("start"),
@@ -52,7 +55,7 @@ def pack_pieces(
     by ``linear_grouping``. Every lot has the lengths of the whole corpus in proportion, so dividing
     it costs about a sequence a lot. The tasks see lengths only, never tokens.
 
-    Ties go by key and ``piece``. Null keys and repeated rows are packed like any others. Other
+    Ties go by that hash. Null keys and repeated rows are packed like any others. Other
     columns stay; namesakes of the new ones are replaced. Raises ``ValueError`` if a ``length`` is
     null or not between 1 and the capacity, which ``cut_pieces`` never gives.
     """
@@ -63,9 +66,9 @@ def pack_pieces(
         )
     )
     row = F.col("row")
-    lengths = numbered.select(
-        "number", row["length"].alias("length"), F.xxhash64(row[key], row["piece"]).alias("hash")
-    )
+    # Pieces without a key are dealt by their number, or they would all share a lot.
+    dealt_by = F.xxhash64(row[key], row["piece"], F.when(row[key].isNull(), F.col("number")))
+    lengths = numbered.select("number", row["length"].alias("length"), dealt_by.alias("hash"))
     fits = F.col("length").between(1, capacity)
     total, fitting = lengths.agg(F.count("*"), F.count_if(fits)).first()
     if fitting < total:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch.llm import ragged
-from spendwatch.llm.batches import BATCH_BYTES, annotate, by_bytes, struct_array, text_or_empty
+from spendwatch.llm.batches import BATCH_BYTES, annotate, by_bytes, struct_array
+from spendwatch.llm.expressions import text_or_empty
 from spendwatch.llm.logistic import Classifier, example, hashed_ngrams
 from spendwatch.llm.words import GOLDEN_GAMMA, Words
 from spendwatch.sources.scratch import scratch_scope, stage

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spendwatch.llm.batches import text_or_empty
 from spendwatch.llm.bpe import decode_tokens, encode_texts
 from spendwatch.llm.chat import format_chats, read_trained_text, read_turns
 from spendwatch.llm.embeddings import link_embeddings
+from spendwatch.llm.expressions import text_or_empty
 from spendwatch.llm.jaccard import jaccard_join
 from spendwatch.llm.language import identify_languages, train_language_model
 from spendwatch.llm.packing import cut_pieces, pack_pieces
@@ -123,7 +123,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    """Each document's secrets as ``kind:start:end``, with the base kinds counted and digested."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))

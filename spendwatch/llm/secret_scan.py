@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from spendwatch.llm import ragged
 from spendwatch.llm.automaton import SEPARATOR, Automaton
-from spendwatch.llm.batches import annotate, batch_udf, struct_array, text_or_empty
+from spendwatch.llm.batches import annotate, batch_udf, struct_array
+from spendwatch.llm.expressions import text_or_empty
 
 SCAN_BYTES = 1 << 20
 

@@ -5,7 +5,8 @@ room (Mirrokni, Thorup and Zadimoghaddam, "Consistent hashing with bounded loads
 is guaranteed, yet most keys stay where they are when rows or shards are added.
 
 The ring has a fixed number of points, and keys on one point walk together. The walk therefore
-needs only a count per point. Rows are placed by DataFrame functions alone.
+needs only a count per point, or per *lane* where a point is so hot that its rows are dealt out to
+several. Rows are placed by DataFrame functions alone.
 """
 
 import json
@@ -14,14 +15,20 @@ from collections import deque
 from hashlib import blake2b
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A lane takes four times a point's even share of the rows, and at least so many.
+MIN_LANE_ROWS = 4096
+
+_LaneCounts = dict[tuple[int, int], int]
+
 
 class _Allotment(NamedTuple):
-    """The rows of a point with ranks from ``first`` to before ``end`` fill slots of a shard."""
+    """The rows of a lane with ranks from ``first`` to before ``end`` fill slots of a shard."""
 
     point: int
+    lane: int
     first: int
     end: int
     shard: int
@@ -38,33 +45,30 @@ def assign_shards(
     """Add ``shard``, with counts at most one apart, and ``slot``, gapless from 0 in each shard.
 
     The key column is read once to count, and the rows are shuffled once, by ring point. What is
-    collected and broadcast is bounded by ``ring_points + shards`` rows; keep the points well above
-    the number of shards and of tasks. The key should identify a row, so that equal texts or a
-    large source are spread like any other rows.
+    collected and broadcast is bounded by ``2 * ring_points + shards`` rows; keep the points well
+    above the number of shards and of tasks. Only the key counts: equal texts are not kept together.
 
     Null is a key like any other. Rows with equal keys are ordered by a hash of their content, and
     each gets a slot of its own. Other columns stay; namesakes of the new ones are replaced.
     """
     if min(shards, virtual_nodes, ring_points) < 1:
         raise ValueError("There must be at least one shard, virtual node and ring point.")
-    point = F.pmod(F.xxhash64(key), F.lit(ring_points)).alias("point")
-    counts = dict(rows.groupBy(point).count().collect())
+    kept = rows.drop("shard", "slot")
+    content = F.xxhash64(*(F.col("row")[name] for name, kind in kept.dtypes if "map<" not in kind))
+    point = F.pmod(F.xxhash64(key), F.lit(ring_points))
+    boxed = kept.select(F.struct("*").alias("row"), point.alias("point"))
+    in_lanes, counts = _in_lanes(boxed, content, ring_points)
+
     walked = _walk(counts, _ring(shards, virtual_nodes, ring_points), shards)
-    listed = F.explode(F.from_json(F.lit(json.dumps(walked)), "array<array<bigint>>"))
     allotments = (
         rows.sparkSession.range(0, 1, numPartitions=1)
-        .select(listed.alias("fields"))
+        .select(F.explode(_literal(walked, "array<array<bigint>>")).alias("fields"))
         .select([F.col("fields")[at].alias(name) for at, name in enumerate(_Allotment._fields)])
     )
-
-    kept = rows.drop("shard", "slot")
-    hashable = [F.col("row")[name] for name, kind in kept.dtypes if "map<" not in kind]
-    on_point = Window.partitionBy("point").orderBy(F.col("row")[key], F.xxhash64(*hashable))
-    ranked = kept.select(F.struct("*").alias("row"), point).withColumn(
-        "rank", F.row_number().over(on_point) - 1
-    )
+    in_lane = Window.partitionBy("point", "lane").orderBy(F.col("row")[key], content)
     return (
-        ranked.join(F.broadcast(allotments), "point")
+        in_lanes.withColumn("rank", F.row_number().over(in_lane) - 1)
+        .join(F.broadcast(allotments), ["point", "lane"])
         .where((F.col("first") <= F.col("rank")) & (F.col("rank") < F.col("end")))
         .select(
             "row.*",
@@ -74,6 +78,24 @@ def assign_shards(
     )
 
 
+def _in_lanes(boxed: DataFrame, content: Column, points: int) -> tuple[DataFrame, _LaneCounts]:
+    """Add each row's ``lane`` on its point, and count the rows of each point and lane."""
+    sizes = dict(boxed.groupBy("point").count().collect())
+    lane_rows = max(4 * sum(sizes.values()) // points, MIN_LANE_ROWS)
+    widths = [sizes.get(point, 0) // lane_rows + 1 for point in range(points)]
+    if max(widths) == 1:
+        return boxed.withColumn("lane", F.lit(0)), {(point, 0): n for point, n in sizes.items()}
+    width = _literal(widths, "array<bigint>")[F.col("point")]
+    in_lanes = boxed.withColumn("lane", F.pmod(content, width))
+    counted = in_lanes.groupBy("point", "lane").count().collect()
+    return in_lanes, {(point, lane): n for point, lane, n in counted}
+
+
+def _literal(values: list, kind: str) -> Column:
+    """A long list as one constant. ``F.lit`` would make a call to the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
 def _ring(shards: int, virtual_nodes: int, points: int) -> list[tuple[float, int]]:
     """The position and shard of each virtual node, clockwise. More shards move no node."""
 
@@ -85,19 +107,19 @@ def _ring(shards: int, virtual_nodes: int, points: int) -> list[tuple[float, int
     return sorted((position(shard, node), shard) for shard, node in nodes)
 
 
-def _walk(counts: dict[int, int], ring: list[tuple[float, int]], shards: int) -> list[_Allotment]:
+def _walk(counts: _LaneCounts, ring: list[tuple[float, int]], shards: int) -> list[_Allotment]:
     """Let all points try their first node before any tries its second, and so on."""
     share, extra = divmod(sum(counts.values()), shards)
     loads = [0] * shards
     allotments = []
-    waiting = deque((point, 0, bisect_left(ring, (point,))) for point in sorted(counts))
+    waiting = deque((lane, 0, bisect_left(ring, lane[:1])) for lane in sorted(counts))
     while waiting:
-        point, placed, node = waiting.popleft()
+        lane, placed, node = waiting.popleft()
         _, shard = ring[node % len(ring)]
-        taken = min(counts[point] - placed, share + (shard < extra) - loads[shard])
+        taken = min(counts[lane] - placed, share + (shard < extra) - loads[shard])
         if taken:
-            allotments.append(_Allotment(point, placed, placed + taken, shard, loads[shard]))
+            allotments.append(_Allotment(*lane, placed, placed + taken, shard, loads[shard]))
             loads[shard] += taken
-        if placed + taken < counts[point]:
-            waiting.append((point, placed + taken, node + 1))
+        if placed + taken < counts[lane]:
+            waiting.append((lane, placed + taken, node + 1))
     return allotments

@@ -38,7 +38,7 @@ _HOT_RARITY = 127
 def shared_shingles(
     texts: DataFrame, width: int, n_texts: int, n_bytes: int, range_bytes: int
 ) -> DataFrame:
-    """The ``size`` and sorted ``tokens`` for the 16-byte ``fingerprint`` of each ``text`` with words.
+    """The ``size`` and sorted ``tokens`` of each ``text`` with words, by its ``fingerprint``.
 
     A task counts the shingles of about ``range_bytes`` of text. Pass stored texts, of which a task
     that runs again makes the same blocks. Copies in different tasks give a row each.
@@ -109,7 +109,8 @@ def _postings(
         unseen = {own: row for row, own in enumerate(prints) if own not in seen}
         seen.update(unseen)
         for waiting in batched(sorted(unseen), _BLOCK_TEXTS):
-            for texts in by_bytes(batch["text"].take([unseen[own] for own in waiting]), _BLOCK_BYTES):
+            rows = [unseen[own] for own in waiting]
+            for texts in by_bytes(batch["text"].take(rows), _BLOCK_BYTES):
                 hashes, bounds = shingle_sets(texts, width)
                 roster = _roster(waiting[: len(texts)], np.diff(bounds))
                 yield _packed(next(blocks), roster, hashes, n_ranges, hot)

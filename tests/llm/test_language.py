@@ -53,7 +53,8 @@ def test_a_rare_language_is_learned_too(spark, model):
 
 def test_the_whole_of_a_long_text_counts(spark, model):
     random = Random(2)
-    ((lang, score),) = predictions(spark, model, [prose(random, 9000) + prose(random, 20_000, "lo")])
+    text = prose(random, 9000) + prose(random, 20_000, "lo")
+    ((lang, score),) = predictions(spark, model, [text])
     assert lang == "lo" and 0.55 < score < 0.85
 
 

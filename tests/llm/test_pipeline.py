@@ -28,7 +28,8 @@ def folder(spark, tmp_path_factory):
     docs = docs.withColumns({"n_chars": F.length("text").cast("bigint"), **clashing})
     path = tmp_path_factory.mktemp("corpus")
     docs.union(docs.where("doc_id = 5")).write.parquet(f"{path}/documents.parquet")
-    labels = spark.range(DIGITS + 1).selectExpr("id AS doc_id", "int(id < 60 OR id = 80) AS quality")
+    is_good = ~F.col("doc_id").isin(*JUNK)
+    labels = spark.range(DIGITS + 1).toDF("doc_id").withColumn("quality", is_good.cast("int"))
     labels.write.parquet(f"{path}/labels.parquet")
     return str(path)
 

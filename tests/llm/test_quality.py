@@ -4,11 +4,13 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from spendwatch.llm import queries
+from spendwatch.llm import logistic, queries
 from spendwatch.llm.logistic import Classifier, platt_scaling
 from spendwatch.llm.quality import score_quality, train_quality_model
+from spendwatch.llm.words import Words
 from tests.llm.support import ODD_TEXTS, docs_of, in_order, prose, words_of
 from tests.support import values_of
 
@@ -67,6 +69,17 @@ def test_the_sample_is_bounded(spark, monkeypatch, bound, rows):
     assert train_quality_model(docs, labels_of(spark, zip(range(60), [1] * 60)), **bound) == rows
 
 
+def test_features_depend_neither_on_neighbours_nor_on_stretches(monkeypatch):
+    def features(texts, row):
+        batch = pa.array(texts)
+        return np.array(logistic.example(logistic.hashed_ngrams(batch, Words.of(batch)), row))
+
+    text = prose(Random(2), 40, "zu")
+    alone = features([text], 0)
+    monkeypatch.setattr(logistic, "_STRETCH", 7)
+    assert np.array_equal(features(["before", "", text, "after"], 2), alone)
+
+
 def test_calibration_recovers_the_true_odds():
     rng = np.random.default_rng(0)
     margins = rng.normal(0, 4, 20_000)

@@ -6,8 +6,9 @@ from zlib import crc32
 import pytest
 from pyspark.sql import functions as F
 
-from spendwatch.llm import queries
+from spendwatch.llm import queries, sharding
 from spendwatch.llm.sharding import assign_shards
+from spendwatch.session import overridden
 from tests.llm.support import ODD_TEXTS, docs_of, in_order
 from tests.support import grouped, mapping, rows_of
 
@@ -45,6 +46,16 @@ def test_odd_rows_get_the_same_places_however_they_are_partitioned(spark):
     assert rows_of(first, "text", "point", "row") == rows_of(docs, "text", "point", "row")
 
 
+def test_a_hot_key_is_spread_over_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "MIN_LANE_ROWS", 20)
+    rows = spark.range(3000).withColumn("source", F.when(F.col("id") % 10 == 0, F.col("id")))
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = assign_shards(rows, 7, "source")
+        table = placed.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_balanced(table, 7)
+    assert len(table) == 3000 and max(rows_of(table, "task").values()) < 1400
+
+
 def test_the_query_sizes_every_document_without_python(spark, small_dir, capsys):
     result = queries.document_shards(spark, small_dir)
     result.explain()

@@ -35,7 +35,8 @@ def texts():
 
 def library_ids(vocabulary, texts):
     filled = [text or "" for text in texts]
-    return [own.ids for own in vocabulary.tokenizer().encode_batch(filled, add_special_tokens=False)]
+    encodings = vocabulary.tokenizer().encode_batch(filled, add_special_tokens=False)
+    return [encoding.ids for encoding in encodings]
 
 
 def test_encoding_and_decoding_equal_the_library(spark, vocabulary, texts):
