@@ -206,12 +206,12 @@ def masked_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_unmatched_refunds(feed: DataFrame, facts: DataFrame) -> DataFrame:
-    """The feed's approved refunds for which no earlier purchase of that customer and amount is left.
+    """The feed's refunds for which no earlier purchase of that customer and amount is left.
 
-    Stored facts count too, and each purchase covers one refund. ``refund_no`` counts the refunds of
-    the amount so far. Partial refunds match no purchase either, so go by ``excess``: the part of
-    the refund beyond all that the customer had spent, net of refunds. A refund with a reset clock
-    has no place in time and is ignored.
+    Only approved rows count, stored ones too, and each purchase covers one refund. ``refund_no``
+    counts the refunds of the amount so far. Partial refunds match no purchase either, so rank by
+    ``excess``: the part of the refund beyond all that the customer had spent, net of refunds. A
+    refund with a reset clock has no place in time and is ignored.
     """
     amount = F.col("monto_usd")
     is_refund = amount < 0

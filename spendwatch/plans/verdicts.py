@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spendwatch.functions.money import as_total
 from spendwatch.functions.rules import is_purchase
 from spendwatch.functions.times import event_day, micros
-from spendwatch.operators.cleaning import transactions
+from spendwatch.operators.cleaning import keep_first, transactions
 from spendwatch.operators.narrowing import narrowed
 from spendwatch.operators.ordered import OrderedGroups
 from spendwatch.operators.scans import previous
@@ -37,9 +37,9 @@ def find_reversals(reviews: DataFrame, feed: DataFrame) -> DataFrame:
         .where(F.col("reversals") > 0)
     )
     times = feed.select("id_transaccion", "secuencia", "fecha_hora")
-    theirs = narrowed(times, disputed, ["id_transaccion"])
+    charged = keep_first(narrowed(times, disputed, ["id_transaccion"])).drop("secuencia")
     return (
-        disputed.join(transactions(theirs, "id_transaccion", "fecha_hora"), "id_transaccion", "left")
+        disputed.join(charged, "id_transaccion", "left")
         .withColumn("seconds_after_first", _seconds("final_time") - _seconds("first_time"))
         .withColumn("seconds_after_charge", _seconds("final_time") - _seconds("fecha_hora"))
         .drop("first_time", "fecha_hora")

@@ -30,7 +30,8 @@ purchases AS (
     SELECT id_transaccion, fecha_hora::DATE AS event_day, monto_usd
     FROM kept WHERE estado_transaccion = 'aprobada' AND monto_usd > 0),
 judged AS (
-    SELECT *, fecha_revision::DATE AS review_day FROM purchases JOIN revisiones USING (id_transaccion)
+    SELECT *, fecha_revision::DATE AS review_day
+    FROM purchases JOIN revisiones USING (id_transaccion)
     WHERE fecha_revision IS NOT NULL AND es_fraude IS NOT NULL),
 labels AS (
     SELECT days.*, monto_usd, arg_max(es_fraude, id_revision) AS is_fraud

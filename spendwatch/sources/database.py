@@ -130,16 +130,16 @@ class Database:
         raise LoadError(f"{name} did not receive each row exactly once")
 
     def _append(self, name: str, rows: DataFrame, key: str) -> None:
-        rows.repartition(self.connections, key).write.jdbc(self.url, name, "append", self._options())
+        writer = rows.repartition(self.connections, key).write
+        writer.jdbc(self.url, name, "append", self._options())
 
     def _delete(self, name: str, keys: DataFrame, key: str) -> None:
         listed = f"{name}_keys"
+        statement = f'DELETE FROM {name} WHERE "{key}" IN (SELECT "{key}" FROM {listed})'
         try:
             self._append(listed, keys, key)
             with self._transaction() as connection:
-                _execute(
-                    connection, f'DELETE FROM {name} WHERE "{key}" IN (SELECT "{key}" FROM {listed})'
-                )
+                _execute(connection, statement)
         finally:
             with self._transaction() as connection:
                 _drop_existing(connection, [listed])

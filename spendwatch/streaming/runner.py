@@ -32,7 +32,10 @@ _STATE_DEFAULTS = {
 
 
 def read_stream(
-    spark: SparkSession, folder: str, schema: str = FEED_SCHEMA, batch_bytes: int | None = BATCH_BYTES
+    spark: SparkSession,
+    folder: str,
+    schema: str = FEED_SCHEMA,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> DataFrame:
     """The rows of the Parquet files that land anywhere below a folder, by default feed rows.
 

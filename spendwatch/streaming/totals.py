@@ -95,7 +95,8 @@ def start_customer_exposure(
 
     def revise(rows: DataFrame, draft: Draft) -> None:
         current, resent = rows.drop("resent"), rows.where("resent")
-        earlier = narrowed(draft.read(VERSIONS, or_empty=current.schema), resent, ["id_transaccion"])
+        versions = draft.read(VERSIONS, or_empty=current.schema)
+        earlier = narrowed(versions, resent, ["id_transaccion"])
         replaced = keep_last(earlier.join(resent, "id_transaccion", "semi"))
         change = _net_exposure(_exposure(current, sign=1).union(_exposure(replaced, sign=-1)))
         draft.append(EXPOSURE_CHANGES, change, order=["id_cliente"], fold=_net_exposure)

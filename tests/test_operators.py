@@ -216,7 +216,8 @@ def test_only_stretches_with_a_spike_reach_the_walk(spark, monkeypatch):
     calm = [charge(f"calm {at}", at, 10 + at % 3, customer="D") for at in range(20)]
     amounts = [12, 10, 50, 60, 11, 12, 13]
     feed = feed_of(spark, *calm, *(charge(f"T{at}", at, own) for at, own in enumerate(amounts)))
-    assert mapping(find_masked_spikes(feed), "id_transaccion", "masked") == {"T2": False, "T3": True}
+    masked = mapping(find_masked_spikes(feed), "id_transaccion", "masked")
+    assert masked == {"T2": False, "T3": True}
     assert sorted(walked) == ["T1", "T2", "T3"]
 
 
@@ -225,7 +226,8 @@ def test_unmatched_refunds_match_a_loop(spark, awkward_dir, either_plan):
         is_placed = None not in (row["id_cliente"], row["fecha_hora"])
         return row["estado_transaccion"] == "aprobada" and is_placed and row["monto_usd"]
 
-    stored = filter(is_usable, pq.read_table(f"{awkward_dir}/hist_transacciones.parquet").to_pylist())
+    facts = pq.read_table(f"{awkward_dir}/hist_transacciones.parquet")
+    stored = filter(is_usable, facts.to_pylist())
     earliest_first = sorted(stored, key=itemgetter("fecha_hora", "id_cliente", "monto_usd"))
     by_id = grouped([*earliest_first, *filter(is_usable, kept_rows(awkward_dir))], "id_transaccion")
     usable = (rows[0] for rows in by_id.values())

@@ -20,8 +20,8 @@ MINUTES_APART = 3
 
 
 def stored_charge(number, amount=2000):
-    customer = f"C{number % 4000}"
-    return charge(f"T{number}", MINUTES_APART * number, amount, customer=customer, kind="internacional")
+    at, customer = MINUTES_APART * number, f"C{number % 4000}"
+    return charge(f"T{number}", at, amount, customer=customer, kind="internacional")
 
 
 @pytest.fixture(autouse=True)
