@@ -95,8 +95,9 @@ def refresh_star(files: CsvFolder, store: Store, limit: Number = UNUSUAL_LIMIT)
 
 def publish_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the star from each delivery in turn, and return the facts that readers see last."""
-    store = Store.temporary(spark)
-    refresh_star(archived_files(spark, data_dir, by_day=True), store)
+    files, store = archived_files(spark, data_dir, by_day=True), Store.temporary(spark)
+    if files.days():
+        refresh_star(files, store)
     return store.snapshot().read(FACTS, or_empty=FACTS_SCHEMA)
 
 

@@ -77,7 +77,7 @@ def estimated_rows(table: DataFrame) -> int:
     """
     if not is_stored(table):
         return table.count()
-    spark, files = table.sparkSession, sorted(table.inputFiles())
+    spark, files = table.sparkSession, table._jdf.inputFiles()
     uri, path, input_file, reader = (
         getattr(spark._jvm, name)
         for name in (
@@ -89,8 +89,8 @@ def estimated_rows(table: DataFrame) -> int:
     )
     settings, rows, size = spark._jsc.hadoopConfiguration(), 0, 0
     options = getattr(spark._jvm, "org.apache.parquet.HadoopReadOptions").builder(settings).build()
-    for name in files[:: len(files) // (_FOOTERS_READ + 1) + 1]:
-        file = input_file.fromPath(path(uri(name)), settings)
+    for number in range(0, len(files), len(files) // (_FOOTERS_READ + 1) + 1):
+        file = input_file.fromPath(path(uri(files[number])), settings)
         footer = reader.open(file, options)
         rows, size = rows + footer.getRecordCount(), size + file.getLength()
         footer.close()
@@ -100,6 +100,6 @@ def estimated_rows(table: DataFrame) -> int:
 def _source(table: DataFrame):
     """The step of a table's plan below its projections and filters."""
     plan = table._jdf.queryExecution().analyzed()
-    while plan.nodeName() in ("Project", "Filter"):
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
         plan = plan.child()
     return plan
