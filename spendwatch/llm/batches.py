@@ -36,7 +36,10 @@ def by_bytes(column: pa.Array, batch_bytes: int) -> Iterator[pa.Array]:
 
 
 def batch_udf(
-    start: Callable[[], BatchFunction], result: StructType | str, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    start: Callable[[], BatchFunction],
+    result: StructType | str,
+    batch_bytes: int = BATCH_BYTES,
 ) -> Callable[[Column], Column]:
     """A function of a string or binary column without nulls. Each task calls ``start`` once."""
 
@@ -46,6 +49,7 @@ def batch_udf(
             yield from map(function, by_bytes(column, batch_bytes))
             pa.default_memory_pool().release_unused()
 
+    limit_transfers(spark)
     return F.arrow_udf(over_batches, result)
 
 
@@ -61,9 +65,8 @@ def annotate(
     Only the text goes to Python. The struct is opened by a generator, so that a later filter on
     one of its fields does not make Spark call the function a second time.
     """
-    limit_transfers(docs.sparkSession)
     fields = StructType.fromDDL(columns)
-    result = batch_udf(start, fields, batch_bytes)(text_or_empty(text))
+    result = batch_udf(docs.sparkSession, start, fields, batch_bytes)(text_or_empty(text))
     return docs.drop(*fields.names).select("*", F.inline(F.array(result)))
 
 

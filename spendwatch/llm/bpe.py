@@ -43,7 +43,7 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids
     library, a vocabulary without a decoder gives its tokens as they are spelt, between spaces.
     """
     decoder = Decoder(vocabulary)
-    decode = batch_udf(lambda: decoder, "string")
+    decode = batch_udf(rows.sparkSession, lambda: decoder, "string")
     return rows.withColumn("decoded", decode(F.coalesce(ids, F.lit(b""))))
 
 

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -70,8 +71,8 @@ def redact_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", mark: str = "[REDACTED]"
 ) -> DataFrame:
     """Replace each secret by the mark, overlapping ones by one. Other texts stay, null ones too."""
-    scanner = Scanner(rules)
-    redact = batch_udf(lambda: lambda texts: scanner.redacted(texts, mark), "string", SCAN_BYTES)
+    redacted = partial(Scanner(rules).redacted, mark=mark)
+    redact = batch_udf(docs.sparkSession, lambda: redacted, "string", SCAN_BYTES)
     return docs.withColumn(text, F.coalesce(redact(text_or_empty(text)), text))
 
 

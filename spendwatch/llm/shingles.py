@@ -84,7 +84,7 @@ def _hot_shingles(texts: DataFrame, width: int, hot_from: int) -> np.ndarray:
         return pa.ListArray.from_arrays(bounds.astype(np.int32), hashes.view(np.int64))
 
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(hot_from)) < _SAMPLED_WHEN_HOT)
-    shingles = batch_udf(lambda: as_lists, "array<bigint>")(F.col("text"))
+    shingles = batch_udf(texts.sparkSession, lambda: as_lists, "array<bigint>")(F.col("text"))
     found = (
         sample.select("text")
         .distinct()
