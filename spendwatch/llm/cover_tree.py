@@ -15,7 +15,9 @@ LEAF_POINTS = 8
 # Added to every bound, so that rounding cannot prune a pair.
 SLACK = 1e-6
 _ROWS_AT_ONCE = 128
-_VALUES_AT_ONCE = 1 << 18
+
+# A point of each tree, and their cosine.
+ClosePairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def distance(cosine):
@@ -44,20 +46,25 @@ class CoverTree:
     """The first nodes are the points themselves; ``top`` lists the nodes of the highest level."""
 
     def __init__(self, unit: np.ndarray, top_radius: float):
-        self.unit = unit
+        self._unit = unit
         self._inner: list[tuple[int, float, np.ndarray]] = []
         points = np.arange(len(unit))
         self.top = self._level(points, top_radius)
         centres, radii, children = zip(*self._inner) if self._inner else ((), (), ())
-        self.centres = np.append(points, np.array(centres, int))
+        self.centres = np.concatenate([unit, unit[list(centres)]])
         self.radii = np.append(np.zeros(len(points)), radii)
-        self._children = np.concatenate([points[:0], *children])
-        self._bounds = ragged.bounds_of(np.array([len(own) for own in children], int))
+        self._children = np.concatenate([points, *children])
+        self._bounds = ragged.bounds_of([1] * len(points) + [len(own) for own in children])
+
+    def children(self, nodes: np.ndarray) -> np.ndarray:
+        """The children of all the nodes. A point is its own child."""
+        firsts = self._bounds[nodes]
+        return self._children[ragged.ranges(firsts, self._bounds[nodes + 1] - firsts)]
 
     def _level(self, points: np.ndarray, radius: float) -> np.ndarray:
         if len(points) <= LEAF_POINTS or radius < SLACK:
             return points
-        centre_of = greedy_cover(self.unit[points], radius)
+        centre_of = greedy_cover(self._unit[points], radius)
         sizes = np.bincount(centre_of, minlength=len(points))
         balls = (points[centre_of == centre] for centre in np.flatnonzero(sizes > 1))
         inner = [self._node(ball, radius) for ball in balls]
@@ -65,42 +72,36 @@ class CoverTree:
 
     def _node(self, points: np.ndarray, radius: float) -> int:
         children = self._level(points, radius / 2)
-        covering = distance((self.unit[points] @ self.unit[points[0]]).min())
+        covering = distance((self._unit[points] @ self._unit[points[0]]).min())
         self._inner.append((points[0], covering + SLACK, children))
-        return len(self.unit) + len(self._inner) - 1
-
-    def opened(self, nodes: np.ndarray, partners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The children of inner nodes, each beside its parent's partner."""
-        inner = nodes - len(self.unit)
-        counts = self._bounds[inner + 1] - self._bounds[inner]
-        children = self._children[ragged.ranges(self._bounds[inner], counts)]
-        return children, np.repeat(partners, counts)
-
-
-def close_pairs(
-    ours: CoverTree, theirs: CoverTree, reach: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every pair of a point of each tree within ``reach``, give or take the slack."""
-    at_once = max(1, _VALUES_AT_ONCE // ours.unit.shape[1])
-
-    def descend(all_a: np.ndarray, all_b: np.ndarray):
-        for first in range(0, len(all_a), at_once):
-            a, b = all_a[first : first + at_once], all_b[first : first + at_once]
-            cosines = np.vecdot(ours.unit[ours.centres[a]], theirs.unit[theirs.centres[b]])
-            near = distance(cosines) <= reach + ours.radii[a] + theirs.radii[b] + SLACK
-            a, b = a[near], b[near]
-            open_b = theirs.radii[b] > ours.radii[a]
-            open_a = ~open_b & (ours.radii[a] > 0)
-            yield a[~open_a & ~open_b], b[~open_a & ~open_b]
-            yield from descend(*ours.opened(a[open_a], b[open_a]))
-            yield from descend(*theirs.opened(b[open_b], a[open_b])[::-1])
-
-    # The top levels are wide, so their pairs are first thinned by matrix products.
-    their_centres = theirs.unit[theirs.centres[theirs.top]]
-    margin = reach + theirs.radii[theirs.top].max() + SLACK
-    for first in range(0, len(ours.top), _ROWS_AT_ONCE):
-        nodes = ours.top[first : first + _ROWS_AT_ONCE]
-        least = 1 - (ours.radii[nodes, None] + margin) ** 2 / 2
-        near = np.flatnonzero(ours.unit[ours.centres[nodes]] @ their_centres.T >= least)
-        a, b = np.divmod(near, len(theirs.top))
-        yield from descend(nodes[a], theirs.top[b])
+        return len(self._unit) + len(self._inner) - 1
+
+
+def close_pairs(ours: CoverTree, theirs: CoverTree, reach: float) -> Iterator[ClosePairs]:
+    """Every pair of a point of each tree within ``reach``, give or take the slack.
+
+    Sibling nodes meet all their remaining partners in one matrix product.
+    """
+    reach += SLACK
+
+    def descend(siblings: np.ndarray, partners: np.ndarray) -> Iterator[ClosePairs]:
+        their_centres, widest = theirs.centres[partners].T, theirs.radii[partners].max()
+        for first in range(0, len(siblings), _ROWS_AT_ONCE):
+            a = siblings[first : first + _ROWS_AT_ONCE]
+            cosines = ours.centres[a] @ their_centres
+            # The widest radius gives a first, cheap bound for a whole row.
+            near = np.flatnonzero(cosines >= 1 - (reach + ours.radii[a, None] + widest) ** 2 / 2)
+            rows, columns = np.divmod(near, len(partners))
+            a, b, cosines = a[rows], partners[columns], cosines.take(near)
+            our_radii, their_radii = ours.radii[a], theirs.radii[b]
+            stays = distance(cosines) <= reach + our_radii + their_radii
+            from_point = stays & (our_radii == 0)
+            if (found := from_point & (their_radii == 0)).any():
+                yield a[found], b[found], cosines[found]
+            if (deeper := from_point & ~found).any():
+                yield from descend(np.unique(a[deeper]), theirs.children(np.unique(b[deeper])))
+            a, b = a[stays & ~from_point], b[stays & ~from_point]
+            for node in np.unique(a)[:, None]:
+                yield from descend(ours.children(node), theirs.children(b[a == node]))
+
+    return descend(ours.top, theirs.top)

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from spendwatch.llm import ragged
 from spendwatch.llm.batches import struct_array
 from spendwatch.llm.cover_tree import SLACK, CoverTree, close_pairs, distance, greedy_cover
-from spendwatch.llm.links import CLIQUE, NO_PARTY, Pairs, link_nodes
-from spendwatch.operators.joins import join_dimension
+from spendwatch.llm.links import CLIQUE, NO_PARTY, Pairs, link_nodes, tile_blocks
+from spendwatch.operators.joins import lookup
 from spendwatch.sources.scratch import stage
 
 # Bounds the sample from which the pivots are chosen, and so the pivots, in vector components.
@@ -39,13 +39,13 @@ def link_embeddings(
     vector: str = "embedding",
     *,
     min_cosine: float = 0.95,
-    tile_rows: int = 4096,
+    block_values: int = 1 << 18,
 ) -> DataFrame:
     """For each row: its integer key, ``n_links``, ``component_id`` and ``kept``.
 
     Two vectors link if their cosine, in double precision, is at least ``min_cosine``. ``n_links``
     counts a row's direct partners, ``component_id`` is the smallest key that it can reach, and the
-    row with that key is ``kept``. ``tile_rows`` sizes tasks and never changes the result.
+    row with that key is ``kept``. ``block_values`` sizes tasks and never changes the result.
 
     A vector that is null or zero, or has a null or non-finite component, links with nothing, and
     vectors of different lengths never link. A repeated row is a copy like any other. Different
@@ -55,7 +55,8 @@ def link_embeddings(
     if not 0 < min_cosine < 1:
         raise ValueError("The least cosine must lie between 0 and 1.")
     values = F.col("vector")
-    usable = F.forall(values, lambda x: F.abs(x) < float("inf")) & F.exists(values, lambda x: x != 0)
+    is_finite = F.forall(values, lambda value: F.abs(value) < float("inf"))
+    usable = is_finite & F.exists(values, lambda value: value != 0)
     halves = (F.hex(F.xxhash64(F.lit(seed), values)) for seed in range(2))
     named = (
         rows.select(F.col(key).cast("bigint").alias("key"), F.col(vector).alias("vector"))
@@ -71,12 +72,12 @@ def link_embeddings(
             F.any_value(values).alias("vector"),
         )
     )
-    members = _members(nodes.drop("fingerprint"), min_cosine, tile_rows)
+    members = _members(nodes.drop("fingerprint"), min_cosine, block_values)
     linked = link_nodes(members, partial(_compare, min_cosine=min_cosine))
 
     by_vector = stage(nodes.drop("vector").join(linked, "node", "left"))
     zero, component = F.lit(0), F.coalesce("component", "node", "key")
-    return join_dimension(named.drop("vector"), by_vector, ["fingerprint"]).select(
+    return lookup(named.drop("vector"), by_vector, ["fingerprint"]).select(
         F.col("key").alias(key),
         (F.coalesce(F.col("copies") - 1, zero) + F.coalesce("links", zero)).alias("n_links"),
         component.alias("component_id"),
@@ -84,9 +85,9 @@ def link_embeddings(
     )
 
 
-def _members(nodes: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
+def _members(nodes: DataFrame, min_cosine: float, block_values: int) -> DataFrame:
     """A row for each node at home and in each cell that it visits."""
-    pivots = _pivots(nodes, distance(min_cosine), tile_rows)
+    pivots = _pivots(nodes, distance(min_cosine), block_values)
     at_once = max(1, _COSINES_AT_ONCE // max(pivots.shape))
 
     @F.arrow_udf("home bigint, is_central boolean, visits array<bigint>")
@@ -100,16 +101,18 @@ def _members(nodes: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
     return (
         routed.withColumn("cell", F.explode(F.array_append("visits", F.col("home"))))
         .withColumn("party", F.when(F.col("cell") == F.col("home"), at_home).otherwise(_VISITORS))
-        .withColumn("cost", F.lit(1 / tile_rows))
+        .withColumn("cost", F.size("vector") / block_values)
         .drop("home", "is_central", "visits")
     )
 
 
-def _pivots(nodes: DataFrame, reach: float, tile_rows: int) -> np.ndarray:
+def _pivots(nodes: DataFrame, reach: float, block_values: int) -> np.ndarray:
     """The means of the fullest balls in a cover of a bounded sample. They only place work."""
     by_length = nodes.groupBy(F.size("vector").alias("length")).count()
     length, count = by_length.orderBy(F.desc("count"), "length").first() or (1, 0)
-    wanted = 3 * count // (2 * tile_rows) + 1
+    # Cells differ in size. At two thirds of a tile on average, most fit into one.
+    blocks = count * length / block_values
+    wanted = int(1.5 * blocks / tile_blocks(nodes.sparkSession, blocks)) + 1
     size = min(max(_SAMPLED_PER_PIVOT * wanted, _MIN_SAMPLED), MAX_SAMPLED_VALUES // length)
     draw = F.pmod(F.xxhash64("node"), F.lit(count + 1))
     sampled = nodes.where((F.size("vector") == length) & (draw < size))
@@ -153,9 +156,13 @@ def _compare(
     # Wider balls would prune nothing on the unit sphere.
     ours = CoverTree(unit[left], 2 * reach)
     theirs = ours if right is None else CoverTree(unit[right], 2 * reach)
-    for a, b in close_pairs(ours, theirs, reach):
-        a, b = (left[a[a < b]], left[b[a < b]]) if right is None else (left[a], right[b])
-        links = np.vecdot(vectors[a], vectors[b]) / (norms[a] * norms[b]) >= min_cosine
+    for a, b, cosines in close_pairs(ours, theirs, reach):
+        a, b = left[a], (left if right is None else right)[b]
+        # Normalising has rounded, so a cosine at the threshold is taken again from the vectors.
+        edge = np.flatnonzero(cosines < min_cosine + SLACK)
+        products = np.vecdot(vectors[a[edge]], vectors[b[edge]])
+        cosines[edge] = products / (norms[a[edge]] * norms[b[edge]])
+        links = (cosines >= min_cosine) & ((a < b) | (right is not None))
         yield a[links], b[links]
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendwatch.llm.batches import text_or_empty
+from spendwatch.llm.expressions import text_or_empty
 from spendwatch.llm.links import CLIQUE, NO_PARTY, Pairs, link_nodes
 from spendwatch.llm.shingles import shared_shingles
 from spendwatch.llm.signature_tree import bitmaps_of, similar_pairs
@@ -25,7 +25,7 @@ from spendwatch.operators.skew import Sample
 from spendwatch.sources.scratch import stage
 from spendwatch.sources.tables import is_stored
 
-# A node takes one place in a tile for so many tokens, and one at least.
+# A node takes one place in a block for so many tokens, and one at least.
 _TOKENS_PER_PLACE = 512
 
 
@@ -36,7 +36,7 @@ def jaccard_join(
     *,
     shingle_words: int = 5,
     percent: int = 75,
-    tile_places: int = 512,
+    block_places: int = 512,
     range_bytes: int = 16 << 20,
 ) -> DataFrame:
     """For each row: its integer key, ``n_shingles``, ``component_id`` and ``n_links``.
@@ -70,14 +70,14 @@ def jaccard_join(
 
     places = F.greatest(F.size("tokens") / _TOKENS_PER_PLACE, F.lit(1))
     candidates = nodes.where(F.col("tokens").isNotNull()).select(
-        "node", "copies", "size", "tokens", F.least(places / tile_places, F.lit(1)).alias("cost")
+        "node", "copies", "size", "tokens", F.least(places / block_places, F.lit(1)).alias("cost")
     )
     members = _members(stage(_with_cells(candidates, percent)), percent)
     linked = link_nodes(members, partial(_compare, percent=percent))
 
     by_text = stage(nodes.drop("tokens").join(linked, "node", "left"))
     zero = F.lit(0)
-    return join_dimension(rows, by_text, ["fingerprint"]).select(
+    return lookup(rows, by_text, ["fingerprint"]).select(
         F.col("key").alias(key),
         F.coalesce("size", zero).alias("n_shingles"),
         F.coalesce("component", "node", "key").alias("component_id"),
@@ -110,17 +110,16 @@ def _with_cells(candidates: DataFrame, percent: int) -> DataFrame:
 
     Any choice of a cell per token would be exact. This one keeps a node's cells few: a token's
     leader is the smallest node that has it, a leader's chief is the smallest leader of any of its
-    nodes, and chiefs are dealt to cells of about half a tile.
+    nodes, and chiefs are dealt to cells of about half a block.
     """
-    n_nodes, cost = candidates.agg(F.count("*"), F.sum("cost")).first()
+    n_rarest = F.size("tokens") - F.ceil(F.col("size") * percent / 100) + 1
+    n_postings, cost = candidates.agg(F.sum(n_rarest), F.sum("cost")).first()
     n_cells = int(2 * (cost or 0)) + 1
 
     def rarest(nodes: DataFrame) -> DataFrame:
-        least_overlap = F.ceil(F.col("size") * percent / 100)
-        tokens = F.slice("tokens", 1, (F.size("tokens") - least_overlap + 1).cast("int"))
-        return nodes.select("node", F.explode(tokens).alias("token"))
+        return nodes.select("node", F.explode(F.slice("tokens", 1, n_rarest)).alias("token"))
 
-    postings, sample = rarest(candidates), Sample.of(candidates, n_nodes).transform(rarest)
+    postings, sample = rarest(candidates), Sample.of(candidates, n_postings or 0).transform(rarest)
     leaders = (
         postings.groupBy("token")
         .agg(F.min("node").alias("leader"), F.count("*").alias("holders"))
@@ -133,7 +132,7 @@ def _with_cells(candidates: DataFrame, percent: int) -> DataFrame:
         .select("node", F.explode("leaders").alias("leader"), F.array_min("leaders").alias("first"))
     )
     cell = F.pmod(F.xxhash64(F.min("first")), F.lit(n_cells))
-    cells = join_dimension(led, led.groupBy("leader").agg(cell.alias("cell")), ["leader"])
+    cells = lookup(led, led.groupBy("leader").agg(cell.alias("cell")), ["leader"])
     return candidates.join(cells.groupBy("node").agg(F.collect_set("cell").alias("cells")), "node")
 
 
@@ -161,8 +160,8 @@ def _with_cliques(nodes: DataFrame, percent: int) -> DataFrame:
     ``b`` of its ``c`` tokens overlap by ``a + b - c`` or more. That is enough if each of them
     would link with a node like itself by the same bound.
     """
-    homes = nodes.groupBy("home").agg(F.count("*").alias("crowd"), F.sum("cost").alias("tiles"))
-    crowded = stage(homes.where(F.col("tiles") > 2).drop("tiles"))
+    homes = nodes.groupBy("home").agg(F.count("*").alias("crowd"), F.sum("cost").alias("blocks"))
+    crowded = stage(homes.where(F.col("blocks") > 2).drop("blocks"))
     if crowded.isEmpty():
         return nodes.withColumn("in_clique", F.lit(False))
     crowds = join_dimension(nodes, crowded, ["home"]).where(F.col("crowd").isNotNull())
@@ -176,7 +175,7 @@ def _with_cliques(nodes: DataFrame, percent: int) -> DataFrame:
     )
     overlap = 2 * F.size(F.array_intersect("tokens", "core")).cast("bigint") - F.size("core")
     typical = (
-        lookup(nodes, cores, ["home"], "inner")
+        lookup(crowds, cores, ["home"], "inner", sample=Sample.of(nodes))
         .where((100 + percent) * overlap >= 2 * percent * F.col("size"))
         .select("node", F.lit(True).alias("in_clique"))
     )

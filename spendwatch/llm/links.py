@@ -1,8 +1,9 @@
 """From cells of possible partners to link counts and components, without listing any pair.
 
 A similarity join sends each of its items, a *node*, to one or more *cells*, such that any two nodes
-that link meet in one. Here a cell of any size is cut into *tiles* of bounded cost, and each task
-compares two tiles. It returns a count and a representative per node, never the pairs.
+that link meet in one. Here a cell of any size is cut into *tiles* of bounded cost. Each task
+compares two tiles, a *block* of each at a time, and returns a count and a representative per node,
+never the pairs.
 
 Members of a cell that share a *party* are not compared with each other: either another cell does
 that, or the party is ``CLIQUE`` and they are known to link. A crowd of near copies is such a
@@ -10,13 +11,14 @@ clique, so its links are counted in time proportional to its size.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendwatch.llm import ragged
 from spendwatch.operators.components import connected_components
 from spendwatch.operators.joins import join_dimension
 from spendwatch.sources.scratch import stage
@@ -24,9 +26,11 @@ from spendwatch.sources.scratch import stage
 NO_PARTY, CLIQUE = -1, -2
 
 Pairs = tuple[np.ndarray, np.ndarray]
-# Given members and the rows of two tiles, or of one and None, yields each linked pair of rows once.
+# Given the members of two blocks, or of one and None, yields each linked pair of rows once.
 Compare = Callable[[pa.Table, np.ndarray, np.ndarray | None], Iterator[Pairs]]
 
+MAX_TILE_BLOCKS = 16
+
 # A party of this share of a tile gets tiles of its own, which then need not meet.
 _OWN_TILES_FROM = 0.5
 
@@ -35,16 +39,17 @@ def link_nodes(members: DataFrame, compare: Compare) -> DataFrame:
     """Each linked ``node``, its ``links`` and its ``component``, the smallest node it can reach.
 
     ``members`` has ``cell``, ``party``, ``node``, the ``copies`` that the node stands for, its
-    ``cost`` as a share of a tile, and what ``compare`` needs. ``links`` sums the partners' copies.
+    ``cost`` as a share of a block, and what ``compare`` needs. ``links`` sums the partners' copies.
     """
     laid_out = join_dimension(members, stage(_layout(members)), ["cell", "party"])
     tile = F.col("first_tile") + F.pmod(F.xxhash64("node"), F.col("own_tiles"))
-    is_own = (F.col("other") - F.col("first_tile")).between(0, F.col("own_tiles") - 1)
+    spared, nth = F.when(F.col("apart"), F.col("own_tiles")).otherwise(0), F.col("nth")
     compared = (
-        laid_out.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .where(~(F.col("apart") & is_own))
+        laid_out.where(F.col("tiles") > spared)
+        .withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("tiles") - spared - 1)))
+        .withColumn("other", F.when(nth < F.col("first_tile"), nth).otherwise(nth + spared))
         .select(
-            *members.drop("cost").columns,
+            *members.columns,
             F.least(tile, "other").alias("low"),
             F.greatest(tile, "other").alias("high"),
             (tile <= F.col("other")).alias("in_low"),
@@ -63,14 +68,27 @@ def link_nodes(members: DataFrame, compare: Compare) -> DataFrame:
     )
 
 
+def tile_blocks(spark: SparkSession, blocks: float) -> int:
+    """The blocks to a tile, for a cell of so many.
+
+    Larger tiles mean fewer copies of each member, so they grow while every core still gets work.
+    """
+    tiles = 2 * spark.sparkContext.defaultParallelism**0.5
+    return min(int(blocks / tiles) + 1, MAX_TILE_BLOCKS)
+
+
 def _layout(members: DataFrame) -> DataFrame:
     """The tiles of each party: the cell's first, mixed ones, or tiles ``apart`` after those."""
-    parties = members.groupBy("cell", "party").agg(
-        F.sum(F.col("cost").cast("decimal(18,9)")).alias("party_cost"),
-        F.sum("copies").alias("party_copies"),
-        F.min("node").alias("party_root"),
+    parties = stage(
+        members.groupBy("cell", "party").agg(
+            F.sum("cost").alias("blocks"),
+            F.sum("copies").alias("party_copies"),
+            F.min("node").alias("party_root"),
+        )
     )
-    cost, cell = F.col("party_cost"), Window.partitionBy("cell")
+    (largest,) = parties.agg(F.max("blocks")).first()
+    cost = F.col("blocks") / tile_blocks(members.sparkSession, largest or 0)
+    cell = Window.partitionBy("cell")
     apart = (F.col("party") != NO_PARTY) & (cost >= _OWN_TILES_FROM)
     own = F.when(apart, F.ceil(cost).cast("bigint")).otherwise(0)
     mixed = F.ceil(F.sum(F.when(apart, 0).otherwise(cost)).over(cell)).cast("bigint")
@@ -87,24 +105,36 @@ def _layout(members: DataFrame) -> DataFrame:
 
 def _tally(tiles: pa.Table, compare: Compare) -> pa.Table:
     tiles = tiles.sort_by("node").combine_chunks()
-    nodes, copies, party, in_low = (
-        tiles[name].to_numpy() for name in ("node", "copies", "party", "in_low")
-    )
+    nodes, copies, party = (tiles[name].to_numpy() for name in ("node", "copies", "party"))
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    with_low = partial(compare, tiles, np.flatnonzero(in_low))
-    if tiles["low"][0] == tiles["high"][0]:
-        found = with_low(None)
-    else:
-        found = with_low(np.flatnonzero(~in_low)) if 0 < in_low.sum() < len(nodes) else ()
-    for a, b in found:
-        counts_here = (party[a] != party[b]) | (party[a] == NO_PARTY)
-        a, b = a[counts_here], b[counts_here]
-        np.add.at(links, a, copies[b])
-        np.add.at(links, b, copies[a])
-        _unite(roots, a, b)
+    for left, right in _block_pairs(tiles):
+        rows = left if right is None else np.concatenate([left, right])
+        ours, theirs = np.split(np.arange(len(rows)), [len(left)])
+        for a, b in compare(tiles.take(rows), ours, None if right is None else theirs):
+            a, b = rows[a], rows[b]
+            counts_here = (party[a] != party[b]) | (party[a] == NO_PARTY)
+            a, b = a[counts_here], b[counts_here]
+            np.add.at(links, a, copies[b])
+            np.add.at(links, b, copies[a])
+            _unite(roots, a, b)
     return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
 
+def _block_pairs(tiles: pa.Table) -> list[tuple[np.ndarray, np.ndarray | None]]:
+    """The rows of each two blocks that must meet, with None for a block that meets itself."""
+    cost, in_low = tiles["cost"].to_numpy(), tiles["in_low"].to_numpy()
+
+    def blocks(rows: np.ndarray) -> list[np.ndarray]:
+        total = cost[rows].sum()
+        numbers = (np.cumsum(cost[rows]) - cost[rows]) * max(round(total), 1) // total
+        return np.split(rows, np.flatnonzero(ragged.changes(numbers)))[1:]
+
+    low = blocks(np.flatnonzero(in_low))
+    if tiles["low"][0] == tiles["high"][0]:
+        return [*((block, None) for block in low), *combinations(low, 2)]
+    return list(product(low, blocks(np.flatnonzero(~in_low))))
+
+
 def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Give each ``a`` and its ``b`` one root, the lowest row of their group."""
     while (differ := roots[a] != roots[b]).any():

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendwatch.llm import queries, queries_sql
 from spendwatch.llm.cover_tree import greedy_cover
-from spendwatch.llm.embeddings import link_embeddings
+from spendwatch.llm.embeddings import _routes, link_embeddings
 from tests.llm.support import components
 from tests.support import assert_matches_sql, rows_of
 
@@ -39,7 +39,7 @@ def brute_force(vectors):
 
 def test_many_cells_and_tiles_give_the_links_of_all_pairs(spark, as_if_huge):
     vectors = tangled_vectors()
-    found = link_embeddings(spark.createDataFrame(table_of(vectors.tolist())), tile_rows=60)
+    found = link_embeddings(spark.createDataFrame(table_of(vectors.tolist())), block_values=400)
     assert rows_of(found) == brute_force(vectors)
 
 
@@ -77,3 +77,12 @@ def test_the_query_matches_its_sql(spark, small_dir, tmp_path, tangled):
     folder = str(tmp_path) if tangled else small_dir
     found = queries.near_duplicate_embeddings(spark, folder)
     assert_matches_sql(found, queries_sql.NEAR_DUPLICATE_EMBEDDINGS, folder)
+
+
+def test_two_vectors_that_link_meet_in_the_lower_of_their_homes():
+    vectors = tangled_vectors()
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    routes = _routes(pa.array(vectors.tolist()), unit[:100], 0.95).to_pylist()
+    for a, b in np.argwhere(unit @ unit.T >= 0.95):
+        assert routes[a]["home"] >= routes[b]["home"] or routes[a]["home"] in routes[b]["visits"]
+    assert np.mean([len(route["visits"]) for route in routes]) < 15

@@ -38,7 +38,7 @@ def edited(random, text, edits):
 
 
 def tangled_texts():
-    """A crowd on both sides of the threshold, a chain, copies, and texts made of common passages."""
+    """A crowd on both sides of the threshold, a chain, copies, and texts of common passages."""
     random = Random(0)
     original, long = prose(random, 120), prose(random, 30_000)
     texts = [edited(random, original, random.randrange(5)) for _ in range(150)]
@@ -53,7 +53,7 @@ def tangled_texts():
     return texts
 
 
-@pytest.mark.parametrize("sizes", [{}, {"tile_places": 16, "range_bytes": 1500}], ids=str)
+@pytest.mark.parametrize("sizes", [{}, {"block_places": 16, "range_bytes": 1500}], ids=str)
 def test_links_and_components_equal_those_of_all_pairs(spark, sizes, request):
     if sizes:
         request.getfixturevalue("as_if_huge")
@@ -78,7 +78,7 @@ def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, mon
     random = Random(1)
     original = prose(random, 200)
     texts = [f"{edited(random, original, 1)} {number}" for number in range(400)]
-    found = jaccard_join(docs_of(spark, texts), tile_places=32)
+    found = jaccard_join(docs_of(spark, texts), block_places=32)
     assert set(rows_of(found, "component_id", "n_links")) == {(0, 399)}
     assert parties[CLIQUE] == 400
 
