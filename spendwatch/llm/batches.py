@@ -28,9 +28,10 @@ def limit_transfers(spark: SparkSession) -> None:
 
 
 def by_bytes(column: pa.Array, batch_bytes: int) -> Iterator[pa.Array]:
-    """Slices of the column that exceed ``batch_bytes`` by their last value at most."""
+    """Slices of the column with equal bytes, about ``batch_bytes``, as far as its values allow."""
     _, bounds = ragged.flat_bytes(column)
-    firsts = np.flatnonzero(ragged.changes(bounds[:-1] // batch_bytes))
+    n_slices = max(1, round(bounds[-1] / batch_bytes))
+    firsts = np.flatnonzero(ragged.changes(bounds[:-1] * n_slices // (bounds[-1] + 1)))
     for first, end in pairwise([*firsts.tolist(), len(column)]):
         yield column[first:end]
 
@@ -44,6 +45,9 @@ def batch_udf(
     """A function of a string or binary column without nulls. Each task calls ``start`` once."""
 
     def over_batches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # On one heap, numpy and Arrow can each reuse what the other has freed.
+        pa.default_memory_pool().release_unused()
+        pa.set_memory_pool(pa.system_memory_pool())
         function = start()
         for column in columns:
             yield from map(function, by_bytes(column, batch_bytes))

@@ -11,8 +11,8 @@ from spendwatch.llm import ragged
 from spendwatch.llm.batches import BATCH_BYTES, BatchFunction, by_bytes
 
 # Each lookup hashes the remembered fragments anew, so texts come in large batches.
-LOOKUP_BYTES = 8 << 20
-REMEMBERED_BYTES = 8 << 20
+LOOKUP_BYTES = 4 << 20
+REMEMBERED_BYTES = 4 << 20
 
 # The first UTF-8 bytes of the blocks that hold all white space beyond ASCII, and those of the
 # common Han characters, U+5000 to U+8FFF.
