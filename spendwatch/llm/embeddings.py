@@ -22,7 +22,7 @@ from spendwatch.llm import ragged
 from spendwatch.llm.batches import struct_array
 from spendwatch.llm.cover_tree import SLACK, CoverTree, close_pairs, distance, greedy_cover
 from spendwatch.llm.links import CLIQUE, NO_PARTY, Pairs, link_nodes, tile_blocks
-from spendwatch.operators.joins import lookup
+from spendwatch.operators.joins import join_dimension
 from spendwatch.sources.scratch import stage
 
 # Bounds the sample from which the pivots are chosen, and so the pivots, in vector components.
@@ -63,28 +63,47 @@ def link_embeddings(
         .where(F.col("key").isNotNull())
         .withColumn("fingerprint", F.when(usable, F.concat_ws(":", *halves)))
     )
-    nodes = stage(
-        named.where(usable)
-        .groupBy("fingerprint")
-        .agg(
-            F.min("key").alias("node"),
-            F.count("*").alias("copies"),
-            F.any_value(values).alias("vector"),
-        )
-    )
-    members = _members(nodes.drop("fingerprint"), min_cosine, block_values)
-    linked = link_nodes(members, partial(_compare, min_cosine=min_cosine))
+    grouped = stage(_with_nodes(named))
+    members = _members(_nodes(grouped), min_cosine, block_values)
+    linked = stage(link_nodes(members, partial(_compare, min_cosine=min_cosine)))
 
-    by_vector = stage(nodes.drop("vector").join(linked, "node", "left"))
-    zero, component = F.lit(0), F.coalesce("component", "node", "key")
-    return lookup(named.drop("vector"), by_vector, ["fingerprint"]).select(
+    component = F.coalesce("component", "node", "key")
+    return join_dimension(grouped.drop("vector"), linked, ["node"]).select(
         F.col("key").alias(key),
-        (F.coalesce(F.col("copies") - 1, zero) + F.coalesce("links", zero)).alias("n_links"),
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         component.alias("component_id"),
         (component == F.col("key")).alias("kept"),
     )
 
 
+def _with_nodes(named: DataFrame) -> DataFrame:
+    """Each row with its vector's ``copies`` and, if that can link, their smallest key, ``node``.
+
+    Only rows with that key keep their vector.
+    """
+    can_link = F.col("fingerprint").isNotNull()
+    repeated = stage(
+        named.where(can_link)
+        .groupBy("fingerprint")
+        .agg(F.min("key").alias("node"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    node = F.when(can_link, F.coalesce("node", "key"))
+    return join_dimension(named, repeated, ["fingerprint"]).select(
+        "key",
+        node.alias("node"),
+        F.coalesce("copies", F.lit(1)).alias("copies"),
+        F.when(node == F.col("key"), F.col("vector")).alias("vector"),
+    )
+
+
+def _nodes(grouped: DataFrame) -> DataFrame:
+    """One row for each distinct vector. Only the vectors that have copies are shuffled for that."""
+    firsts = grouped.where(F.col("vector").isNotNull()).drop("key")
+    is_single = F.col("copies") == 1
+    return firsts.where(is_single).union(stage(firsts.where(~is_single).distinct()))
+
+
 def _members(nodes: DataFrame, min_cosine: float, block_values: int) -> DataFrame:
     """A row for each node at home and in each cell that it visits."""
     pivots = _pivots(nodes, distance(min_cosine), block_values)
