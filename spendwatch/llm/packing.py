@@ -11,6 +11,7 @@ from spendwatch.llm import ragged
 from spendwatch.llm.bpe import ID_BYTES, ID_TYPE
 from spendwatch.llm.expressions import let
 from spendwatch.llm.linear_grouping import pack_lengths
+from spendwatch.operators.skew import SAMPLED_WHEN_HOT, Sample
 from spendwatch.sources.scratch import stage
 
 SEQUENCE_TOKENS = 4096
@@ -55,9 +56,10 @@ def pack_pieces(
     by ``linear_grouping``. Every lot has the lengths of the whole corpus in proportion, so dividing
     it costs about a sequence a lot. The tasks see lengths only, never tokens.
 
-    Ties go by that hash. Null keys and repeated rows are packed like any others. Other
-    columns stay; namesakes of the new ones are replaced. Raises ``ValueError`` if a ``length`` is
-    null or not between 1 and the capacity, which ``cut_pieces`` never gives.
+    Ties go by that hash. Null keys and repeated rows are packed like any others, and a key with
+    very many rows is spread over all lots. Other columns stay; namesakes of the new ones are
+    replaced. Raises ``ValueError`` if a ``length`` is null or not between 1 and the capacity,
+    which ``cut_pieces`` never gives.
     """
     # Once written down, the row numbers are the same for every reader and retry.
     numbered = stage(
@@ -74,10 +76,9 @@ def pack_pieces(
     if fitting < total:
         raise ValueError(f"{total - fitting} pieces don't have 1 to {capacity} tokens.")
 
-    lots = max(1, -(-total // pieces_per_lot))
     choose_bins = partial(pack_lengths, capacity=capacity, groups=groups, large_share=large_share)
     places = (
-        lengths.withColumn("lot", F.pmod("hash", F.lit(lots)))
+        lengths.withColumn("lot", _lot(lengths, total, pieces_per_lot))
         .groupBy("lot")
         .applyInArrow(
             lambda lot: _place(lot, choose_bins), "number bigint, sequence_id bigint, offset bigint"
@@ -95,6 +96,20 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _lot(lengths: DataFrame, total: int, pieces_per_lot: int) -> Column:
+    """A piece's lot: by its ``hash``, or by its ``number`` if that hash would swamp a lot."""
+    lots = -(-total // pieces_per_lot)
+    if lots <= 1:
+        return F.lit(0).cast("bigint")
+    # A hash is hot from about half a lot on.
+    fraction = min(1.0, 2 * SAMPLED_WHEN_HOT / pieces_per_lot)
+    is_hot = Sample(lengths.sample(fraction, seed=0)).hot_keys(["hash"])
+    dealt_by = F.col("hash")
+    if is_hot is not None:
+        dealt_by = F.when(is_hot, F.xxhash64("number")).otherwise(dealt_by)
+    return F.pmod(dealt_by, F.lit(lots))
+
+
 def _place(lot: pa.Table, choose_bins) -> pa.Table:
     lot = lot.sort_by([(name, "ascending") for name in ("hash", "length", "number")])
     lengths = lot["length"].to_numpy().astype(np.int64)

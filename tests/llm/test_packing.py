@@ -1,5 +1,6 @@
 """Packing: every token has one place, sequences have no gaps, and there are few of them."""
 
+from collections import Counter
 from itertools import accumulate
 from random import Random
 from zlib import crc32
@@ -74,6 +75,16 @@ def test_repeated_rows_and_null_keys_each_get_a_place(spark):
     assert (len(table), count_gapless_sequences(table, 4096)) == (4, 1)
 
 
+def test_a_key_with_a_third_of_the_pieces_swamps_no_lot(spark):
+    pieces = spark.range(6000).selectExpr(
+        "if(id % 3 = 0, 7, id) AS doc_id", "0 AS piece", "1 + id % 50 AS length"
+    )
+    table = pack_pieces(pieces, 64, pieces_per_lot=500).toArrow()
+    by_lot = Counter(sequence >> 32 for sequence in table["sequence_id"].to_pylist())
+    assert by_lot.total() == 6000 and max(by_lot.values()) < 650
+    assert count_gapless_sequences(table, 64) <= 1.05 * sum(table["length"].to_pylist()) / 64
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="1 to 4096 tokens"):
         pack_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS piece, 4097 AS length"))
