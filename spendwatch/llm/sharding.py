@@ -18,6 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendwatch.sources.scratch import stage
+
 # A lane takes four times a point's even share of the rows, and at least so many.
 MIN_LANE_ROWS = 4096
 
@@ -49,7 +51,8 @@ def assign_shards(
     above the number of shards and of tasks. Only the key counts: equal texts are not kept together.
 
     Null is a key like any other. Rows with equal keys are ordered by a hash of their content, and
-    each gets a slot of its own. Other columns stay; namesakes of the new ones are replaced.
+    each gets a slot of its own. If one whole row has thousands of copies, hot points are dealt
+    out by position in the input instead. Other columns stay; namesakes of new ones are replaced.
     """
     if min(shards, virtual_nodes, ring_points) < 1:
         raise ValueError("There must be at least one shard, virtual node and ring point.")
@@ -87,8 +90,18 @@ def _in_lanes(boxed: DataFrame, content: Column, points: int) -> tuple[DataFrame
         return boxed.withColumn("lane", F.lit(0)), {(point, 0): n for point, n in sizes.items()}
     width = _literal(widths, "array<bigint>")[F.col("point")]
     in_lanes = boxed.withColumn("lane", F.pmod(content, width))
+    counts = _lane_counts(in_lanes)
+    if max(counts.values()) <= 2 * lane_rows:
+        return in_lanes, counts
+    # Copies of one row differ only by their numbers, which hold for every retry once written down.
+    number = F.monotonically_increasing_id()
+    in_lanes = stage(boxed.withColumn("lane", F.pmod(F.xxhash64(number), width)))
+    return in_lanes, _lane_counts(in_lanes)
+
+
+def _lane_counts(in_lanes: DataFrame) -> _LaneCounts:
     counted = in_lanes.groupBy("point", "lane").count().collect()
-    return in_lanes, {(point, lane): n for point, lane, n in counted}
+    return {(point, lane): n for point, lane, n in counted}
 
 
 def _literal(values: list, kind: str) -> Column:

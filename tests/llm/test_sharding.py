@@ -46,11 +46,12 @@ def test_odd_rows_get_the_same_places_however_they_are_partitioned(spark):
     assert rows_of(first, "text", "point", "row") == rows_of(docs, "text", "point", "row")
 
 
-def test_a_hot_key_is_spread_over_the_tasks(spark, monkeypatch):
+@pytest.mark.parametrize("columns", [["id", "source"], ["source"]], ids=["distinct", "copies"])
+def test_a_hot_key_is_spread_over_the_tasks(spark, monkeypatch, columns):
     monkeypatch.setattr(sharding, "MIN_LANE_ROWS", 20)
     rows = spark.range(3000).withColumn("source", F.when(F.col("id") % 10 == 0, F.col("id")))
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        placed = assign_shards(rows, 7, "source")
+        placed = assign_shards(rows.select(columns), 7, "source")
         table = placed.withColumn("task", F.spark_partition_id()).toArrow()
     assert_balanced(table, 7)
     assert len(table) == 3000 and max(rows_of(table, "task").values()) < 1400
