@@ -20,6 +20,7 @@ from spendwatch.llm.expressions import let, text_or_empty
 from spendwatch.operators import scans
 from spendwatch.operators.ordered import OrderedGroups
 from spendwatch.operators.skew import Sample
+from spendwatch.sources.scratch import stage
 
 OPEN, MORE, CLOSE = "<turn>", "<more/>", "</turn>\n"
 
@@ -39,17 +40,13 @@ def format_chats(
     numbers, so that no row and no task has to hold all of it.
 
     A null text or role is empty, and null is a ``conv_id`` like any other. Null turn numbers come
-    last, ties go by role and then by text, and a repeated row is a further turn.
+    last. Ties go by role, by the first 64 characters of the text and then by its hash. A repeated
+    row is a further turn.
     """
     rows = turns.select(
         "conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty("text").alias("text")
     )
-    # A text's start and hash stand for it in the order, which keeps the cuts of a hot group short.
-    order = ["turn", "role", F.substring("text", 1, 64), F.xxhash64("text")]
-    size = F.octet_length("role") + F.octet_length("text") + len(OPEN + CLOSE)
-    placed = OrderedGroups(Sample.of(rows), ["conv_id"], order).annotate(
-        rows, {"place": scans.sum_before(size)}
-    )
+    placed = _with_places(rows)
     turn = F.struct(
         "place",
         _escape(F.col("role"), _ROLE_ESCAPES).alias("role"),
@@ -95,6 +92,20 @@ def read_trained_text(formatted: Column, loss_spans: Column) -> Column:
     return _unescape(F.array_join(masked, ""))
 
 
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Add each turn's ``place``, about the bytes that its conversation takes before it."""
+    # A text's start and hash stand for it in the order, which keeps the cuts of a hot group short.
+    order = ["turn", "role", F.substring("text", 1, 64), F.xxhash64("text")]
+    sample = Sample.of(rows)
+    conversations = OrderedGroups(sample, ["conv_id"], order)
+    if conversations.is_split and sample.hot_keys(rows.columns) is not None:
+        # No cut can fall between copies of one row, unless they are numbered and written down.
+        rows = stage(rows.withColumn("number", F.monotonically_increasing_id()))
+        conversations = OrderedGroups(Sample.of(rows), ["conv_id"], [*order, "number"])
+    size = F.octet_length("role") + F.octet_length("text") + len(OPEN + CLOSE)
+    return conversations.annotate(rows, {"place": scans.sum_before(size)})
+
+
 def _blocks(turns: Column) -> Column:
     """Merge each run of one role into a ``role`` and its ``texts``."""
 

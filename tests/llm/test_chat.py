@@ -6,8 +6,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from spendwatch.llm.chat import format_chats
+from spendwatch.llm.chat import _with_places, format_chats
 from spendwatch.llm.queries import chat_digests
+from spendwatch.session import overridden
 from tests.support import nulls_last, rows_of
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -60,6 +61,16 @@ def test_a_huge_conversation_is_divided_into_bounded_parts(spark):
     assert sum(part.count("again") for part in parts) == 500
 
 
+def test_copies_of_one_turn_are_spread_over_the_tasks(spark, as_if_huge):
+    turns = [(1, 0, "user", "first"), *[(1, 1, "assistant", "again")] * 900, (1, 2, "user", "last")]
+    rows = spark.createDataFrame(turns, SCHEMA)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = _with_places(rows).withColumn("task", F.spark_partition_id()).toArrow()
+    assert max(rows_of(placed, "task").values()) < 600
+    found = chat_digests(rows, part_bytes=2000).drop("formatted_chars")
+    assert set(rows_of(found)) == set(expected_digests(turns))
+
+
 def test_formatting_takes_one_shuffle_and_no_python(spark, small_dir, capsys):
     format_chats(spark.read.parquet(f"{small_dir}/conversations.parquet")).explain()
     plan = capsys.readouterr().out
