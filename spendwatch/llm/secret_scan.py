@@ -123,16 +123,17 @@ class Scanner:
         starting = self._starts.accepts[states[places]]
         text, found = data.tobytes(), []
         for number in range(len(self._rules)):
-            found += self._leftmost(number, text, places[starting >> number & 1 == 1].tolist())
+            found += self._leftmost(number, text, places[starting >> number & 1 == 1])
         return np.array(sorted(found), np.int64).reshape(-1, 5)
 
-    def _leftmost(self, number: int, text: bytes, starts: list[int]) -> Iterator[tuple[int, ...]]:
-        rule, end = self._rules[number], 0
+    def _leftmost(self, number: int, text: bytes, starts: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """Nearly every byte of a long match may start one too, so those are passed in one step."""
+        rule, at = self._rules[number], 0
         groups = re.compile(rule.pattern.encode())
-        for start in starts:
-            if start < end:
-                continue
+        while at < len(starts):
+            start = int(starts[at])
             end = self._extents[number].longest_match(text, start)
+            at = max(at + 1, starts.searchsorted(end))
             secret = start, end
             if "secret" in groups.groupindex:
                 secret = groups.fullmatch(text, start, end).span("secret")
