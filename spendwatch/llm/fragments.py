@@ -9,10 +9,13 @@ import pyarrow as pa
 
 from spendwatch.llm import ragged
 from spendwatch.llm.batches import BATCH_BYTES, BatchFunction, by_bytes
+from spendwatch.llm.vocabulary import CUT_MARKS
 
 # Each lookup hashes the remembered fragments anew, so texts come in large batches.
 LOOKUP_BYTES = 4 << 20
 REMEMBERED_BYTES = 4 << 20
+# No word of a natural language is this long.
+LONG_RUN_BYTES = 1024
 
 # The first UTF-8 bytes of the blocks that hold all white space beyond ASCII, and those of the
 # common Han characters, U+5000 to U+8FFF.
@@ -20,13 +23,17 @@ _LATIN_SPACE_LEAD = 0xC2
 _WIDE_SPACE_LEADS = (0xE1, 0xE3)
 _HAN_LEADS = (0xE5, 0xE8)
 _IDEOGRAPHIC_STOP = "。".encode()
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+_IS_CUT_MARK = np.isin(np.arange(256), list(CUT_MARKS.encode()))
 
 
 def cut_safely(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The fragments of all texts as bytes, and the bounds that divide them among the texts.
 
     A fragment starts where ASCII white space follows anything but white space and, for scripts
-    written without spaces, where an ideographic full stop follows a Han character.
+    written without spaces, where an ideographic full stop follows a Han character. A long run
+    without either, such as minified code or base64, is also cut where one of ``CUT_MARKS`` follows
+    an ASCII letter or digit.
     """
     data, bounds = ragged.flat_bytes(texts)
 
@@ -49,6 +56,11 @@ def cut_safely(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
+    if len(long_runs := np.flatnonzero(np.diff(cuts) > LONG_RUN_BYTES)):
+        for first, end in zip(cuts[long_runs], cuts[long_runs + 1]):
+            run = data[first:end]
+            is_cut[first + 1 : end] = _IS_ALPHANUMERIC[run[:-1]] & _IS_CUT_MARK[run[1:]]
+        cuts = np.flatnonzero(is_cut)
     return ragged.binary_array(data, cuts), np.searchsorted(cuts, bounds)
 
 

@@ -3,6 +3,7 @@
 import json
 import os
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 from tokenizers import Tokenizer
@@ -13,6 +14,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # their leading space, and one that drops white space and marks the ends of words.
 SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Under both patterns, a word ends where one of these follows a letter or digit.
+CUT_MARKS = '"&(),+./:;='
 
 _LOWERCASE = {"type": "Lowercase"}
 _NFC = {"type": "NFC"}
@@ -80,4 +83,6 @@ def _steps(component: dict | None, members: str) -> list[dict]:
 def _is_plain(added: dict) -> bool:
     """Whether an added token is matched as it stands and holds no place at which texts are cut."""
     options = (added[name] for name in ("single_word", "lstrip", "rstrip", "normalized"))
-    return not any(options) and all("!" <= character <= "~" for character in added["content"])
+    content = added["content"]
+    cuts = (before.isalnum() and mark in CUT_MARKS for before, mark in pairwise(content))
+    return not any(options) and not any(cuts) and all("!" <= own <= "~" for own in content)

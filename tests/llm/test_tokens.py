@@ -1,6 +1,7 @@
 """BPE and token counts against the tokenizers library."""
 
 import json
+from base64 import b64encode
 from hashlib import sha256
 from random import Random
 
@@ -11,7 +12,7 @@ import pytest
 from spendwatch.llm import fragments, queries
 from spendwatch.llm.bpe import decode_tokens, encode_texts
 from spendwatch.llm.token_counts import count_tokens
-from spendwatch.llm.vocabulary import Vocabulary
+from spendwatch.llm.vocabulary import CUT_MARKS, Vocabulary
 from tests.llm.support import ODD_TEXTS, docs_of, in_order, prose
 
 
@@ -30,7 +31,9 @@ def texts():
     noise = ["".join(random.choices(among, k=30)) for among in [bits, bits, anything] * 700]
     runs = ["a", "aa", "b", "o" * 70, "ha" * 40], ["-", "=", "." * 33, "-" * 200], "abcdeethin"
     long = ["a" * 10_001, prose(random, 50_000), *("".join(random.choices(r, k=900)) for r in runs)]
-    return ODD_TEXTS + noise + long
+    unspaced = [bit for bit in bits if not bit.isspace()] + [*CUT_MARKS, *"aZ09'", "'ll"] * 30
+    minified = ["".join(random.choices(unspaced, k=2000)) for _ in range(40)]
+    return ODD_TEXTS + noise + long + minified
 
 
 def library_ids(vocabulary, texts):
@@ -75,6 +78,20 @@ def test_an_unknown_tokenizer_is_counted_uncut_and_refused_for_encoding(spark):
         encode_texts(docs, other)
 
 
+def test_long_texts_without_white_space_are_cut_too():
+    texts = [b64encode(Random(0).randbytes(100_000)), b'{"a":[1,2]},' * 10_000, b"short,text"]
+    pieces, bounds = fragments.cut_safely(pa.array(texts))
+    assert b"".join(pieces.to_pylist()) == b"".join(texts)
+    assert max(map(len, pieces.to_pylist())) <= fragments.LONG_RUN_BYTES
+    assert np.diff(bounds)[-1] == 1
+
+
+def test_a_tokenizer_whose_added_token_could_be_cut_has_no_word_rule(vocabulary):
+    settings = vocabulary.settings()
+    settings["added_tokens"][0]["content"] = "<|made.up|>"
+    assert vocabulary.word_rule() and Vocabulary(json.dumps(settings)).word_rule() is None
+
+
 def test_a_full_memory_forgets_but_stays_right(monkeypatch):
     monkeypatch.setattr(fragments, "REMEMBERED_BYTES", 40)
     memo, random = fragments.Memo(lambda unseen: unseen, pa.binary()), Random(0)
