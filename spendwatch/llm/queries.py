@@ -104,9 +104,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(read_documents(spark, data_dir))
 
 
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token ids, each ended and cut to fit a sequence."""
+    return cut_pieces(encode_texts(docs, Vocabulary.load(TRAINING_VOCABULARY)), END_OF_DOCUMENT)
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The sequence and offset of every piece of the documents, with a checksum of its token ids."""
-    pieces = cut_pieces(encode_texts(docs, Vocabulary.load(TRAINING_VOCABULARY)), END_OF_DOCUMENT)
+    pieces = training_pieces(docs)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
