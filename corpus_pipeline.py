@@ -3,17 +3,28 @@
 Each stage takes ``(spark, docs, sf_dir)``: a session, what the stage before it kept, and the data
 folder. All but the last return the columns that they were given. Junk goes first, so that it
 neither teaches the language model nor wins over a good copy of itself.
+
+``run`` is a trial in scratch space that returns the packing plan. As a command, this file keeps
+each stage in a store and ends with sharded sequences of token ids::
+
+    spark-submit corpus_pipeline.py DATA STORE --run-id 2026-07-13
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendwatch.llm.corpus import build_corpus
 from spendwatch.llm.jaccard import drop_near_duplicates
 from spendwatch.llm.language import identify_languages, train_language_model
 from spendwatch.llm.quality import score_quality, train_quality_model
-from spendwatch.llm.queries import packing_plan, read_documents, read_labels
+from spendwatch.llm.queries import SHARDS, packing_plan, read_documents, read_labels
 from spendwatch.llm.secret_scan import redact_secrets
+from spendwatch.session import get_session
 from spendwatch.sources.scratch import stage
+from spendwatch.sources.store import Store
 
 # A text in two languages still reaches this; one that resembles none or all of them does not.
 MIN_LANGUAGE_SCORE = 0.4
@@ -66,6 +77,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Clean, pack and shard a corpus.")
+    parser.add_argument("data", help="a folder with the tables documents and labels")
+    parser.add_argument("store", help="the folder in which the results are published")
+    parser.add_argument("--shards", type=int, default=SHARDS, help="the number of training shards")
+    parser.add_argument("--run-id", help="a retry with the same id skips the finished stages")
+    args = parser.parse_args(argv)
+    store = Store(get_session(), args.store)
+    # The last stage only plans the sequences; the build packs the token ids themselves.
+    build_corpus(args.data, STAGES[:-1], store, args.shards, args.run_id).show()
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """The rows as one struct, where an operator's new columns can't replace their namesakes."""
     return docs.select(F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
