@@ -3,6 +3,9 @@
 The children of a node cover its points with balls of half its radius, and its centre is that of
 its first child (Beygelzimer, Kakade and Langford, 2006). A pair of nodes is pruned if their centres
 are farther apart than the distance sought plus both covering radii (Curtin and others, 2013).
+
+Single precision, at half the cost, shapes the trees and rules out nodes that are far apart. Radii
+and the cosines of all other pairs are in double precision, so no pair is lost by it.
 """
 
 from collections.abc import Iterator
@@ -46,12 +49,13 @@ class CoverTree:
     """The first nodes are the points themselves; ``top`` lists the nodes of the highest level."""
 
     def __init__(self, unit: np.ndarray, top_radius: float):
-        self._unit = unit
+        self._unit, self._rough_unit = unit, unit.astype(np.float32)
         self._inner: list[tuple[int, float, np.ndarray]] = []
         points = np.arange(len(unit))
         self.top = self._level(points, top_radius)
         centres, radii, children = zip(*self._inner) if self._inner else ((), (), ())
         self.centres = np.concatenate([unit, unit[list(centres)]])
+        self.rough_centres = self.centres.astype(np.float32)
         self.radii = np.append(np.zeros(len(points)), radii)
         self._children = np.concatenate([points, *children])
         self._bounds = ragged.bounds_of([1] * len(points) + [len(own) for own in children])
@@ -64,7 +68,7 @@ class CoverTree:
     def _level(self, points: np.ndarray, radius: float) -> np.ndarray:
         if len(points) <= LEAF_POINTS or radius < SLACK:
             return points
-        centre_of = greedy_cover(self._unit[points], radius)
+        centre_of = greedy_cover(self._rough_unit[points], radius)
         sizes = np.bincount(centre_of, minlength=len(points))
         balls = (points[centre_of == centre] for centre in np.flatnonzero(sizes > 1))
         inner = [self._node(ball, radius) for ball in balls]
@@ -83,16 +87,23 @@ def close_pairs(ours: CoverTree, theirs: CoverTree, reach: float) -> Iterator[Cl
     Sibling nodes meet all their remaining partners in one matrix product.
     """
     reach += SLACK
+    # Twice the most that a cosine of unit vectors can be off in single precision.
+    rounding = (ours.centres.shape[1] + 2) * float(np.finfo(np.float32).eps)
 
     def descend(siblings: np.ndarray, partners: np.ndarray) -> Iterator[ClosePairs]:
-        their_centres, widest = theirs.centres[partners].T, theirs.radii[partners].max()
+        their_centres, widest = theirs.rough_centres[partners], theirs.radii[partners].max()
         for first in range(0, len(siblings), _ROWS_AT_ONCE):
             a = siblings[first : first + _ROWS_AT_ONCE]
-            cosines = ours.centres[a] @ their_centres
             # The widest radius gives a first, cheap bound for a whole row.
-            near = np.flatnonzero(cosines >= 1 - (reach + ours.radii[a, None] + widest) ** 2 / 2)
-            rows, columns = np.divmod(near, len(partners))
-            a, b, cosines = a[rows], partners[columns], cosines.take(near)
+            least = 1 - (reach + ours.radii[a, None] + widest) ** 2 / 2
+            may_stay = ours.rough_centres[a] @ their_centres.T >= np.float32(least - rounding)
+            if not (has_partner := may_stay.any(axis=1)).any():
+                continue
+            a, b = a[has_partner], partners[may_stay.any(axis=0)]
+            cosines = ours.centres[a] @ theirs.centres[b].T
+            near = np.flatnonzero(cosines >= least[has_partner])
+            rows, columns = np.divmod(near, len(b))
+            a, b, cosines = a[rows], b[columns], cosines.take(near)
             our_radii, their_radii = ours.radii[a], theirs.radii[b]
             stays = distance(cosines) <= reach + our_radii + their_radii
             from_point = stays & (our_radii == 0)

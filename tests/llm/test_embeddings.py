@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendwatch.llm import queries, queries_sql
 from spendwatch.llm.cover_tree import greedy_cover
-from spendwatch.llm.embeddings import _routes, link_embeddings
+from spendwatch.llm.embeddings import _compare, _routes, link_embeddings
 from tests.llm.support import components
 from tests.support import assert_matches_sql, rows_of
 
@@ -53,6 +53,18 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_is_included(spark):
     assert set(rows_of(found)) == linked | {(i, 0, i, True) for i in (2, *range(5, 17))}
 
 
+@pytest.mark.parametrize("length", [2, 64, 4096])
+def test_single_precision_decides_no_pair_at_the_threshold(length):
+    rng = np.random.default_rng(0)
+    planes = np.linalg.qr(rng.normal(size=(200, length, 2))).Q
+    angles = np.arccos(0.95 + rng.choice([-1e-10, 1e-10], (200, 1)))
+    ours, theirs = planes[..., 0], np.cos(angles) * planes[..., 0] + np.sin(angles) * planes[..., 1]
+    members = pa.table({"vector": [*ours, *theirs]})
+    found = _compare(members, np.arange(200), np.arange(200, 400), 0.95)
+    pairs = sorted([a, b - 200] for both in found for a, b in zip(*both))
+    assert pairs == np.argwhere(ours @ theirs.T >= 0.95).tolist()
+
+
 def test_repeated_rows_are_copies_and_null_keys_are_left_out(spark):
     found = link_embeddings(spark.createDataFrame(table_of([[1, 2]] * 3, [4, 4, None])))
     assert rows_of(found) == {(4, 1, 4, True): 2}
