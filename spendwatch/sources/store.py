@@ -24,7 +24,7 @@ from datetime import date
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -201,15 +201,13 @@ class Draft(Snapshot):
         self._unpublished.append(target)
         folder = f"{name}/{target.name}"
         if day is None:
-            writer = rows.write
-            if order:
-                writer = rows.sortWithinPartitions(*order).write.options(**_SORTED_OPTIONS)
-            writer.mode("append").parquet(str(target))
+            _writer(rows, order).parquet(str(target))
             written = (folder,)
         else:
             # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
             dated = rows.withColumn("day", F.coalesce(day.cast("string"), F.lit(_NO_DAY)))
-            dated.hint("rebalance", "day").write.parquet(str(target), "append", partitionBy="day")
+            writer = _writer(dated.hint("rebalance", "day"), ["day", *order] if order else ())
+            writer.parquet(str(target), partitionBy="day")
             parts = (part for part in target.children() if part.startswith("day="))
             written = tuple(f"{folder}/{part}" for part in parts)
         self.tables[name] = Table(rows.schema, (kept.folders if kept else ()) + written)
@@ -300,6 +298,12 @@ def days_of(rows: DataFrame, day: Column) -> set[date | None]:
     return {value for (value,) in rows.select(day).distinct().collect()}
 
 
+def _writer(rows: DataFrame, order: Sequence[str]) -> DataFrameWriter:
+    if not order:
+        return rows.write.mode("append")
+    return rows.sortWithinPartitions(*order).write.mode("append").options(**_SORTED_OPTIONS)
+
+
 def _day_of(folder: str) -> date | None:
     _, found, day = folder.rpartition("/day=")
     if not found:

@@ -1,6 +1,7 @@
 """Running totals, which each batch adds to or takes from."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from spendwatch.functions.money import Number, as_total
 from spendwatch.functions.times import event_day, floor_time
 from spendwatch.operators.cleaning import keep_last
 from spendwatch.operators.narrowing import narrowed
+from spendwatch.sources.scratch import stage
 from spendwatch.sources.store import Draft, Snapshot, Store, days_of
 from spendwatch.streaming.copies import first_arrivals, latest_versions
 from spendwatch.streaming.runner import commit_batches, replay_feed
@@ -55,18 +57,24 @@ def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_rejection_bursts(
     feed: DataFrame, store: Store, every: str | None = None, at_least: int = 3
 ) -> StreamingQuery:
-    """Alert on ``at_least`` so many rejected ids of a customer in an hour from any quarter hour."""
-    keys = ["id_cliente", "window_start"]
+    """Alert on ``at_least`` so many rejected ids of a customer in an hour from any quarter hour.
+
+    A batch appends its counts and looks up the earlier ones of its own windows only. The alerts of
+    a day are rewritten only if one of them is new or has grown.
+    """
+    keys, day = ["id_cliente", "window_start"], event_day("window_start")
+    add_up = partial(_summed, keys=keys)
 
     def add(rows: DataFrame, draft: Draft) -> None:
         more = rows.groupBy(*keys).agg(F.count("*").alias("rejections"))
-        day = event_day("window_start")
-        days = days_of(rows, day)
-        so_far = draft.read(REJECTION_COUNTS, days, or_empty=more.schema)
-        summed = _summed(so_far.unionByName(more), keys)
-        counts = draft.replace_days(REJECTION_COUNTS, summed, day, days)
-        bursts = counts.where(F.col("rejections") >= at_least)
-        draft.replace_days(REJECTION_BURSTS, bursts, day, days)
+        stored = draft.read(REJECTION_COUNTS, days_of(rows, day), or_empty=more.schema)
+        more = draft.append(REJECTION_COUNTS, more, day, order=keys, fold=add_up)
+        counts = add_up(narrowed(stored, more, keys).unionByName(more))
+        grown = stage(counts.where(F.col("rejections") >= at_least).join(more, keys, "semi"))
+        days = days_of(grown, day)
+        bursts = draft.read(REJECTION_BURSTS, days, or_empty=grown.schema).unionByName(grown)
+        latest = bursts.groupBy(*keys).agg(F.max("rejections").alias("rejections"))
+        draft.replace_days(REJECTION_BURSTS, latest, day, days)
 
     latest_start = floor_time(F.col("fecha_hora"), _WINDOW_STEP_MINUTES)
     starts = (

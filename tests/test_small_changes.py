@@ -55,6 +55,19 @@ def test_a_stream_touches_little_of_its_store(spark, store, tmp_path, job):
     assert moved["read"] < STORED / 3 and moved["shuffled"] + moved["wrote"] < 200
 
 
+def test_a_rejection_leaves_the_other_counts_of_its_day_alone(spark, store, tmp_path):
+    def rejection(number, customer):
+        return charge(f"T{number}", 0, 5, customer=f"C{customer}", status="rechazada")
+
+    feed = Feed(spark, tmp_path / "feed", store)
+    feed.run(totals.start_rejection_bursts, *(rejection(n, n // 2) for n in range(STORED // 2)))
+    with rows_moved(spark) as moved:
+        stored = feed.run(totals.start_rejection_bursts, rejection(STORED, customer=7))
+    assert moved["read"] < STORED / 3 and moved["shuffled"] + moved["wrote"] < 200
+    bursts = stored.read(totals.REJECTION_BURSTS)
+    assert rows_of(bursts, "id_cliente", "rejections") == {("C7", 3): 4}
+
+
 @pytest.mark.parametrize(
     "merge", [history.append_unseen, history.upsert_latest, history.backfill_late]
 )
