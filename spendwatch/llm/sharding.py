@@ -57,7 +57,7 @@ def assign_shards(
     if min(shards, virtual_nodes, ring_points) < 1:
         raise ValueError("There must be at least one shard, virtual node and ring point.")
     kept = rows.drop("shard", "slot")
-    content = F.xxhash64(*(F.col("row")[name] for name, kind in kept.dtypes if "map<" not in kind))
+    content = F.xxhash64(*(_hashable(F.col("row")[name], kind) for name, kind in kept.dtypes))
     point = F.pmod(F.xxhash64(key), F.lit(ring_points))
     boxed = kept.select(F.struct("*").alias("row"), point.alias("point"))
     in_lanes, counts = _in_lanes(boxed, content, ring_points)
@@ -81,6 +81,12 @@ def assign_shards(
     )
 
 
+def _hashable(value: Column, kind: str) -> Column:
+    """Spark hashes no map or variant, and skips a null, so that (1, null) would equal (null, 1)."""
+    as_text = "map<" in kind or "variant" in kind
+    return F.struct(value.isNull(), value.cast("string") if as_text else value)
+
+
 def _in_lanes(boxed: DataFrame, content: Column, points: int) -> tuple[DataFrame, _LaneCounts]:
     """Add each row's ``lane`` on its point, and count the rows of each point and lane."""
     sizes = dict(boxed.groupBy("point").count().collect())

@@ -46,6 +46,23 @@ def test_odd_rows_get_the_same_places_however_they_are_partitioned(spark):
     assert rows_of(first, "text", "point", "row") == rows_of(docs, "text", "point", "row")
 
 
+@pytest.mark.parametrize(
+    "columns",
+    [
+        ["map(1, id) AS tags"],
+        ["parse_json(string(id)) AS extra"],
+        [f"if(id = {n}, 1, null) AS flag_{n}" for n in range(6)],
+    ],
+    ids=["map", "variant", "nulls"],
+)
+def test_rows_of_one_key_keep_their_places_in_any_order(spark, columns):
+    def placed(*ids):
+        rows = spark.range(*ids, numPartitions=1).selectExpr("7 AS doc_id", *columns)
+        return rows_of(assign_shards(rows, 2, ring_points=8).select(F.to_json(F.struct("*"))))
+
+    assert placed(0, 6, 1) == placed(5, -1, -1)
+
+
 @pytest.mark.parametrize("columns", [["id", "source"], ["source"]], ids=["distinct", "copies"])
 def test_a_hot_key_is_spread_over_the_tasks(spark, monkeypatch, columns):
     monkeypatch.setattr(sharding, "MIN_LANE_ROWS", 20)
