@@ -10,26 +10,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch.llm import ragged
-from spendwatch.llm.batches import BatchFunction, annotate, struct_array
+from spendwatch.llm.batches import BATCH_BYTES, BatchFunction, annotate, by_bytes, struct_array
 from spendwatch.llm.fragments import LOOKUP_BYTES, Memo, cut_safely
+from spendwatch.llm.piece_vocabulary import PieceVocabulary, stretches
 from spendwatch.llm.vocabulary import Vocabulary
 
 
 def count_tokens(
-    docs: DataFrame, vocabulary: Vocabulary, limit: int = 1024, text: str = "text"
+    docs: DataFrame, vocabulary: Vocabulary | PieceVocabulary, limit: int = 1024, text: str = "text"
 ) -> DataFrame:
     """Add ``n_bytes``, ``n_tokens`` and ``over_limit``: whether there are more than ``limit``.
 
-    The count is that of the ``tokenizers`` library without added special tokens; the string of a
-    special token inside a text counts as that token. Texts are split at safe boundaries if the
-    tokenizer is known to have them, and encoded in batches of equal bytes. Nothing is shuffled.
+    The count is that of the vocabulary's library without added special tokens. The string of a
+    special token inside a text is that token to ``tokenizers``, and text to ``sentencepiece``.
+    Texts are split at safe boundaries if the tokenizer is known to have them, and encoded in
+    batches of equal bytes. Nothing is shuffled.
 
     Null and empty texts count zero. Every row stays, repeated ones too, with its other columns;
     namesakes of the new columns are replaced.
     """
     # As a broadcast, the vocabulary is loaded once by each worker and not by each task.
-    tokenizer = docs.sparkSession.sparkContext.broadcast(vocabulary.tokenizer())
-    start = partial(_counter, tokenizer, vocabulary.word_rule() is not None)
+    shared = docs.sparkSession.sparkContext.broadcast
+    if isinstance(vocabulary, PieceVocabulary):
+        start = partial(_piece_counter, shared(vocabulary.processor()), vocabulary.may_cut())
+    else:
+        start = partial(_counter, shared(vocabulary.tokenizer()), bool(vocabulary.word_rule()))
     counted = annotate(docs, text, start, "n_bytes bigint, n_tokens bigint", LOOKUP_BYTES)
     return counted.drop("over_limit").withColumn("over_limit", F.col("n_tokens") > limit)
 
@@ -50,9 +55,24 @@ def _counter(tokenizer: Broadcast, may_cut: bool) -> BatchFunction:
             fragments, bounds = cut_safely(texts)
         else:
             fragments, bounds = texts.cast(pa.binary()), np.arange(len(texts) + 1)
-        return struct_array(
-            n_bytes=np.diff(ragged.flat_bytes(texts)[1]),
-            n_tokens=ragged.sums(lengths(fragments).to_numpy(), bounds),
-        )
+        return _totals(texts, lengths(fragments).to_numpy(), bounds)
 
     return count
+
+
+def _piece_counter(processor: Broadcast, may_cut: bool) -> BatchFunction:
+    def count(texts: pa.Array) -> pa.Array:
+        cut = [list(stretches(text)) if may_cut else [text] for text in texts.to_pylist()]
+        by_text, lengths = pa.array(cut, pa.list_(pa.string())), []
+        for batch in by_bytes(by_text.values, BATCH_BYTES):
+            lengths += map(len, processor.value.encode(batch.to_pylist(), num_threads=1))
+        return _totals(texts, np.array(lengths), by_text.offsets.to_numpy())
+
+    return count
+
+
+def _totals(texts: pa.Array, lengths: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The size of each text, from the token counts of the parts that ``bounds`` gives it."""
+    return struct_array(
+        n_bytes=np.diff(ragged.flat_bytes(texts)[1]), n_tokens=ragged.sums(lengths, bounds)
+    )

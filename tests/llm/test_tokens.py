@@ -1,4 +1,4 @@
-"""BPE and token counts against the tokenizers library."""
+"""BPE and token counts against the tokenizers and sentencepiece libraries."""
 
 import json
 from base64 import b64encode
@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spendwatch.llm import fragments, queries
+from spendwatch.llm import fragments, piece_vocabulary, queries
 from spendwatch.llm.bpe import decode_tokens, encode_texts
+from spendwatch.llm.piece_vocabulary import PieceVocabulary
 from spendwatch.llm.token_counts import count_tokens
 from spendwatch.llm.vocabulary import CUT_MARKS, Vocabulary
 from tests.llm.support import ODD_TEXTS, docs_of, in_order, prose
@@ -21,6 +22,11 @@ def vocabulary(request):
     return Vocabulary.load(request.param)
 
 
+@pytest.fixture(scope="module")
+def piece_model():
+    return PieceVocabulary.load("piece_bpe_32k.model")
+
+
 @pytest.fixture(scope="module")
 def texts():
     """Made-up noise from all of Unicode, and words far longer than any token."""
@@ -68,6 +74,23 @@ def test_counts_equal_the_library(spark, vocabulary, texts):
     ]
 
 
+def test_counts_equal_sentencepiece(spark, piece_model, texts):
+    counted = in_order(count_tokens(docs_of(spark, texts, n_tokens=texts), piece_model))
+    expected = piece_model.processor().encode([text or "" for text in texts])
+    assert [row["n_tokens"] for row in counted] == list(map(len, expected))
+    assert count_tokens(docs_of(spark, []), piece_model).collect() == []
+
+
+def test_no_cut_between_words_changes_the_pieces(monkeypatch, piece_model, texts):
+    monkeypatch.setattr(piece_vocabulary, "STRETCH_CHARS", 1)
+    encode, cuts = piece_model.processor().encode, 0
+    for text in filter(None, texts):
+        parts = list(piece_vocabulary.stretches(text))
+        assert [token for part in parts for token in encode(part)] == encode(text)
+        cuts += len(parts) - 1
+    assert piece_model.may_cut() and cuts > 50_000
+
+
 def test_an_unknown_tokenizer_is_counted_uncut_and_refused_for_encoding(spark):
     settings = Vocabulary.load(queries.COUNTING_VOCABULARY).settings()
     settings["pre_tokenizer"]["add_prefix_space"] = True
