@@ -49,7 +49,8 @@ def start_ingest(
     """Watch a folder of day folders. A failing delivery is recorded and holds up no other.
 
     A backlog is published ``days_per_commit`` deliveries at a time, and a restart goes on from
-    there. No stream sees a file with a hidden name, so those are looked for at each start.
+    there. No stream sees a file that is empty, has a hidden name or lies in a hidden folder, so
+    those are looked for at each start.
     """
 
     def ingest(arrivals: DataFrame, draft: Draft) -> None:
@@ -63,7 +64,7 @@ def start_ingest(
         draft.notes.pop("finished_days", None)
 
     with store.draft() as draft:
-        hidden = files.hidden_names()
+        hidden = files.unwatched_names()
         if changed := set(hidden).symmetric_difference(draft.notes.get("hidden_files", [])):
             _load_days(files, set(map(day_of, changed)), draft, limit, multiple)
             draft.commit(hidden_files=hidden)
