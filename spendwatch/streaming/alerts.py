@@ -24,6 +24,7 @@ DAY_EDGES = "day_edges"
 
 # Rows without a time come after every day.
 _NO_DAY = 2**31 - 1
+_BY_ID = ("id_transaccion",)
 
 
 def start_spike_alerts(
@@ -32,8 +33,8 @@ def start_spike_alerts(
     """Keep a table of spikes, to which a late row can add, and which it can correct.
 
     Only a new row and the row right after it get another predecessor. Just those are judged, and
-    just their days of the report are written again. A new row's neighbours are among its
-    customer's approvals of that day and their first and last of other days, so no more is read.
+    their spikes are appended. A new row's neighbours are among its customer's approvals of that
+    day and their first and last of other days, so no more is read.
     """
 
     def revise(rows: DataFrame, draft: Draft) -> None:
@@ -49,11 +50,8 @@ def start_spike_alerts(
         judged = stage(trail.where(F.col("is_new") | F.col("follows_new")))
 
         spikes = judged.where(is_spike(multiple)).select(*CARDS.report_columns())
-        days = days_of(judged, event_day())
-        reported = draft.read(SPIKE_REPORT, days, or_empty=spikes.schema)
-        outdated = judged.where(~F.col("is_new")).select("id_transaccion")
-        standing = join_on(reported, outdated, ["id_transaccion"], "anti", null_safe=True)
-        draft.replace_days(SPIKE_REPORT, standing.unionByName(spikes), event_day(), days)
+        _withdraw(judged.where(~F.col("is_new")), draft)
+        draft.append(SPIKE_REPORT, spikes, event_day(), order=_BY_ID)
         draft.append(APPROVALS, rows, order=["day_no", "id_cliente"])
         draft.append(DAY_EDGES, _day_edges(rows), order=["id_cliente"], fold=_day_edges)
 
@@ -68,6 +66,18 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_feed(spark, data_dir, start_spike_alerts).read(SPIKE_REPORT)
 
 
+def _withdraw(outdated: DataFrame, draft: Draft) -> None:
+    """Take the rows out of the report. Only the days on which one stands in it are rewritten."""
+    days, ids = days_of(outdated, event_day()), outdated.select(*_BY_ID)
+    if not days:
+        return
+    reported = narrowed(draft.read(SPIKE_REPORT, days), ids, _BY_ID)
+    revised = days_of(join_on(reported, ids, _BY_ID, "semi", null_safe=True), event_day())
+    if revised:
+        standing = join_on(draft.read(SPIKE_REPORT, revised), ids, _BY_ID, "anti", null_safe=True)
+        draft.replace_days(SPIKE_REPORT, standing, event_day(), revised)
+
+
 def _day_edges(approvals: DataFrame) -> DataFrame:
     """Each customer's first and last row of each day."""
     row, order = F.struct(*approvals.columns), nulls_last("fecha_hora", "id_transaccion")
