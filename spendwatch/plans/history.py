@@ -6,7 +6,7 @@ the same feed changes nothing. ``added_in`` and ``changed_in`` name the versions
 that inserted a row and that last changed it.
 
 The stored ids are screened by those of the feed where they lie, so a small merge shuffles about as
-many rows as it brings.
+many rows as it brings. Files are sorted by id, so for a few ids only a few of their pages are read.
 """
 
 from decimal import Decimal
@@ -37,12 +37,13 @@ from spendwatch.sources.tables import read_feed, read_stored_facts, read_stored_
 STATUS_HISTORY = "status_history"
 
 _STATE = ("estado_transaccion", "monto_usd")
+_BY_ID = ("id_transaccion",)
 
 
 def import_facts(facts: DataFrame, store: Store) -> None:
     """Take over a fact table as it is, repeats and null ids included."""
     with store.draft() as draft:
-        draft.replace(FACTS, _stamped(facts, draft), event_day())
+        draft.replace(FACTS, _stamped(facts, draft), event_day(), _BY_ID)
         draft.commit()
 
 
@@ -153,7 +154,7 @@ def late_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_unusual_flag(store: Store, merchants: DataFrame, limit: Number = UNUSUAL_LIMIT) -> None:
     """Widen the table by ``es_monto_inusual``. Later inserts are flagged by the same limit."""
     with store.draft() as draft:
-        draft.replace(FACTS, _flagged(draft.read(FACTS), merchants, limit), event_day())
+        draft.replace(FACTS, _flagged(draft.read(FACTS), merchants, limit), event_day(), _BY_ID)
         draft.commit(unusual_limit=str(limit))
 
 
@@ -231,7 +232,7 @@ def _as_facts(rows: DataFrame, draft: Draft, merchants: DataFrame | None) -> Dat
 def _facts_of_ids(feed: DataFrame, draft: Draft, *columns: str) -> DataFrame:
     """The id and columns of the stored facts whose id the feed may have."""
     facts = draft.read(FACTS).select("id_transaccion", *columns)
-    return narrowed(facts, _identified(feed), ["id_transaccion"])
+    return narrowed(facts, _identified(feed), _BY_ID)
 
 
 def _insert_unseen(

@@ -19,7 +19,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Any
 
@@ -46,24 +46,28 @@ _NO_DAY = "none"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns and the folders, relative to the store, that hold its rows."""
+    """A table's columns and the folders, relative to the store, that hold its rows.
+
+    Its files are sorted by the columns in ``order``, and every later change to it keeps them so.
+    """
 
     schema: StructType
     folders: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
     def days(self) -> set[date | None]:
         """The days that have rows. This and the next two are for tables stored by day."""
         return set(map(_day_of, self.folders))
 
     def on_days(self, days: Days) -> Table:
-        return Table(self.schema, tuple(name for name in self.folders if _day_of(name) in days))
+        return replace(self, folders=tuple(name for name in self.folders if _day_of(name) in days))
 
     def without_days(self, days: Days) -> Table:
         return self.on_days(self.days().difference(days))
 
     def without_column(self, name: str) -> Table:
         others = [field for field in self.schema if field.name != name]
-        return Table(StructType(others), self.folders)
+        return Table(StructType(others), self.folders, () if name in self.order else self.order)
 
 
 @dataclass
@@ -108,9 +112,11 @@ class Draft(Snapshot):
         super().__init__(base.store, base.version + 1, dict(base.tables), dict(base.notes))
         self._unpublished: list[OwnedFolder] = []
 
-    def replace(self, name: str, rows: DataFrame, day: Column | None = None) -> DataFrame:
-        """Make the rows the whole table, stored by ``day`` if that is given."""
-        return self._write(name, rows, day, kept=None)
+    def replace(
+        self, name: str, rows: DataFrame, day: Column | None = None, order: Sequence[str] = ()
+    ) -> DataFrame:
+        """Make the rows the whole table, stored by ``day`` and in files sorted by ``order``."""
+        return self._write(name, rows, day, kept=None, order=order)
 
     def append(
         self,
@@ -127,8 +133,8 @@ class Draft(Snapshot):
         """
         table = self.tables.get(name)
         if table and (recent := self._due_for_merging(table.folders)):
-            merged = fold(self._scan(Table(table.schema, recent)))
-            merged = merged.repartitionByRange(*order) if order else merged.hint("rebalance")
+            order = order or table.order
+            merged = _gathered(fold(self._scan(Table(table.schema, recent))), day, order)
             others = tuple(folder for folder in table.folders if folder not in recent)
             self._write(name, merged, day, Table(table.schema, others), order)
         return self._write(name, rows, day, self.tables.get(name), order)
@@ -159,8 +165,8 @@ class Draft(Snapshot):
         """Publish the tables as they stand, together. The draft goes on as the next version."""
         self.notes.update(notes)
         tables = {
-            name: {"schema": table.schema.jsonValue(), "folders": table.folders}
-            for name, table in self.tables.items()
+            name: {"schema": own.schema.jsonValue(), "folders": own.folders, "order": own.order}
+            for name, own in self.tables.items()
         }
         pending = self.store.root / f"{_MANIFESTS}/.pending-{uuid.uuid4().hex}"
         pending.write_new_text(json.dumps({"tables": tables, "notes": self.notes}, indent=1))
@@ -197,6 +203,7 @@ class Draft(Snapshot):
     ) -> DataFrame:
         if kept is not None:
             rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in kept.schema))
+            order = order or kept.order
         target = OwnedFolder(self.store.root / name, f"v{self.version}")
         self._unpublished.append(target)
         folder = f"{name}/{target.name}"
@@ -210,7 +217,8 @@ class Draft(Snapshot):
             writer.parquet(str(target), partitionBy="day")
             parts = (part for part in target.children() if part.startswith("day="))
             written = tuple(f"{folder}/{part}" for part in parts)
-        self.tables[name] = Table(rows.schema, (kept.folders if kept else ()) + written)
+        folders = (kept.folders if kept else ()) + written
+        self.tables[name] = Table(rows.schema, folders, tuple(order))
         return self._scan(Table(rows.schema, written))
 
 
@@ -244,7 +252,11 @@ class Store:
             return Snapshot(self, 0, {}, {})
         manifest = json.loads(self.manifest(version).read_text())
         tables = {
-            name: Table(StructType.fromJson(entry["schema"]), tuple(entry["folders"]))
+            name: Table(
+                StructType.fromJson(entry["schema"]),
+                tuple(entry["folders"]),
+                tuple(entry.get("order", ())),
+            )
             for name, entry in manifest["tables"].items()
         }
         return Snapshot(self, version, tables, manifest["notes"])
@@ -270,14 +282,13 @@ class Store:
         return written
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have left in small files. Its rows and days stay."""
+        """Rewrite a table that appends have left in small files. Its rows, days and order stay."""
         with self.draft() as draft:
-            rows = draft.read(name)
-            if any("/day=" in folder for folder in draft.tables[name].folders):
-                day = F.regexp_extract("_metadata.file_path", "/day=([^/]+)/[^/]+$", 1)
-                draft.replace(name, rows, day.try_cast("date"))
-            else:
-                draft.replace(name, rows.hint("rebalance"))
+            rows, table, day = draft.read(name), draft.tables[name], None
+            if any("/day=" in folder for folder in table.folders):
+                named = F.regexp_extract("_metadata.file_path", "/day=([^/]+)/[^/]+$", 1)
+                day = named.try_cast("date")
+            draft.replace(name, _gathered(rows, day, table.order), day, table.order)
             draft.commit()
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
@@ -298,6 +309,13 @@ def days_of(rows: DataFrame, day: Column) -> set[date | None]:
     return {value for (value,) in rows.select(day).distinct().collect()}
 
 
+def _gathered(rows: DataFrame, day: Column | None, order: Sequence[str]) -> DataFrame:
+    """The rows in partitions that make large files. A write by day sees to that itself."""
+    if day is not None:
+        return rows
+    return rows.repartitionByRange(*order) if order else rows.hint("rebalance")
+
+
 def _writer(rows: DataFrame, order: Sequence[str]) -> DataFrameWriter:
     if not order:
         return rows.write.mode("append")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from spendwatch.operators.narrowing import narrowed
 from spendwatch.operators.skew import Sample
 from spendwatch.plans import history, incremental
-from spendwatch.schema import REVIEWS_SCHEMA
+from spendwatch.schema import FACTS, REVIEWS_SCHEMA, SPIKE_REPORT
 from spendwatch.session import overridden
 from spendwatch.sources.scratch import stage
 from spendwatch.sources.tables import estimated_rows
@@ -68,6 +68,48 @@ def test_a_rejection_leaves_the_other_counts_of_its_day_alone(spark, store, tmp_
     assert rows_of(bursts, "id_cliente", "rejections") == {("C7", 3): 4}
 
 
+def test_a_new_spike_leaves_the_other_spikes_of_its_day_alone(spark, store, tmp_path):
+    def purchase(number):
+        nth = number % 2
+        return charge(f"T{number}", nth, 10**nth, customer=f"C{number // 2}")
+
+    feed = Feed(spark, tmp_path / "feed", store)
+    feed.run(alerts.start_spike_alerts, *map(purchase, range(4000)))
+    spike, late = charge("spike", 2, 100, customer="C7"), charge("late", -1, 1, customer="C8")
+    with rows_moved(spark) as moved:
+        stored = feed.run(alerts.start_spike_alerts, spike, late)
+    assert moved["shuffled"] + moved["wrote"] < 200
+    assert stored.read(SPIKE_REPORT).count() == 2001
+
+
+def test_a_compacted_table_is_still_cheap_to_look_up(spark, store):
+    rows = spark.range(STORED).select(F.xxhash64("id").alias("key"))
+    with store.draft() as draft:
+        draft.append("keys", rows, order=["key"])
+        draft.commit()
+    store.compact("keys")
+    (wanted,) = rows.first()
+    with rows_moved(spark) as moved:
+        assert store.read("keys").where(F.col("key") == wanted).count() == 1
+    assert moved["read"] < STORED / 10
+
+
+def test_a_merge_reads_few_ids_of_a_busy_day_even_after_a_rewrite(spark, store, facts):
+    one_day = facts.withColumns(
+        {
+            "id_transaccion": F.md5("id_transaccion"),
+            "fecha_hora": F.lit(str(minute(0))).cast("timestamp_ntz"),
+        }
+    )
+    history.import_facts(one_day, store)
+    history.upsert_latest(feed_of(spark, charge(one_day.first().id_transaccion, amount=1)), store)
+    store.compact(FACTS)
+    with rows_moved(spark) as moved:
+        history.append_unseen(feed_of(spark, charge("7 is new")), store)
+    assert moved["read"] < STORED / 10
+    assert store.read(FACTS).count() == STORED + 1
+
+
 @pytest.mark.parametrize(
     "merge", [history.append_unseen, history.upsert_latest, history.backfill_late]
 )
