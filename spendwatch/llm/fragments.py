@@ -17,12 +17,13 @@ REMEMBERED_BYTES = 4 << 20
 # No word of a natural language is this long.
 LONG_RUN_BYTES = 1024
 
-# The first UTF-8 bytes of the blocks that hold all white space beyond ASCII, and those of the
-# common Han characters, U+5000 to U+8FFF.
-_LATIN_SPACE_LEAD = 0xC2
-_WIDE_SPACE_LEADS = (0xE1, 0xE3)
-_HAN_LEADS = (0xE5, 0xE8)
-_IDEOGRAPHIC_STOP = "。".encode()
+# The white space beyond ASCII. U+180E was white space in older versions of Unicode.
+_WIDE_SPACES = "".join(filter(str.isspace, map(chr, range(0x80, 0x3001)))) + "\u180e"
+# The first and last letter of hiragana, katakana, the common Han characters and hangul syllables,
+# and the marks that end their clauses. Each takes three bytes in UTF-8.
+_UNSPACED_LETTERS = ("\u3041\u3096", "\u30a1\u30fa", "\u4e00\u9fa5", "\uac00\ud7a3")
+_CLAUSE_MARKS = "、。！，？"
+_IS_ASCII_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 _IS_CUT_MARK = np.isin(np.arange(256), list(CUT_MARKS.encode()))
 
@@ -31,29 +32,14 @@ def cut_safely(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The fragments of all texts as bytes, and the bounds that divide them among the texts.
 
     A fragment starts where ASCII white space follows anything but white space and, for scripts
-    written without spaces, where an ideographic full stop follows a Han character. A long run
-    without either, such as minified code or base64, is also cut where one of ``CUT_MARKS`` follows
-    an ASCII letter or digit.
+    written without spaces, where the end of a clause follows a letter. A long run without either,
+    such as minified code or base64, is also cut where one of ``CUT_MARKS`` follows an ASCII letter
+    or digit.
     """
     data, bounds = ragged.flat_bytes(texts)
-
-    def among(places: np.ndarray, low: int, high: int) -> np.ndarray:
-        values = data.take(places, mode="clip")
-        return (low <= values) & (values <= high)
-
-    at = 1 + np.flatnonzero((data[1:] <= 0x20) & (data[:-1] > 0x20))
-    is_space = among(at, 0x20, 0x20) | among(at, 0x09, 0x0D)
-    may_follow_space = among(at - 1, 0x80, 0xBF) & (
-        among(at - 2, _LATIN_SPACE_LEAD, _LATIN_SPACE_LEAD) | among(at - 3, *_WIDE_SPACE_LEADS)
-    )
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[at[is_space & ~may_follow_space]] = True
-
-    stops = np.flatnonzero(data == _IDEOGRAPHIC_STOP[0])
-    for step, byte in enumerate(_IDEOGRAPHIC_STOP):
-        stops = stops[among(stops + step, byte, byte)]
-    is_cut[stops[among(stops - 3, *_HAN_LEADS)]] = True
-
+    is_cut[_spaces_after_words(data)] = True
+    is_cut[_marks_after_clauses(data)] = True
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     if len(long_runs := np.flatnonzero(np.diff(cuts) > LONG_RUN_BYTES)):
@@ -64,6 +50,31 @@ def cut_safely(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return ragged.binary_array(data, cuts), np.searchsorted(cuts, bounds)
 
 
+def _spaces_after_words(data: np.ndarray) -> np.ndarray:
+    at = 1 + np.flatnonzero((data[1:] <= 0x20) & (data[:-1] > 0x20))
+    at = at[_IS_ASCII_SPACE[data[at]]]
+    after_wide = np.flatnonzero(data[at - 1] >= 0x80)
+    before, spaces = _three_bytes(data, at[after_wide] - 3), _as_numbers(_WIDE_SPACES)
+    return np.delete(at, after_wide[np.isin(before, spaces) | np.isin(before & 0xFFFF, spaces)])
+
+
+def _marks_after_clauses(data: np.ndarray) -> np.ndarray:
+    at = np.flatnonzero(data >= 0xE0)
+    at = at[np.isin(_three_bytes(data, at), _as_numbers(_CLAUSE_MARKS))]
+    before, scripts = _three_bytes(data, at - 3), map(_as_numbers, _UNSPACED_LETTERS)
+    return at[np.any([(first <= before) & (before <= last) for first, last in scripts], axis=0)]
+
+
+def _three_bytes(data: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The three bytes from each place on, as one number."""
+    high, middle, low = (data.take(firsts + n, mode="clip").astype(np.int32) for n in range(3))
+    return high << 16 | middle << 8 | low
+
+
+def _as_numbers(characters: str) -> list[int]:
+    return [int.from_bytes(character.encode()) for character in characters]
+
+
 class Memo:
     """A batch function that is asked, in batches of equal bytes, only about unseen fragments."""
 

@@ -109,6 +109,20 @@ def test_long_texts_without_white_space_are_cut_too():
     assert np.diff(bounds)[-1] == 1
 
 
+@pytest.mark.parametrize("phrase", ["これはテストです。\n", "一二三，", "გამარჯობა ", "ሰላም "])
+def test_long_texts_of_other_scripts_are_cut(phrase):
+    pieces, _ = fragments.cut_safely(pa.array([phrase * 5000]))
+    assert max(map(len, pieces.to_pylist())) <= len(phrase.encode())
+
+
+def test_a_cut_is_safe_after_any_character(vocabulary):
+    points = [*range(0x80, 0x3200), *range(0x3200, 0xD800, 37), *range(0xFE00, 0x10100)]
+    texts = ["{0}  {0}\n\n{0}。{0}，'s".format(chr(point)) for point in points]
+    pieces, _ = fragments.cut_safely(pa.array(texts))
+    cut = library_ids(vocabulary, pieces.cast(pa.string()).to_pylist())
+    assert np.array_equal(np.concatenate(cut), np.concatenate(library_ids(vocabulary, texts)))
+
+
 def test_a_tokenizer_whose_added_token_could_be_cut_has_no_word_rule(vocabulary):
     settings = vocabulary.settings()
     settings["added_tokens"][0]["content"] = "<|made.up|>"
