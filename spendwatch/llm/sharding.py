@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendwatch.sources.paths import glob_escaped
 from spendwatch.sources.scratch import stage
 
 # A lane takes four times a point's even share of the rows, and at least so many.
@@ -81,6 +82,31 @@ def assign_shards(
     )
 
 
+def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 16_384) -> DataFrame:
+    """Write a result of ``assign_shards`` to a new folder as Parquet, and return its index.
+
+    Each folder ``shard=S/file_no=N`` holds one file, with the slots from ``N * rows_per_file`` on
+    in order. So a reader finds any slot without a search, and many tasks share a shard of any
+    size. The index has each file's ``shard``, ``file_no``, ``path``, ``bytes``, ``first_slot`` and
+    ``rows``, as read back. No rows give no files. A column named ``file_no`` is replaced, and a
+    folder that exists already is an error.
+    """
+    if rows_per_file < 1:
+        raise ValueError("A file must hold at least one row.")
+    file = ["shard", "file_no"]
+    filed = sharded.withColumn("file_no", F.floor(F.col("slot") / rows_per_file))
+    in_order = filed.repartition(*file).sortWithinPartitions(*file, "slot")
+    in_order.write.option("maxRecordsPerFile", 0).parquet(path, partitionBy=file)
+
+    written = sharded.sparkSession.read.schema("slot bigint, shard int, file_no bigint")
+    about = F.col("_metadata")
+    return (
+        written.parquet(glob_escaped(path))
+        .groupBy(*file, about["file_path"].alias("path"), about["file_size"].alias("bytes"))
+        .agg(F.min("slot").alias("first_slot"), F.count("*").alias("rows"))
+    )
+
+
 def _hashable(value: Column, kind: str) -> Column:
     """Spark hashes no map or variant, and skips a null, so that (1, null) would equal (null, 1)."""
     as_text = "map<" in kind or "variant" in kind

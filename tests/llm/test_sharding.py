@@ -3,11 +3,13 @@
 import re
 from zlib import crc32
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from spendwatch.llm import queries, sharding
-from spendwatch.llm.sharding import assign_shards
+from spendwatch.llm.sharding import assign_shards, write_shards
 from spendwatch.session import overridden
 from tests.llm.support import ODD_TEXTS, docs_of, in_order
 from tests.support import grouped, mapping, rows_of
@@ -74,6 +76,21 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, monkeypatch, columns):
     assert len(table) == 3000 and max(rows_of(table, "task").values()) < 1400
 
 
+def test_shards_are_written_as_bounded_files_in_slot_order(spark, tmp_path):
+    sharded, path = assign_shards(spark.range(75), 3, "id", ring_points=64), f"{tmp_path}/train"
+    index = write_shards(sharded, path, rows_per_file=10).toArrow()
+    sizes = [(0, 10), (10, 10), (20, 5)]
+    expected = {(shard, *size): 1 for shard in range(3) for size in sizes}
+    assert rows_of(index, "shard", "first_slot", "rows") == expected
+    for file, first, count in rows_of(index, "path", "first_slot", "rows"):
+        slots = pq.ParquetFile(file.removeprefix("file:")).read()["slot"]
+        assert slots.to_pylist() == list(range(first, first + count))
+    assert rows_of(spark.read.parquet(path), *sharded.columns) == rows_of(sharded)
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(sharded, path)
+    assert write_shards(sharded.limit(0), f"{tmp_path}/none").collect() == []
+
+
 def test_the_query_sizes_every_document_without_python(spark, small_dir, capsys):
     result = queries.document_shards(spark, small_dir)
     result.explain()
