@@ -15,10 +15,10 @@ from spendwatch.operators.cleaning import transactions
 from spendwatch.operators.joins import lookup
 from spendwatch.operators.ordered import OrderedGroups
 from spendwatch.operators.scans import max_before
-from spendwatch.operators.skew import Sample
+from spendwatch.operators.skew import SAMPLED_WHEN_HOT, Sample
 from spendwatch.schema import RECORD_FIELDS
 from spendwatch.sources.scratch import stage
-from spendwatch.sources.tables import read_feed, read_stored_facts
+from spendwatch.sources.tables import estimated_rows, read_feed, read_stored_facts
 
 EXPECTED_LABELS = {
     "estado_transaccion": (rules.APPROVED, rules.REJECTED, rules.PENDING),
@@ -26,6 +26,7 @@ EXPECTED_LABELS = {
 }
 PADDING = " \t\N{NO-BREAK SPACE}"
 AMOUNT_BAND_CUTS = (10, 50, 100, 500, 1500)
+VALUES_PER_TASK = 400_000
 
 
 def reconcile_files(feed: DataFrame, limit: Number = rules.UNUSUAL_LIMIT) -> DataFrame:
@@ -94,23 +95,31 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_conflicting_copies(read_feed(spark, data_dir))
 
 
-def profile_columns(feed: DataFrame, columns: Sequence[str] = RECORD_FIELDS) -> DataFrame:
-    """Per file and column: rows, nulls, exact distinct values and the longest text."""
+def profile_columns(
+    feed: DataFrame, columns: Sequence[str] = RECORD_FIELDS, task_values: int = VALUES_PER_TASK
+) -> DataFrame:
+    """Per file and column: rows, nulls, exact distinct values and the longest text.
+
+    A task holds about ``task_values`` distinct values at most, however large the feed is.
+    """
     texts = [name for name, kind in feed.dtypes if kind == "string"]
-    cells = feed.select("fecha_archivo", *(F.col(name).cast("string") for name in columns)).unpivot(
-        "fecha_archivo", list(columns), "column_name", "value"
-    )
-    return (
-        cells.groupBy("fecha_archivo", "column_name", "value")
-        .count()
-        .groupBy("fecha_archivo", "column_name")
-        .agg(
+    tasks = estimated_rows(feed) // task_values + 1
+    # At this rate, a value is found hot if it would fill a task by itself.
+    sampled = feed.select(*columns).sample(min(SAMPLED_WHEN_HOT / task_values, 1.0), seed=0)
+    sample = Sample(stage(sampled) if tasks > 1 else None)
+
+    def profile(name: str) -> DataFrame:
+        length = F.length(name) if name in texts else F.lit(None).cast("int")
+        counts = _value_counts(feed.select("fecha_archivo", name), sample.hot_keys([name]), tasks)
+        return counts.groupBy("fecha_archivo").agg(
+            F.lit(name).alias("column_name"),
             F.sum("count").alias("row_count"),
-            F.sum(F.when(F.isnull("value"), F.col("count")).otherwise(0)).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            F.max(F.when(F.col("column_name").isin(texts), F.length("value"))).alias("max_length"),
+            F.sum(F.when(F.isnull(name), F.col("count")).otherwise(0)).alias("null_count"),
+            F.count(name).alias("distinct_count"),
+            F.max(length).alias("max_length"),
         )
-    )
+
+    return reduce(DataFrame.union, map(profile, columns))
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,3 +249,15 @@ def pending_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 def _tidied(column: str) -> Column:
     """The text with A to Z in lower case and without padding."""
     return F.btrim(F.translate(column, ascii_uppercase, ascii_lowercase), F.lit(PADDING))
+
+
+def _value_counts(rows: DataFrame, is_hot: Column | None, tasks: int) -> DataFrame:
+    """Each distinct row with its ``count``.
+
+    Only hot values collapse before the shuffle. For the others, that would make a task that reads
+    hold nearly all of its input, so they are first dealt by value to so many ``tasks``.
+    """
+    keys = rows.columns
+    cold = rows if is_hot is None else rows.where(~is_hot)
+    counts = cold.repartition(tasks, *keys).groupBy(*keys).count()
+    return counts if is_hot is None else counts.union(rows.where(is_hot).groupBy(*keys).count())

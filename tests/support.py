@@ -162,17 +162,37 @@ def interrupt(*args, **kwargs):
 @contextmanager
 def rows_moved(spark):
     """Count the rows that the jobs of a block ``read``, ``shuffled`` and ``wrote``."""
-    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    moved = Counter()
+    with _stages_run(spark) as stages:
+        yield moved
+    for stage in stages:
+        moved.update(
+            read=stage.inputRecords(),
+            shuffled=stage.shuffleWriteRecords(),
+            wrote=stage.outputRecords(),
+        )
+
+
+def peak_task_memory(spark, action):
+    """The most bytes that one task of the action took for sorting and grouping."""
+    with _stages_run(spark) as stages:
+        action()
+    status, peak = spark.sparkContext._jsc.sc().statusStore(), 0
+    for stage in stages:
+        tasks = status.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        for index in range(tasks.size()):
+            peak = max(peak, tasks.apply(index).taskMetrics().get().peakExecutionMemory())
+    return peak
+
+
+@contextmanager
+def _stages_run(spark):
+    context, stages = spark.sparkContext._jsc.sc(), []
     first_job = context.dagScheduler().numTotalJobs()
-    yield moved
+    yield stages
     context.listenerBus().waitUntilEmpty()
     tracker = spark.sparkContext.statusTracker()
     jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
     for number in {number for job in jobs for number in job.stageIds}:
         if tracker.getStageInfo(number):
-            stage = context.statusStore().lastStageAttempt(number)
-            moved.update(
-                read=stage.inputRecords(),
-                shuffled=stage.shuffleWriteRecords(),
-                wrote=stage.outputRecords(),
-            )
+            stages.append(context.statusStore().lastStageAttempt(number))
