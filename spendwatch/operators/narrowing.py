@@ -27,11 +27,12 @@ def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     stored = estimated_rows(table)
     if stored == 0:
         return table
-    size, *varieties = batch.agg(F.count("*"), *map(F.approx_count_distinct, keys)).first()
+    size = batch.count()
     if stored <= _WORTH_FROM * size:
         return table
 
     found = table
+    varieties = batch.agg(*map(F.approx_count_distinct, keys)).first()
     listed = [key for key, variety in zip(keys, varieties) if variety <= MAX_LISTED_VALUES]
     if listed:
         sets = batch.agg(*(F.collect_set(F.struct(key)) for key in listed)).first()

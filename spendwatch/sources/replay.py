@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendwatch.session import overridden
 from spendwatch.sources.scratch import scratch_folder
 from spendwatch.sources.tables import estimated_rows
 
 MIN_BATCHES = 3
 BATCH_ROWS = 1 << 30
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class Replay:
     """A table cut along a non-null number, ``order``, into batches that land one at a time.
@@ -30,8 +33,10 @@ class Replay:
         if ends is None:
             rows.write.parquet(str(self._waiting / "batch=0"))
         else:
-            batch = F.size(F.filter(F.lit(ends), lambda end: end < order))
-            rows.withColumn("batch", batch).write.partitionBy("batch").parquet(str(self._waiting))
+            writer = rows.withColumn("batch", _ends_passed(order, ends)).write
+            # With a file open for each batch, a task need not sort its rows by batch first.
+            with overridden(rows.sparkSession, {_OPEN_FILES_SETTING: str(MIN_BATCHES + 1)}):
+                writer.partitionBy("batch").parquet(str(self._waiting))
         names = (name for name in self._waiting.children() if name.startswith("batch="))
         self._batches = sorted(int(name.removeprefix("batch=")) for name in names)
 
@@ -43,3 +48,11 @@ class Replay:
         if not (self._waiting / f"batch={batch}").rename_if_free(self._landed / f"batch-{batch}"):
             raise OSError(f"Could not move batch {batch} into {self.folder}")
         return True
+
+
+def _ends_passed(order: Column, ends: list) -> Column:
+    """How many of the ascending ``ends`` lie below ``order``."""
+    passed = F.when(order > ends[-1], len(ends))
+    for count in reversed(range(1, len(ends))):
+        passed = passed.when(order > ends[count - 1], count)
+    return passed.otherwise(0)

@@ -1,6 +1,6 @@
 """The spike report, kept right while late rows take their place in customers' timelines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +10,7 @@ from spendwatch.functions.times import event_day
 from spendwatch.operators.joins import join_on
 from spendwatch.operators.narrowing import narrowed
 from spendwatch.operators.ordered import nulls_last
-from spendwatch.operators.scans import previous
+from spendwatch.operators.scans import following, previous
 from spendwatch.operators.skew import Sample
 from spendwatch.operators.spikes import CARDS
 from spendwatch.schema import CHARGE_FIELDS, SPIKE_REPORT
@@ -19,12 +19,16 @@ from spendwatch.sources.store import Draft, Store, days_of
 from spendwatch.streaming.copies import first_arrivals
 from spendwatch.streaming.runner import commit_batches, replay_feed
 
+# The rows that each batch judged. A row ``is_new`` once, in the batch that brought it, and
+# ``is_edge`` if it may be its customer's first or last of the day.
 APPROVALS = "approvals"
+# Only in stores whose approvals do not have those marks yet.
 DAY_EDGES = "day_edges"
 
 # Rows without a time come after every day.
 _NO_DAY = 2**31 - 1
 _BY_ID = ("id_transaccion",)
+_CUSTOMER_DAY = ("id_cliente", "day_no")
 
 
 def start_spike_alerts(
@@ -34,26 +38,20 @@ def start_spike_alerts(
 
     Only a new row and the row right after it get another predecessor. Just those are judged, and
     their spikes are appended. A new row's neighbours are among its customer's approvals of that
-    day and their first and last of other days, so no more is read.
+    day and their first and last of other days, so no more is read. One pass along the timelines
+    judges the rows and marks those edges, and what it writes is the history for later batches.
     """
 
     def revise(rows: DataFrame, draft: Draft) -> None:
-        def stored(name: str, *keys: str) -> DataFrame:
-            return narrowed(draft.read(name, or_empty=rows.schema), rows, keys)
-
-        near = stored(APPROVALS, "day_no", "id_cliente").union(stored(DAY_EDGES, "id_cliente"))
-        around = near.distinct().withColumn("is_new", F.lit(False))
-        trail = CARDS.timelines(Sample.of(rows.union(near))).annotate(
-            rows.withColumn("is_new", F.lit(True)).union(around),
-            {"monto_anterior": previous("monto_usd"), "follows_new": previous("is_new")},
-        )
-        judged = stage(trail.where(F.col("is_new") | F.col("follows_new")))
+        if DAY_EDGES in draft.tables:
+            _mark_stored_approvals(draft)
+        judged = _judged(rows, _neighbours(rows, draft))
+        judged = draft.append(APPROVALS, judged, order=_CUSTOMER_DAY, fold=_settled)
 
         spikes = judged.where(is_spike(multiple)).select(*CARDS.report_columns())
-        _withdraw(judged.where(~F.col("is_new")), draft)
+        if SPIKE_REPORT in draft.tables:
+            _withdraw(stage(judged.where(~F.col("is_new")).select(*_BY_ID, "fecha_hora")), draft)
         draft.append(SPIKE_REPORT, spikes, event_day(), order=_BY_ID)
-        draft.append(APPROVALS, rows, order=["day_no", "id_cliente"])
-        draft.append(DAY_EDGES, _day_edges(rows), order=["id_cliente"], fold=_day_edges)
 
     new = first_arrivals(feed, *CHARGE_FIELDS, "estado_transaccion")
     day_no = F.coalesce(F.unix_date(event_day()), F.lit(_NO_DAY))
@@ -66,6 +64,36 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_feed(spark, data_dir, start_spike_alerts).read(SPIKE_REPORT)
 
 
+def _neighbours(rows: DataFrame, draft: Draft) -> DataFrame:
+    """Stored approvals, once each, that include those right before and after every new row."""
+    if APPROVALS not in draft.tables:
+        return rows.limit(0)
+    stored, is_edge = draft.read(APPROVALS).where("is_new"), F.col("is_edge")
+    near = narrowed(stored, rows, _CUSTOMER_DAY)
+    if near is not stored:
+        near = near.where(~is_edge).union(narrowed(stored.where(is_edge), rows, ["id_cliente"]))
+    return near.select(*rows.columns)
+
+
+def _judged(rows: DataFrame, near: DataFrame) -> DataFrame:
+    """The new rows and the stored row right after each, as rows of ``APPROVALS``."""
+    trail = CARDS.timelines(Sample.of(rows.union(near))).annotate(
+        rows.withColumn("is_new", F.lit(True)).union(near.withColumn("is_new", F.lit(False))),
+        {
+            "before": previous(F.struct("monto_usd", "is_new", "day_no")),
+            "next_day": following("day_no"),
+        },
+    )
+    day = F.col("day_no")
+    within_day = day.eqNullSafe(F.col("before.day_no")) & day.eqNullSafe(F.col("next_day"))
+    return trail.where(F.col("is_new") | F.col("before.is_new")).select(
+        *rows.columns,
+        F.col("before.monto_usd").alias("monto_anterior"),
+        "is_new",
+        (~within_day).alias("is_edge"),
+    )
+
+
 def _withdraw(outdated: DataFrame, draft: Draft) -> None:
     """Take the rows out of the report. Only the days on which one stands in it are rewritten."""
     days, ids = days_of(outdated, event_day()), outdated.select(*_BY_ID)
@@ -78,11 +106,17 @@ def _withdraw(outdated: DataFrame, draft: Draft) -> None:
         draft.replace_days(SPIKE_REPORT, standing, event_day(), revised)
 
 
-def _day_edges(approvals: DataFrame) -> DataFrame:
-    """Each customer's first and last row of each day."""
-    row, order = F.struct(*approvals.columns), nulls_last("fecha_hora", "id_transaccion")
-    return (
-        approvals.groupBy("id_cliente", "day_no")
-        .agg(F.array(F.min_by(row, order), F.max_by(row, order)).alias("ends"))
-        .select(F.inline(F.array_distinct("ends")))
-    )
+def _settled(approvals: DataFrame) -> DataFrame:
+    """Each approval once, and no longer an edge if others have come on both sides of it."""
+    rows, was_edge = approvals.where("is_new"), F.col("is_edge")
+    # A batch marks two rows of a customer's day at most, so this window's groups stay small.
+    day = Window.partitionBy(*_CUSTOMER_DAY).orderBy(nulls_last("fecha_hora", "id_transaccion"))
+    is_edge = F.isnull(F.lag("day_no").over(day)) | F.isnull(F.lead("day_no").over(day))
+    return rows.where(~was_edge).union(rows.where(was_edge).withColumn("is_edge", is_edge))
+
+
+def _mark_stored_approvals(draft: Draft) -> None:
+    """Convert a store that keeps its day edges in a table of their own."""
+    unmarked = draft.read(APPROVALS)
+    draft.replace(APPROVALS, _judged(unmarked, unmarked.limit(0)), order=_CUSTOMER_DAY)
+    draft.drop(DAY_EDGES)

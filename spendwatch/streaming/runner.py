@@ -26,9 +26,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def read_stream(
@@ -70,7 +70,7 @@ def commit_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with overridden(stream.sparkSession, _state_settings(stream.sparkSession)):
+    with overridden(stream.sparkSession, _state_settings(stream.sparkSession, bool(every))):
         return writer.option("checkpointLocation", str(store.root / "_checkpoint")).start()
 
 
@@ -94,8 +94,11 @@ def replay_feed(
     return store
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+def _state_settings(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
+    # A log of changes makes commits cheap, but the next start replays it key by key. So a stream
+    # that stops when it has caught up saves its state's files instead.
+    defaults = {**_STATE_DEFAULTS, _CHANGELOG_SETTING: str(keeps_running).lower()}
+    settings = {name: spark.conf.get(name, default) for name, default in defaults.items()}
     if is_single_process(spark):
         # Each partition is a database that every batch commits, and none is ever coalesced.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
